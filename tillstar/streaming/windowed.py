@@ -1,0 +1,51 @@
+"""Low-latency POS ingest on Spark's state store and plain Parquet sinks.
+
+It never reads its own output, so a micro-batch is as cheap as it can be. In return it needs a
+bound on disorder: a message that arrives more than `delay` behind the newest is dropped. Use
+`ingest.start_pos_ingest` where no such bound holds.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tillstar.schemas import POS_EVENT
+from tillstar.streaming.ingest import default_dead_letters
+from tillstar.streaming.messages import parse_pos_events, read_pos_stream, route_dead_letters
+from tillstar.streaming.runner import CATCH_UP, Pace
+
+
+def assign_window(events: DataFrame, size: str = "60 seconds") -> DataFrame:
+    """Replace `publish_ts` with the tumbling `window` that holds it; a stream may have only one event time."""
+    return events.withColumn("window", F.window("publish_ts", size)).drop("publish_ts")
+
+
+def dedup_in_window(events: DataFrame, size: str = "60 seconds", delay: str = "10 minutes") -> DataFrame:
+    """The first event seen of each transaction and window. State is freed `delay` after a window ends."""
+    windowed = assign_window(events.withWatermark("publish_ts", delay), size)
+    firsts = windowed.dropDuplicates(["transaction_id", "window"])
+    return firsts.select(*POS_EVENT, F.col("window.start").alias("window_start"))
+
+
+def append_sink(stream: DataFrame, path: str, checkpoint: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+    """Append a stream to a Parquet folder exactly once."""
+    return pace.writer(stream, checkpoint).format("parquet").start(path)
+
+
+def start_windowed_ingest(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    dead_letters: str | None = None,
+    delay: str = "10 minutes",
+    pace: Pace = CATCH_UP,
+) -> list[StreamingQuery]:
+    """Start one query for the events and one for the dead letters."""
+    events, rejects = route_dead_letters(parse_pos_events(read_pos_stream(spark, source, pace)))
+    return [
+        append_sink(dedup_in_window(events, delay=delay), output, f"{checkpoint}/events", pace),
+        append_sink(rejects, dead_letters or default_dead_letters(source), f"{checkpoint}/dead-letters", pace),
+    ]
