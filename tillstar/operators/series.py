@@ -46,16 +46,17 @@ def running_totals(
     return totalled.where("NOT _opening").drop("_bucket", "_opening")
 
 
-def rank_all(rows: DataFrame, order: Sequence[Column], rank: str, **values: Column) -> DataFrame:
-    """Number all rows from 1 in `order`, and add running totals of `values`, without a global window.
+def rank_all(
+    rows: DataFrame, order: Sequence[Column], rank: str, within: Sequence[str] = (), **values: Column
+) -> DataFrame:
+    """Number all rows, or those of each `within` key, from 1 in `order`, and add running totals of `values`.
 
-    The pieces are sampled ranges of equal size. They are checkpointed because sampling again
-    after a failure could draw other boundaries.
+    No task sees a whole key: the pieces are sampled ranges of equal size. They are checkpointed
+    because sampling again after a failure could draw other boundaries.
     """
-    ranges = cut_lineage(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    return running_totals(ranges, [], order, F.col("_range"), **{rank: F.lit(1)}, **values).drop(
-        "_range", f"{rank}_overall"
-    )
+    ranges = rows.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id())
+    ranked = running_totals(cut_lineage(ranges), within, order, F.col("_range"), **{rank: F.lit(1)}, **values)
+    return ranked.drop("_range", f"{rank}_overall")
 
 
 def lower_median(rows: DataFrame, keys: Sequence[str], value: str, bucket: Column) -> DataFrame:

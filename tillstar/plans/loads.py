@@ -21,15 +21,6 @@ def load_raw_truncate(landing: Landing, warehouse: str, feed: Feed, day: date) -
     return True
 
 
-def load_day(landing: Landing, warehouse: str, day: date) -> list[Feed]:
-    """Replace each raw table with the day's file, and return the feeds that had one.
-
-    The feeds load side by side, and one that fails does not hold up the others.
-    """
-    loads = [partial(load_raw_truncate, landing, warehouse, feed, day) for feed in FEEDS.values()]
-    return [feed for feed, loaded in zip(FEEDS.values(), run_together(landing.spark, *loads)) if loaded]
-
-
 def load_raw_partitions(landing: Landing, warehouse: str, feed: Feed, day: date | None = None) -> list[date]:
     """Load files into a raw table that keeps history, and return the days that were replaced.
 
@@ -46,3 +37,14 @@ def load_raw_partitions(landing: Landing, warehouse: str, feed: Feed, day: date
     if pending:
         tables.load(landing.read_lines(pending), numbers, replacing=numbers)
     return list(numbers)
+
+
+def load_day(landing: Landing, warehouse: str, day: date, keep_history: bool = False) -> list[Feed]:
+    """Load each feed's file of the day, and return the feeds that had one.
+
+    A file replaces its whole raw table, or with `keep_history` only that day. The feeds load side
+    by side, and one that fails does not hold up the others.
+    """
+    load = load_raw_partitions if keep_history else load_raw_truncate
+    outcomes = run_together(landing.spark, *[partial(load, landing, warehouse, feed, day) for feed in FEEDS.values()])
+    return [feed for feed, loaded in zip(FEEDS.values(), outcomes) if loaded]

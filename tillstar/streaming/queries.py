@@ -20,6 +20,7 @@ from tillstar.streaming.health import FeedHealth
 from tillstar.streaming.live_fact import LiveSalesFact
 from tillstar.streaming.live_sales import LiveJob, StoreRevenue, StoreSessions, TrendingProducts
 from tillstar.streaming.live_stock import LowStockAlerts
+from tillstar.streaming.runner import await_all
 
 
 def _queue(data_dir: str) -> str:
@@ -66,8 +67,7 @@ def ingest_on_arrival(spark: SparkSession, data_dir: str, output: str | None = N
     output = output or new_folder(spark, "arrivals")
     landing = Landing(spark, f"{output}/landing")
     landing.write_lines(scan_raw(spark, data_dir, "landing_lines"))
-    for watcher in arrivals.start_landing_watch(spark, landing.root, output):
-        watcher.awaitTermination()
+    await_all(arrivals.start_landing_watch(spark, landing.root, output))
     return arrivals.load_report(spark, output)
 
 
