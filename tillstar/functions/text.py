@@ -26,12 +26,16 @@ VALUE_FORMS = {
 }
 
 
-def strip(text: Column | str) -> Column:
-    """Remove white space of any kind from both ends."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def strip(column: str) -> Column:
+    """Remove white space of any kind from both ends.
 
+    Most values start and end with visible ASCII, which is much quicker to see than to trim.
+    """
+    bare = f"{column} BETWEEN '!' AND '~' AND substring(binary({column}), -1) BETWEEN X'21' AND X'7E'"
+    return F.when(F.expr(bare), F.col(column)).otherwise(F.btrim(column, F.lit(WHITE_SPACE)))
 
-def normal_sku(sku: Column | str) -> Column:
+
+def normal_sku(sku: str) -> Column:
     """The one spelling of a product code that all feeds are matched on."""
     return F.upper(strip(sku))
 

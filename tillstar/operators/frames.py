@@ -25,9 +25,10 @@ def sums(*columns: str) -> list[Column]:
     return [F.sum(column).alias(column) for column in columns]
 
 
-def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column so that later filters read it instead of each evaluating a copy of it."""
-    return rows.select("*", F.explode(F.array(value)).alias(name))
+def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
+    """Make later filters read these costly columns. Pushed down, each would evaluate its own copy of them."""
+    others = [column for column in rows.columns if column not in columns]
+    return rows.select(*others, F.inline(F.array(F.struct(*columns)))).select(*rows.columns)
 
 
 def literal_rows(spark: SparkSession, records: Sequence[Mapping[str, object]], schema: str) -> DataFrame:

@@ -22,20 +22,21 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     The reason is 'syntax', 'field_count' or 'bad_value'; the last names the leftmost `bad_column`.
     """
     texts = {name: field_at("_fields", position) for position, name in enumerate(feed.columns)}
-    values = F.struct(*[read_as(texts[name], kind).alias(name) for name, kind in feed.columns.items()])
-    unfit = [F.when(text.isNotNull() & F.col(f"_values.{name}").isNull(), name) for name, text in texts.items()]
+    unfit = [F.when(F.col(name).isNull() & text.isNotNull(), name) for name, text in texts.items()]
     complete = F.size("_fields") == len(feed.columns)
     reason = (
         F.when(F.col("_fields").isNull(), "syntax")
         .when(~complete, "field_count")
         .when(F.col("bad_column").isNotNull(), "bad_value")
     )
-    split = computed_once(lines.where(_is_content(feed)), "_fields", split_fields(F.col("line_text")))
-    return (
-        computed_once(split, "_values", values)
+    judged = (
+        lines.where(_is_content(feed))
+        .withColumn("_fields", split_fields(F.col("line_text")))
+        .withColumns({name: read_as(texts[name], kind) for name, kind in feed.columns.items()})
         .withColumn("bad_column", F.when(complete, F.coalesce(*unfit)))
-        .select(*lines.columns, "_values.*", reason.alias("reason"), "bad_column")
+        .select(*lines.columns, *feed.columns, reason.alias("reason"), "bad_column")
     )
+    return computed_once(judged, "reason")
 
 
 def readable_rows(parsed: DataFrame, feed: Feed) -> DataFrame:
@@ -69,9 +70,8 @@ def _file_fields(lines: DataFrame, feed: Feed) -> DataFrame:
         )
         for position, (name, kind) in enumerate(feed.columns.items())
     ]
-    return computed_once(_of_feed(lines, feed), "_fields", fields).select(
-        "feed", "file_date", "delivery", F.inline(F.array(*columns))
-    )
+    split = _of_feed(lines, feed).withColumn("_fields", fields)
+    return split.select("feed", "file_date", "delivery", F.inline(F.array(*columns)))
 
 
 def infer_schemas(lines: DataFrame) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.json_values import INSTANT_FORM
 from tillstar.operators.dedup import keep_first
-from tillstar.operators.frames import computed_once
 from tillstar.schemas import POS_EVENT, POS_MESSAGE
 from tillstar.session import cut_lineage
 from tillstar.sources.table import Table
@@ -67,7 +66,7 @@ def repair_messages(dead_letters: DataFrame) -> DataFrame:
         F.when(utf8.isNull(), "latin_1").alias("latin_1"),
     )
     for name, repair in REPAIRS.items():
-        rows = computed_once(rows, "repaired", repair(F.col("text")))
+        rows = rows.withColumn("repaired", repair(F.col("text")))
         rows = rows.withColumns({name: F.when(F.expr("repaired != text"), name), "text": F.col("repaired")})
         rows = rows.drop("repaired")
     repaired = rows.select(
