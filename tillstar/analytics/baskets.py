@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.graph import co_occurrence_pagerank, connected_components
 from tillstar.operators.itemsets import frequent_itemsets
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import attach, lookup
 from tillstar.session import cut_lineage
 
 
@@ -48,7 +48,8 @@ def basket_rules(lines: DataFrame, min_baskets: int = 10, max_size: int = 4) ->
 def affinity_links(items: DataFrame, min_baskets: int, min_overlap: Fraction) -> DataFrame:
     """The pairs of skus that share enough baskets, in number and as a part of the baskets with either."""
     itemsets = frequent_itemsets(items, min_baskets, max_size=2)
-    pairs = itemsets.where("size(items) = 2").selectExpr("items[0] AS sku", "get(items, 1) AS other", "support")
+    pairs = itemsets.where("size(items) = 2")
+    pairs = pairs.selectExpr("items[0] AS sku", "get(items, 1) AS other", "support")
     pairs = _with_support(pairs, itemsets, "array(sku)", "sku_support")
     pairs = _with_support(pairs, itemsets, "array(other)", "other_support")
     either = F.expr("sku_support + other_support - support")
@@ -63,9 +64,10 @@ def product_affinity_groups(
     items = cut_lineage(basket_items(lines))
     links = cut_lineage(affinity_links(items, min_baskets, min_overlap))
     link_ends = links.selectExpr("explode(array(sku, other)) AS sku", "1 AS links")
-    skus = link_ends.union(items.selectExpr("sku", "0")).groupBy("sku").agg(F.sum("links").alias("link_count"))
+    mentions = link_ends.unionByName(items.selectExpr("sku", "0 AS links"))
+    skus = mentions.groupBy("sku").agg(F.sum("links").alias("link_count"))
     groups = connected_components(links).toDF("sku", "group_sku")
-    sized = groups.join(groups.groupBy("group_sku").count(), "group_sku")
+    sized = attach(groups, groups.groupBy("group_sku").count(), ["group_sku"])
     return skus.join(sized, "sku", "left").selectExpr(
         "sku", "coalesce(group_sku, sku) AS group_sku", "coalesce(count, 1) AS group_size", "link_count"
     )

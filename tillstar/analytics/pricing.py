@@ -23,17 +23,16 @@ def discount_lift(lines: DataFrame) -> DataFrame:
             F.expr("sum(discount_amount) AS discount"),
         )
     )
-    return (
-        daily.groupBy("sku")
-        .agg(
-            F.expr("count_if(promo) AS promo_days"),
-            F.expr("count_if(NOT promo) AS plain_days"),
-            F.expr("sum(if(promo, units, 0)) AS promo_units"),
-            F.expr("sum(if(promo, 0, units)) AS plain_units"),
-            F.expr("sum(if(promo, discount, 0)) AS promo_discount"),
-        )
-        .withColumn("lift", F.expr("try_divide(promo_units, promo_days) / try_divide(plain_units, plain_days)"))
+    totals = daily.groupBy("sku").agg(
+        F.expr("count_if(promo) AS promo_days"),
+        F.expr("count_if(NOT promo) AS plain_days"),
+        F.expr("sum(if(promo, units, 0)) AS promo_units"),
+        F.expr("sum(if(promo, 0, units)) AS plain_units"),
+        F.expr("sum(if(promo, discount, 0)) AS promo_discount"),
     )
+    promo_rate = F.try_divide("promo_units", "promo_days")
+    plain_rate = F.try_divide("plain_units", "plain_days")
+    return totals.withColumn("lift", promo_rate / plain_rate)
 
 
 def price_elasticity(lines: DataFrame, min_days: int = 10, min_spread_percent: int = 1) -> DataFrame:
@@ -57,11 +56,15 @@ def price_elasticity(lines: DataFrame, min_days: int = 10, min_spread_percent: i
         F.expr("regr_intercept(ln(units), ln(price)) AS intercept"),
         F.expr("try_divide(var_pop(ln(price)), var_pop(ln(units))) AS variance_ratio"),
         F.expr("min(units) < max(units) AS units_vary"),
-        *[F.expr(f"{end}_by({part}, price) AS {end}_{part}") for end in ("min", "max") for part in ("value", "units")],
+        F.expr("min_by(value, price) AS min_value"),
+        F.expr("min_by(units, price) AS min_units"),
+        F.expr("max_by(value, price) AS max_value"),
+        F.expr("max_by(units, price) AS max_units"),
     )
     # Cross-multiplied amounts settle a spread of exactly the minimum, which doubles would not.
     dearest = money.times(F.col("min_units") * 100, F.col("max_value"))
     bar = money.times(F.col("max_units") * (100 + min_spread_percent), F.col("min_value"))
-    return fits.where((F.col("day_count") >= min_days) & F.col("units_vary") & (dearest > bar)).selectExpr(
+    usable = fits.where((F.col("day_count") >= min_days) & F.col("units_vary") & (dearest > bar))
+    return usable.selectExpr(
         "sku", "day_count", "elasticity", "intercept", "elasticity * elasticity * variance_ratio AS r_squared"
     )

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from tillstar.models.positions import POSITION, dated_sales
 from tillstar.operators.frames import sums
-from tillstar.operators.joins import fits_broadcast
+from tillstar.operators.joins import attach, fits_broadcast
 from tillstar.operators.series import zero_fill_days
 from tillstar.session import cached, cut_lineage
 
+# Iterations that are planned as one query before the lineage is cut.
+_ITERATIONS_PER_CUT = 2
+
 
 def store_day_anomalies(sales: DataFrame, max_score: float = 3.0) -> DataFrame:
     """The store days whose number of transactions is far from the store's median for that weekday.
@@ -35,7 +38,7 @@ def _refit(positions: DataFrame, factors: DataFrame, given: str, wanted: str, sm
     """The `factor` of each `wanted` that explains its units, with the factors of `given` held still."""
     factors = factors.select(given, "factor")
     return (
-        positions.join(F.broadcast(factors) if small else factors, given)
+        attach(positions, F.broadcast(factors) if small else factors, [given])
         .groupBy(wanted)
         .agg(
             F.count("*").alias("position_count"),
@@ -59,7 +62,9 @@ def store_performance_index(position_days: DataFrame, iterations: int = 10) -> D
     with cached(totals) as positions:
         small = {key: fits_broadcast(positions.select(key).distinct(), key) for key in POSITION}
         stores = positions.select("store_id").distinct().withColumn("factor", F.lit(1.0))
-        for _ in range(iterations):
+        for done in range(1, iterations + 1):
             rates = _refit(positions, stores, "store_id", "sku", small["store_id"])
-            stores = cut_lineage(_refit(positions, rates, "sku", "store_id", small["sku"]))
+            stores = _refit(positions, rates, "sku", "store_id", small["sku"])
+            if done % _ITERATIONS_PER_CUT == 0 or done == iterations:
+                stores = cut_lineage(stores)
     return stores.withColumnRenamed("factor", "performance_index")

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.learning.clustering import assign_clusters
 from tillstar.models.positions import POSITION
 from tillstar.operators.dedup import top_per_group
 from tillstar.operators.frames import stack, sums
+from tillstar.operators.joins import attach
 from tillstar.operators.series import rank_all
 from tillstar.session import cut_lineage
 
@@ -28,6 +29,7 @@ MAX_PEER_GROUPS = 64
 CHAIN_WEIGHT = 3
 
 _CHAIN = -1
+_PAGE_LENGTH = 1024
 
 
 def sold_pairs(daily_sales: DataFrame) -> DataFrame:
@@ -37,31 +39,50 @@ def sold_pairs(daily_sales: DataFrame) -> DataFrame:
     return totals.where("units > 0").select(*POSITION, hidden.alias("hidden"))
 
 
-def _unit_vector(cells: Column) -> Column:
-    dense = F.transform(F.sequence(F.lit(0), F.lit(RANGE_DIMENSIONS - 1)), lambda at: F.coalesce(cells[at], F.lit(0)))
-    length = F.sqrt(F.aggregate(F.map_values(cells), F.lit(0.0), lambda total, value: total + value * value))
-    return F.zip_with(dense, F.array_repeat(F.greatest(length, F.lit(1.0)), RANGE_DIMENSIONS), lambda a, b: a / b)
-
-
-def peer_groups(pairs: DataFrame) -> DataFrame:
-    """Each store's `range_size` and `peer_group`, by k-means on a signed hash of the skus it sells."""
-    ranges = cut_lineage(
+def _range_vectors(pairs: DataFrame) -> DataFrame:
+    """Each store's `range_size`, and its skus hashed with a sign into a `range` of length 1."""
+    dense = f"transform(sequence(0, {RANGE_DIMENSIONS - 1}), cell -> coalesce(cells[cell], 0) / length)"
+    return (
         pairs.groupBy("store_id", F.expr(f"pmod(hash(sku), {RANGE_DIMENSIONS}) AS cell"))
         .agg(F.expr("sum(if(xxhash64(sku) < 0, -1, 1)) AS value"), F.count("*").alias("range_size"))
         .groupBy("store_id")
-        .agg(F.expr("map_from_entries(collect_list(struct(cell, value))) AS cells"), *sums("range_size"))
-        .select("store_id", "range_size", _unit_vector(F.col("cells")).alias("range"))
+        .agg(
+            F.expr("map_from_entries(collect_list(struct(cell, value))) AS cells"),
+            F.expr("greatest(sqrt(sum(value * value)), 1D) AS length"),
+            *sums("range_size"),
+        )
+        .selectExpr("store_id", "range_size", f"{dense} AS range")
     )
+
+
+def peer_groups(pairs: DataFrame) -> DataFrame:
+    """Each store's `range_size` and `peer_group`, by k-means on what it sells."""
+    ranges = cut_lineage(_range_vectors(pairs))
     groups = min(max(math.isqrt(ranges.count() // 2), 2), MAX_PEER_GROUPS)
     return assign_clusters(ranges, F.col("range"), groups, "peer_group").drop("range")
 
 
+def _places_to_read(stores: DataFrame, count: int) -> DataFrame:
+    """One row per store and `place` in a ranking, deep enough to hold `count` skus that it lacks.
+
+    The places are dealt out in pages first, so that many tasks share those of a very wide range.
+    """
+    tasks = int(stores.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        stores.withColumn("depth", F.col("range_size") + count)
+        .withColumn("page", F.expr(f"explode(sequence(1, depth, {_PAGE_LENGTH}))"))
+        .repartition(tasks, "store_id", "page")
+        .withColumn("place", F.expr(f"explode(sequence(page, least(page + {_PAGE_LENGTH - 1}, depth)))"))
+        .drop("depth", "page")
+    )
+
+
 def _rankings(pairs: DataFrame, stores: DataFrame) -> DataFrame:
     """The products of each peer group, and of the whole chain as one more group, numbered by `votes`."""
     store_count = max(stores.count(), 1)
     chain = pairs.groupBy("sku").agg((CHAIN_WEIGHT * F.count("*") / store_count).alias("votes"))
     peers = (
-        pairs.join(stores, "store_id")
+        attach(pairs, stores, ["store_id"])
         .groupBy("peer_group", "sku")
         .count()
         .join(chain, "sku")
@@ -78,13 +99,10 @@ def recommend(pairs: DataFrame, count: int = 10) -> DataFrame:
     """
     stores = cut_lineage(peer_groups(pairs))
     sizes = stores.groupBy("peer_group").agg((F.count("*") - 1 + CHAIN_WEIGHT).alias("voters"))
-    places = (
-        stores.join(sizes, "peer_group")
-        .withColumn("peer_group", F.expr(f"explode(array(peer_group, {_CHAIN}))"))
-        .withColumn("place", F.expr(f"explode(sequence(1, range_size + {count}))"))
-    )
+    both_rankings = F.expr(f"explode(array(peer_group, {_CHAIN}))")
+    readers = attach(stores, sizes, ["peer_group"]).withColumn("peer_group", both_rankings)
     candidates = (
-        places.join(_rankings(pairs, stores), ["peer_group", "place"])
+        attach(_places_to_read(readers, count), _rankings(pairs, stores), ["peer_group", "place"])
         .groupBy(*POSITION)
         .agg(F.expr("max(votes / voters) AS score"))
         .join(pairs, POSITION, "left_anti")

@@ -34,11 +34,12 @@ def suggest_categories(products: DataFrame) -> DataFrame:
     training = products.where("split_name = 'train'")
     if training.isEmpty():
         return products.drop("terms").withColumn("suggested_category", F.lit(None).cast("string"))
-    labels = StringIndexer(inputCol="category", outputCol="label", stringOrderType="alphabetAsc").fit(training)
-    stages = [CountVectorizer(inputCol="terms", outputCol="features", binary=True), NaiveBayes(smoothing=0.5)]
-    model = Pipeline(stages=stages).fit(labels.transform(training))
-    suggested = F.get(F.lit(labels.labels), F.col("prediction").cast("int"))
-    return model.transform(products).select("sku", "category", "split_name", suggested.alias("suggested_category"))
+    indexer = StringIndexer(inputCol="category", outputCol="label", stringOrderType="alphabetAsc")
+    vectorizer = CountVectorizer(inputCol="terms", outputCol="features", binary=True)
+    labels = indexer.fit(training)
+    model = Pipeline(stages=[vectorizer, NaiveBayes(smoothing=0.5)]).fit(labels.transform(training))
+    suggested = F.get(F.lit(labels.labels), F.col("prediction").cast("int")).alias("suggested_category")
+    return model.transform(products).select("sku", "category", "split_name", suggested)
 
 
 def suggestion_scores(suggestions: DataFrame) -> dict[str, float | None]:

@@ -26,7 +26,8 @@ def assign_clusters(rows: DataFrame, features: Column, k: int, name: str, starts
         return rows.withColumn(name, F.lit(0))
     points = rows.withColumn("_point", array_to_vector(features))
     learners = [
-        KMeans(featuresCol="_point", predictionCol=name, k=k, seed=seed, initSteps=3) for seed in range(starts)
+        KMeans(featuresCol="_point", predictionCol=name, k=k, seed=seed, initSteps=3)
+        for seed in range(starts)
     ]
     with cached(points):
         fits = run_together(rows.sparkSession, *[partial(learner.fit, points) for learner in learners])

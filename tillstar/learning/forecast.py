@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.models.positions import POSITION
+from tillstar.operators.frames import sums
+from tillstar.operators.joins import attach
 from tillstar.session import cut_lineage
 
 HORIZON = range(1, 8)
@@ -49,22 +51,25 @@ def _position_history(daily_sales: DataFrame, cutoff: date) -> DataFrame:
 
 
 def _store_factors(history: DataFrame) -> DataFrame:
-    """Per store, what turns a position's `recent_units` into the forecast of each day ahead."""
-    all_lines = f"sum({' + '.join(f'lines_{day}' for day in HORIZON)})"
-    chain = history.select(F.array(*[F.expr(f"sum(lines_{day}) / {all_lines}") for day in HORIZON])).scalar()
+    """Per store, the `factors` that turn a position's `recent_units` into the forecast of each day ahead."""
+    weekdays = [f"lines_{day}" for day in HORIZON]
+    all_lines = F.expr(f"sum({' + '.join(weekdays)})")
+    chain_shares = history.select(F.array(*[F.sum(lines) / all_lines for lines in weekdays])).scalar()
+
     decay = 0.5 ** (1 / HALF_LIFE_DAYS)
-    shares = [f"(lines_{day} + {CHAIN_PRIOR_LINES} * chain[{day - 1}]) / (lines + {CHAIN_PRIOR_LINES})" for day in HORIZON]
-    return (
-        history.groupBy("store_id")
-        .agg(
-            *[F.sum(f"lines_{day}").alias(f"lines_{day}") for day in HORIZON],
-            F.expr(f"{all_lines} AS lines"),
-            F.expr(f"(1 - pow({decay}D, greatest(max(days_known), 7))) / (1 - {decay}D) AS recent_days"),
-        )
-        .withColumn("chain", chain)
-        .select("store_id", F.array(*[F.expr(f"7 * {share} / recent_days") for share in shares]).alias("factors"))
+    days_open = F.greatest(F.max("days_known"), F.lit(7))
+    recent_weeks = (1 - F.pow(decay, days_open)) / (1 - decay) / 7
+    stores = history.groupBy("store_id").agg(
+        *sums(*weekdays), all_lines.alias("lines"), recent_weeks.alias("recent_weeks")
     )
 
+    def share(at: int) -> Column:
+        prior = CHAIN_PRIOR_LINES * F.col("chain_shares")[at]
+        return (F.col(weekdays[at]) + prior) / (F.col("lines") + CHAIN_PRIOR_LINES)
+
+    factors = F.array(*[share(at) / F.col("recent_weeks") for at in range(len(weekdays))])
+    return stores.withColumn("chain_shares", chain_shares).select("store_id", factors.alias("factors"))
+
 
 def forecast_week(daily_sales: DataFrame, cutoff: date) -> DataFrame:
     """Forecast the seven days after `cutoff` from the sales up to it.
@@ -74,7 +79,7 @@ def forecast_week(daily_sales: DataFrame, cutoff: date) -> DataFrame:
     """
     history = cut_lineage(_position_history(daily_sales, cutoff))
     return (
-        history.join(_store_factors(history), "store_id")
+        attach(history, _store_factors(history), ["store_id"])
         .select("*", F.posexplode("factors").alias("day", "factor"))
         .select(
             *POSITION,
@@ -89,5 +94,7 @@ def forecast_week(daily_sales: DataFrame, cutoff: date) -> DataFrame:
 def forecast_errors(forecast: DataFrame) -> dict[str, float | None]:
     """The root mean squared error of the model, of last week's units, and of forecasting no sales."""
     guesses = {"model_rmse": "forecast_units", "naive_rmse": "naive_units", "zero_rmse": "0"}
-    errors = [f"sqrt(avg(pow(double(actual_units) - {guess}, 2))) AS {name}" for name, guess in guesses.items()]
+    errors = [
+        f"sqrt(avg(pow(double(actual_units) - {guess}, 2))) AS {name}" for name, guess in guesses.items()
+    ]
     return forecast.selectExpr("count(*) AS test_rows", *errors).first().asDict()

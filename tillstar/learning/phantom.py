@@ -10,41 +10,52 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.models.positions import POSITION
+from tillstar.operators.joins import attach
 
 MIN_SELLING_DAYS = 3
 
+# The beta-binomial probability of no sale on any of the silent days, from a flat prior.
+_CHANCE_OF_SILENCE = """aggregate(
+    sequence(0, silent_days - 1), 1D,
+    (chance, n) -> chance * (known_days - selling_days + 1 + n) / (known_days + 2 + n))"""
 
-def detect_phantom_stock(position_days: DataFrame, max_chance: float = 0.005) -> DataFrame:
-    """The stocked positions whose current run of days without a sale is too long to be luck.
 
-    Only days on which the position had stock and its store sold anything count, so closures and
-    lost sales files raise no alarm. The days up to the last sale show how often it sells. `chance`
-    is the beta-binomial probability of the silent days since, which is cautious about a short
-    history. A position is cleared if its count fell by half of the `expected_units` or more,
-    because then goods are leaving the shelf after all.
-    """
-    trading_days = position_days.where("units > 0").select("store_id", "day").distinct()
-    position = Window.partitionBy(*POSITION)
-    days = (
-        position_days.join(trading_days.withColumn("traded", F.lit(True)), ["store_id", "day"], "left")
-        .withColumn("last_sale_date", F.max(F.when(F.col("units") > 0, F.col("day"))).over(position))
-        .selectExpr("*", "traded AND units_on_hand > 0 AS could_sell", "day > last_sale_date AS silent")
-    )
-    chance = """aggregate(sequence(0, silent_days - 1), 1D,
-                          (chance, n) -> chance * (known_days - selling_days + 1 + n) / (known_days + 2 + n))"""
+def _selling_records(position_days: DataFrame) -> DataFrame:
+    """Per position: how it sold up to its last sale, and for how many days it has been silent since."""
+    trading_days = position_days.where("units > 0").selectExpr("store_id", "day", "true AS traded").distinct()
+    last_sale = F.max(F.when(F.col("units") > 0, F.col("day"))).over(Window.partitionBy(*POSITION))
     return (
-        days.groupBy(*POSITION, "last_sale_date")
+        attach(position_days, trading_days, ["store_id", "day"], "left")
+        .withColumn("last_sale_date", last_sale)
+        .selectExpr("*", "traded AND units_on_hand > 0 AS could_sell", "day > last_sale_date AS silent")
+        .groupBy(*POSITION, "last_sale_date")
         .agg(
             F.expr("max(nvl2(units_on_hand, day, NULL)) AS snapshot_date"),
             F.expr("max_by(units_on_hand, nvl2(units_on_hand, day, NULL)) AS units_on_hand"),
-            F.expr("min_by(units_on_hand, if(could_sell AND silent, day, NULL)) AS units_at_first"),
             F.expr("count_if(could_sell AND silent) AS silent_days"),
+            F.expr("min_by(units_on_hand, if(could_sell AND silent, day, NULL)) AS units_at_first"),
             F.expr("count_if(could_sell AND NOT silent) AS known_days"),
             F.expr("count_if(could_sell AND units > 0) AS selling_days"),
             F.expr("sum(if(could_sell AND units > 0, units, 0)) AS known_units"),
         )
+    )
+
+
+def detect_phantom_stock(position_days: DataFrame, max_chance: float = 0.005) -> DataFrame:
+    """The stocked positions whose current run of days without a sale is too long to be luck.
+
+    Only days on which the position had stock and its store sold anything count, so closures and
+    lost sales files raise no alarm. The days up to the last sale show how often it sells. `chance`
+    is the probability of the silent days since, and is cautious about a short history. A position
+    is cleared if its count fell by half of the `expected_units` or more, because then goods are
+    leaving the shelf after all.
+    """
+    return (
+        _selling_records(position_days)
         .where(f"units_on_hand > 0 AND silent_days > 0 AND selling_days >= {MIN_SELLING_DAYS}")
-        .withColumns({"expected_units": F.expr("try_divide(known_units, known_days) * silent_days"), "chance": F.expr(chance)})
-        .where((F.col("chance") <= max_chance) & F.expr("units_at_first - units_on_hand < expected_units / 2"))
-        .select(*POSITION, "last_sale_date", "snapshot_date", "units_on_hand", "silent_days", "expected_units", "chance")
+        .withColumn("expected_units", F.try_divide("known_units", "known_days") * F.col("silent_days"))
+        .withColumn("chance", F.expr(_CHANCE_OF_SILENCE))
+        .where(F.col("chance") <= max_chance)
+        .where("units_at_first - units_on_hand < expected_units / 2")
+        .drop("units_at_first", "known_days", "selling_days", "known_units")
     )

@@ -33,30 +33,46 @@ FEATURES = (
 )
 
 
-def weekly_examples(counts: DataFrame, cutoff: date) -> DataFrame:
+def _weekly_stock(inventory: DataFrame, cutoff: date) -> DataFrame:
+    """What each position's stock did in each week, where week 0 ends on `cutoff`.
+
+    The one aggregation that folds seven days into a row also picks each day's lowest recount.
+    """
+    counts = inventory.where("units_on_hand IS NOT NULL AND snapshot_date IS NOT NULL")
+    ahead = F.datediff("snapshot_date", F.lit(cutoff))
+    levels = [F.min(F.when(F.col("day_no") == day_no, F.col("units_on_hand"))) for day_no in range(7)]
+    falls = "transform(levels, (level, at) -> double(get(levels, at - 1)) - level)"
+    plausible = f"if(fall BETWEEN 0 AND {MAX_PLAUSIBLE_FALL}, fall, 0)"
+    return (
+        counts.withColumns({"week": F.ceil(ahead / 7), "day_no": F.pmod(ahead - 1, 7)})
+        .groupBy(*POSITION, "week")
+        .agg(
+            F.array_compact(F.array(*levels)).alias("levels"),
+            levels[-1].alias("units_on_hand"),
+            F.expr("greatest(max(if(day_no = 6, units_in_transit, NULL)), 0) AS in_transit"),
+            F.expr("bit_count(bit_or(if(units_in_transit > 0, shiftleft(1, day_no), 0))) AS days_in_transit"),
+        )
+        .selectExpr(
+            "* EXCEPT (levels)",
+            f"aggregate({falls}, 0D, (total, fall) -> total + {plausible}) AS week_fall",
+            "size(filter(levels, level -> level <= 0)) AS out_days",
+            "size(levels) AS days",
+        )
+    )
+
+
+def weekly_examples(inventory: DataFrame, cutoff: date) -> DataFrame:
     """One example per position and week that ends with stock on hand, up to week 0, which ends on `cutoff`.
 
     `features` look back from the week's last day. `ran_out` is about the week after, and a week
     that no count follows gives no example.
     """
-    before = F.lag("units_on_hand").over(Window.partitionBy(*POSITION).orderBy("ahead"))
-    daily = (
-        counts.where("units_on_hand IS NOT NULL AND snapshot_date IS NOT NULL")
-        .withColumn("ahead", F.datediff("snapshot_date", F.lit(cutoff)))
-        .withColumn("fall", before.cast("double") - F.col("units_on_hand"))
-    )
-    weekly = daily.groupBy(*POSITION, F.expr("ceil(ahead / 7) AS week")).agg(
-        F.expr("max(if(ahead % 7 = 0, units_on_hand, NULL)) AS units_on_hand"),
-        F.expr("greatest(max(if(ahead % 7 = 0, units_in_transit, NULL)), 0) AS in_transit"),
-        F.expr("count_if(units_in_transit > 0) AS days_in_transit"),
-        F.expr(f"sum(if(fall BETWEEN 0 AND {MAX_PLAUSIBLE_FALL}, fall, 0)) AS week_fall"),
-        F.expr("count_if(units_on_hand <= 0) AS out_days"),
-        F.expr("count(*) AS days"),
-    )
     by_week = Window.partitionBy(*POSITION).orderBy("week")
     recent = by_week.rangeBetween(1 - LOOKBACK_WEEKS, 0)
+    features = F.array(*map(F.expr, FEATURES)).alias("features")
     return (
-        weekly.withColumns(
+        _weekly_stock(inventory, cutoff)
+        .withColumns(
             {
                 "daily_fall": F.sum("week_fall").over(recent) / F.sum("days").over(recent),
                 "out_share": F.sum("out_days").over(recent) / F.sum("days").over(recent),
@@ -65,14 +81,18 @@ def weekly_examples(counts: DataFrame, cutoff: date) -> DataFrame:
         )
         .where("week <= 0 AND units_on_hand > 0 AND ran_out IS NOT NULL")
         .withColumn("cover_days", F.expr("units_on_hand / (daily_fall + 0.05)"))
-        .select(*POSITION, "week", "units_on_hand", "ran_out", F.array(*map(F.expr, FEATURES)).alias("features"))
+        .select(*POSITION, "week", "units_on_hand", "ran_out", features)
     )
 
 
-def predict_stockouts(counts: DataFrame, cutoff: date) -> DataFrame:
-    """The `risk` of each position stocked on `cutoff`, from a logistic regression on the earlier weeks."""
-    examples = cut_lineage(weekly_examples(counts, cutoff))
-    examples = examples.withColumns({"features": array_to_vector("features"), "label": F.expr("double(ran_out)")})
+def predict_stockouts(inventory: DataFrame, cutoff: date) -> DataFrame:
+    """The `risk` of each position stocked on `cutoff`, from a logistic regression on the earlier weeks.
+
+    `inventory` only needs to be cleaned. Without examples of both outcomes, all get the same risk.
+    """
+    examples = cut_lineage(weekly_examples(inventory, cutoff)).withColumns(
+        {"features": array_to_vector("features"), "label": F.col("ran_out").cast("double")}
+    )
     training, current = examples.where("week < 0"), examples.where("week = 0")
     cases, stockouts = training.selectExpr("count(*)", "count_if(ran_out)").first()
     if 0 < stockouts < cases:
@@ -85,7 +105,9 @@ def predict_stockouts(counts: DataFrame, cutoff: date) -> DataFrame:
 
 def prediction_scores(predictions: DataFrame) -> dict[str, float | None]:
     """The area under the ROC curve of `risk`; None unless both outcomes occur."""
-    scores = predictions.selectExpr("count(*) AS test_rows", "count_if(ran_out) AS stockouts").first().asDict()
-    outcomes = predictions.selectExpr("risk", "double(ran_out) AS label")
-    mixed = 0 < scores["stockouts"] < scores["test_rows"]
-    return scores | {"auc": BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(outcomes) if mixed else None}
+    rows, stockouts = predictions.selectExpr("count(*)", "count_if(ran_out)").first()
+    auc = None
+    if 0 < stockouts < rows:
+        outcomes = predictions.selectExpr("risk", "double(ran_out) AS label")
+        auc = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(outcomes)
+    return {"test_rows": rows, "stockouts": stockouts, "auc": auc}

@@ -21,6 +21,7 @@ class Models:
         self.folder = folder
 
     def named(self, *names: str) -> dict[str, DataFrame]:
+        """Several models by name, in the order given."""
         return {name: getattr(self, name) for name in names}
 
     @cached_property
@@ -116,6 +117,7 @@ class Models:
 
     @cached_property
     def keyed_sales(self) -> DataFrame:
+        """The rows of the unified fact, still with their natural keys and unit price."""
         return facts.key_both_sources(
             self.int_sales_enriched, self.int_stream_enriched, self.dim_product, self.dim_store, self.dim_date
         )

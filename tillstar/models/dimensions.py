@@ -52,6 +52,18 @@ def product_history(raw: DataFrame) -> DataFrame:
     return replay_snapshots(stg_product_files(raw), "sku", PRODUCT_ATTRIBUTES, "load_date")
 
 
+def extend_product_history(stored: DataFrame, raw: DataFrame) -> DataFrame:
+    """The stored history brought up to date with the daily files in `raw`.
+
+    The files decide over the days they span. Versions that began outside that span stay, so the
+    history outlives a raw table that keeps only the newest file.
+    """
+    first, last = (raw.agg(end("load_date")).scalar() for end in (F.min, F.max))
+    outside = stored.where(first.isNull() | ~F.to_date("valid_from").between(first, last))
+    files = stg_product_files(raw).withColumn("valid_from", F.col("load_date").cast("timestamp"))
+    return replay_snapshots(stack([outside, files]), "sku", PRODUCT_ATTRIBUTES, "valid_from")
+
+
 def dim_product(history: DataFrame) -> DataFrame:
     """The product history with a key for each version."""
     return history.select(

@@ -15,6 +15,7 @@ from tillstar.models.staging import PRODUCT_ATTRIBUTES
 from tillstar.operators.joins import lookup
 
 DIMENSION_KEYS = ("product_key", "store_key", "date_key")
+DAY_ATTRIBUTES = ("date", "day_name", "is_weekend")
 SALE_VALUES = ("sold_at", "quantity", "gross_amount", "discount_amount", "net_amount")
 SALES_COLUMNS = ("sales_key", *DIMENSION_KEYS, *SALE_VALUES)
 UNIFIED_COLUMNS = ("sales_key", *DIMENSION_KEYS, "source_type", *SALE_VALUES)
@@ -22,10 +23,12 @@ INVENTORY_COLUMNS = ("inventory_key", *DIMENSION_KEYS, "units_on_hand", "units_i
 
 
 def batch_sales_key() -> Column:
+    """The key of a row in the batch sales fact."""
     return surrogate_key("transaction_id", "sku").alias("sales_key")
 
 
 def unified_sales_key() -> Column:
+    """The key of a row in the unified fact, where a sale may appear once per source."""
     return surrogate_key("transaction_id", "sku", "source_type").alias("sales_key")
 
 
@@ -102,7 +105,7 @@ def with_sale_date(sales: DataFrame) -> DataFrame:
 
 
 def dated_inventory(inventory: DataFrame, dim_product: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """The stock fact as it is stored: with `snapshot_date`, and partitioned by `stock_date` in the same way."""
+    """The stock fact as it is stored: with `snapshot_date`, and the `stock_date` that partitions it."""
     stock_date = calendar_day("snapshot_date").alias("stock_date")
     keyed = key_inventory(inventory, dim_product, dim_date)
     return keyed.select(*INVENTORY_COLUMNS, "snapshot_date", stock_date)
@@ -120,5 +123,19 @@ def star_join(
     if dim_product is not None:
         fact = lookup(fact, dim_product, "product_key", ["sku", *PRODUCT_ATTRIBUTES])
     if dim_date is not None:
-        fact = lookup(fact, F.broadcast(dim_date), "date_key", ["date", "day_name", "is_weekend"])
+        fact = lookup(fact, F.broadcast(dim_date), "date_key", DAY_ATTRIBUTES)
     return fact
+
+
+def flat_sales(sales: DataFrame, products: DataFrame, dim_store: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """The unified fact joined to all its dimensions, from tagged sales and the current products.
+
+    Going by natural keys takes one join per dimension, where building the fact first would take two.
+    """
+    keyed = sales.select("*", unified_sales_key())
+    flat = lookup(keyed, products, "sku", ["sku", *PRODUCT_ATTRIBUTES])
+    flat = lookup(flat, dim_store, "store_id", ["store_id"])
+    flat = lookup(flat, F.broadcast(dim_date), "date", DAY_ATTRIBUTES, by=F.to_date("sold_at"))
+    attributes = [*DAY_ATTRIBUTES, "store_id", "sku", *PRODUCT_ATTRIBUTES]
+    described = flat.select("sales_key", "source_type", *attributes, "quantity", "net_amount")
+    return described.withColumnRenamed("date", "sale_date")

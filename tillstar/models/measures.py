@@ -34,6 +34,7 @@ def pos_measures(staged: DataFrame) -> DataFrame:
 
 
 def from_source(sales: DataFrame, source_type: str) -> DataFrame:
+    """Tag sales as coming from the 'batch' files or the 'stream'."""
     return labelled(sales, source_type=source_type)
 
 
@@ -46,7 +47,7 @@ def reconcile_sales(batch: DataFrame, stream: DataFrame) -> DataFrame:
     """One row per transaction, with amounts: the official batch row, or else the provisional stream row.
 
     The inputs only need to be cleaned. One shuffle removes each source's duplicates and decides
-    between the sources.
+    between the sources, where 'batch' sorts before 'stream'.
     """
-    order = [F.col("source_type") != "batch", *latest_sale_first()]
+    order = ["source_type", *latest_sale_first()]
     return with_amounts(keep_first(union_sales(batch, _undiscounted(stream)), TRANSACTION, order))

@@ -75,7 +75,8 @@ def sales_product_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     models = Models(spark, data_dir)
     attributes = ["product_key", "brand", "category", "pack_size"]
     sales = lookup_as_of(models.stg_sales, models.dim_product, "sku", "sold_at", [*attributes, "is_current"])
-    return sales.selectExpr("transaction_id", "sku", "sold_at", *attributes, "is_current IS FALSE AS restated")
+    restated = "is_current IS FALSE AS restated"
+    return sales.selectExpr("transaction_id", "sku", "sold_at", *attributes, restated)
 
 
 def product_change_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,11 +41,21 @@ def drop_missing_keys(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
     return raw.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
 
 
+def _clean_sku() -> Column:
+    """The normal form of a sku that is present.
+
+    The fallback never applies, but it declares the column not null. Joins on it then add no filter
+    below the staging shuffle, so all branches of a query can share that shuffle.
+    """
+    return F.coalesce(normal_sku("sku"), F.lit("")).alias("sku")
+
+
 def clean_sales(raw: DataFrame) -> DataFrame:
+    """Sale lines from the daily files, with a normal sku and exact amounts."""
     return drop_missing_keys(raw, SALE_LINE).select(
         "transaction_id",
         "store_id",
-        normal_sku("sku").alias("sku"),
+        _clean_sku(),
         F.expr("CAST(qty AS bigint) AS quantity"),
         to_money("unit_price").alias("unit_price"),
         to_money("discount").alias("discount_amount"),
@@ -54,10 +64,11 @@ def clean_sales(raw: DataFrame) -> DataFrame:
 
 
 def clean_pos(raw: DataFrame) -> DataFrame:
+    """Landed POS events, under the column names of batch sales."""
     return drop_missing_keys(raw, SALE_LINE).select(
         "transaction_id",
         "store_id",
-        normal_sku("sku").alias("sku"),
+        _clean_sku(),
         F.expr("CAST(qty AS bigint) AS quantity"),
         to_money("price").alias("unit_price"),
         F.expr("CAST(event_ts AS timestamp) AS sold_at"),
@@ -65,9 +76,10 @@ def clean_pos(raw: DataFrame) -> DataFrame:
 
 
 def clean_inventory(raw: DataFrame) -> DataFrame:
+    """Stock counts with a normal sku, recounts included."""
     return drop_missing_keys(raw, ["store_id", "sku"]).select(
         "store_id",
-        normal_sku("sku").alias("sku"),
+        _clean_sku(),
         F.expr("CAST(units_on_hand AS bigint) AS units_on_hand"),
         F.expr("CAST(units_in_transit AS bigint) AS units_in_transit"),
         F.expr("CAST(snapshot_date AS date) AS snapshot_date"),
@@ -77,7 +89,7 @@ def clean_inventory(raw: DataFrame) -> DataFrame:
 def clean_product(raw: DataFrame) -> DataFrame:
     """Cleaned product rows; `load_date` stays, as it dates the product's versions."""
     return drop_missing_keys(raw, ["sku"]).select(
-        normal_sku("sku").alias("sku"),
+        _clean_sku(),
         strip("product_name").alias("product_name"),
         strip("brand").alias("brand"),
         F.lower(strip("category")).alias("category"),

@@ -13,6 +13,15 @@ def smallest(*columns: str) -> list[Column]:
     return [F.asc_nulls_last(column) for column in columns]
 
 
+def _place(keys: Sequence[str], order: Sequence[Column | str]) -> Column:
+    """A row's number within its key.
+
+    Spark sorts quickly on the first eight bytes of the first column, and store ids and skus mostly
+    agree in those. Leading with a hash of the keys forms the same groups without those ties.
+    """
+    return F.row_number().over(Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order))
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:
@@ -21,10 +30,10 @@ def top_per_group(
     Spark applies the limit inside each task before the shuffle, so a hot key sends at most
     `count` rows per task to the task that ranks it.
     """
-    ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    ranked = rows.withColumn(rank, _place(keys, order))
     return ranked.where(F.col(rank) <= count).withColumn(rank, F.col(rank).cast("bigint"))
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """One row per key: the first in `order`."""
-    return top_per_group(rows, keys, order, 1, "_place").drop("_place")
+    """One row per key: the first in `order`. As above, each task shuffles only its own first."""
+    return rows.withColumn("_place", _place(keys, order)).where("_place = 1").drop("_place")

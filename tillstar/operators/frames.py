@@ -25,8 +25,12 @@ def sums(*columns: str) -> list[Column]:
     return [F.sum(column).alias(column) for column in columns]
 
 
-def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
-    """Make later filters read these costly columns. Pushed down, each would evaluate its own copy of them."""
+def fence(rows: DataFrame, *columns: str) -> DataFrame:
+    """The same rows, with the origin of `columns` hidden from the optimizer.
+
+    Later filters then read a costly column instead of each computing a copy of it further down,
+    and later joins do not count on the rows being partitioned by it.
+    """
     others = [column for column in rows.columns if column not in columns]
     return rows.select(*others, F.inline(F.array(F.struct(*columns)))).select(*rows.columns)
 

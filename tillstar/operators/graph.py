@@ -5,33 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import fits_broadcast
+from tillstar.operators.joins import attach, fits_broadcast
 from tillstar.session import cached, cut_lineage
 
-# Iterations planned as one query before the lineage is cut.
-_ITERATIONS_PER_CUT = 5
+# Iterations that are planned as one query before the lineage is cut, while scores are broadcast.
+_ITERATIONS_PER_CUT = 4
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
 
 
-def _contract(edges: DataFrame) -> DataFrame:
-    """One large-star and one small-star step. In and out, `other` is smaller than `node`."""
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the smallest node in its neighbourhood."""
     neighbours = _both_ways(edges)
     least = neighbours.groupBy("node").agg(F.least("node", F.min("other")).alias("least"))
-    hooked = (
-        neighbours.where("other > node").join(least, "node").selectExpr("other AS node", "least AS other")
-    ).distinct()
-    least = hooked.groupBy("node").agg(F.min("other").alias("least"))
-    relinked = hooked.join(least, "node").selectExpr("if(other = least, node, other) AS node", "least AS other")
-    return relinked.distinct()
+    larger = attach(neighbours.where("other > node"), least, ["node"])
+    return larger.selectExpr("other AS node", "least AS other").distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    least = edges.groupBy("node").agg(F.min("other").alias("least"))
+    smaller = attach(edges, least, ["node"])
+    return smaller.selectExpr("if(other = least, node, other) AS node", "least AS other").distinct()
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other neighbour."""
-    degrees = _both_ways(edges).groupBy("node").agg(F.count("*").alias("degree"), F.min("other").alias("least"))
-    return degrees.where("degree > 1 AND least < node").isEmpty()
+    nodes = _both_ways(edges).groupBy("node").agg(F.count("*").alias("degree"), F.min("other").alias("least"))
+    return nodes.where("degree > 1 AND least < node").isEmpty()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -39,15 +42,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     This is star contraction (Kiveris et al., "Connected Components in MapReduce and Beyond"). The
     number of passes grows with the logarithm of the longest chain, and no neighbour list is collected.
+    Between passes every edge points from its larger `node` to its smaller `other`.
     """
     edges = edges.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other")
     edges = cut_lineage(edges)
     while not _is_star_forest(edges):
-        edges = cut_lineage(_contract(edges))
+        edges = cut_lineage(_small_star(_large_star(edges)))
     roots = edges.selectExpr("other AS node", "other").distinct()
     return edges.union(roots).toDF("node", "component")
 
 
+def _pool_in_place(members: DataFrame, shares: DataFrame) -> DataFrame:
+    """Add each member's `share` and its group's `pool`, without a shuffle, for few enough nodes.
+
+    No group is larger than the list of nodes, which was measured to fit in a task.
+    """
+    sent = members.join(F.broadcast(shares), "node")
+    return sent.withColumn("pool", F.sum("share").over(Window.partitionBy("group")))
+
+
+def _pool_by_joins(members: DataFrame, shares: DataFrame) -> DataFrame:
+    """The same for any number of nodes and groups of any size."""
+    sent = attach(members, shares, ["node"])
+    return attach(sent, sent.groupBy("group").agg(F.sum("share").alias("pool")), ["group"])
+
+
 def co_occurrence_pagerank(memberships: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """Weighted PageRank of nodes, where two nodes are linked once for every group that holds both.
 
@@ -57,22 +76,22 @@ def co_occurrence_pagerank(memberships: DataFrame, iterations: int, damping: flo
     """
     memberships = memberships.toDF("group", "node")
     sizes = memberships.groupBy("group").agg(F.expr("count(*) - 1 AS partners")).where("partners > 0")
-    with cached(memberships.join(sizes, "group")) as shared:
-        nodes = cut_lineage(shared.groupBy("node").agg(F.sum("partners").alias("strength")))
-        start = 1 / max(nodes.count(), 1)
-        small = fits_broadcast(nodes, "node")
-        scores = nodes.withColumn("score", F.lit(start))
+    members = cut_lineage(attach(memberships, sizes, ["group"]))
+    strength = F.sum("partners").alias("strength")
+    nodes = cut_lineage(members.groupBy("node").agg(strength))
+    if fits_broadcast(nodes, "node"):
+        members = members.repartition("group").sortWithinPartitions("group")
+        pool, cut_every = _pool_in_place, _ITERATIONS_PER_CUT
+    else:
+        pool, cut_every = _pool_by_joins, 1
+
+    even_score = 1 / max(nodes.count(), 1)
+    next_score = (1 - damping) * even_score + damping * F.expr("sum(pool - share)")
+    scores = nodes.withColumn("score", F.lit(even_score))
+    with cached(members):
         for done in range(1, iterations + 1):
-            shares = scores.selectExpr("node", "score / strength AS share")
-            if small:
-                # No group is larger than the list of nodes, which is known to fit in a task.
-                sent = shared.join(F.broadcast(shares), "node")
-                pooled = sent.withColumn("pool", F.sum("share").over(Window.partitionBy("group")))
-            else:
-                sent = shared.join(shares, "node")
-                pooled = sent.join(sent.groupBy("group").agg(F.sum("share").alias("pool")), "group")
-            score = (1 - damping) * start + damping * F.expr("sum(pool - share)")
-            scores = pooled.groupBy("node").agg(F.sum("partners").alias("strength"), score.alias("score"))
-            if not small or done % _ITERATIONS_PER_CUT == 0 or done == iterations:
+            pooled = pool(members, scores.selectExpr("node", "score / strength AS share"))
+            scores = pooled.groupBy("node").agg(strength, next_score.alias("score"))
+            if done % cut_every == 0 or done == iterations:
                 scores = cut_lineage(scores)
     return scores

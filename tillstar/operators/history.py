@@ -63,6 +63,13 @@ def scd2_snapshot(
     )
 
 
+def known_at(history: DataFrame, as_of: date) -> DataFrame:
+    """The history as it stood at `as_of`: without later versions, and with the then latest ones open."""
+    now = _instant(as_of)
+    closed_at = F.when(F.col("valid_to") <= now, F.col("valid_to"))
+    return history.where(F.col("valid_from") <= now).withColumn("valid_to", closed_at)
+
+
 def label_changes(history: DataFrame, key: str, as_of: date) -> DataFrame:
     """Add `change_type`: what the merge at `as_of` did to each version."""
     now = _instant(as_of)

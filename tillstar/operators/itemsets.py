@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.dedup import top_per_group
 from tillstar.operators.frames import stack, sums
+from tillstar.operators.joins import attach
 from tillstar.session import cut_lineage
 
 TILE_WIDTH = 128
@@ -26,7 +27,7 @@ TILE_WIDTH = 128
 
 @dataclass(frozen=True)
 class _Entries:
-    """The (basket, item) rows of frequent items: those that propose sets, those held back, and all wide ones."""
+    """The (basket, item) rows that propose sets, those held back, and all those of wide baskets."""
 
     proposing: DataFrame
     held: DataFrame | None = None
@@ -34,8 +35,10 @@ class _Entries:
 
 
 def _split(entries: DataFrame, min_count: int, tile_width: int) -> _Entries:
+    """Give each basket its number of `tiles`, and hold each item back from its widest baskets."""
     widths = entries.groupBy("basket").agg(F.count("*").alias("width")).where("width > 1")
-    entries = cut_lineage(entries.join(widths, "basket").withColumn("tiles", F.ceil(F.col("width") / tile_width)))
+    tiled = widths.withColumn("tiles", F.ceil(F.col("width") / tile_width))
+    entries = cut_lineage(attach(entries, tiled, ["basket"]))
     wide = entries.where("tiles > 1")
     if wide.isEmpty():
         return _Entries(entries)
@@ -63,7 +66,7 @@ def _add_held_baskets(counts: DataFrame, entries: _Entries, min_count: int) -> D
     """Complete the counts with the baskets that hold a whole set but did not propose it."""
     most_held = entries.held.groupBy("item").count().agg(F.max("count")).scalar()
     within_reach = counts.where(F.col("support") + most_held >= min_count)
-    suspects = within_reach.selectExpr("items", "explode(items) AS item").join(entries.held, "item")
+    suspects = attach(within_reach.selectExpr("items", "explode(items) AS item"), entries.held, ["item"])
     overlooked = (
         suspects.select("items", "basket")
         .distinct()
@@ -88,7 +91,7 @@ def frequent_itemsets(
     baskets = baskets.toDF("basket", "item")
     is_frequent = F.col("support") >= min_count
     singles = cut_lineage(baskets.groupBy("item").agg(F.count("*").alias("support")).where(is_frequent))
-    entries = _split(baskets.join(singles, "item", "left_semi"), min_count, tile_width)
+    entries = _split(attach(baskets, singles, ["item"], "left_semi"), min_count, tile_width)
     levels = [singles.selectExpr("array(item) AS items", "support")]
     found = entries.proposing.selectExpr("basket", "tiles", "array(item) AS items")
     for size in range(2, max_size + 1):
@@ -98,5 +101,5 @@ def frequent_itemsets(
             counts = _add_held_baskets(counts, entries, min_count)
         levels.append(cut_lineage(counts.where(is_frequent)))
         if size < max_size:
-            found = cut_lineage(proposed.join(levels[-1], "items", "left_semi"))
+            found = cut_lineage(attach(proposed, levels[-1], ["items"], "left_semi"))
     return stack(levels)

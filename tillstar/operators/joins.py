@@ -1,4 +1,4 @@
-"""Joins against dimensions.
+"""Many-to-one joins that stay balanced when one key holds a large share of the rows.
 
 Dimensions grow with the business, so none of these joins forces a broadcast. Spark broadcasts
 a side that measures below its threshold, and otherwise shuffles and splits the hot keys.
@@ -6,12 +6,26 @@ a side that measures below its threshold, and otherwise shuffles and splits the
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.operators.frames import fence
+
 _ROW_OVERHEAD_BYTES = 48
+_SIZE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40}
+
+
+def attach(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join `rows`, in which a key may be hot, to a `side` that has few rows per key.
+
+    Spark splits a hot partition only if both sides of a join come straight from a shuffle. Without
+    the fence, a side that was just grouped or deduplicated by the join key would skip its shuffle,
+    and all rows of the hot key would go to one task.
+    """
+    return rows.join(fence(side, *keys), list(keys), how)
 
 
 def lookup(
@@ -22,20 +36,18 @@ def lookup(
     Rows without a match stay, with nulls. Looked-up columns replace ones of the same name.
     """
     side = dimension.select(F.col(key).alias("_match"), *columns)
-    probing = rows.withColumn("_match", F.col(key) if by is None else by).drop(*columns)
-    return probing.join(side, "_match", "left").drop("_match")
+    kept = [column for column in rows.columns if column not in columns]
+    probing = rows.select(*kept, (F.col(key) if by is None else by).alias("_match"))
+    return attach(probing, side, ["_match"], "left").drop("_match")
 
 
 def lookup_as_of(
     rows: DataFrame, versions: DataFrame, key: str, time: str, columns: Sequence[str]
 ) -> DataFrame:
     """Add `columns` from the version of `key` whose [valid_from, valid_to) holds `time`."""
-    side = versions.select(F.struct(key, "valid_from", "valid_to").alias("_version"), *columns)
-    version = F.col("_version")
-    in_force = (version["valid_from"] <= F.col(time)) & (
-        version["valid_to"].isNull() | (F.col(time) < version["valid_to"])
-    )
-    return rows.join(side, (F.col(key) == version[key]) & in_force, "left").drop("_version")
+    side = versions.selectExpr(f"{key} AS _match", "valid_from AS _from", "valid_to AS _to", *columns)
+    in_force = F.expr(f"{key} = _match AND _from <= {time} AND (_to IS NULL OR {time} < _to)")
+    return rows.join(fence(side, "_match"), in_force, "left").drop("_match", "_from", "_to")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -45,11 +57,18 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    """The bytes up to which the session broadcasts a side of measured size; negative for never."""
+    general = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    setting = spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None) or general
+    number, unit = re.match(r"\s*(-?\d+)([kmgt]?)", setting.lower()).groups()
+    return int(number) * _SIZE_UNITS[unit]
+
+
 def fits_broadcast(keys: DataFrame, column: str) -> bool:
     """Whether a table of these keys and a few numbers stays under the session's broadcast threshold.
 
     An iterative job measures this once, since Spark cannot know the size of a result to come.
     """
-    limit = keys.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     row_bytes = F.octet_length(F.col(column).cast("string")) + _ROW_OVERHEAD_BYTES
-    return (keys.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return (keys.agg(F.sum(row_bytes)).first()[0] or 0) <= _broadcast_limit(keys.sparkSession)

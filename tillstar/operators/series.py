@@ -88,5 +88,5 @@ def fill_days(rows: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
 
 def zero_fill_days(rows: DataFrame, keys: Sequence[str], day: str, value: str) -> DataFrame:
     """Give each key a row with `value` 0 on every day it skips between its first and last."""
-    filled = fill_days(rows, keys, day)
-    return filled.withColumn(value, F.when(F.col("age_days") == 0, F.col(value)).otherwise(0)).drop("age_days")
+    own_or_zero = F.when(F.col("age_days") == 0, F.col(value)).otherwise(0)
+    return fill_days(rows, keys, day).withColumn(value, own_or_zero).drop("age_days")

@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import MONEY
 from tillstar.models import dimensions, facts
 from tillstar.models.catalog import Models
 from tillstar.operators.frames import stack
+from tillstar.plans.incremental import merge_newer_sales
 from tillstar.quality import suite
 from tillstar.session import cached, run_together
 from tillstar.sources.table import Table
@@ -40,6 +41,7 @@ class Warehouse:
         return Table(self.spark, f"{self.folder}/{name}", FACTS.get(name))
 
     def read(self, *names: str) -> dict[str, DataFrame]:
+        """The current rows of several tables, in the order given."""
         return {name: self.table(name).read() for name in names}
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
@@ -49,53 +51,73 @@ class Warehouse:
         return table.read()
 
 
-def build_star(models: Models, warehouse: Warehouse, fact_names: Sequence[str] = tuple(FACTS)) -> None:
-    """Store the product history and the dimensions, then the named facts over the stored dimensions.
+def _store_products(models: Models, warehouse: Warehouse) -> DataFrame:
+    """Bring the stored product history up to date, and derive the product dimension from it."""
+    snapshot = warehouse.table("product_snapshot")
+    if snapshot.exists():
+        snapshot.overwrite(dimensions.extend_product_history(snapshot.read(), models.raw_product_master))
+    else:
+        snapshot.overwrite(models.product_history)
+    return warehouse.store("dim_product", dimensions.dim_product(snapshot.read()))
 
-    Facts carry their partition day as an extra column, and the stock fact its `snapshot_date` too.
-    """
 
-    def store_products() -> DataFrame:
-        history = warehouse.store("product_snapshot", models.product_history)
-        return warehouse.store("dim_product", dimensions.dim_product(history))
+def build_star(
+    models: Models, warehouse: Warehouse, fact_names: Sequence[str] = tuple(FACTS), incremental: bool = False
+) -> None:
+    """Store the product history and the dimensions, then the named facts over the stored dimensions.
 
+    With `incremental`, the batch sales fact keeps its rows and takes only newer sales, which suits
+    raw tables that hold just the latest day. Facts carry their partition day as an extra column,
+    and the stock fact its `snapshot_date` too.
+    """
     with cached(models.stg_sales):
         products, stores, days = run_together(
             warehouse.spark,
-            store_products,
+            partial(_store_products, models, warehouse),
             partial(warehouse.store, "dim_store", models.dim_store),
             partial(warehouse.store, "dim_date", models.dim_date),
         )
         batch, stream = models.int_sales_enriched, models.int_stream_enriched
-        rows = {
+        unified = facts.fct_sales_unified(batch, stream, products, stores, days)
+        rebuilt = {
             "fct_sales": facts.with_sale_date(facts.fct_sales(batch, products, days)),
-            "fct_sales_unified": facts.with_sale_date(facts.fct_sales_unified(batch, stream, products, stores, days)),
+            "fct_sales_unified": facts.with_sale_date(unified),
             "fct_inventory": facts.dated_inventory(models.stg_inventory, products, days),
         }
-        run_together(warehouse.spark, *[partial(warehouse.table(name).overwrite, rows[name]) for name in fact_names])
+        writes = {name: partial(warehouse.table(name).overwrite, rows) for name, rows in rebuilt.items()}
+        if incremental:
+            fact = warehouse.table("fct_sales")
+            writes["fct_sales"] = partial(merge_newer_sales, fact, models.raw_sales, products, days)
+        run_together(warehouse.spark, *[writes[name] for name in fact_names])
 
 
-def build_warehouse(models: Models, warehouse: Warehouse) -> None:
-    """Expose the staging models as views, store the star schema, check it and store the `quality_report`.
+def build_warehouse(models: Models, warehouse: Warehouse, incremental: bool = False) -> DataFrame:
+    """Expose the staging models as views, store the star schema, and check it.
 
-    Failed checks are reported; they never remove or patch rows.
+    The stored `quality_report` is returned. Failed checks never remove or patch rows.
     """
     for name, rows in models.named(*VIEWS).items():
         rows.createOrReplaceTempView(name)
-    build_star(models, warehouse)
-    warehouse.table("quality_report").overwrite(suite.quality_report(warehouse.read(*suite.CHECKED_MODELS)))
+    build_star(models, warehouse, incremental=incremental)
+    return warehouse.store("quality_report", suite.quality_report(warehouse.read(*suite.CHECKED_MODELS)))
 
 
-def _measure(name: str, rows: DataFrame) -> DataFrame:
-    units = next((column for column in ("quantity", "units_on_hand") if column in rows.columns), "bigint(NULL)")
-    net = "net_amount" if "net_amount" in rows.columns else f"CAST(NULL AS {MONEY})"
-    return rows.selectExpr(
-        f"'{name}' AS model", "count(*) AS row_count", f"sum({units}) AS unit_total", f"sum({net}) AS net_total"
-    )
+def _total(rows: DataFrame, candidates: Sequence[str], kind: str) -> Column:
+    """The sum of whichever of the candidate columns the rows have; null if they have none."""
+    present = [column for column in candidates if column in rows.columns]
+    return F.sum(present[0]) if present else F.lit(None).cast(kind)
 
 
 def build_summary(built: Mapping[str, DataFrame], quality_report: DataFrame) -> DataFrame:
     """Rows, control totals and the number of failed checks of each built model."""
+    measured = stack(
+        rows.select(
+            F.lit(name).alias("model"),
+            F.count("*").alias("row_count"),
+            _total(rows, ["quantity", "units_on_hand"], "bigint").alias("unit_total"),
+            _total(rows, ["net_amount"], MONEY).alias("net_total"),
+        )
+        for name, rows in built.items()
+    )
     failed = quality_report.groupBy("model").agg(F.expr("count_if(NOT passed) AS failed_checks"))
-    measured = stack(_measure(name, rows) for name, rows in built.items())
     return measured.join(failed, "model", "left").fillna(0, "failed_checks")

@@ -9,21 +9,19 @@ from pyspark.sql import functions as F
 
 from tillstar.models import facts, measures, staging
 from tillstar.operators.history import scd2_snapshot
+from tillstar.schemas import PRODUCT_MASTER
 from tillstar.sources.merge import upsert
 from tillstar.sources.table import Table
 
 
 def history_table(spark: SparkSession, path: str) -> Table:
-    columns = {
-        **dict.fromkeys(["sku", "product_name", "brand", "category"], "string"),
-        "pack_size": "bigint",
-        "valid_from": "timestamp",
-        "valid_to": "timestamp",
-    }
+    """The stored versions of all products."""
+    columns = {**PRODUCT_MASTER.columns, "valid_from": "timestamp", "valid_to": "timestamp"}
     return Table(spark, path, columns=columns)
 
 
 def sales_table(spark: SparkSession, path: str) -> Table:
+    """A stored sales fact, partitioned by the day of sale."""
     return Table(spark, path, "sale_date")
 
 
@@ -73,9 +71,10 @@ def merge_new_loads(
         if date.fromisoformat(merged) >= through:
             return
         pending &= F.col("load_date") > date.fromisoformat(merged)
+    incoming = _batch_fact_rows(raw_sales.where(pending), dim_product, dim_date)
     upsert(
         fact,
-        _batch_fact_rows(raw_sales.where(pending), dim_product, dim_date).withColumn("merged_on", F.lit(through)),
+        incoming.withColumn("merged_on", F.lit(through)),
         staging.TRANSACTION,
         precedence=staging.sale_precedence(),
         notes={"merged_through": through.isoformat()},

@@ -46,5 +46,6 @@ def load_day(landing: Landing, warehouse: str, day: date, keep_history: bool = F
     by side, and one that fails does not hold up the others.
     """
     load = load_raw_partitions if keep_history else load_raw_truncate
-    outcomes = run_together(landing.spark, *[partial(load, landing, warehouse, feed, day) for feed in FEEDS.values()])
-    return [feed for feed, loaded in zip(FEEDS.values(), outcomes) if loaded]
+    feeds = list(FEEDS.values())
+    outcomes = run_together(landing.spark, *[partial(load, landing, warehouse, feed, day) for feed in feeds])
+    return [feed for feed, loaded in zip(feeds, outcomes, strict=True) if loaded]

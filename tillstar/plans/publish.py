@@ -38,6 +38,11 @@ def dashboard_reports(
     }
 
 
+def _next_edition(site: Folder) -> str:
+    numbers = [int(name.removeprefix("edition-")) for name in site.children() if name.startswith("edition-")]
+    return f"edition-{max(numbers, default=0) + 1:06d}"
+
+
 def publish_reports(spark: SparkSession, reports: Mapping[str, DataFrame], site: str) -> dict[str, DataFrame]:
     """Write the reports to `<site>/edition-<n>/<report>/`, and return them as read back from there.
 
@@ -50,8 +55,7 @@ def publish_reports(spark: SparkSession, reports: Mapping[str, DataFrame], site:
             for name, rows in reports.items()
         ]
         run_together(spark, *writes)
-        numbers = [int(name.removeprefix("edition-")) for name in folder.children() if name.startswith("edition-")]
-        edition = f"edition-{max(numbers, default=0) + 1:06d}"
+        edition = _next_edition(folder)
         folder.move(draft, edition)
     return {
         name: spark.read.json(f"{folder.root}/{edition}/{name}", schema=rows.schema)
@@ -68,6 +72,7 @@ def overview(reports: Mapping[str, DataFrame]) -> DataFrame:
         return labelled(reports[name].select(row_no, label, amount), report=name)
 
     def long(name: str, label: str) -> DataFrame:
+        """For a report that grows with the business."""
         ranked = rank_all(reports[name], dashboard.highest_revenue_first(label), "row_no")
         return labelled(ranked.select("row_no", label, "net_amount"), report=name)
 

@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from tillstar.functions.days import CALENDAR_START
 from tillstar.models import dimensions, facts
 from tillstar.models.catalog import Models
-from tillstar.models.staging import PRODUCT_ATTRIBUTES
 from tillstar.operators.frames import labelled, stack
-from tillstar.operators.history import label_changes
+from tillstar.operators.history import known_at, label_changes
 from tillstar.plans import build, incremental, loads, publish, refresh
 from tillstar.quality.audits import fact_drift
 from tillstar.schemas import FEEDS, PRODUCT_MASTER, SALES
@@ -42,12 +41,15 @@ def _run_days(raw_sales: DataFrame) -> list[date]:
     return [latest - timedelta(days=back) for back in RUN_SCHEDULE]
 
 
-def daily_batch_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Replace the raw tables with the newest day's CSV files, and return the loaded rows of all feeds."""
+def daily_batch_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_day: date | None = None
+) -> DataFrame:
+    """Replace the raw tables with one day's CSV files (default: the newest), and return the loaded rows."""
     output = output or new_folder(spark, "daily-ingest")
     lines = scan_raw(spark, data_dir, "landing_lines")
-    run_day = lines.agg(F.max("file_date")).first()[0] or CALENDAR_START
-    loaded = loads.load_day(_deliver(lines, output), output, run_day)
+    run_day = run_day or lines.agg(F.max("file_date")).first()[0] or CALENDAR_START
+    landing = _deliver(lines.where(F.col("file_date") == run_day), output)
+    loaded = loads.load_day(landing, output, run_day)
     rows = stack(
         labelled(FeedTables(spark, output, feed).raw.read(None if feed in loaded else []), feed=feed.name)
         for feed in FEEDS.values()
@@ -59,11 +61,9 @@ def raw_partition_load(spark: SparkSession, data_dir: str, output: str | None =
     """The raw sales history after each waiting file has replaced its own day."""
     output = output or new_folder(spark, "partition-load")
     tables = FeedTables(spark, output, SALES)
-    landing, _ = run_together(
-        spark,
-        lambda: _deliver(scan_raw(spark, data_dir, "landing_lines").where(F.col("feed") == SALES.name), output),
-        lambda: tables.adopt(scan_raw(spark, data_dir, SALES.table)),
-    )
+    lines = scan_raw(spark, data_dir, "landing_lines").where(F.col("feed") == SALES.name)
+    history = scan_raw(spark, data_dir, SALES.table)
+    landing, _ = run_together(spark, lambda: _deliver(lines, output), lambda: tables.adopt(history))
     loads.load_raw_partitions(landing, output, SALES)
     return tables.raw.read()
 
@@ -76,7 +76,7 @@ def landing_rejects(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def landing_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The column types that each waiting file's values suggest, and where they drift from the declared ones."""
+    """The column types that each waiting file's values suggest, and where they leave the declared ones."""
     return validation.infer_schemas(scan_raw(spark, data_dir, "landing_lines"))
 
 
@@ -93,7 +93,8 @@ def product_snapshot_merge(spark: SparkSession, data_dir: str, output: str | Non
     as_of = latest_load_date(models.raw_product_master) or CALENDAR_START
     history = incremental.history_table(spark, output or new_folder(spark, "product-history"))
     if not history.exists():
-        history.overwrite(dimensions.product_history(models.raw_product_master.where(F.col("load_date") < as_of)))
+        earlier_files = models.raw_product_master.where(F.col("load_date") < as_of)
+        history.overwrite(dimensions.product_history(earlier_files))
     incremental.merge_product_snapshot(history, models.stg_product, as_of)
     return label_changes(history.read(), "sku", as_of)
 
@@ -102,10 +103,11 @@ def fct_sales_incremental(spark: SparkSession, data_dir: str, output: str | None
     """The sales fact after three high-water-mark runs, each of which sees only the loads up to its day."""
     models = Models(spark, data_dir)
     fact = incremental.sales_table(spark, output or new_folder(spark, "incremental-sales"))
-    for day in _run_days(models.raw_sales):
-        loaded = F.col("load_date") <= day
-        products = dimensions.dim_product(dimensions.product_history(models.raw_product_master.where(loaded)))
-        incremental.merge_newer_sales(fact, models.raw_sales.where(loaded), products, models.dim_date)
+    with cached(models.product_history) as history:
+        for day in _run_days(models.raw_sales):
+            loaded = models.raw_sales.where(F.col("load_date") <= day)
+            products = dimensions.dim_product(known_at(history, day))
+            incremental.merge_newer_sales(fact, loaded, products, models.dim_date)
     return fact.read().select(*facts.SALES_COLUMNS)
 
 
@@ -137,12 +139,9 @@ def fct_sales_reconciled(spark: SparkSession, data_dir: str, output: str | None
 def sales_star_extract(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One flat table of all sales with their date, store and product attributes, for BI tools."""
     models = Models(spark, data_dir)
-    flat = facts.star_join(models.fct_sales_unified, models.dim_product, models.dim_store, models.dim_date)
-    day = ["date AS sale_date", "day_name", "is_weekend"]
+    flat = facts.flat_sales(models.sales_measures, models.current_products, models.dim_store, models.dim_date)
     extract = incremental.sales_table(spark, output or new_folder(spark, "star-extract"))
-    extract.overwrite(
-        flat.selectExpr("sales_key", "source_type", *day, "store_id", "sku", *PRODUCT_ATTRIBUTES, "quantity", "net_amount")
-    )
+    extract.overwrite(flat)
     return extract.read()
 
 
@@ -150,9 +149,9 @@ def warehouse_build(spark: SparkSession, data_dir: str, output: str | None = Non
     """Build and check all twelve models, and return each one's size, totals and failed checks."""
     models = Models(spark, data_dir)
     warehouse = build.Warehouse(spark, output or new_folder(spark, "warehouse"))
-    build.build_warehouse(models, warehouse)
+    quality_report = build.build_warehouse(models, warehouse)
     built = models.named(*build.VIEWS) | warehouse.read(*build.DIMENSIONS, *build.FACTS)
-    return build.build_summary(built, warehouse.table("quality_report").read())
+    return build.build_summary(built, quality_report)
 
 
 def dashboard_refresh(
@@ -170,7 +169,7 @@ def dashboard_refresh(
 
 
 def end_to_end_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Take the waiting files and messages through raw tables, models and checks to revenue by day and category."""
+    """Take the waiting files and messages through raw tables, models and checks to a revenue report."""
     warehouse = build.Warehouse(spark, output or new_folder(spark, "refresh"))
     landing, _ = run_together(
         spark,

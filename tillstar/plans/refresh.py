@@ -18,17 +18,19 @@ from tillstar.sources.landing import Landing
 from tillstar.sources.loader import FeedTables
 from tillstar.sources.raw import scan_raw
 from tillstar.streaming import ingest
+from tillstar.streaming.messages import MessageSource
 
 
 def adopt_raw_tables(warehouse: Warehouse, raw_folder: str) -> None:
     """Copy existing raw tables into a warehouse that does not have them yet."""
-    spark = warehouse.spark
-    events = ingest.event_table(spark, f"{warehouse.folder}/raw_stream_pos")
-    copies = [
-        partial(FeedTables(spark, warehouse.folder, feed).adopt, scan_raw(spark, raw_folder, feed.table))
+    spark, folder = warehouse.spark, warehouse.folder
+    events = ingest.event_table(spark, f"{folder}/raw_stream_pos")
+    copy_events = partial(ingest.adopt_events, events, scan_raw(spark, raw_folder, "raw_stream_pos"))
+    copy_feeds = [
+        partial(FeedTables(spark, folder, feed).adopt, scan_raw(spark, raw_folder, feed.table))
         for feed in FEEDS.values()
     ]
-    run_together(spark, *copies, partial(ingest.adopt_events, events, scan_raw(spark, raw_folder, "raw_stream_pos")))
+    run_together(spark, copy_events, *copy_feeds)
 
 
 def daily_category_revenue(warehouse: Warehouse) -> DataFrame:
@@ -44,7 +46,7 @@ def daily_category_revenue(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def refresh(warehouse: Warehouse, landing: Landing, messages: str) -> DataFrame:
+def refresh(warehouse: Warehouse, landing: Landing, messages: MessageSource) -> DataFrame:
     """Load new files and messages, rebuild and check the models, and return the revenue report.
 
     Loads remember what they have taken and the build replaces its tables whole, so after a stop
@@ -56,6 +58,7 @@ def refresh(warehouse: Warehouse, landing: Landing, messages: str) -> DataFrame:
         events, dead_letters = f"{folder}/raw_stream_pos", f"{folder}/pos_messages-dlq"
         ingest.start_pos_ingest(spark, messages, events, dead_letters).awaitTermination()
 
-    run_together(spark, ingest_messages, *[partial(load_raw_partitions, landing, folder, feed) for feed in FEEDS.values()])
+    load_feeds = [partial(load_raw_partitions, landing, folder, feed) for feed in FEEDS.values()]
+    run_together(spark, ingest_messages, *load_feeds)
     build_warehouse(Models(spark, folder), warehouse)
     return daily_category_revenue(warehouse)

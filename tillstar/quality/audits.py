@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tillstar.functions import money
 from tillstar.models.facts import SALE_VALUES, unified_sales_key
-from tillstar.operators.dedup import top_per_group
-from tillstar.operators.frames import stack
-from tillstar.operators.joins import join_null_safe
+from tillstar.models.staging import TRANSACTION, latest_sale_first
+from tillstar.operators.dedup import keep_first, top_per_group
+from tillstar.operators.frames import stack, sums
+from tillstar.operators.joins import attach, join_null_safe
 from tillstar.operators.series import lower_median
 
 
@@ -25,7 +26,8 @@ def staging_losses(raw: DataFrame, cleaned: DataFrame, keys: Sequence[str]) -> D
         .selectExpr("sum(kept) AS kept", "sum(variants) AS variants", "count(*) AS staged")
     )
     tallies = stack([per_key, raw.selectExpr("count(*) AS raw_rows")])
-    return tallies.selectExpr(*[f"coalesce(sum({name}), 0) AS {name}" for name in tallies.columns]).selectExpr(
+    totals = tallies.agg(*sums(*tallies.columns)).fillna(0)
+    return totals.selectExpr(
         "raw_rows",
         "raw_rows - kept AS missing_key_rows",
         "kept - variants AS repeated_rows",
@@ -44,34 +46,34 @@ def feed_completeness(raw: DataFrame, business_date: Column) -> DataFrame:
     span = raw.selectExpr("sequence(min(load_date), max(load_date))").scalar()
     stores = raw.where("store_id IS NOT NULL").select("store_id").distinct()
     expected = stores.withColumn("span", span).selectExpr("store_id", "explode(span) AS business_date")
-    status = F.when(F.col("row_count") == 0, "missing").when(F.expr("first_load_date > business_date"), "late")
+    status = """CASE WHEN row_count = 0 THEN 'missing'
+                     WHEN first_load_date > business_date THEN 'late' ELSE 'on_time' END"""
     return (
         expected.join(arrivals, ["store_id", "business_date"], "left")
         .fillna(0, ["row_count", "late_rows"])
-        .withColumn("status", status.otherwise("on_time"))
+        .withColumn("status", F.expr(status))
     )
 
 
-def batch_stream_mismatches(stream: DataFrame, lines: DataFrame) -> DataFrame:
-    """The staged stream sales that the staged batch lines lack or contradict, with the first `issue`."""
-    issues = {"store_id": "store", "quantity": "quantity", "unit_price": "price"}
-
-    def side(rows: DataFrame, source: str) -> DataFrame:
-        values = [f"{column} AS {source}_{column}" for column in issues]
-        return rows.selectExpr("transaction_id", "sku", f"true AS {source}_line", *values)
+def batch_stream_mismatches(stream: DataFrame, batch: DataFrame) -> DataFrame:
+    """The staged stream sales that the batch lines lack or contradict, with the first `issue`.
 
-    baskets = lines.select("transaction_id").distinct().withColumn("batch_basket", F.lit(True))
-    issue = F.when(F.col("batch_basket").isNull(), "not_in_batch").when(F.col("batch_line").isNull(), "sku")
+    `batch` only needs to be cleaned: rival lines are settled after the join, and so only for the
+    transactions that the stream has. A stream sale without any line meets just its own row.
+    """
+    issues = {"store_id": "store", "quantity": "quantity", "unit_price": "price"}
+    live = stream.selectExpr("transaction_id", "sku", *[f"{name} AS stream_{name}" for name in issues])
+    lines = batch.selectExpr("transaction_id", "sku AS batch_sku", "sold_at", *issues)
+    same_sku = F.col("batch_sku") == F.col("sku")
+    order = [same_sku.desc_nulls_last(), *latest_sale_first(list(issues))]
+    closest = keep_first(stack([attach(lines, live, TRANSACTION), live]), TRANSACTION, order)
+
+    issue = F.when(F.col("batch_sku").isNull(), "not_in_batch").when(~same_sku, "sku")
+    compared = []
     for column, name in issues.items():
-        issue = issue.when(F.expr(f"stream_{column} IS DISTINCT FROM batch_{column}"), name)
-    compared = [f"{source}_{column}" for column in issues for source in ("stream", "batch")]
-    return (
-        side(stream, "stream")
-        .join(side(lines, "batch"), ["transaction_id", "sku"], "left")
-        .where(" OR ".join(["batch_line IS NULL", *[f"NOT stream_{c} <=> batch_{c}" for c in issues]]))
-        .join(baskets, "transaction_id", "left")
-        .select("transaction_id", "sku", issue.alias("issue"), *compared)
-    )
+        issue = issue.when(F.expr(f"stream_{column} IS DISTINCT FROM {column}"), name)
+        compared += [f"stream_{column}", F.when(same_sku, F.col(column)).alias(f"batch_{column}")]
+    return closest.select("transaction_id", "sku", issue.alias("issue"), *compared).where("issue IS NOT NULL")
 
 
 def fact_drift(incremental: DataFrame, rebuilt: DataFrame) -> DataFrame:
@@ -113,7 +115,7 @@ def price_outliers(lines: DataFrame, factor: int = 3, min_lines: int = 10) -> Da
     too_high = price > money.times(F.lit(factor), median)
     too_low = money.times(F.lit(factor), price) < median
     return (
-        priced.join(medians, "sku")
+        attach(priced, medians, ["sku"])
         .where(too_high | too_low)
         .select(*priced.columns, median, F.when(too_high, "high").otherwise("low").alias("direction"))
     )

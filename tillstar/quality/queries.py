@@ -110,7 +110,7 @@ def store_feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_stream_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live sales that the official daily files lack or contradict."""
     models = Models(spark, data_dir)
-    return audits.batch_stream_mismatches(models.stg_stream_pos, models.stg_sales_by_line)
+    return audits.batch_stream_mismatches(models.stg_stream_pos, staging.clean_sales(models.raw_sales))
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,7 +58,8 @@ def distinct_rollup(summaries: DataFrame) -> DataFrame:
         "total": [],
     }
     estimates = [
-        F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"approx_{name}") for name in ("transactions", "skus")
+        F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"approx_{name}")
+        for name in ("transactions", "skus")
     ]
     weekly = summaries.withColumn("week_start", week_start("sale_date"))
     return subtotals(weekly, grains, *sums("row_count"), *estimates)

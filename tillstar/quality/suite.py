@@ -81,46 +81,43 @@ CHECKED_MODELS = tuple(dict.fromkeys(check.model for check in STAR_CHECKS))
 
 
 def _evidence(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """One row per model row and check that has something to count there."""
-
-    def entry(check_no: int, value: Column, is_parent: bool) -> Column:
-        return F.struct(
-            F.expr(f"{check_no} AS check_no"),
-            value.alias("value"),
-            F.expr(f"{int(not is_parent)} AS holders"),
-            F.expr(f"{int(is_parent)} AS parents"),
-        )
-
-    entries = defaultdict(list)
+    """Each `value` that a check has to count, as one of its `holders` or one of its `parents`."""
+    asked: dict[tuple[str, str], dict[str, Column]] = defaultdict(dict)
     for check_no, check in enumerate(checks):
-        entries[check.model].append(entry(check_no, check.evidence(), is_parent=False))
+        asked[check.model, "holders"][str(check_no)] = check.evidence()
         if check.parent:
-            entries[check.parent].append(entry(check_no, check.evidence(), is_parent=True))
-    melted = (models[name].select(F.inline(F.array(*of_model))) for name, of_model in entries.items())
-    return stack(melted).where("value IS NOT NULL")
+            asked[check.parent, "parents"][str(check_no)] = check.evidence()
+    return stack(
+        models[model]
+        .withColumns(values)
+        .unpivot([], list(values), "check_no", "value")
+        .where("value IS NOT NULL")
+        .selectExpr("*", f"{int(role == 'holders')} AS holders", f"{int(role == 'parents')} AS parents")
+        for (model, role), values in asked.items()
+    )
 
 
 def quality_report(models: Mapping[str, DataFrame], checks: Sequence[Check] = STAR_CHECKS) -> DataFrame:
     """One row per check, with its number of `failures` and whether it `passed`.
 
-    Every kind of check comes down to counting the rows that hold a value. So each model is read
+    Every kind of check comes down to counting the rows that hold a value. So each fact is read
     once and all checks share one pre-aggregated shuffle, with no join between fact and dimension.
     """
     evidence = _evidence(models, checks)
-    per_value = " ".join(f"WHEN {no} THEN {_FAILURES_PER_VALUE[check.kind]}" for no, check in enumerate(checks))
+    cases = " ".join(f"WHEN '{no}' THEN {_FAILURES_PER_VALUE[check.kind]}" for no, check in enumerate(checks))
     found = (
         evidence.groupBy("check_no", "value")
         .agg(*sums("holders", "parents"))
         .groupBy("check_no")
-        .agg(F.expr(f"sum(CASE check_no {per_value} END) AS failures"))
+        .agg(F.expr(f"sum(CASE check_no {cases} END) AS failures"))
     )
     listed = literal_rows(
         evidence.sparkSession,
         [
-            {"check_no": no, "model": check.model, "column_name": check.column, "check_name": check.kind}
+            {"check_no": str(no), "model": check.model, "column_name": check.column, "check_name": check.kind}
             for no, check in enumerate(checks)
         ],
-        "check_no int, model string, column_name string, check_name string",
+        "check_no string, model string, column_name string, check_name string",
     )
     return (
         listed.join(found, "check_no", "left")

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.functions.money import ratio
 from tillstar.operators.dedup import smallest
 from tillstar.operators.frames import sums
 from tillstar.operators.joins import lookup
@@ -40,8 +41,8 @@ def lowest_stock_first() -> list[Column]:
     return [F.asc_nulls_first("units_on_hand"), *ties]
 
 
-def _total(column: str) -> Column:
-    return F.sum(column).cast("double").alias(column)
+def _as_doubles(rows: DataFrame, *columns: str) -> DataFrame:
+    return rows.withColumns({column: F.col(column).cast("double") for column in columns})
 
 
 def _totals_by(
@@ -53,10 +54,11 @@ def _totals_by(
 ) -> DataFrame:
     """Sum per key before the join, so that a best seller is one row by the time it meets the dimension."""
     per_key = sales.groupBy(on).agg(*sums(*measures))
-    return lookup(per_key, dimension, on, attributes).groupBy(*attributes).agg(*map(_total, measures))
+    return lookup(per_key, dimension, on, attributes).groupBy(*attributes).agg(*sums(*measures))
 
 
 def sales_summary(sales: DataFrame) -> DataFrame:
+    """One row: revenue, units, and the mean amount of the sales that have one."""
     return sales.selectExpr(
         "double(sum(net_amount)) AS total_revenue",
         "double(sum(quantity)) AS units_sold",
@@ -65,26 +67,35 @@ def sales_summary(sales: DataFrame) -> DataFrame:
 
 
 def revenue_trend(sales: DataFrame, dim_date: DataFrame, on: str = "date_key") -> DataFrame:
+    """Revenue per day with a sale, in date order. Sales outside the calendar come first, undated."""
     daily = _totals_by(sales, F.broadcast(dim_date), on, ["date"])
-    return daily.selectExpr("string(date) AS date", "net_amount").orderBy("date")
+    return daily.selectExpr("string(date) AS date", "double(net_amount) AS net_amount").orderBy("date")
 
 
 def revenue_by_category(sales: DataFrame, products: DataFrame, on: str = "product_key") -> DataFrame:
-    return _totals_by(sales, products, on, ["category"]).orderBy(*highest_revenue_first("category"))
+    """Revenue per category, highest first. Unknown products fall under the null category."""
+    totals = _totals_by(sales, products, on, ["category"])
+    return _as_doubles(totals, "net_amount").orderBy(*highest_revenue_first("category"))
 
 
 def revenue_by_store(sales: DataFrame, dim_store: DataFrame, on: str = "store_key") -> DataFrame:
-    return _totals_by(sales, dim_store, on, ["store_id"]).orderBy(*highest_revenue_first("store_id"))
+    """Revenue per store, highest first. Unknown stores share the row with a null id."""
+    totals = _totals_by(sales, dim_store, on, ["store_id"])
+    return _as_doubles(totals, "net_amount").orderBy(*highest_revenue_first("store_id"))
 
 
 def source_split(sales: DataFrame) -> DataFrame:
-    return sales.groupBy("source_type").agg(_total("net_amount"), F.count("*").alias("row_count"))
+    """Revenue and number of sales per source."""
+    totals = sales.groupBy("source_type").agg(*sums("net_amount"), F.count("*").alias("row_count"))
+    return _as_doubles(totals, "net_amount")
 
 
 def category_share(sales: DataFrame, products: DataFrame, on: str = "product_key") -> DataFrame:
     """Revenue by category, with each category's fraction of the exact total."""
-    total = sales.agg(_total("net_amount")).scalar()
-    return revenue_by_category(sales, products, on).withColumn("share", F.try_divide("net_amount", total))
+    totals = _totals_by(sales, products, on, ["category"])
+    share = ratio(F.col("net_amount"), totals.agg(F.sum("net_amount")).scalar())
+    shares = _as_doubles(totals.withColumn("share", share), "net_amount")
+    return shares.orderBy(*highest_revenue_first("category"))
 
 
 def top_products(
@@ -92,7 +103,7 @@ def top_products(
 ) -> DataFrame:
     """The products with the highest revenue. All unknown skus compete as one nameless product."""
     totals = _totals_by(sales, products, on, PRODUCT_LABELS, ["quantity", "net_amount"])
-    ranked = totals.orderBy(*highest_revenue_first(*PRODUCT_LABELS))
+    ranked = _as_doubles(totals, "quantity", "net_amount").orderBy(*highest_revenue_first(*PRODUCT_LABELS))
     return ranked.limit(row_limit(limit, *TOP_PRODUCTS_LIMITS))
 
 
@@ -106,10 +117,7 @@ def inventory_risk(
 ) -> DataFrame:
     """The positions with the lowest stock, among counts that carry their `store_id`."""
     attributes = ["product_name", "sku", "category"]
-    described = lookup(stock, products, on, attributes).selectExpr(
-        "store_id",
-        *attributes,
-        "double(units_on_hand) AS units_on_hand",
-        "double(units_in_transit) AS units_in_transit",
-    )
-    return described.orderBy(*lowest_stock_first()).limit(row_limit(limit, *INVENTORY_RISK_LIMITS))
+    counts = ["units_on_hand", "units_in_transit"]
+    described = lookup(stock, products, on, attributes).select("store_id", *attributes, *counts)
+    ranked = _as_doubles(described, *counts).orderBy(*lowest_stock_first())
+    return ranked.limit(row_limit(limit, *INVENTORY_RISK_LIMITS))

@@ -60,7 +60,8 @@ def inventory_risk(spark: SparkSession, data_dir: str, limit: int | None = None)
 
 def _known_stores(models: Models) -> DataFrame:
     """The stores of the dimension, taken from the reconciled sales so that their shuffle is reused."""
-    return dimensions.store_ids(models.reconciled_sales.where("source_type = 'batch'"), models.clean_inventory)
+    batch_sales = models.reconciled_sales.where("source_type = 'batch'")
+    return dimensions.store_ids(batch_sales, models.clean_inventory)
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from tillstar.functions.days import calendar_day
 from tillstar.models.positions import dated_sales
 from tillstar.operators.dedup import top_per_group
 from tillstar.operators.frames import literal_rows, stack, subtotals, sums
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import attach, lookup
 from tillstar.operators.series import rank_all, zero_fill_days
 from tillstar.reports.dashboard import highest_revenue_first
 
@@ -31,8 +31,9 @@ def revenue_rollup(sales: DataFrame, products: DataFrame, stores: DataFrame) ->
     """Sales counts, units and revenue at each of `ROLLUP_GRAINS`. The total row exists even without sales."""
     measures = ["row_count", "quantity", "net_amount"]
     month = F.trunc(calendar_day("sold_at"), "month").alias("month_start")
-    cells = sales.groupBy(month, "sku", "store_id").agg(F.count("*").alias("row_count"), *sums(*measures[1:]))
-    cells = lookup(lookup(cells, products, "sku", ["category", "brand"]), stores, "store_id", ["store_id"])
+    cells = sales.withColumn("row_count", F.lit(1)).groupBy(month, "sku", "store_id").agg(*sums(*measures))
+    cells = lookup(cells, products, "sku", ["category", "brand"])
+    cells = lookup(cells, stores, "store_id", ["store_id"])
     no_sales = literal_rows(
         sales.sparkSession, [{"grain": "total", "row_count": 0}], "grain string, row_count bigint"
     )
@@ -67,14 +68,11 @@ def top_products_per_store(
     sales: DataFrame, products: DataFrame, stores: DataFrame, count: int = 10
 ) -> DataFrame:
     """The `count` known products with the highest revenue in each known store."""
-    totals = (
-        sales.where("net_amount IS NOT NULL")
-        .groupBy("store_id", "sku")
-        .agg(*sums("quantity", "net_amount"))
-        .join(products.select("sku", "product_name"), "sku")
-    )
+    valued = sales.where("net_amount IS NOT NULL")
+    totals = valued.groupBy("store_id", "sku").agg(*sums("quantity", "net_amount"))
+    named = attach(totals, products.select("sku", "product_name"), ["sku"])
     return (
-        top_per_group(totals, ["store_id"], highest_revenue_first("sku"), count, "product_rank")
+        top_per_group(named, ["store_id"], highest_revenue_first("sku"), count, "product_rank")
         .join(stores.select("store_id"), "store_id")
         .select("store_id", "product_rank", "sku", "product_name", "quantity", "net_amount")
     )
@@ -83,7 +81,7 @@ def top_products_per_store(
 def product_abc_classes(
     sales: DataFrame, products: DataFrame, a_percent: int = 80, b_percent: int = 95
 ) -> DataFrame:
-    """Known products ranked by revenue. A product's class follows from the share held by those above it."""
+    """Known products ranked by revenue. A product's class follows from the share of those above it."""
     earning = (
         sales.groupBy("sku")
         .agg(*sums("net_amount"))

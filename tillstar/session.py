@@ -27,16 +27,18 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# Settings that only save time or space, and that a session can take only when it starts.
+START_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One build has more generated classes than the default cache holds, and most of them recur.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session; without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("tillstar").config(
-        map={
-            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            **(settings or {}),
-        }
-    )
+    """Start a session, or join the running one. Without `master`, the one given to spark-submit applies."""
+    builder = SparkSession.builder.appName("tillstar").config(map=START_SETTINGS | (settings or {}))
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())

@@ -36,6 +36,8 @@ _DIALECT = {
 
 @dataclass(frozen=True)
 class Delivery:
+    """One version of a feed's file for a day, and the files or folders that hold it."""
+
     day: date
     number: int
     paths: tuple[str, ...]
@@ -49,6 +51,23 @@ def with_origin(rows: DataFrame) -> DataFrame:
     return rows.select(file_date.alias("file_date"), delivery.alias("delivery"), "*")
 
 
+def _as_file_line(text: Column) -> Column:
+    """Spell a line so that reading it from a file leads to the same verdict.
+
+    A line that holds a line break is unreadable. So that it stays one unreadable line, it becomes
+    an unclosed quoted field with its breaks spelled out. A line that starts with a byte order
+    mark follows an empty one, since readers drop that mark from the start of a file.
+    """
+    spelled = text
+    for character, spelling in (('"', '""'), ("\r", r"\r"), ("\n", r"\n")):
+        spelled = F.replace(spelled, F.lit(character), F.lit(spelling))
+    return (
+        F.when(has_line_break(text), F.concat(F.lit('"'), spelled))
+        .when(text.startswith("\ufeff"), F.concat(F.lit("\n"), text))
+        .otherwise(text)
+    )
+
+
 class Landing:
     """The landing zone under `root`."""
 
@@ -69,7 +88,8 @@ class Landing:
 
     def latest_deliveries(self, feed: Feed) -> list[Delivery]:
         """The delivery in force for every day that has one."""
-        days = [date.fromisoformat(name) for name in self._folder.children(feed.name) if re.fullmatch(_DAY, name)]
+        names = self._folder.children(feed.name)
+        days = [date.fromisoformat(name) for name in names if re.fullmatch(_DAY, name)]
         return [delivery for day in days if (delivery := self.latest_delivery(feed, day))]
 
     def read_lines(self, deliveries: Iterable[Delivery]) -> DataFrame:
@@ -101,21 +121,13 @@ class Landing:
                 self._deliver(folder, feed.name, day, previous.number + 1 if previous else 1)
 
     def write_lines(self, lines: DataFrame) -> None:
-        """Lay out a table of text lines (`feed`, `file_date`, `delivery`, `line_id`, `line_text`) as files.
-
-        A line that holds a line break is unreadable. So that it stays one unreadable line in the
-        file, it is written as an unclosed quoted field with its breaks spelled out.
-        """
+        """Lay out text lines (`feed`, `file_date`, `delivery`, `line_id`, `line_text`) as files."""
         file = ["feed", "file_date", "delivery"]
-        text = spelled = F.col("line_text")
-        for character, spelling in (('"', '""'), ("\r", r"\r"), ("\n", r"\n")):
-            spelled = F.replace(spelled, F.lit(character), F.lit(spelling))
-        one_line = F.when(has_line_break(text), F.concat(F.lit('"'), spelled)).otherwise(text)
         ordered = (
             lines.where(F.col("feed").isin(*FEEDS))
             .hint("rebalance", *file)
             .sortWithinPartitions(*file, "line_id")
-            .select(*file, one_line)
+            .select(*file, _as_file_line(F.col("line_text")))
         )
         with self._folder.draft() as draft:
             ordered.write.partitionBy(*file).text(f"{self.root}/{draft}")

@@ -32,9 +32,11 @@ class FeedTables:
 
     def deliveries(self) -> dict[date, int]:
         """The number of the delivery that each loaded day holds."""
-        return {date.fromisoformat(day): number for day, number in self.raw.notes.get("deliveries", {}).items()}
+        recorded = self.raw.notes.get("deliveries", {})
+        return {date.fromisoformat(day): number for day, number in recorded.items()}
 
     def days(self) -> set[Day]:
+        """Every day that has rows, rejected lines or a loaded delivery."""
         return self.raw.days() | self.quarantine.days() | set(self.deliveries())
 
     def adopt(self, rows: DataFrame) -> None:
@@ -43,7 +45,11 @@ class FeedTables:
             self.raw.append(rows)
 
     def load(
-        self, lines: DataFrame, deliveries: Mapping[date, int], replacing: Iterable[Day], batch: str | None = None
+        self,
+        lines: DataFrame,
+        deliveries: Mapping[date, int],
+        replacing: Iterable[Day],
+        batch: str | None = None,
     ) -> None:
         """Drop the days `replacing` and add the lines of `deliveries`.
 
@@ -53,7 +59,7 @@ class FeedTables:
         replacing = set(replacing)
         held = {day: number for day, number in self.deliveries().items() if day not in replacing}
         notes = {"deliveries": {str(day): number for day, number in {**held, **deliveries}.items()}}
-        parsed = parse_lines(lines, self.feed).withColumn("line_text", F.expr("nvl2(reason, line_text, NULL)"))
-        with cached(parsed):
+        text_if_rejected = F.when(F.col("reason").isNotNull(), F.col("line_text"))
+        with cached(parse_lines(lines, self.feed).withColumn("line_text", text_if_rejected)) as parsed:
             self.quarantine.replace_days(replacing, rejected_lines(parsed, self.feed), batch)
             self.raw.replace_days(replacing, readable_rows(parsed, self.feed), batch, notes)

@@ -24,7 +24,7 @@ def _stored_alongside(table: Table, rows: DataFrame, time: str) -> DataFrame:
     spans = rows.groupBy(table.day_column).agg(F.min(micros), F.max(micros)).collect()
     if not spans:
         return rows.limit(0)
-    days, starts, ends = zip(*spans)
+    days, starts, ends = zip(*spans, strict=True)
     first, last = (F.timestamp_micros(F.lit(bound)) for bound in (min(starts), max(ends)))
     return table.read(days).where(F.col(time).between(first, last))
 

@@ -7,24 +7,30 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.schemas import INPUT_TABLES, ddl
+from tillstar.schemas import INPUT_TABLES, RAW_TABLES, ddl
 from tillstar.session import configure
 from tillstar.sources.files import Folder
 from tillstar.sources.table import Table
 
 
 def parquet_path(folder: str, name: str) -> str:
+    """Where a plain Parquet table lies; it may be one file or a folder of them."""
     return f"{folder}/{name}.parquet"
 
 
 def scan_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read an input table: plain Parquet at `<name>.parquet`, or else the stored table at `<name>`."""
+    """Read an input table: plain Parquet at `<name>.parquet`, or else the stored table at `<name>`.
+
+    In a warehouse that has loaded anything, a feed that has not delivered yet reads as empty.
+    """
     if name not in INPUT_TABLES:
         raise ValueError(f"unknown table {name!r}; expected one of {', '.join(INPUT_TABLES)}")
     columns = INPUT_TABLES[name]
     if Folder(spark, parquet_path(folder, name)).exists():
         return configure(spark).read.schema(ddl(columns)).parquet(parquet_path(folder, name))
-    return Table(spark, f"{folder}/{name}").read().select(*columns)
+    if not any(Table(spark, f"{folder}/{stored}").exists() for stored in [name, *RAW_TABLES]):
+        raise FileNotFoundError(f"no table {name} in {folder}")
+    return Table(spark, f"{folder}/{name}", columns=columns).read().select(*columns)
 
 
 def latest_load_date(raw: DataFrame) -> date | None:

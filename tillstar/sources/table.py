@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from typing import Any
 
@@ -24,7 +25,6 @@ from tillstar.sources.files import Folder
 
 Day = date | None
 
-_VERSIONS = "_versions"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -38,8 +38,14 @@ def _day_of(folder: str) -> Day:
     return None if value == _NULL_PARTITION else date.fromisoformat(value)
 
 
+def _version_file(number: int) -> str:
+    return f"_versions/{number:010d}.json"
+
+
 @dataclass(frozen=True)
 class _Version:
+    """The folders of a table: those `added` by its latest write, and those `kept` from before."""
+
     number: int = 0
     columns: dict[str, str] = field(default_factory=dict)
     day_column: str | None = None
@@ -71,8 +77,6 @@ class Table:
         self.spark = configure(spark)
         self._folder = Folder(spark, path)
         self._known = _Version(columns=columns or {}, day_column=day_column)
-        for newest in self._folder.children(_VERSIONS)[-1:]:
-            self._load(f"{_VERSIONS}/{newest}")
 
     @property
     def path(self) -> str:
@@ -90,9 +94,11 @@ class Table:
         return self._current().number > 0
 
     def has_batch(self, batch: str | None) -> bool:
+        """Whether this micro-batch was the last to write, and so is being replayed."""
         return batch is not None and self._current().batch == batch
 
     def days(self) -> set[Day]:
+        """The days that have rows."""
         return {_day_of(folder) for folder in self._current().folders}
 
     def read(self, days: Iterable[Day] | None = None) -> DataFrame:
@@ -108,9 +114,11 @@ class Table:
         return self._scan(self._current().added)
 
     def append(self, rows: DataFrame, batch: str | None = None, notes: dict | None = None) -> None:
+        """Add rows, creating the table if it is missing."""
         self._commit(rows, self._current().folders, batch, notes)
 
     def overwrite(self, rows: DataFrame, batch: str | None = None, notes: dict | None = None) -> None:
+        """Replace all rows. The new ones may be computed from the old."""
         self._commit(rows, [], batch, notes)
 
     def replace_days(
@@ -121,17 +129,50 @@ class Table:
         kept = [folder for folder in self._current().folders if _day_of(folder) not in dropped]
         self._commit(rows, kept, batch, notes)
 
-    def _next_version_file(self) -> str:
-        return f"{_VERSIONS}/{self._known.number + 1:010d}.json"
-
-    def _load(self, version_file: str) -> None:
-        self._known = _Version(**json.loads(self._folder.read_text(version_file)))
+    def compact(self) -> None:
+        """Rewrite the days that many small writes have scattered. No row changes.
+
+        The latest write is left as it is, because a replay of its micro-batch still needs it.
+        """
+        current = self._current()
+        by_day = defaultdict(list)
+        for folder in current.kept:
+            by_day[_day_of(folder) if current.day_column else None].append(folder)
+        scattered = [folder for folders in by_day.values() if len(folders) > 1 for folder in folders]
+        if scattered:
+            whole = [folders[0] for folders in by_day.values() if len(folders) == 1]
+            kept = whole + self._write_files(self._scan(scattered))
+            self._publish(replace(current, number=current.number + 1, kept=kept))
+
+    def unused_folders(self) -> list[str]:
+        """The data folders that were replaced or never committed.
+
+        Nothing here deletes them, as a reader may still be on an older version. They can go once
+        the jobs that are running now have ended.
+        """
+        current = self._current()
+        folders = [name for name in self._folder.children() if name.startswith("write=")]
+        if current.day_column:
+            folders = [f"{write}/{day}" for write in folders for day in self._folder.children(write)]
+        return [f"{self.path}/{folder}" for folder in sorted(set(folders) - set(current.folders))]
 
     def _current(self) -> _Version:
-        while self._folder.exists(newer := self._next_version_file()):
-            self._load(newer)
+        """The newest version. Numbers have no gaps, so doubling steps find it without a listing."""
+        newest, step = self._known.number, 1
+        while step:
+            if self._folder.exists(_version_file(newest + step)):
+                newest, step = newest + step, step * 2
+            else:
+                step //= 2
+        if newest > self._known.number:
+            self._known = _Version(**json.loads(self._folder.read_text(_version_file(newest))))
         return self._known
 
+    def _publish(self, version: _Version) -> None:
+        """Put a version in force; this fails if another writer took its number first."""
+        self._folder.create_text(_version_file(version.number), json.dumps(asdict(version)))
+        self._known = version
+
     def _scan(self, folders: list[str]) -> DataFrame:
         columns = self._known.columns
         if not columns:
@@ -152,10 +193,9 @@ class Table:
         return [f"{target}/{partition}" for partition in self._folder.children(target)]
 
     def _commit(self, rows: DataFrame, kept: list[str], batch: str | None, notes: dict | None) -> None:
-        previous, version_file = self._known, self._next_version_file()
         if self.has_batch(batch):
             return
-        columns = dict(rows.dtypes)
+        previous, columns = self._current(), dict(rows.dtypes)
         if kept and columns != previous.columns:
             raise ValueError(f"{self.path} holds {previous.columns}, not {columns}")
         version = _Version(
@@ -167,5 +207,4 @@ class Table:
             batch=batch or previous.batch,
             notes=previous.notes | (notes or {}),
         )
-        self._folder.create_text(version_file, json.dumps(asdict(version)))
-        self._known = version
+        self._publish(version)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.csv_lines import field_at, split_fields
 from tillstar.functions.text import VALUE_FORMS, read_as
-from tillstar.operators.frames import computed_once, stack
+from tillstar.operators.frames import fence, stack
 from tillstar.schemas import FEEDS, Feed
 
 
@@ -36,7 +36,7 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
         .withColumn("bad_column", F.when(complete, F.coalesce(*unfit)))
         .select(*lines.columns, *feed.columns, reason.alias("reason"), "bad_column")
     )
-    return computed_once(judged, "reason")
+    return fence(judged, "reason")
 
 
 def readable_rows(parsed: DataFrame, feed: Feed) -> DataFrame:
@@ -75,7 +75,7 @@ def _file_fields(lines: DataFrame, feed: Feed) -> DataFrame:
 
 
 def infer_schemas(lines: DataFrame) -> DataFrame:
-    """For each file and column, the narrowest type that fits all values, and whether the declared one does."""
+    """Per file and column, the narrowest type that fits all values, and whether the declared one does."""
     file_column = ["feed", "file_date", "delivery", "column_name"]
     kinds = [*VALUE_FORMS, "string"]
     fitting = {kind: F.col(f"fit_{kind}") for kind in kinds}

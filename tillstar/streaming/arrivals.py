@@ -20,13 +20,18 @@ CONTROL_COLUMNS = {"sales": "qty", "inventory": "units_on_hand", "product_master
 
 
 def _load_arrivals(tables: FeedTables, lines: DataFrame, batch: str) -> None:
-    """A higher delivery replaces its day, a further file of the loaded one adds to it, a lower one is skipped."""
+    """Load the lines of newly seen files.
+
+    A higher delivery replaces its day, a further file of the loaded delivery adds to it, and a
+    lower delivery is skipped.
+    """
     loaded = tables.deliveries()
     arrived: dict[date, int] = dict(lines.groupBy("file_date").agg(F.max("delivery")).collect())
     in_force = {day: number for day, number in arrived.items() if number >= loaded.get(day, number)}
     superseded = [day for day, number in in_force.items() if number != loaded.get(day)]
-    wanted = [f"{day}/{number}" for day, number in in_force.items()]
-    tables.load(lines.where(F.concat_ws("/", "file_date", "delivery").isin(wanted)), in_force, superseded, batch)
+    origins = [f"{day}/{number}" for day, number in in_force.items()]
+    wanted = lines.where(F.concat_ws("/", "file_date", "delivery").isin(origins))
+    tables.load(wanted, in_force, superseded, batch)
 
 
 def start_landing_watch(

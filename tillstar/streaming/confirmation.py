@@ -8,16 +8,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.functions.days import calendar_day
 from tillstar.operators.frames import stack
+from tillstar.operators.joins import attach
 from tillstar.schemas import RAW_TABLES
 from tillstar.session import cached
 from tillstar.sources.merge import upsert
-from tillstar.sources.table import Table, distinct_days
+from tillstar.sources.table import Day, Table, distinct_days
 from tillstar.streaming.runner import CATCH_UP, Pace, start_job, stream_parquet
 
 # A sales row confirms an event of its transaction that is at most this far from it in time.
 TOLERANCE_MICROS = 5 * 60 * 10**6
 
 _EVENT = ["transaction_id", "event_ts"]
+_MATCH_COLUMNS = {
+    "transaction_id": "string",
+    "event_ts": "timestamp",
+    "first_load_date": "date",
+    "day": "date",
+}
 
 
 def _reach(time: str) -> tuple[Column, Column]:
@@ -32,7 +39,7 @@ def _slot(time: Column | str) -> Column:
     return micros - F.pmod(micros, 2 * TOLERANCE_MICROS)
 
 
-def _days_in_reach(rows: DataFrame, time: str) -> set:
+def _days_in_reach(rows: DataFrame, time: str) -> set[Day]:
     return distinct_days(rows, F.explode(F.array(*map(calendar_day, _reach(time)))))
 
 
@@ -68,16 +75,17 @@ class BatchConfirmation:
         self.spark = spark
         self.folder = folder
         self.slots = Table(spark, f"{folder}/sale_slots", "day")
-        columns = {"transaction_id": "string", "event_ts": "timestamp", "first_load_date": "date", "day": "date"}
-        self.matches = Table(spark, f"{folder}/matches", "day", columns)
+        self.matches = Table(spark, f"{folder}/matches", "day", _MATCH_COLUMNS)
 
     def _step(self, arrivals: DataFrame, batch: str) -> None:
+        """Store the new sales, then match the new events and the stored ones that those sales concern."""
         with cached(arrivals):
             sales, events = arrivals.where("event_ts IS NULL"), arrivals.where("event_ts IS NOT NULL")
             self.slots.append(sale_slots(sales), batch)
             if self.matches.exists():
                 nearby = self.matches.read(_days_in_reach(sales, "sold_at"))
-                events = stack([events, nearby.join(sales.select("transaction_id").distinct(), "transaction_id")])
+                concerned = attach(nearby, sales.select("transaction_id").distinct(), ["transaction_id"])
+                events = stack([events, concerned])
             matches = confirm(events, self.slots.read(_days_in_reach(events, "event_ts")))
             upsert(
                 self.matches,

@@ -4,52 +4,51 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.operators.frames import stack
 from tillstar.session import cached
 from tillstar.sources.merge import add_totals, insert_unseen
-from tillstar.sources.table import Table
-from tillstar.streaming.messages import parse_pos_events, read_pos_stream, timing
-from tillstar.streaming.runner import CATCH_UP, Pace, start_job
+from tillstar.streaming.jobs import MessageJob
+from tillstar.streaming.messages import parse_pos_events, timing
 
 _VOLUMES = ("deliveries", "messages", "payload_bytes")
 _CLOCK_FAULTS = ("late", "ahead", "untimed")
 _FAULTS = ("rejected", *_CLOCK_FAULTS)
 
+_SEEN_COLUMNS = {
+    "message_id": "bigint",
+    "publish_ts": "timestamp",
+    "payload_bytes": "int",
+    "verdict": "string",
+}
+_HEALTH_COLUMNS = {"window_start": "timestamp", **dict.fromkeys([*_VOLUMES, *_FAULTS], "bigint")}
 
-class FeedHealth:
+
+class FeedHealth(MessageJob):
     """Per hour of publication: all deliveries, and the size and faults of the distinct messages."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
-        self.folder = folder
-        self.seen = Table(spark, f"{folder}/messages", "day")
-        counters = dict.fromkeys([*_VOLUMES, *_FAULTS], "bigint")
-        self.totals = Table(spark, f"{folder}/hourly_health", "day", {"window_start": "timestamp", "day": "date", **counters})
+        super().__init__(spark, folder)
+        self.seen = self.day_table("messages", _SEEN_COLUMNS)
+        self.totals = self.day_table("hourly_health", _HEALTH_COLUMNS)
 
-    def _step(self, deliveries: DataFrame, batch: str) -> None:
-        hour = ["date_trunc('hour', publish_ts) AS window_start", "day"]
-        with cached(deliveries):
-            fresh = insert_unseen(self.seen, deliveries, ["message_id"], "publish_ts", batch)
-            faults = [f"int(verdict = '{fault}') AS {fault}" for fault in _FAULTS]
-            amounts = stack(
-                [
-                    deliveries.selectExpr(*hour, "1 AS deliveries"),
-                    fresh.selectExpr(*hour, "1 AS messages", "payload_bytes", *faults),
-                ]
-            )
-            add_totals(self.totals, amounts.fillna(0), ["window_start"], batch)
-
-    def start(self, source: str, pace: Pace = CATCH_UP) -> StreamingQuery:
-        deliveries = parse_pos_events(read_pos_stream(self.spark, source, pace)).select(
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        return parse_pos_events(messages).select(
             "message_id",
             "publish_ts",
             F.octet_length("payload").alias("payload_bytes"),
             F.when(F.col("is_valid"), timing()).otherwise("rejected").alias("verdict"),
             F.to_date("publish_ts").alias("day"),
         )
-        return start_job(deliveries, f"{self.folder}/_checkpoint", pace, self._step)
+
+    def step(self, rows: DataFrame, batch: str) -> None:
+        hour = ["date_trunc('hour', publish_ts) AS window_start", "day"]
+        faults = [f"int(verdict = '{fault}') AS {fault}" for fault in _FAULTS]
+        with cached(rows):
+            fresh = insert_unseen(self.seen, rows, list(_SEEN_COLUMNS), "publish_ts", batch)
+            per_delivery = rows.selectExpr(*hour, "1 AS deliveries")
+            per_message = fresh.selectExpr(*hour, "1 AS messages", "payload_bytes", *faults)
+            add_totals(self.totals, stack([per_delivery, per_message]).fillna(0), ["window_start"], batch)
 
     def result(self) -> DataFrame:
         return self.totals.read().selectExpr(

@@ -15,6 +15,7 @@ from tillstar.session import cached, run_together
 from tillstar.sources.merge import upsert
 from tillstar.sources.table import Table
 from tillstar.streaming.messages import (
+    MessageSource,
     drop_accepted_payloads,
     parse_pos_events,
     read_pos_stream,
@@ -39,10 +40,14 @@ def event_table(spark: SparkSession, path: str) -> Table:
 
 
 def dead_letter_table(spark: SparkSession, path: str) -> Table:
+    """The invalid messages, exactly as they came."""
     return Table(spark, path, "publish_date", {**POS_MESSAGE, "publish_date": "date"})
 
 
-def default_dead_letters(source: str) -> str:
+def default_dead_letters(source: MessageSource) -> str:
+    """Where invalid messages go unless a place is given: beside the spool, at `<source>-dlq`."""
+    if isinstance(source, DataFrame):
+        raise ValueError("a stream without a path needs an explicit place for its dead letters")
     return f"{source.rstrip('/')}-dlq"
 
 
@@ -61,7 +66,8 @@ def with_publish_window(events: DataFrame) -> DataFrame:
 
 def _store_events(table: Table, events: DataFrame, batch: str) -> None:
     firsts = keep_first(with_publish_window(events), EVENT_KEY, _FIRST_PUBLISHED)
-    upsert(table, firsts, EVENT_KEY, precedence=F.struct(*_FIRST_PUBLISHED), key_time="window_start", batch=batch)
+    earliest_wins = F.struct(*_FIRST_PUBLISHED)
+    upsert(table, firsts, EVENT_KEY, precedence=earliest_wins, key_time="window_start", batch=batch)
 
 
 def _store_dead_letters(table: Table, rejects: DataFrame, batch: str) -> None:
@@ -69,7 +75,11 @@ def _store_dead_letters(table: Table, rejects: DataFrame, batch: str) -> None:
 
 
 def start_pos_ingest(
-    spark: SparkSession, source: str, output: str, dead_letters: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    source: MessageSource,
+    output: str,
+    dead_letters: str | None = None,
+    pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
     """Land the messages at `source` in the event table at `output`, which is created if missing.
 
@@ -93,7 +103,7 @@ def start_pos_ingest(
 
 
 def start_dead_letters(
-    spark: SparkSession, source: str, dead_letters: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: MessageSource, dead_letters: str | None = None, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Keep only the invalid messages at `source`, byte for byte and as often as they come."""
     rejected = dead_letter_table(spark, dead_letters or default_dead_letters(source))

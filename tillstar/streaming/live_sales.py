@@ -1,87 +1,33 @@
-"""Live sales figures by time of sale: hourly revenue, trending products and trading sessions.
-
-All three count the distinct timely events. Retries and redeliveries agree in all six fields
-and count once; the lines of a basket and corrections differ and count each.
-"""
+"""Live sales figures by time of sale: hourly revenue and trending products."""
 
 from __future__ import annotations
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.functions import money
 from tillstar.operators.dedup import top_per_group
-from tillstar.operators.frames import stack, sums
-from tillstar.schemas import POS_EVENT
-from tillstar.session import cached, run_together
-from tillstar.sources.merge import add_totals, insert_unseen
-from tillstar.sources.table import Table, distinct_days
-from tillstar.streaming.messages import read_pos_stream, timed_events
-from tillstar.streaming.runner import CATCH_UP, Pace, start_job
+from tillstar.sources.merge import add_totals
+from tillstar.streaming.jobs import EventJob
 
 TREND_WINDOW = "6 hours"
-SESSION_GAP = timedelta(minutes=30)
-
-
-class LiveJob:
-    """A job that folds each timely event exactly once into the tables under `folder`.
-
-    `events` holds the events counted so far, and `untimely` the messages that were set aside.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
-        self.folder = folder
-        self.events = self.day_table("events", POS_EVENT)
-        self.untimely = self.day_table(
-            "untimely", {**POS_EVENT, "message_id": "bigint", "publish_ts": "timestamp", "timing": "string"}
-        )
 
-    def day_table(self, name: str, columns: dict[str, str]) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", "day", {**columns, "day": "date"})
+_REVENUE_COLUMNS = {
+    "store_id": "string",
+    "window_start": "timestamp",
+    "event_count": "bigint",
+    "units": "bigint",
+    "net_amount": money.MONEY,
+}
+_TREND_COLUMNS = {"window_start": "timestamp", "sku": "string", "units": "bigint"}
 
-    def fold(self, events: DataFrame, batch: str) -> None:
-        """Apply events that were never seen before to the job's result table."""
-        raise NotImplementedError
-
-    def result(self) -> DataFrame:
-        """The figures as of the last finished micro-batch."""
-        raise NotImplementedError
-
-    def start(self, source: str, pace: Pace = CATCH_UP) -> StreamingQuery:
-        """Follow the messages at `source`, from where the last run in this folder stopped."""
-        events = timed_events(read_pos_stream(self.spark, source, pace))
-        return start_job(events, f"{self.folder}/_checkpoint", pace, self._step)
 
-    def _step(self, events: DataFrame, batch: str) -> None:
-        timely = events.where("timing = 'timely'").selectExpr(*POS_EVENT, "to_date(event_ts) AS day")
-        untimely = events.where("timing != 'timely'").withColumn("day", F.to_date("publish_ts"))
-        with cached(events):
-            run_together(
-                self.spark,
-                lambda: self.fold(insert_unseen(self.events, timely, list(POS_EVENT), "event_ts", batch), batch),
-                lambda: self.untimely.append(untimely, batch),
-            )
-
-
-class StoreRevenue(LiveJob):
+class StoreRevenue(EventJob):
     """Events, units and revenue per store and hour."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.totals = self.day_table(
-            "hourly_revenue",
-            {
-                "store_id": "string",
-                "window_start": "timestamp",
-                "event_count": "bigint",
-                "units": "bigint",
-                "net_amount": money.MONEY,
-            },
-        )
+        self.totals = self.day_table("hourly_revenue", _REVENUE_COLUMNS)
 
     def fold(self, events: DataFrame, batch: str) -> None:
         amounts = events.select(
@@ -98,87 +44,27 @@ class StoreRevenue(LiveJob):
         return self.totals.read().drop("day")
 
 
-class TrendingProducts(LiveJob):
-    """The best-selling products in windows of six hours that start every hour."""
+class TrendingProducts(EventJob):
+    """The `count` best-selling products in windows of six hours that start every hour."""
 
     def __init__(self, spark: SparkSession, folder: str, count: int = 5) -> None:
         super().__init__(spark, folder)
         self.count = count
-        self.totals = self.day_table("window_units", {"window_start": "timestamp", "sku": "string", "units": "bigint"})
+        self.totals = self.day_table("window_units", _TREND_COLUMNS)
 
     def fold(self, events: DataFrame, batch: str) -> None:
-        hourly = events.groupBy(F.date_trunc("hour", "event_ts").alias("hour"), "sku").agg(F.sum("qty").alias("units"))
-        windows = hourly.select(F.window("hour", TREND_WINDOW, "1 hour"), "sku", "units").selectExpr(
-            "window.start AS window_start", "sku", "units", "to_date(window.start) AS day"
+        # Summing by the hour first means that totals, not events, are copied into six windows.
+        hour = F.date_trunc("hour", "event_ts").alias("hour")
+        windows = (
+            events.groupBy(hour, "sku")
+            .agg(F.sum("qty").alias("units"))
+            .select(F.window("hour", TREND_WINDOW, "1 hour"), "sku", "units")
+            .selectExpr("window.start AS window_start", "sku", "units", "to_date(window.start) AS day")
         )
         add_totals(self.totals, windows, ["window_start", "sku"], batch)
 
     def result(self) -> DataFrame:
         selling = self.totals.read().where("units > 0")
-        ranked = top_per_group(selling, ["window_start"], [F.desc("units"), "sku"], self.count, "product_rank")
+        best_first = [F.desc("units"), "sku"]
+        ranked = top_per_group(selling, ["window_start"], best_first, self.count, "product_rank")
         return ranked.select("window_start", "product_rank", "sku", "units")
-
-
-def _join_spans(spans: DataFrame, group: str) -> DataFrame:
-    return (
-        spans.groupBy("store_id", group)
-        .agg(
-            F.min("session_start").alias("session_start"),
-            F.max("session_end").alias("session_end"),
-            *sums("event_count", "units"),
-        )
-        .drop(group)
-    )
-
-
-def extend_sessions(sessions: DataFrame, events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """The sessions after adding events, which may open, lengthen or bridge them.
-
-    Events in the same slot of length `gap` always share a session. They are combined before the
-    shuffle, so the window of even the busiest store has a few dozen rows per day.
-    """
-    gap_micros = gap // timedelta(microseconds=1)
-    slots = events.selectExpr(
-        "store_id",
-        f"unix_micros(event_ts) - pmod(unix_micros(event_ts), {gap_micros}) AS slot",
-        "event_ts AS session_start",
-        "event_ts AS session_end",
-        "1L AS event_count",
-        "qty AS units",
-    )
-    in_order = Window.partitionBy("store_id").orderBy("session_start")
-    busy_until = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    spans = (
-        stack([sessions, _join_spans(slots, "slot")])
-        .withColumn("after_gap", F.unix_micros("session_start") - F.unix_micros(busy_until) > gap_micros)
-        .withColumn("session_no", F.count_if("after_gap").over(in_order))
-    )
-    return _join_spans(spans, "session_no")
-
-
-class StoreSessions(LiveJob):
-    """Each store's stretches of trading, separated by silences of more than half an hour."""
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self.sessions = self.day_table(
-            "sessions",
-            {
-                "store_id": "string",
-                "session_start": "timestamp",
-                "session_end": "timestamp",
-                "event_count": "bigint",
-                "units": "bigint",
-            },
-        )
-
-    def fold(self, events: DataFrame, batch: str) -> None:
-        # A session is stored under the day it ends, and cannot change if that is before the eve of the events.
-        stored_days = self.sessions.days()
-        event_days = distinct_days(events, "day") if stored_days else set()
-        days = {day for day in stored_days if event_days and (min(event_days) - day).days <= 1}
-        sessions = extend_sessions(self.sessions.read(days).drop("day"), events)
-        self.sessions.replace_days(days, sessions.withColumn("day", F.to_date("session_end")), batch)
-
-    def result(self) -> DataFrame:
-        return self.sessions.read().drop("day")

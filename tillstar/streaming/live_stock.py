@@ -7,9 +7,18 @@ from pyspark.sql import functions as F
 
 from tillstar.analytics.stock import RISK_THRESHOLD
 from tillstar.models.positions import POSITION, latest_counts
+from tillstar.operators.joins import attach
 from tillstar.operators.series import running_totals
 from tillstar.sources.table import Table
-from tillstar.streaming.live_sales import LiveJob
+from tillstar.streaming.jobs import EventJob
+
+_ALERT_COLUMNS = {
+    "store_id": "string",
+    "sku": "string",
+    "opening_units": "bigint",
+    "alert_ts": "timestamp",
+    "units_left": "bigint",
+}
 
 
 def watched_positions(inventory: DataFrame, threshold: int = RISK_THRESHOLD) -> DataFrame:
@@ -23,7 +32,7 @@ def first_alerts(events: DataFrame, watched: DataFrame, threshold: int = RISK_TH
     """The first moment at which the sales since a position's count leave it below the threshold."""
     counted = [*POSITION, "opening_units"]
     moments = (
-        events.join(watched, POSITION)
+        attach(events, watched, POSITION)
         .where("to_date(event_ts) > snapshot_date")
         .groupBy(*counted, "event_ts")
         .agg(F.sum("qty").alias("qty"))
@@ -37,26 +46,20 @@ def first_alerts(events: DataFrame, watched: DataFrame, threshold: int = RISK_TH
     )
 
 
-class LowStockAlerts(LiveJob):
+class LowStockAlerts(EventJob):
     """One alert per position. An event that arrives out of order moves or withdraws the alert.
 
-    The opening counts are taken from the cleaned `inventory` on the first run and then stay,
-    so a restart measures against the same stock. Use a new folder for a new count.
+    The opening counts are taken from the cleaned `inventory` on the first run and then stay, so
+    a restart measures against the same stock. Each new count starts a job in a new folder, which
+    also bounds the events that a micro-batch looks back on.
     """
 
     def __init__(self, spark: SparkSession, folder: str, inventory: DataFrame) -> None:
         super().__init__(spark, folder)
+        self.alerts = Table(spark, f"{folder}/alerts", columns=_ALERT_COLUMNS)
         self.watched = Table(spark, f"{folder}/watched")
         if not self.watched.exists():
             self.watched.overwrite(watched_positions(inventory))
-        columns = {
-            "store_id": "string",
-            "sku": "string",
-            "opening_units": "bigint",
-            "alert_ts": "timestamp",
-            "units_left": "bigint",
-        }
-        self.alerts = Table(spark, f"{folder}/alerts", columns=columns)
 
     def fold(self, events: DataFrame, batch: str) -> None:
         touched = events.select(*POSITION).distinct()

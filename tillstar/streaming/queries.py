@@ -17,17 +17,19 @@ from tillstar.sources.raw import parquet_path, scan_raw
 from tillstar.streaming import arrivals, ingest, messages, replay
 from tillstar.streaming.confirmation import BatchConfirmation
 from tillstar.streaming.health import FeedHealth
+from tillstar.streaming.jobs import MessageJob
 from tillstar.streaming.live_fact import LiveSalesFact
-from tillstar.streaming.live_sales import LiveJob, StoreRevenue, StoreSessions, TrendingProducts
+from tillstar.streaming.live_sales import StoreRevenue, TrendingProducts
 from tillstar.streaming.live_stock import LowStockAlerts
 from tillstar.streaming.runner import await_all
+from tillstar.streaming.sessions import StoreSessions
 
 
 def _queue(data_dir: str) -> str:
     return parquet_path(data_dir, "pos_messages")
 
 
-def _caught_up(job: LiveJob | LiveSalesFact | FeedHealth, data_dir: str) -> DataFrame:
+def _caught_up(job: MessageJob, data_dir: str) -> DataFrame:
     job.start(_queue(data_dir)).awaitTermination()
     return job.result()
 
@@ -41,7 +43,8 @@ def pos_stream_ingest(spark: SparkSession, data_dir: str, output: str | None = N
     """The event table after ingest: one event per transaction and minute of publication."""
     output = output or new_folder(spark, "pos-ingest")
     events = ingest.event_table(spark, f"{output}/raw_stream_pos")
-    ingest.start_pos_ingest(spark, _queue(data_dir), events.path, f"{output}/pos_messages-dlq").awaitTermination()
+    dead_letters = f"{output}/pos_messages-dlq"
+    ingest.start_pos_ingest(spark, _queue(data_dir), events.path, dead_letters).awaitTermination()
     return events.read().select(*dict.fromkeys([*ingest.EVENT_KEY, *POS_EVENT]))
 
 
@@ -110,5 +113,6 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str, output: str | None =
 def stream_batch_confirmation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Whether an official sales row confirms each landed POS event, and after how many days."""
     job = BatchConfirmation(spark, output or new_folder(spark, "confirmation"))
-    job.start(parquet_path(data_dir, "raw_stream_pos"), parquet_path(data_dir, "raw_sales")).awaitTermination()
+    events, sales = parquet_path(data_dir, "raw_stream_pos"), parquet_path(data_dir, "raw_sales")
+    job.start(events, sales).awaitTermination()
     return job.result()

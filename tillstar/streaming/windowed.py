@@ -13,12 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.schemas import POS_EVENT
 from tillstar.streaming.ingest import default_dead_letters
-from tillstar.streaming.messages import parse_pos_events, read_pos_stream, route_dead_letters
+from tillstar.streaming.messages import MessageSource, parse_pos_events, read_pos_stream, route_dead_letters
 from tillstar.streaming.runner import CATCH_UP, Pace
 
 
 def assign_window(events: DataFrame, size: str = "60 seconds") -> DataFrame:
-    """Replace `publish_ts` with the tumbling `window` that holds it; a stream may have only one event time."""
+    """Replace `publish_ts` with its tumbling `window`, since a stream may have only one event time."""
     return events.withColumn("window", F.window("publish_ts", size)).drop("publish_ts")
 
 
@@ -36,7 +36,7 @@ def append_sink(stream: DataFrame, path: str, checkpoint: str, pace: Pace = CATC
 
 def start_windowed_ingest(
     spark: SparkSession,
-    source: str,
+    source: MessageSource,
     output: str,
     checkpoint: str,
     dead_letters: str | None = None,
@@ -44,8 +44,9 @@ def start_windowed_ingest(
     pace: Pace = CATCH_UP,
 ) -> list[StreamingQuery]:
     """Start one query for the events and one for the dead letters."""
+    dead_letters = dead_letters or default_dead_letters(source)
     events, rejects = route_dead_letters(parse_pos_events(read_pos_stream(spark, source, pace)))
     return [
         append_sink(dedup_in_window(events, delay=delay), output, f"{checkpoint}/events", pace),
-        append_sink(rejects, dead_letters or default_dead_letters(source), f"{checkpoint}/dead-letters", pace),
+        append_sink(rejects, dead_letters, f"{checkpoint}/dead-letters", pace),
     ]
