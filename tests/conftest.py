@@ -5,14 +5,14 @@ import time
 
 import pytest
 
+from tests.awkward import AWKWARD_ROWS
+from tests.support import read_input, write_inputs
 from tillstar.session import build_session
 
 # Spark hands timestamps to Python in the zone of the process.
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-pytest.register_assert_rewrite("tests.support")
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -20,6 +20,8 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            # Small queries end before the optimising compiler would pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
@@ -31,10 +33,17 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    """Eight weeks of a small chain's data, with every kind of fault in it."""
+    """Eight weeks of a small chain's data, with the faults that feeds usually have."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def tiny_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def awkward_dir(sample_dir, tmp_path_factory) -> str:
+    """The sample, with rows added that sit on the edge of every rule."""
+    tables = {name: read_input(sample_dir, name) + rows for name, rows in AWKWARD_ROWS.items()}
+    return write_inputs(tmp_path_factory.mktemp("awkward"), **tables)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("empty"))

@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+import io
+import json
 import math
 from collections.abc import Iterable, Sequence
-from contextlib import contextmanager
-from datetime import date, datetime
+from contextlib import contextmanager, redirect_stdout
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillstar.definitions import definition
-from tillstar.schemas import INPUT_TABLES, ddl
+from tillstar.functions.text import WHITE_SPACE
+from tillstar.schemas import INPUT_TABLES, POS_EVENT, ddl
+from tillstar.sources.files import Folder
 
 DAY = date(2026, 3, 2)
 
@@ -27,16 +32,29 @@ def at(clock: str, day: date = DAY) -> datetime:
     return datetime.fromisoformat(f"{day}T{clock}")
 
 
-def sale(transaction_id, sku="A", *, store="S1", qty=1, price=2.5, discount=0.0, time=at("10:00"), loaded=DAY):
+MORNING = at("10:00")
+
+
+def days_on(count: int) -> date:
+    return DAY + timedelta(days=count)
+
+
+def sale(transaction_id, sku="A", *, store="S1", qty=1, price=2.5, discount=0.0, time=MORNING, loaded=DAY):
     """A row of raw_sales."""
     return transaction_id, store, sku, qty, price, discount, time, loaded
 
 
-def event(transaction_id, sku="A", *, store="S1", qty=1, price=2.5, time=at("10:00")):
+def event(transaction_id, sku="A", *, store="S1", qty=1, price=2.5, time=MORNING):
     """A row of raw_stream_pos."""
     return transaction_id, store, sku, qty, price, time
 
 
+def payload(*args, **fields) -> bytes:
+    """An event as a terminal sends it; the arguments are those of `event`."""
+    members = dict(zip(POS_EVENT, event(*args, **fields), strict=True))
+    return json.dumps(members, default=datetime.isoformat).encode()
+
+
 def count(on_hand, day=DAY, *, store="S1", sku="A", in_transit=0, loaded=None):
     """A row of raw_inventory."""
     return store, sku, on_hand, in_transit, day, loaded or day or DAY
@@ -116,8 +134,31 @@ def assert_matches_definition(result: DataFrame, name: str, folder: str, ordered
         assert_rows_equal(arrange(result.collect()), arrange(expected.fetchall()))
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan; once the rows have been collected, the one that actually ran."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().replace(WHITE_SPACE, "<white space>")
+
+
+@contextmanager
+def crash_before_commit(table: str, version: int = 1):
+    """The enclosed job dies when it has written the files of a table's version, but not yet committed."""
+    create_text = Folder.create_text
+
+    def crashing(folder: Folder, name: str, text: str) -> None:
+        if folder.root.endswith(table) and int(Path(name).stem) == version:
+            raise OSError("simulated crash")
+        create_text(folder, name, text)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
+        patch.setattr(Folder, "create_text", crashing)
+        yield
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]):
+    """Change session settings for the enclosed block."""
     before = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():
         spark.conf.set(name, value)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.analytics import baskets, pricing, stock, stores
+from tillstar.analytics import baskets, pricing, stock, stores, supply
 from tillstar.models.catalog import Models
 from tillstar.models.staging import COUNT_TIES, STOCK_COUNT
+from tillstar.session import cut_lineage
 
 
 def stockout_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +20,12 @@ def sell_through_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.sell_through_weekly(Models(spark, data_dir).position_days)
 
 
+def sell_through_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly sell-through by store, by category, by product and for the whole chain."""
+    models = Models(spark, data_dir)
+    return stock.sell_through_rollup(stock.sell_through_weekly(models.position_days), models.current_products)
+
+
 def days_of_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days each position's stock will last, and which stock does not move at all."""
     models = Models(spark, data_dir)
@@ -50,6 +57,21 @@ def demand_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.demand_smoothing(Models(spark, data_dir).daily_store_sku_sales)
 
 
+def shipment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every shipment to a store, with its lead time and whether all its units reached the stock."""
+    models = Models(spark, data_dir)
+    return supply.shipment_reconciliation(models.stg_inventory, models.daily_store_sku_sales)
+
+
+def replenishment_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each store should order now, in whole packs, so as not to run out before it arrives."""
+    models = Models(spark, data_dir)
+    daily_sales = cut_lineage(models.daily_store_sku_sales.drop("line_count", "net_amount"))
+    demand = stock.recent_demand(models.clean_inventory, daily_sales)
+    shipments = supply.shipment_reconciliation(models.stg_inventory, daily_sales)
+    return supply.replenishment_orders(demand, shipments, models.current_products)
+
+
 def discount_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more each product sells on discounted days."""
     return pricing.discount_lift(Models(spark, data_dir).stg_sales_by_line)

@@ -2,15 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.days import week_start
 from tillstar.models.positions import POSITION, latest_counts, usable_counts
+from tillstar.operators.frames import subtotals, sums
+from tillstar.operators.joins import lookup
 from tillstar.operators.series import fill_days
 
 RISK_THRESHOLD = 20
 COVER_WINDOW_DAYS = 28
+# What stores enter as the stock of a position that they did not count.
+NOT_COUNTED = 99999
+
+SELL_THROUGH_GRAINS = {
+    "store": ["week_start", "store_id"],
+    "category": ["week_start", "category"],
+    "product": ["week_start", "category", "sku"],
+    "chain": ["week_start"],
+}
 
 
 def stockout_flags(stock: DataFrame, threshold: int = RISK_THRESHOLD) -> DataFrame:
@@ -18,6 +29,11 @@ def stockout_flags(stock: DataFrame, threshold: int = RISK_THRESHOLD) -> DataFra
     return stock.withColumn("at_risk", F.col("units_on_hand").isNull() | (F.col("units_on_hand") < threshold))
 
 
+def _sell_through() -> Column:
+    share = F.expr("try_divide(units_sold, double(units_sold) + closing_on_hand)")
+    return F.when(F.expr("units_sold >= 0 AND closing_on_hand >= 0"), share)
+
+
 def sell_through_weekly(position_days: DataFrame) -> DataFrame:
     """Per position and week, the share of the available units that were sold."""
     return (
@@ -26,35 +42,49 @@ def sell_through_weekly(position_days: DataFrame) -> DataFrame:
             F.expr("sum(units) AS units_sold"),
             F.expr("max_by(units_on_hand, nvl2(units_on_hand, day, NULL)) AS closing_on_hand"),
         )
-        .withColumn(
-            "sell_through",
-            F.when(
-                F.expr("units_sold >= 0 AND closing_on_hand >= 0"),
-                F.expr("try_divide(units_sold, double(units_sold) + closing_on_hand)"),
-            ),
-        )
+        .withColumn("sell_through", _sell_through())
     )
 
 
-def days_of_cover(inventory: DataFrame, daily_sales: DataFrame) -> DataFrame:
-    """How long each position's latest count lasts at the selling rate of the 28 days up to it."""
-    latest = latest_counts(usable_counts(inventory))
+def sell_through_rollup(weekly: DataFrame, products: DataFrame) -> DataFrame:
+    """Weekly sell-through at each of `SELL_THROUGH_GRAINS`, from the result of `sell_through_weekly`.
+
+    Only positions with a sell-through of their own count. A placeholder for the closing stock
+    would swamp its whole group, so those are left out too.
+    """
+    measured = weekly.where(F.col("sell_through").isNotNull() & (F.col("closing_on_hand") != NOT_COUNTED))
+    categorised = lookup(measured, products, "sku", ["category"])
+    totals = subtotals(categorised, SELL_THROUGH_GRAINS, *sums("units_sold", "closing_on_hand"))
+    return totals.withColumn("sell_through", _sell_through())
+
+
+def recent_demand(inventory: DataFrame, daily_sales: DataFrame) -> DataFrame:
+    """Each position's latest count, with the sums of daily units and of their squares over its 28 days."""
     recent = F.datediff("snapshot_date", "sale_date").between(0, COVER_WINDOW_DAYS - 1)
-    selling = "if(units_28d > 0, units_28d, NULL)"
+    units = F.when(recent, F.col("units")).otherwise(0)
     return (
-        latest.join(daily_sales, POSITION, "left")
+        latest_counts(usable_counts(inventory))
+        .join(daily_sales, POSITION, "left")
         .groupBy(*POSITION, "snapshot_date", "units_on_hand", "units_in_transit")
-        .agg(F.sum(F.when(recent, F.col("units")).otherwise(0)).alias("units_28d"))
-        .selectExpr(
-            "*",
-            f"{COVER_WINDOW_DAYS} * double(units_on_hand) / {selling} AS cover_days",
-            f"{COVER_WINDOW_DAYS} * (double(units_on_hand) + coalesce(units_in_transit, 0)) / {selling}"
-            " AS cover_days_with_transit",
-            "units_on_hand > 0 AND units_28d <= 0 AS is_dead_stock",
-        )
+        .agg(F.sum(units).alias("units_28d"), F.sum(F.pow(units, 2)).alias("squared_units_28d"))
     )
 
 
+def days_of_cover(inventory: DataFrame, daily_sales: DataFrame) -> DataFrame:
+    """How long each position's latest count lasts at the selling rate of the 28 days up to it."""
+    on_hand, sold = F.col("units_on_hand").cast("double"), F.col("units_28d")
+
+    def days_until_sold(units: Column) -> Column:
+        return F.when(sold > 0, COVER_WINDOW_DAYS * units / sold)
+
+    cover = {
+        "cover_days": days_until_sold(on_hand),
+        "cover_days_with_transit": days_until_sold(on_hand + F.coalesce("units_in_transit", F.lit(0))),
+        "is_dead_stock": (on_hand > 0) & (sold <= 0),
+    }
+    return recent_demand(inventory, daily_sales).drop("squared_units_28d").withColumns(cover)
+
+
 def stockout_episodes(staged: DataFrame) -> DataFrame:
     """Each run of consecutive days on which a position had no stock, and how the run ended."""
     by_day = Window.partitionBy(*POSITION).orderBy("snapshot_date")

@@ -12,16 +12,32 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.models.catalog import Models
-from tillstar.plans import build, loads, publish, refresh
+from tillstar.plans import build, incremental, loads, publish, refresh
 from tillstar.schemas import FEEDS
 from tillstar.session import build_session
 from tillstar.sources.landing import Landing
+from tillstar.sources.raw import scan_raw
+from tillstar.sources.table import Table
+from tillstar.streaming import ingest, replay
 from tillstar.streaming.arrivals import start_landing_watch
-from tillstar.streaming.ingest import start_pos_ingest
+from tillstar.streaming.health import FeedHealth
+from tillstar.streaming.jobs import MessageJob
+from tillstar.streaming.live_fact import LiveSalesFact
+from tillstar.streaming.live_sales import StoreRevenue, TrendingProducts
+from tillstar.streaming.live_stock import LowStockAlerts
 from tillstar.streaming.runner import Pace, await_all
+from tillstar.streaming.sessions import StoreSessions
 
 QUERY_PACKAGES = ("models", "reports", "quality", "analytics", "learning", "plans", "streaming")
 
+# The live jobs that need nothing but the messages.
+STANDALONE_JOBS = {
+    "revenue": StoreRevenue,
+    "trending": TrendingProducts,
+    "sessions": StoreSessions,
+    "health": FeedHealth,
+}
+
 
 def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of every package's `queries` module, by name."""
@@ -34,112 +50,165 @@ def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def list_queries(args: argparse.Namespace) -> None:
+def list_queries() -> None:
     """Show all queries and what they return."""
     for name, query in find_queries().items():
         print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
 
 
-def run_query(args: argparse.Namespace) -> None:
+def run_query(name: str, data: str, save: str | None) -> None:
     """Run one query, and show its first rows or save all of them."""
-    result = find_queries()[args.name](build_session(), args.data)
-    if args.save:
-        result.write.parquet(args.save)
+    result = find_queries()[name](build_session(), data)
+    if save:
+        result.write.parquet(save)
     else:
         result.show(truncate=60)
 
 
-def load_day(args: argparse.Namespace) -> None:
+def load_day(landing: str, warehouse: str, day: date, keep_history: bool) -> None:
     """Load one day's CSV files into the raw tables."""
-    landing = Landing(build_session(), args.landing)
-    loaded = loads.load_day(landing, args.warehouse, args.day, args.keep_history)
+    loaded = loads.load_day(Landing(build_session(), landing), warehouse, day, keep_history)
     for feed in FEEDS.values():
         print(f"{feed.name}: {'loaded' if feed in loaded else 'no file'}")
 
 
-def watch_landing(args: argparse.Namespace) -> None:
+def watch_landing(landing: str, warehouse: str, every: str | None) -> None:
     """Load CSV files into the raw tables as they arrive."""
-    await_all(start_landing_watch(build_session(), args.landing, args.warehouse, Pace(args.every)))
+    await_all(start_landing_watch(build_session(), landing, warehouse, Pace(every)))
+
 
+def export_feed(feed: str, data: str, landing: str) -> None:
+    """Write a feed's raw table out as daily CSV files."""
+    spark = build_session()
+    Landing(spark, landing).write_csv(FEEDS[feed], scan_raw(spark, data, FEEDS[feed].table))
 
-def ingest_pos(args: argparse.Namespace) -> None:
+
+def ingest_pos(messages: str, table: str, dead_letters: str | None, every: str | None) -> None:
     """Turn POS messages into the raw event table and dead letters."""
-    pace = Pace(args.every)
-    start_pos_ingest(build_session(), args.messages, args.table, args.dead_letters, pace).awaitTermination()
+    ingest.start_pos_ingest(build_session(), messages, table, dead_letters, Pace(every)).awaitTermination()
 
 
-def build_models(args: argparse.Namespace) -> None:
-    """Build the star schema from the raw tables and check it."""
+def replay_dead_letters(dead_letters: str, table: str) -> None:
+    """Repair dead letters and add them to the event table, while ingest is not running."""
     spark = build_session()
-    warehouse = build.Warehouse(spark, args.warehouse)
-    build.build_warehouse(Models(spark, args.raw or args.warehouse), warehouse)
-    failed = warehouse.table("quality_report").read().where("NOT passed")
+    letters = ingest.dead_letter_table(spark, dead_letters).read()
+    replay.replay_dead_letters(letters, ingest.event_table(spark, table)).groupBy("outcome").count().show()
+
+
+def _live_job(job: str, warehouse: build.Warehouse, output: str) -> MessageJob:
+    spark = warehouse.spark
+    if job == "fact":
+        return LiveSalesFact(spark, output, **warehouse.read(*build.DIMENSIONS))
+    if job == "low-stock":
+        return LowStockAlerts(spark, output, Models(spark, warehouse.folder).clean_inventory)
+    return STANDALONE_JOBS[job](spark, output)
+
+
+def follow_messages(job: str, messages: str, warehouse: str, output: str, every: str | None) -> None:
+    """Keep live figures from the POS messages."""
+    live = _live_job(job, build.Warehouse(build_session(), warehouse), output)
+    live.start(messages, Pace(every)).awaitTermination()
+    live.result().show(truncate=60)
+
+
+def build_models(warehouse: str, raw: str | None, keep_sales: bool, strict: bool) -> None:
+    """Build the star schema from the raw tables, check it, and show the checks that fail."""
+    spark = build_session()
+    models = Models(spark, raw or warehouse)
+    report = build.build_warehouse(models, build.Warehouse(spark, warehouse), incremental=keep_sales)
+    failed = report.where("NOT passed")
     failed.show(100, truncate=False)
-    if args.strict and not failed.isEmpty():
+    if strict and not failed.isEmpty():
         raise SystemExit("data checks failed")
 
 
-def publish_dashboard(args: argparse.Namespace) -> None:
+def merge_sales(warehouse: str, table: str, day: date) -> None:
+    """Merge the sales loaded up to a day into a fact that also takes late rows and corrections."""
+    spark = build_session()
+    dimensions = build.Warehouse(spark, warehouse).read("dim_product", "dim_date")
+    raw_sales = scan_raw(spark, warehouse, "raw_sales")
+    incremental.merge_new_loads(incremental.sales_table(spark, table), raw_sales, **dimensions, through=day)
+
+
+def publish_dashboard(warehouse: str, site: str, top_limit: int | None, risk_limit: int) -> None:
     """Write the seven dashboard reports of a built warehouse as JSON."""
     spark = build_session()
-    reports = publish.dashboard_reports(build.Warehouse(spark, args.warehouse), args.top_limit, args.risk_limit)
-    publish.publish_reports(spark, reports, args.site)
+    reports = publish.dashboard_reports(build.Warehouse(spark, warehouse), top_limit, risk_limit)
+    publish.publish_reports(spark, reports, site)
 
 
-def refresh_all(args: argparse.Namespace) -> None:
+def refresh_all(landing: str, messages: str, warehouse: str, raw: str | None) -> None:
     """Load the waiting files and messages, rebuild and check the models, and show revenue."""
     spark = build_session()
-    warehouse = build.Warehouse(spark, args.warehouse)
-    if args.raw:
-        refresh.adopt_raw_tables(warehouse, args.raw)
-    report = refresh.refresh(warehouse, Landing(spark, args.landing), args.messages)
+    tables = build.Warehouse(spark, warehouse)
+    if raw:
+        refresh.adopt_raw_tables(tables, raw)
+    report = refresh.refresh(tables, Landing(spark, landing), messages)
     report.orderBy("sale_date", ascending=False).show(truncate=False)
 
 
+def compact_table(table: str) -> None:
+    """Merge a stored table's small files, and list the folders that it no longer uses."""
+    stored = Table(build_session(), table)
+    stored.compact()
+    for folder in stored.unused_folders():
+        print(folder)
+
+
+_COMMANDS = {
+    "list": (list_queries, []),
+    "query": (run_query, ["name", "data", "--save"]),
+    "load-day": (load_day, ["landing", "warehouse", "day", "--keep-history"]),
+    "watch-landing": (watch_landing, ["landing", "warehouse", "--every"]),
+    "export": (export_feed, ["feed", "data", "landing"]),
+    "ingest-pos": (ingest_pos, ["messages", "table", "--dead-letters", "--every"]),
+    "replay": (replay_dead_letters, ["dead_letters", "table"]),
+    "live": (follow_messages, ["job", "messages", "warehouse", "output", "--every"]),
+    "build": (build_models, ["warehouse", "--raw", "--keep-sales", "--strict"]),
+    "merge-sales": (merge_sales, ["warehouse", "table", "day"]),
+    "dashboard": (publish_dashboard, ["warehouse", "site", "--top-limit", "--risk-limit"]),
+    "refresh": (refresh_all, ["landing", "messages", "warehouse", "--raw"]),
+    "compact": (compact_table, ["table"]),
+}
+_ARGUMENTS = {
+    "data": {"help": "folder of the input tables"},
+    "day": {"type": date.fromisoformat, "help": "run day, as yyyy-mm-dd"},
+    "dead_letters": {"help": "folder of the invalid messages"},
+    "feed": {"choices": list(FEEDS)},
+    "job": {"choices": [*STANDALONE_JOBS, "fact", "low-stock"]},
+    "landing": {"help": "landing zone of the CSV files"},
+    "messages": {"help": "Parquet file or folder of POS messages"},
+    "name": {"choices": list(find_queries()), "metavar": "name", "help": "see the command 'list'"},
+    "output": {"help": "folder for the job's tables and checkpoint"},
+    "site": {"help": "folder that receives the editions"},
+    "table": {"help": "folder of the stored table"},
+    "warehouse": {"help": "folder of the warehouse's tables"},
+    "--dead-letters": {"help": "folder for invalid messages (default: <messages>-dlq)"},
+    "--every": {"help": "keep running at an interval such as '30 seconds' (default: catch up and end)"},
+    "--keep-history": {"action": "store_true", "help": "replace only that day, not the whole tables"},
+    "--keep-sales": {"action": "store_true", "help": "add newer sales to fct_sales instead of rebuilding it"},
+    "--raw": {"help": "folder of raw tables kept outside the warehouse"},
+    "--risk-limit": {"type": int, "default": publish.DASHBOARD_RISK_ROWS, "help": "rows of low stock"},
+    "--save": {"help": "new folder to write the result to, as Parquet"},
+    "--strict": {"action": "store_true", "help": "exit with an error if a check fails"},
+    "--top-limit": {"type": int, "help": "rows of top products"},
+}
+
+
 def _parser() -> argparse.ArgumentParser:
-    folders = {
-        "data": "folder of the input tables",
-        "landing": "landing zone of the CSV files",
-        "messages": "Parquet file or folder of POS messages",
-        "site": "folder that receives the editions",
-        "table": "folder of the event table",
-        "warehouse": "folder of the warehouse's tables",
-    }
-    arguments = {
-        **{name: {"help": text} for name, text in folders.items()},
-        "name": {"choices": list(find_queries()), "metavar": "name", "help": "see the command 'list'"},
-        "day": {"type": date.fromisoformat, "help": "run day, as yyyy-mm-dd"},
-        "--dead-letters": {"help": "folder for invalid messages (default: <messages>-dlq)"},
-        "--every": {"help": "keep running at this interval, such as '30 seconds' (default: catch up and end)"},
-        "--keep-history": {"action": "store_true", "help": "replace only that day, not the whole tables"},
-        "--raw": {"help": "folder of raw tables kept outside the warehouse"},
-        "--risk-limit": {"type": int, "default": publish.DASHBOARD_RISK_ROWS, "help": "rows of low stock"},
-        "--save": {"help": "new folder to write the result to, as Parquet"},
-        "--strict": {"action": "store_true", "help": "exit with an error if a check fails"},
-        "--top-limit": {"type": int, "help": "rows of top products"},
-    }
-    commands = {
-        "list": (list_queries,),
-        "query": (run_query, "name", "data", "--save"),
-        "load-day": (load_day, "landing", "warehouse", "day", "--keep-history"),
-        "watch-landing": (watch_landing, "landing", "warehouse", "--every"),
-        "ingest-pos": (ingest_pos, "messages", "table", "--dead-letters", "--every"),
-        "build": (build_models, "warehouse", "--raw", "--strict"),
-        "dashboard": (publish_dashboard, "warehouse", "site", "--top-limit", "--risk-limit"),
-        "refresh": (refresh_all, "landing", "messages", "warehouse", "--raw"),
-    }
     parser = argparse.ArgumentParser(prog="tillstar", description="A retail warehouse on Apache Spark.")
-    subparsers = parser.add_subparsers(required=True, metavar="command")
-    for name, (run, *takes) in commands.items():
-        command = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for name, (run, arguments) in _COMMANDS.items():
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for argument in takes:
-            command.add_argument(argument, **arguments[argument])
+        for argument in arguments:
+            command.add_argument(argument, **_ARGUMENTS[argument])
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillstar").setLevel(logging.INFO)
-    args = _parser().parse_args(argv)
-    args.run(args)
+    arguments = vars(_parser().parse_args(argv))
+    run = arguments.pop("run")
+    run(**arguments)

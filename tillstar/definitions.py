@@ -11,9 +11,18 @@ from functools import cache
 from pathlib import Path
 
 
+def _files(package: str) -> list[Path]:
+    return sorted(Path(__file__).parent.glob(f"{package}/sql/*.sql"))
+
+
+def defined_names(*packages: str) -> list[str]:
+    """The names that have a definition in the given packages."""
+    return [path.stem for package in packages for path in _files(package)]
+
+
 @cache
 def _statements() -> dict[str, str]:
-    return {path.stem: path.read_text("utf-8") for path in Path(__file__).parent.glob("*/sql/*.sql")}
+    return {path.stem: path.read_text("utf-8") for path in _files("*")}
 
 
 def _needed_by(name: str) -> list[str]:

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions import money
+from tillstar.functions.text import strip
 from tillstar.models.facts import SALE_VALUES, unified_sales_key
 from tillstar.models.staging import TRANSACTION, latest_sale_first
 from tillstar.operators.dedup import keep_first, top_per_group
-from tillstar.operators.frames import stack, sums
+from tillstar.operators.frames import fence, stack, sums
 from tillstar.operators.joins import attach, join_null_safe
 from tillstar.operators.series import lower_median
 
@@ -55,6 +56,24 @@ def feed_completeness(raw: DataFrame, business_date: Column) -> DataFrame:
     )
 
 
+def store_id_variants(*tables: DataFrame) -> DataFrame:
+    """The store ids that differ only in case or padding from a more frequent one.
+
+    Store ids are compared exactly everywhere, so each of these splits a store's figures.
+    """
+    spellings = (
+        stack(table.select("store_id") for table in tables)
+        .where("store_id IS NOT NULL")
+        .groupBy("store_id")
+        .agg(F.count("*").alias("row_count"))
+    )
+    spellings = fence(spellings.withColumn("store", F.upper(strip("store_id"))), "store")
+    usual = keep_first(spellings, ["store"], [F.desc("row_count"), "store_id"]).withColumnsRenamed(
+        {"store_id": "usual_store_id", "row_count": "usual_row_count"}
+    )
+    return attach(spellings, usual, ["store"]).where("store_id != usual_store_id").drop("store")
+
+
 def batch_stream_mismatches(stream: DataFrame, batch: DataFrame) -> DataFrame:
     """The staged stream sales that the batch lines lack or contradict, with the first `issue`.
 

@@ -107,6 +107,12 @@ def store_feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack([labelled(sales, feed="sales"), labelled(inventory, feed="inventory")])
 
 
+def store_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store ids that are another store's id re-cased or padded, with the usual spelling."""
+    models = Models(spark, data_dir)
+    return audits.store_id_variants(models.raw_sales, models.raw_inventory, models.raw_stream_pos)
+
+
 def batch_stream_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live sales that the official daily files lack or contradict."""
     models = Models(spark, data_dir)

@@ -87,3 +87,9 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products split into the few that bring 80% of revenue (A), the next 15% (B) and the tail (C)."""
     models = Models(spark, data_dir)
     return revenue.product_abc_classes(models.reconciled_sales, models.known_skus)
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each category's revenue moved from week to week: volume, price or the range of products sold."""
+    models = Models(spark, data_dir)
+    return revenue.revenue_bridge(models.reconciled_sales, models.current_products)

@@ -9,13 +9,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions import money
-from tillstar.functions.days import calendar_day
+from tillstar.functions.days import calendar_day, week_start
 from tillstar.models.positions import dated_sales
 from tillstar.operators.dedup import top_per_group
 from tillstar.operators.frames import literal_rows, stack, subtotals, sums
 from tillstar.operators.joins import attach, lookup
 from tillstar.operators.series import rank_all, zero_fill_days
 from tillstar.reports.dashboard import highest_revenue_first
+from tillstar.session import cut_lineage
 
 ROLLUP_GRAINS = {
     "month_category_brand": ["month_start", "category", "brand"],
@@ -103,3 +104,49 @@ def product_abc_classes(
         money.ratio(earned, total).alias("cumulative_share"),
         abc_class.alias("abc_class"),
     )
+
+
+def _week_on_week(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Each known product's units and revenue in a week beside those of the week before, 0 without sales."""
+    weekly = cut_lineage(
+        dated_sales(sales.where("net_amount IS NOT NULL"))
+        .groupBy("sku", week_start("sale_date").alias("week_start"))
+        .agg(F.sum("quantity").alias("units"), *sums("net_amount"))
+        .join(products.select("sku", "category"), "sku")
+    )
+    first_week, last_week = (weekly.agg(end("week_start")).scalar() for end in (F.min, F.max))
+    a_week_on = weekly.withColumn("week_start", F.date_add("week_start", 7))
+    previous = a_week_on.withColumnsRenamed({"units": "previous_units", "net_amount": "previous_net"})
+    return (
+        stack([weekly, previous])
+        .where((F.col("week_start") > first_week) & (F.col("week_start") <= last_week))
+        .groupBy("week_start", "category", "sku")
+        .agg(*sums("units", "net_amount", "previous_units", "previous_net"))
+        .fillna(0)
+    )
+
+
+def revenue_bridge(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Each category's change in revenue from one week to the next, split into three effects.
+
+    For a product that sold in both weeks, the change in units at the earlier mean price is volume
+    and the rest is price. Products that sold in only one of the weeks make up the range effect.
+    """
+    comparable = F.expr("units > 0 AND previous_units > 0")
+    change = money.minus(F.col("net_amount"), F.col("previous_net"))
+    volume = F.expr("units - previous_units") * money.ratio(F.col("previous_net"), F.col("previous_units"))
+
+    def effect(name: str, applies: Column, amount: Column) -> Column:
+        return F.sum(F.when(applies, amount).otherwise(0)).cast("double").alias(f"{name}_effect")
+
+    return (
+        _week_on_week(sales, products)
+        .groupBy("week_start", "category")
+        .agg(
+            *sums("previous_net"),
+            effect("volume", comparable, volume),
+            effect("price", comparable, change - volume),
+            effect("range", ~comparable, change),
+            *sums("net_amount"),
+        )
+    )
