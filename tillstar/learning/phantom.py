@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.models.positions import POSITION
+from tillstar.models.positions import POSITION, dated_sales
 from tillstar.operators.joins import attach
 
 MIN_SELLING_DAYS = 3
@@ -20,9 +20,10 @@ _CHANCE_OF_SILENCE = """aggregate(
     (chance, n) -> chance * (known_days - selling_days + 1 + n) / (known_days + 2 + n))"""
 
 
-def _selling_records(position_days: DataFrame) -> DataFrame:
+def _selling_records(position_days: DataFrame, lines: DataFrame) -> DataFrame:
     """Per position: how it sold up to its last sale, and for how many days it has been silent since."""
-    trading_days = position_days.where("units > 0").selectExpr("store_id", "day", "true AS traded").distinct()
+    sales = dated_sales(lines.where("quantity > 0"))
+    trading_days = sales.selectExpr("store_id", "sale_date AS day", "true AS traded").distinct()
     last_sale = F.max(F.when(F.col("units") > 0, F.col("day"))).over(Window.partitionBy(*POSITION))
     return (
         attach(position_days, trading_days, ["store_id", "day"], "left")
@@ -41,7 +42,7 @@ def _selling_records(position_days: DataFrame) -> DataFrame:
     )
 
 
-def detect_phantom_stock(position_days: DataFrame, max_chance: float = 0.005) -> DataFrame:
+def detect_phantom_stock(position_days: DataFrame, lines: DataFrame, max_chance: float = 0.005) -> DataFrame:
     """The stocked positions whose current run of days without a sale is too long to be luck.
 
     Only days on which the position had stock and its store sold anything count, so closures and
@@ -51,7 +52,7 @@ def detect_phantom_stock(position_days: DataFrame, max_chance: float = 0.005) ->
     leaving the shelf after all.
     """
     return (
-        _selling_records(position_days)
+        _selling_records(position_days, lines)
         .where(f"units_on_hand > 0 AND silent_days > 0 AND selling_days >= {MIN_SELLING_DAYS}")
         .withColumn("expected_units", F.try_divide("known_units", "known_days") * F.col("silent_days"))
         .withColumn("chance", F.expr(_CHANCE_OF_SILENCE))

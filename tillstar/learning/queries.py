@@ -69,4 +69,5 @@ def assortment_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def phantom_stock_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positions to recount: stock is on the books, yet sales that should have come have stopped."""
-    return phantom.detect_phantom_stock(Models(spark, data_dir).position_days)
+    models = Models(spark, data_dir)
+    return phantom.detect_phantom_stock(models.position_days, models.stg_sales_by_line)

@@ -50,16 +50,21 @@ def _clean_sku() -> Column:
     return F.coalesce(normal_sku("sku"), F.lit("")).alias("sku")
 
 
+def _typed(raw: DataFrame, column: str, kind: str) -> Column:
+    """The column as SQL type `kind`. A needless cast is left out, as it too can stop that sharing."""
+    return F.col(column) if (column, kind) in raw.dtypes else F.col(column).cast(kind).alias(column)
+
+
 def clean_sales(raw: DataFrame) -> DataFrame:
     """Sale lines from the daily files, with a normal sku and exact amounts."""
     return drop_missing_keys(raw, SALE_LINE).select(
         "transaction_id",
         "store_id",
         _clean_sku(),
-        F.expr("CAST(qty AS bigint) AS quantity"),
+        _typed(raw, "qty", "bigint").alias("quantity"),
         to_money("unit_price").alias("unit_price"),
         to_money("discount").alias("discount_amount"),
-        F.expr("CAST(sold_at AS timestamp) AS sold_at"),
+        _typed(raw, "sold_at", "timestamp"),
     )
 
 
@@ -69,9 +74,9 @@ def clean_pos(raw: DataFrame) -> DataFrame:
         "transaction_id",
         "store_id",
         _clean_sku(),
-        F.expr("CAST(qty AS bigint) AS quantity"),
+        _typed(raw, "qty", "bigint").alias("quantity"),
         to_money("price").alias("unit_price"),
-        F.expr("CAST(event_ts AS timestamp) AS sold_at"),
+        _typed(raw, "event_ts", "timestamp").alias("sold_at"),
     )
 
 
@@ -80,9 +85,9 @@ def clean_inventory(raw: DataFrame) -> DataFrame:
     return drop_missing_keys(raw, ["store_id", "sku"]).select(
         "store_id",
         _clean_sku(),
-        F.expr("CAST(units_on_hand AS bigint) AS units_on_hand"),
-        F.expr("CAST(units_in_transit AS bigint) AS units_in_transit"),
-        F.expr("CAST(snapshot_date AS date) AS snapshot_date"),
+        _typed(raw, "units_on_hand", "bigint"),
+        _typed(raw, "units_in_transit", "bigint"),
+        _typed(raw, "snapshot_date", "date"),
     )
 
 
@@ -93,7 +98,7 @@ def clean_product(raw: DataFrame) -> DataFrame:
         strip("product_name").alias("product_name"),
         strip("brand").alias("brand"),
         F.lower(strip("category")).alias("category"),
-        F.expr("CAST(pack_size AS bigint) AS pack_size"),
+        _typed(raw, "pack_size", "bigint"),
         "load_date",
     )
 

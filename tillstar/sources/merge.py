@@ -29,6 +29,16 @@ def _stored_alongside(table: Table, rows: DataFrame, time: str) -> DataFrame:
     return table.read(days).where(F.col(time).between(first, last))
 
 
+def _contests(
+    stored: DataFrame, rows: DataFrame, keys: Sequence[str], precedence: Column | None
+) -> DataFrame:
+    """The stored rows that share a key with one of `rows`, and whether they are `_beaten` by it."""
+    if precedence is None:
+        return stored.join(rows.select(*keys), list(keys)).withColumn("_beaten", F.lit(True))
+    challengers = rows.select(*keys, precedence.alias("_challenger"))
+    return stored.join(challengers, list(keys)).withColumn("_beaten", F.col("_challenger") < precedence)
+
+
 def upsert(
     table: Table,
     rows: DataFrame,
@@ -50,12 +60,9 @@ def upsert(
     if not table.exists():
         table.append(rows, batch, notes)
         return
-    challenger, holder = (F.lit(0), F.lit(1)) if precedence is None else (precedence, precedence)
     with cached(rows):
         stored = _stored_alongside(table, rows, key_time) if key_time else table.read()
-        contests = stored.join(rows.select(*keys, challenger.alias("_challenger")), list(keys)).select(
-            *keys, table.day_column, (F.col("_challenger") < holder).alias("_beaten")
-        )
+        contests = _contests(stored, rows, keys, precedence).select(*keys, table.day_column, "_beaten")
         with cached(contests):
             beaten = contests.where("_beaten")
             days = distinct_days(beaten, table.day_column)

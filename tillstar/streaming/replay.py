@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.json_values import INSTANT_FORM
 from tillstar.operators.dedup import keep_first
+from tillstar.operators.joins import attach
 from tillstar.schemas import POS_EVENT, POS_MESSAGE
 from tillstar.session import cut_lineage
 from tillstar.sources.table import Table
@@ -89,7 +90,7 @@ def unseen_events(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     rivals = stored.select("transaction_id", F.struct("event_ts", "window_start").alias("rival"))
     is_later = "event_ts IS NOT NULL AND (event_ts > rival.event_ts) IS NOT FALSE"
     covered = (
-        rivals.join(latest.select(*EVENT_KEY, "event_ts"), "transaction_id")
+        attach(rivals, latest.select(*EVENT_KEY, "event_ts"), ["transaction_id"])
         .where(f"window_start <=> rival.window_start OR NOT ({is_later})")
         .select("transaction_id")
         .distinct()
