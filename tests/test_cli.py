@@ -30,8 +30,8 @@ def test_query_saves_its_whole_result(spark, sample_dir, tmp_path):
 def test_two_days_of_operation_with_raw_tables_that_keep_only_the_newest_file(spark, tmp_path, capsys):
     landing, queue, folder = tmp_path / "landing", tmp_path / "queue", tmp_path / "warehouse"
     for day, pack in ((DAY, 1), (days_on(1), 6)):
-        lines = [(SALES, f"t{pack},S1,a,{pack},2.5,0,{day}T10:00:00"), (PRODUCT_MASTER, f"A,Soap,Acme,,{pack}")]
-        for feed, line in lines:
+        sale_line, product_line = f"t{pack},S1,a,{pack},2.5,0,{day}T10:00:00", f"A,Soap,Acme,,{pack}"
+        for feed, line in ((SALES, sale_line), (PRODUCT_MASTER, product_line)):
             path = landing / feed.name / str(day) / f"{feed.name}.csv"
             path.parent.mkdir(parents=True)
             path.write_text(f"{feed.header}\n{line}\n")

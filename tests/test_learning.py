@@ -46,7 +46,9 @@ def test_forecast_beats_both_baselines(spark, awkward_dir, tmp_path):
         for ahead in range(1, 8)
     )
     actual, naive, predicted = np.array([row[3:] for row in rows], dtype=float).T
-    model_error, naive_error, zero_error = (np.sqrt(np.mean((actual - x) ** 2)) for x in (predicted, naive, 0))
+    model_error, naive_error, zero_error = (
+        np.sqrt(np.mean((actual - guess) ** 2)) for guess in (predicted, naive, 0)
+    )
     assert predicted.min() >= 0
     assert model_error <= min(0.9 * naive_error, 0.95 * zero_error)
     assert stored_scores(spark, tmp_path)["model_rmse"] == pytest.approx(model_error)
@@ -81,8 +83,8 @@ def test_stockout_risk_ranks_the_positions_that_ran_out(spark, awkward_dir, tmp_
 
 def test_stockout_risk_ignores_later_counts(spark, sample_dir):
     counts = Models(spark, sample_dir).clean_inventory
-    units = F.col("units_on_hand")
-    altered = counts.withColumn("units_on_hand", F.when(F.col("snapshot_date") > CUTOFF, -units).otherwise(units))
+    sign = F.when(F.col("snapshot_date") > CUTOFF, -1).otherwise(1)
+    altered = counts.withColumn("units_on_hand", sign * F.col("units_on_hand"))
     real, other = (
         {row[:2]: row.risk for row in stockouts.predict_stockouts(rows, CUTOFF).collect()}
         for rows in (counts, altered)
@@ -177,5 +179,6 @@ def test_phantom_stock_is_told_from_other_reasons_for_silence(spark, tmp_path):
     for (store, sku), (selling, stock) in positions.items():
         sales += [sale(f"{store}-{day}", sku, store=store, time=at("10:00", days_on(day))) for day in selling]
         counts += [count(stock(day), days_on(day), store=store, sku=sku) for day in range(30)]
-    flagged = queries.phantom_stock_detection(spark, write_inputs(tmp_path, raw_sales=sales, raw_inventory=counts))
+    folder = write_inputs(tmp_path, raw_sales=sales, raw_inventory=counts)
+    flagged = queries.phantom_stock_detection(spark, folder)
     assert rows_of(flagged, "store_id", "sku", "silent_days") == [("S1", "PHANTOM", 10)]

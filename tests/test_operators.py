@@ -37,7 +37,9 @@ def memberships(spark, baskets):
 
 @pytest.mark.parametrize("tile_width", [3, 128])
 def test_frequent_itemsets(spark, baskets, tile_width):
-    counts = Counter(items for basket in baskets for size in (1, 2, 3) for items in combinations(basket, size))
+    counts = Counter(
+        items for basket in baskets for size in (1, 2, 3) for items in combinations(basket, size)
+    )
     expected = {items: support for items, support in counts.items() if support >= 8}
     assert max(map(len, expected)) == 3 and len(expected) < len(counts)
     found = frequent_itemsets(memberships(spark, baskets), 8, 3, tile_width).collect()
@@ -86,14 +88,13 @@ def test_lower_median(spark, dice):
 
 
 def test_merging_snapshots_one_by_one_equals_replaying_them(spark, dice):
-    files = {}
-    for day in map(days_on, range(4)):
-        files[day] = [(key, dice.choice([1, 1, 2, None]), day) for key in dice.sample("abcdefgh", 6)]
-    snapshots = frame(spark, "id string, size int, day date", [row for rows in files.values() for row in rows])
+    days = [days_on(number) for number in range(4)]
+    rows = [(key, dice.choice([1, 1, 2, None]), day) for day in days for key in dice.sample("abcdefgh", 6)]
+    snapshots = frame(spark, "id string, size int, day date", rows)
     replayed = replay_snapshots(snapshots, "id", ["size"], "day")
 
     versions = []
-    for day in files:
+    for day in days:
         current = snapshots.where(F.col("day") == day)
         versions = rows_of(scd2_snapshot(frame(spark, HISTORY, versions), current, "id", ["size"], day))
         assert versions == rows_of(known_at(replayed, day))

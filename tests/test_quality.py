@@ -41,7 +41,8 @@ def test_each_kind_of_check_counts_its_own_faults(spark):
         Check("empty", "key", "relationships", parent="parent"): 0,
     }
     assert rows_of(quality_report(models, list(expected))) == sorted(
-        (check.model, check.column, check.kind, failures, not failures) for check, failures in expected.items()
+        (check.model, check.column, check.kind, failures, not failures)
+        for check, failures in expected.items()
     )
 
 
@@ -72,12 +73,13 @@ def test_order_value_quantiles(spark, awkward_dir):
     statement = f"""
         SELECT source_type, store_id, list(net_amount ORDER BY net_amount)
         FROM ({definition("sales_measures")}) WHERE net_amount IS NOT NULL GROUP BY ALL"""
-    groups = {(source, store): list(map(float, amounts)) for source, store, amounts in exact(awkward_dir, statement)}
+    groups = {(source, store): amounts for source, store, amounts in exact(awkward_dir, statement)}
     for source, store, size, *quantiles in queries.approx_order_value_quantiles(spark, awkward_dir).collect():
-        amounts = groups.pop((source, store))
+        amounts = [float(amount) for amount in groups.pop((source, store))]
+        slack = 0.002 * size + 1
         assert size == len(amounts)
         for share, value in zip((0.5, 0.9, 0.99), quantiles, strict=True):
-            first, last, slack = bisect_left(amounts, value) + 1, bisect_right(amounts, value), 0.002 * size + 1
+            first, last = bisect_left(amounts, value) + 1, bisect_right(amounts, value)
             assert first <= last
             assert first - slack <= share * size <= last + slack
     assert not groups

@@ -59,7 +59,9 @@ def store_lookup(spark, folder):
     return facts.lookup_store(models.stg_sales, models.dim_store)
 
 
-@pytest.mark.parametrize("query", [queries.fct_sales, queries.sales_product_as_of, store_lookup, price_outliers])
+@pytest.mark.parametrize(
+    "query", [queries.fct_sales, queries.sales_product_as_of, store_lookup, price_outliers]
+)
 def test_a_hot_key_is_split_when_the_other_side_is_too_large_to_broadcast(spark, skewed_dir, query):
     with settings(spark, NOTHING_IS_SMALL):
         assert "skew=true" in executed_plan(query(spark, skewed_dir))

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import hashlib
 import sys
-from decimal import Decimal, localcontext
+from decimal import Context, Decimal, localcontext
 
 import pytest
 from pyspark.errors import PySparkException
@@ -30,11 +30,12 @@ def test_strip_removes_all_white_space_and_nothing_else(spark):
 
 def test_money_products_are_exact(spark):
     counts = [0, 3, -7, 10**9 + 7]
-    amounts = map(Decimal, ["1.123456789", "-0.000000001", "999999999.999999999", "-12345678901234.987654321"])
-    pairs = [(number, amount) for amount in amounts for number in counts] + [(2**63 - 1, Decimal("1.5"))]
-    rows = frame(spark, f"number bigint, amount {money.MONEY}", pairs)
-    with localcontext(prec=60):
-        for number, amount, result in rows.select("*", money.times(F.col("number"), F.col("amount"))).collect():
+    amounts = ["1.123456789", "-0.000000001", "999999999.999999999", "-12345678901234.987654321"]
+    pairs = [(number, Decimal(amount)) for amount in amounts for number in counts]
+    rows = frame(spark, f"number bigint, amount {money.MONEY}", [*pairs, (2**63 - 1, Decimal("1.5"))])
+    products = rows.select("*", money.times(F.col("number"), F.col("amount")))
+    with localcontext(Context(prec=60)):
+        for number, amount, result in products.collect():
             assert result == number * amount
 
 

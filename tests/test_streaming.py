@@ -83,7 +83,7 @@ def queue(tmp_path) -> Queue:
         ("stream_batch_confirmation", "matches"),
     ],
 )
-def test_shuffled_batches_with_a_crash_give_the_defined_result(spark, awkward_dir, tmp_path, name, last_table):
+def test_shuffled_batches_and_a_crash_change_nothing(spark, awkward_dir, tmp_path, name, last_table):
     streamed = ["raw_stream_pos", "raw_sales"] if name == "stream_batch_confirmation" else ["pos_messages"]
     inputs = Trickle(awkward_dir, tmp_path / "input", streamed)
     job, output = getattr(queries, name), str(tmp_path / "output")

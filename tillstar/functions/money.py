@@ -10,21 +10,26 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillstar.functions.text import is_finite
-
 MONEY = "decimal(38,9)"
 _TERM = "decimal(37,9)"
+_TOO_LARGE = 1e29
 
 
 def zero() -> Column:
     return F.lit(0).cast(MONEY)
 
 
-def to_money(column: str) -> Column:
-    """A double column as money, halves away from zero. A non-finite or oversized value fails the job."""
-    amount = F.col(column)
-    failure = F.raise_error(F.lit(f"{column} holds an amount that is not finite"))
-    return F.when(~is_finite(amount), failure).otherwise(amount.cast(MONEY))
+def nine_decimals(column: str) -> Column:
+    """A double column at the precision of money, halves away from zero, but still as a double.
+
+    Such doubles compare exactly as the amounts do, and are far cheaper to sort. A non-finite or
+    oversized value fails the job. Most values are whole cents, which is quick to see.
+    """
+    return F.expr(
+        f"""CASE WHEN abs({column}) >= {_TOO_LARGE}D THEN raise_error('{column} is not a usable amount')
+                 WHEN rint({column} * 100) / 100 = {column} THEN {column}
+                 ELSE round({column}, 9) END"""
+    )
 
 
 def minus(amount: Column, deduction: Column) -> Column:

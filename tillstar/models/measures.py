@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions import money
-from tillstar.models.staging import TRANSACTION, latest_sale_first
+from tillstar.models.staging import TRANSACTION, as_money, latest_sale_first
 from tillstar.operators.dedup import keep_first
 from tillstar.operators.frames import labelled
 
@@ -18,10 +18,6 @@ def with_amounts(sales: DataFrame) -> DataFrame:
     return sales.withColumn("gross_amount", gross).withColumn("net_amount", net)
 
 
-def _undiscounted(stream: DataFrame) -> DataFrame:
-    return stream.withColumn("discount_amount", money.zero())
-
-
 def sales_measures(staged: DataFrame) -> DataFrame:
     """Staged batch sales with their amounts."""
     columns = ["transaction_id", "store_id", "sku", "sold_at", "quantity", "unit_price", "discount_amount"]
@@ -30,7 +26,7 @@ def sales_measures(staged: DataFrame) -> DataFrame:
 
 def pos_measures(staged: DataFrame) -> DataFrame:
     """Staged stream sales with their amounts. Terminals report no discounts."""
-    return sales_measures(_undiscounted(staged))
+    return sales_measures(staged.withColumn("discount_amount", money.zero()))
 
 
 def from_source(sales: DataFrame, source_type: str) -> DataFrame:
@@ -49,5 +45,5 @@ def reconcile_sales(batch: DataFrame, stream: DataFrame) -> DataFrame:
     The inputs only need to be cleaned. One shuffle removes each source's duplicates and decides
     between the sources, where 'batch' sorts before 'stream'.
     """
-    order = ["source_type", *latest_sale_first()]
-    return with_amounts(keep_first(union_sales(batch, _undiscounted(stream)), TRANSACTION, order))
+    both = union_sales(batch, stream.withColumn("discount_amount", F.lit(0.0)))
+    return with_amounts(as_money(keep_first(both, TRANSACTION, ["source_type", *latest_sale_first()])))

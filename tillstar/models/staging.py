@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.money import to_money
+from tillstar.functions.money import MONEY, nine_decimals
 from tillstar.functions.text import normal_sku, strip
 from tillstar.operators.dedup import keep_first, smallest
 
@@ -56,14 +56,14 @@ def _typed(raw: DataFrame, column: str, kind: str) -> Column:
 
 
 def clean_sales(raw: DataFrame) -> DataFrame:
-    """Sale lines from the daily files, with a normal sku and exact amounts."""
+    """Sale lines from the daily files, with a normal sku. Amounts stay doubles until rivals are settled."""
     return drop_missing_keys(raw, SALE_LINE).select(
         "transaction_id",
         "store_id",
         _clean_sku(),
         _typed(raw, "qty", "bigint").alias("quantity"),
-        to_money("unit_price").alias("unit_price"),
-        to_money("discount").alias("discount_amount"),
+        nine_decimals("unit_price").alias("unit_price"),
+        nine_decimals("discount").alias("discount_amount"),
         _typed(raw, "sold_at", "timestamp"),
     )
 
@@ -75,7 +75,7 @@ def clean_pos(raw: DataFrame) -> DataFrame:
         "store_id",
         _clean_sku(),
         _typed(raw, "qty", "bigint").alias("quantity"),
-        to_money("price").alias("unit_price"),
+        nine_decimals("price").alias("unit_price"),
         _typed(raw, "event_ts", "timestamp").alias("sold_at"),
     )
 
@@ -103,6 +103,12 @@ def clean_product(raw: DataFrame) -> DataFrame:
     )
 
 
+def as_money(sales: DataFrame) -> DataFrame:
+    """Cleaned sales with their price, and their discount if they have one, as exact decimals."""
+    amounts = [column for column in ("unit_price", "discount_amount") if column in sales.columns]
+    return sales.withColumns({column: F.col(column).cast(MONEY) for column in amounts})
+
+
 def newest_file(raw: DataFrame) -> DataFrame:
     """The rows of the latest `load_date`. On a partitioned table only that day's files are read."""
     return raw.where(F.col("load_date") == raw.agg(F.max("load_date")).scalar())
@@ -110,12 +116,12 @@ def newest_file(raw: DataFrame) -> DataFrame:
 
 def stg_sales(raw: DataFrame, keys: Sequence[str] = TRANSACTION) -> DataFrame:
     """The latest row of each transaction, or with `keys=SALE_LINE` of each product in it."""
-    return keep_first(clean_sales(raw), keys, latest_sale_first())
+    return as_money(keep_first(clean_sales(raw), keys, latest_sale_first()))
 
 
 def stg_stream_pos(raw: DataFrame) -> DataFrame:
     """The latest landed event of each transaction, over the whole history of the stream."""
-    return keep_first(clean_pos(raw), TRANSACTION, latest_sale_first(POS_TIES))
+    return as_money(keep_first(clean_pos(raw), TRANSACTION, latest_sale_first(POS_TIES)))
 
 
 def stg_inventory(raw: DataFrame) -> DataFrame:

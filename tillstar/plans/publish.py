@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillstar.models.facts import star_join
 from tillstar.operators.frames import labelled, stack
 from tillstar.operators.series import rank_all
-from tillstar.plans.build import DIMENSIONS, Warehouse
+from tillstar.plans.build import Warehouse
 from tillstar.reports import dashboard
 from tillstar.session import run_together
 from tillstar.sources.files import Folder
@@ -25,11 +25,11 @@ def dashboard_reports(
     warehouse: Warehouse, top_limit: int | None = None, risk_limit: int | None = DASHBOARD_RISK_ROWS
 ) -> dict[str, DataFrame]:
     """The seven reports, all over the same versions of the stored facts and dimensions."""
-    sales, inventory, products, stores, days = warehouse.read(*DASHBOARD_FACTS, *DIMENSIONS).values()
+    sales, inventory, products, stores = warehouse.read(*DASHBOARD_FACTS, "dim_product", "dim_store").values()
     stock = star_join(dashboard.latest_snapshot(inventory), dim_store=stores)
     return {
         "sales_summary": dashboard.sales_summary(sales),
-        "revenue_trend": dashboard.revenue_trend(sales, days),
+        "revenue_trend": dashboard.revenue_trend(sales),
         "revenue_by_category": dashboard.revenue_by_category(sales, products),
         "revenue_by_store": dashboard.revenue_by_store(sales, stores),
         "top_products": dashboard.top_products(sales, products, top_limit),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillstar.functions import money
 from tillstar.functions.text import strip
 from tillstar.models.facts import SALE_VALUES, unified_sales_key
-from tillstar.models.staging import TRANSACTION, latest_sale_first
+from tillstar.models.staging import TRANSACTION, as_money, latest_sale_first
 from tillstar.operators.dedup import keep_first, top_per_group
 from tillstar.operators.frames import fence, stack, sums
 from tillstar.operators.joins import attach, join_null_safe
@@ -85,7 +85,7 @@ def batch_stream_mismatches(stream: DataFrame, batch: DataFrame) -> DataFrame:
     lines = batch.selectExpr("transaction_id", "sku AS batch_sku", "sold_at", *issues)
     same_sku = F.col("batch_sku") == F.col("sku")
     order = [same_sku.desc_nulls_last(), *latest_sale_first(list(issues))]
-    closest = keep_first(stack([attach(lines, live, TRANSACTION), live]), TRANSACTION, order)
+    closest = as_money(keep_first(stack([attach(lines, live, TRANSACTION), live]), TRANSACTION, order))
 
     issue = F.when(F.col("batch_sku").isNull(), "not_in_batch").when(~same_sku, "sku")
     compared = []

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.functions.days import calendar_day
 from tillstar.functions.money import ratio
 from tillstar.operators.dedup import smallest
 from tillstar.operators.frames import sums
@@ -66,9 +67,9 @@ def sales_summary(sales: DataFrame) -> DataFrame:
     )
 
 
-def revenue_trend(sales: DataFrame, dim_date: DataFrame, on: str = "date_key") -> DataFrame:
+def revenue_trend(sales: DataFrame) -> DataFrame:
     """Revenue per day with a sale, in date order. Sales outside the calendar come first, undated."""
-    daily = _totals_by(sales, F.broadcast(dim_date), on, ["date"])
+    daily = sales.groupBy(calendar_day("sold_at").alias("date")).agg(*sums("net_amount"))
     return daily.selectExpr("string(date) AS date", "double(net_amount) AS net_amount").orderBy("date")
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillstar.models import dimensions, staging
 from tillstar.models.catalog import Models
@@ -17,9 +16,7 @@ def sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net revenue per day; sales without a calendar day share the first row."""
-    models = Models(spark, data_dir)
-    sales = models.sales_measures.withColumn("date", F.to_date("sold_at"))
-    return dashboard.revenue_trend(sales, models.dim_date, on="date")
+    return dashboard.revenue_trend(Models(spark, data_dir).sales_measures)
 
 
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

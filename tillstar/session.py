@@ -33,6 +33,7 @@ START_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One build has more generated classes than the default cache holds, and most of them recur.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 

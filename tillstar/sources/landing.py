@@ -12,7 +12,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.csv_lines import has_line_break
@@ -22,8 +22,8 @@ from tillstar.session import configure
 from tillstar.sources.files import Folder
 
 _DAY = r"\d{4}-\d\d-\d\d"
-_DELIVERY = r"delivery-(-?\d+)"
-_FILE_PATH = rf"/({_DAY})/(?:{_DELIVERY}/)?[^/]*$"
+_DELIVERY_PREFIX = "delivery-"
+_DELIVERY = rf"{_DELIVERY_PREFIX}(-?\d+)"
 
 # Inner quotes are doubled, a backslash is plain text, and padding belongs to the value.
 _DIALECT = {
@@ -44,11 +44,19 @@ class Delivery:
 
 
 def with_origin(rows: DataFrame) -> DataFrame:
-    """Add `file_date` and `delivery` to rows read from landing files, from each file's path."""
-    path = F.col("_metadata.file_path")
-    delivery = F.coalesce(F.regexp_extract(path, _FILE_PATH, 2).try_cast("int"), F.lit(1))
-    file_date = F.regexp_extract(path, _FILE_PATH, 1).try_cast("date")
-    return rows.select(file_date.alias("file_date"), delivery.alias("delivery"), "*")
+    """Add `file_date` and `delivery` to rows read from landing files, from each file's path.
+
+    This runs for every line, so it avoids regular expressions and casts that fail, which are slow.
+    """
+
+    def folder(levels_up: int) -> Column:
+        return F.substring_index(F.substring_index("_metadata.file_path", "/", -1 - levels_up), "/", 1)
+
+    is_correction = folder(1).startswith(_DELIVERY_PREFIX)
+    number = F.substring_index(folder(1), _DELIVERY_PREFIX, -1).try_cast("int")
+    day = F.when(is_correction, folder(2)).otherwise(folder(1)).try_cast("date")
+    delivery = F.when(is_correction, number).otherwise(1)
+    return rows.select(day.alias("file_date"), delivery.alias("delivery"), "*")
 
 
 def _as_file_line(text: Column) -> Column:
@@ -161,4 +169,4 @@ class Landing:
         if number in self._delivery_numbers(day_folder).values():
             return
         is_first = number == 1 and not self._folder.exists(day_folder)
-        self._folder.move(folder, day_folder if is_first else f"{day_folder}/delivery-{number}")
+        self._folder.move(folder, day_folder if is_first else f"{day_folder}/{_DELIVERY_PREFIX}{number}")

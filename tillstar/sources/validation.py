@@ -74,24 +74,35 @@ def _file_fields(lines: DataFrame, feed: Feed) -> DataFrame:
     return split.select("feed", "file_date", "delivery", F.inline(F.array(*columns)))
 
 
+def _narrowest_type(text: Column) -> Column:
+    """The first type that a text fits. Numbers and times start with a sign or digit, which sort below ':'."""
+    narrowest = F.when(text >= ":", "string")
+    for kind in VALUE_FORMS:
+        narrowest = narrowest.when(read_as(text, kind).isNotNull(), kind)
+    return narrowest.when(text.isNotNull(), "string")
+
+
 def infer_schemas(lines: DataFrame) -> DataFrame:
     """Per file and column, the narrowest type that fits all values, and whether the declared one does."""
     file_column = ["feed", "file_date", "delivery", "column_name"]
-    kinds = [*VALUE_FORMS, "string"]
-    fitting = {kind: F.col(f"fit_{kind}") for kind in kinds}
-    values = fitting["string"]
-    inferred = [F.when((values > 0) & (fitting[kind] == values), kind) for kind in VALUE_FORMS]
-    unfit = values - F.coalesce(*[F.when(F.col("declared_type") == kind, fitting[kind]) for kind in kinds])
+    values = F.count("kind")
+    fitting = {
+        "bigint": F.expr("count_if(kind = 'bigint')"),
+        "double": F.expr("count_if(kind IN ('bigint', 'double'))"),
+        "date": F.expr("count_if(kind = 'date')"),
+        "timestamp": F.expr("count_if(kind = 'timestamp')"),
+    }
+    inferred = [F.when((values > 0) & (count == values), kind) for kind, count in fitting.items()]
+    fit_declared = [F.when(F.col("declared_type") == kind, count) for kind, count in fitting.items()]
     return (
         stack(_file_fields(lines, feed) for feed in FEEDS.values())
+        .withColumn("kind", _narrowest_type(F.col("value")))
         .groupBy(*file_column, "declared_type")
-        .agg(*[F.count(read_as(F.col("value"), kind)).alias(f"fit_{kind}") for kind in kinds])
-        .select(
-            *file_column,
+        .agg(
             values.alias("value_count"),
             F.coalesce(*inferred, F.lit("string")).alias("inferred_type"),
-            "declared_type",
-            unfit.alias("unfit_count"),
-            (unfit > 0).alias("drifted"),
+            (values - F.coalesce(*fit_declared, values)).alias("unfit_count"),
         )
+        .select(*file_column, "value_count", "inferred_type", "declared_type", "unfit_count")
+        .withColumn("drifted", F.col("unfit_count") > 0)
     )

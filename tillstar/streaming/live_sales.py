@@ -35,7 +35,7 @@ class StoreRevenue(EventJob):
             F.date_trunc("hour", "event_ts").alias("window_start"),
             F.lit(1).alias("event_count"),
             F.col("qty").alias("units"),
-            money.times(F.col("qty"), money.to_money("price")).alias("net_amount"),
+            money.times(F.col("qty"), F.col("price").cast(money.MONEY)).alias("net_amount"),
             "day",
         )
         add_totals(self.totals, amounts, ["store_id", "window_start"], batch)
