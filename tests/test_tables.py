@@ -52,6 +52,15 @@ def test_an_upsert_moves_a_row_between_days_and_leaves_other_days_alone(table, r
     assert table.read([None]).inputFiles() == untouched
 
 
+def test_a_run_of_corrections_does_not_carry_settled_rows_along(table, rows):
+    table.append(rows(("a", 1, DAY), ("b", 1, DAY)))
+    upsert(table, rows(("b", 2, DAY), ("c", 1, DAY)), ["id"])
+    settled = rows_of(table.located().where("id = 'a'"))
+    upsert(table, rows(("c", 2, DAY), ("d", 1, DAY)), ["id"])
+    assert rows_of(table.read(), "id", "units") == [("a", 1), ("b", 2), ("c", 2), ("d", 1)]
+    assert rows_of(table.located().where("id = 'a'")) == settled
+
+
 def test_totals_take_each_batch_once(table, rows):
     for batch in ("job/0", "job/1", "job/1"):
         add_totals(table, rows(("a", 1, DAY), ("a", 2, DAY)), ["id"], batch)

@@ -27,6 +27,7 @@ from tillstar.streaming.live_sales import StoreRevenue, TrendingProducts
 from tillstar.streaming.live_stock import LowStockAlerts
 from tillstar.streaming.runner import Pace, await_all
 from tillstar.streaming.sessions import StoreSessions
+from tillstar.streaming.windowed import start_windowed_ingest
 
 QUERY_PACKAGES = ("models", "reports", "quality", "analytics", "learning", "plans", "streaming")
 
@@ -83,9 +84,16 @@ def export_feed(feed: str, data: str, landing: str) -> None:
     Landing(spark, landing).write_csv(FEEDS[feed], scan_raw(spark, data, FEEDS[feed].table))
 
 
-def ingest_pos(messages: str, table: str, dead_letters: str | None, every: str | None) -> None:
+def ingest_pos(
+    messages: str, table: str, dead_letters: str | None, max_delay: str | None, every: str | None
+) -> None:
     """Turn POS messages into the raw event table and dead letters."""
-    ingest.start_pos_ingest(build_session(), messages, table, dead_letters, Pace(every)).awaitTermination()
+    spark, pace = build_session(), Pace(every)
+    if max_delay:
+        checkpoint = f"{table}/_checkpoint"
+        await_all(start_windowed_ingest(spark, messages, table, checkpoint, dead_letters, max_delay, pace))
+    else:
+        ingest.start_pos_ingest(spark, messages, table, dead_letters, pace).awaitTermination()
 
 
 def replay_dead_letters(dead_letters: str, table: str) -> None:
@@ -161,7 +169,7 @@ _COMMANDS = {
     "load-day": (load_day, ["landing", "warehouse", "day", "--keep-history"]),
     "watch-landing": (watch_landing, ["landing", "warehouse", "--every"]),
     "export": (export_feed, ["feed", "data", "landing"]),
-    "ingest-pos": (ingest_pos, ["messages", "table", "--dead-letters", "--every"]),
+    "ingest-pos": (ingest_pos, ["messages", "table", "--dead-letters", "--max-delay", "--every"]),
     "replay": (replay_dead_letters, ["dead_letters", "table"]),
     "live": (follow_messages, ["job", "messages", "warehouse", "output", "--every"]),
     "build": (build_models, ["warehouse", "--raw", "--keep-sales", "--strict"]),
@@ -187,6 +195,7 @@ _ARGUMENTS = {
     "--every": {"help": "keep running at an interval such as '30 seconds' (default: catch up and end)"},
     "--keep-history": {"action": "store_true", "help": "replace only that day, not the whole tables"},
     "--keep-sales": {"action": "store_true", "help": "add newer sales to fct_sales instead of rebuilding it"},
+    "--max-delay": {"help": "write plain Parquet with less latency, but drop messages later than this"},
     "--raw": {"help": "folder of raw tables kept outside the warehouse"},
     "--risk-limit": {"type": int, "default": publish.DASHBOARD_RISK_ROWS, "help": "rows of low stock"},
     "--save": {"help": "new folder to write the result to, as Parquet"},

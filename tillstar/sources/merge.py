@@ -1,6 +1,6 @@
 """Merging new rows into a stored table that is partitioned by day.
 
-Only days on which a stored row changes are rewritten. Each function commits once, and `batch`
+Only folders in which a stored row changes are rewritten. Each function commits once, and `batch`
 makes it safe to replay (see `Table`).
 """
 
@@ -18,15 +18,13 @@ from tillstar.sources.table import Table, distinct_days
 
 def _stored_alongside(table: Table, rows: DataFrame, time: str) -> DataFrame:
     """The stored rows on the days, and in the span of `time`, that `rows` cover."""
-    if not table.exists():
-        return rows.limit(0)
     micros = F.unix_micros(time)
     spans = rows.groupBy(table.day_column).agg(F.min(micros), F.max(micros)).collect()
     if not spans:
-        return rows.limit(0)
+        return table.located([])
     days, starts, ends = zip(*spans, strict=True)
     first, last = (F.timestamp_micros(F.lit(bound)) for bound in (min(starts), max(ends)))
-    return table.read(days).where(F.col(time).between(first, last))
+    return table.located(days).where(F.col(time).between(first, last))
 
 
 def _contests(
@@ -61,14 +59,14 @@ def upsert(
         table.append(rows, batch, notes)
         return
     with cached(rows):
-        stored = _stored_alongside(table, rows, key_time) if key_time else table.read()
-        contests = _contests(stored, rows, keys, precedence).select(*keys, table.day_column, "_beaten")
+        stored = _stored_alongside(table, rows, key_time) if key_time else table.located()
+        contests = _contests(stored, rows, keys, precedence).select(*keys, "_folder", "_beaten")
         with cached(contests):
             beaten = contests.where("_beaten")
-            days = distinct_days(beaten, table.day_column)
+            folders = {row[0] for row in beaten.select("_folder").distinct().collect()}
+            remaining = table.read_folders(folders).join(beaten, list(keys), "left_anti")
             winners = rows.join(contests.where("NOT _beaten"), list(keys), "left_anti")
-            untouched = table.read(days).join(beaten, list(keys), "left_anti")
-            table.replace_days(days, stack([winners, untouched]), batch, notes)
+            table.replace_folders(folders, remaining, winners, batch, notes)
 
 
 def insert_unseen(
@@ -80,8 +78,10 @@ def insert_unseen(
     the cost follows the size of the batch, while a repeat is recognised however late it comes.
     """
     if not table.has_batch(batch):
-        seen = _stored_alongside(table, rows, key_time)
-        table.append(rows.dropDuplicates(list(keys)).join(seen, list(keys), "left_anti"), batch)
+        unseen = rows.dropDuplicates(list(keys))
+        if table.exists():
+            unseen = unseen.join(_stored_alongside(table, rows, key_time), list(keys), "left_anti")
+        table.append(unseen, batch)
     return table.last_written()
 
 

@@ -11,16 +11,19 @@ from __future__ import annotations
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
+from functools import partial
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.operators.frames import literal_rows
 from tillstar.schemas import ddl
-from tillstar.session import configure
+from tillstar.session import configure, run_together
 from tillstar.sources.files import Folder
 
 Day = date | None
@@ -103,15 +106,23 @@ class Table:
 
     def read(self, days: Iterable[Day] | None = None) -> DataFrame:
         """The current rows, or those of some days. Later writes do not change the result."""
+        return self.located(days).drop("_folder")
+
+    def located(self, days: Iterable[Day] | None = None) -> DataFrame:
+        """The same rows, each with the `_folder` that holds it."""
         folders = self._current().folders
         if days is not None:
             wanted = set(days)
             folders = [folder for folder in folders if _day_of(folder) in wanted]
         return self._scan(folders)
 
+    def read_folders(self, folders: Iterable[str]) -> DataFrame:
+        """The rows in some of those folders."""
+        return self._scan(sorted(folders)).drop("_folder")
+
     def last_written(self) -> DataFrame:
         """The rows that the latest write added."""
-        return self._scan(self._current().added)
+        return self.read_folders(self._current().added)
 
     def append(self, rows: DataFrame, batch: str | None = None, notes: dict | None = None) -> None:
         """Add rows, creating the table if it is missing."""
@@ -129,6 +140,22 @@ class Table:
         kept = [folder for folder in self._current().folders if _day_of(folder) not in dropped]
         self._commit(rows, kept, batch, notes)
 
+    def replace_folders(
+        self,
+        folders: set[str],
+        remaining: DataFrame,
+        rows: DataFrame,
+        batch: str | None = None,
+        notes: dict | None = None,
+    ) -> None:
+        """Cut some folders down to their `remaining` rows and add `rows`, in one step.
+
+        New rows are the likeliest to be replaced again soon. They get folders of their own, so
+        that the next such step does not have to carry the older rows along once more.
+        """
+        kept = [folder for folder in self._current().folders if folder not in folders]
+        self._commit(rows, kept, batch, notes, carried=[remaining] if folders else [])
+
     def compact(self) -> None:
         """Rewrite the days that many small writes have scattered. No row changes.
 
@@ -141,7 +168,7 @@ class Table:
         scattered = [folder for folders in by_day.values() if len(folders) > 1 for folder in folders]
         if scattered:
             whole = [folders[0] for folders in by_day.values() if len(folders) == 1]
-            kept = whole + self._write_files(self._scan(scattered))
+            kept = whole + self._write_files(self.read_folders(scattered))
             self._publish(replace(current, number=current.number + 1, kept=kept))
 
     def unused_folders(self) -> list[str]:
@@ -178,9 +205,12 @@ class Table:
         if not columns:
             raise FileNotFoundError(f"no table at {self.path}")
         if not folders:
-            return literal_rows(self.spark, [], ddl(columns))
+            return literal_rows(self.spark, [], ddl({**columns, "_folder": "string"}))
+        depth = folders[0].count("/") + 1
+        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -1 - depth), "/", depth)
         reader = self.spark.read.schema(ddl(columns)).option("basePath", self.path)
-        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders]).select(*columns)
+        files = reader.parquet(*[f"{self.path}/{name}" for name in folders])
+        return files.select(*columns, folder.alias("_folder"))
 
     def _write_files(self, rows: DataFrame) -> list[str]:
         target = f"write=v{self._known.number + 1}-{uuid.uuid4().hex[:12]}"
@@ -192,18 +222,28 @@ class Table:
         rows.hint("rebalance", day).write.partitionBy(day).parquet(f"{self.path}/{target}")
         return [f"{target}/{partition}" for partition in self._folder.children(target)]
 
-    def _commit(self, rows: DataFrame, kept: list[str], batch: str | None, notes: dict | None) -> None:
+    def _commit(
+        self,
+        rows: DataFrame,
+        kept: list[str],
+        batch: str | None,
+        notes: dict | None,
+        carried: Sequence[DataFrame] = (),
+    ) -> None:
+        """Write the new `rows` and any `carried` older ones, and publish them with the `kept` folders."""
         if self.has_batch(batch):
             return
         previous, columns = self._current(), dict(rows.dtypes)
-        if kept and columns != previous.columns:
+        if (kept or carried) and columns != previous.columns:
             raise ValueError(f"{self.path} holds {previous.columns}, not {columns}")
+        writes = [partial(self._write_files, part) for part in (rows, *carried)]
+        added, *rewritten = run_together(self.spark, *writes)
         version = _Version(
             number=previous.number + 1,
             columns=previous.columns if columns == previous.columns else columns,
             day_column=previous.day_column,
-            kept=kept,
-            added=self._write_files(rows),
+            kept=list(chain(kept, *rewritten)),
+            added=added,
             batch=batch or previous.batch,
             notes=previous.notes | (notes or {}),
         )
