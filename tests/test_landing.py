@@ -13,7 +13,7 @@ from tillstar.sources.landing import Landing
 from tillstar.sources.loader import FeedTables
 from tillstar.sources.validation import parse_lines
 from tillstar.streaming.arrivals import load_report, start_landing_watch
-from tillstar.streaming.runner import await_all
+from tillstar.streaming.runner import Pace, await_all
 
 TIME = "2026-04-06T09:30:00"
 VERDICTS = {
@@ -53,8 +53,8 @@ def warehouse(tmp_path) -> str:
 def deliver(tmp_path):
     """Put an inventory file with the given stock counts in place, as a store's system would."""
 
-    def write(day, *on_hand, folder=""):
-        path = tmp_path / "landing" / "inventory" / str(day) / folder / "inventory.csv"
+    def write(day, *on_hand, folder="", name="inventory.csv"):
+        path = tmp_path / "landing" / "inventory" / str(day) / folder / name
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_text("\r\n".join([INVENTORY.header, *[f"S1,A,{units},0,{day}" for units in on_hand]]))
 
@@ -107,6 +107,15 @@ def test_the_watcher_keeps_the_highest_delivery_in_any_order_of_arrival(spark, l
     ]
 
 
+def test_the_watcher_completes_its_own_deliveries_but_repeats_no_load(spark, landing, warehouse, deliver):
+    deliver(DAY, 1)
+    load_day(landing, warehouse, DAY)
+    deliver(days_on(1), 2)
+    deliver(days_on(1), 3, name="inventory-1.csv")
+    await_all(start_landing_watch(spark, landing.root, warehouse, Pace(files_per_batch=1)))
+    assert rows_of(FeedTables(spark, warehouse, INVENTORY).raw.read(), "units_on_hand") == [(1,), (2,), (3,)]
+
+
 def test_a_second_export_replaces_only_its_days(spark, landing):
     first = [product("A"), product("B", days_on(1))]
     second = [product("sku", name="product_name", brand="brand", category="category", pack=None)]

@@ -61,14 +61,25 @@ def _store_products(models: Models, warehouse: Warehouse) -> DataFrame:
     return warehouse.store("dim_product", dimensions.dim_product(snapshot.read()))
 
 
+def _fact_rows(
+    name: str, models: Models, products: DataFrame, stores: DataFrame, days: DataFrame
+) -> DataFrame:
+    """All rows of a fact over the given dimensions, with the day that partitions it."""
+    if name == "fct_inventory":
+        return facts.dated_inventory(models.stg_inventory, products, days)
+    if name == "fct_sales":
+        return facts.with_sale_date(facts.fct_sales(models.int_sales_enriched, products, days))
+    batch, stream = models.int_sales_enriched, models.int_stream_enriched
+    return facts.with_sale_date(facts.fct_sales_unified(batch, stream, products, stores, days))
+
+
 def build_star(
     models: Models, warehouse: Warehouse, fact_names: Sequence[str] = tuple(FACTS), incremental: bool = False
 ) -> None:
     """Store the product history and the dimensions, then the named facts over the stored dimensions.
 
     With `incremental`, the batch sales fact keeps its rows and takes only newer sales, which suits
-    raw tables that hold just the latest day. Facts carry their partition day as an extra column,
-    and the stock fact its `snapshot_date` too.
+    raw tables that hold just the latest day.
     """
     with cached(models.stg_sales):
         products, stores, days = run_together(
@@ -77,18 +88,15 @@ def build_star(
             partial(warehouse.store, "dim_store", models.dim_store),
             partial(warehouse.store, "dim_date", models.dim_date),
         )
-        batch, stream = models.int_sales_enriched, models.int_stream_enriched
-        unified = facts.fct_sales_unified(batch, stream, products, stores, days)
-        rebuilt = {
-            "fct_sales": facts.with_sale_date(facts.fct_sales(batch, products, days)),
-            "fct_sales_unified": facts.with_sale_date(unified),
-            "fct_inventory": facts.dated_inventory(models.stg_inventory, products, days),
-        }
-        writes = {name: partial(warehouse.table(name).overwrite, rows) for name, rows in rebuilt.items()}
-        if incremental:
-            fact = warehouse.table("fct_sales")
-            writes["fct_sales"] = partial(merge_newer_sales, fact, models.raw_sales, products, days)
-        run_together(warehouse.spark, *[writes[name] for name in fact_names])
+
+        def store_fact(name: str) -> None:
+            table = warehouse.table(name)
+            if name == "fct_sales" and incremental:
+                merge_newer_sales(table, models.raw_sales, products, days)
+            else:
+                table.overwrite(_fact_rows(name, models, products, stores, days))
+
+        run_together(warehouse.spark, *[partial(store_fact, name) for name in fact_names])
 
 
 def build_warehouse(models: Models, warehouse: Warehouse, incremental: bool = False) -> DataFrame:

@@ -35,6 +35,10 @@ class FeedTables:
         recorded = self.raw.notes.get("deliveries", {})
         return {date.fromisoformat(day): number for day, number in recorded.items()}
 
+    def streamed_days(self) -> set[date]:
+        """The days that were loaded file by file, so that more files of their delivery may follow."""
+        return set(map(date.fromisoformat, self.raw.notes.get("streamed", [])))
+
     def days(self) -> set[Day]:
         """Every day that has rows, rejected lines or a loaded delivery."""
         return self.raw.days() | self.quarantine.days() | set(self.deliveries())
@@ -58,7 +62,11 @@ class FeedTables:
         """
         replacing = set(replacing)
         held = {day: number for day, number in self.deliveries().items() if day not in replacing}
-        notes = {"deliveries": {str(day): number for day, number in {**held, **deliveries}.items()}}
+        streamed = (self.streamed_days() - replacing) | (set(deliveries) if batch else set())
+        notes = {
+            "deliveries": {str(day): number for day, number in {**held, **deliveries}.items()},
+            "streamed": sorted(map(str, streamed)),
+        }
         text_if_rejected = F.when(F.col("reason").isNotNull(), F.col("line_text"))
         with cached(parse_lines(lines, self.feed).withColumn("line_text", text_if_rejected)) as parsed:
             self.quarantine.replace_days(replacing, rejected_lines(parsed, self.feed), batch)

@@ -177,11 +177,14 @@ class Table:
         Nothing here deletes them, as a reader may still be on an older version. They can go once
         the jobs that are running now have ended.
         """
-        current = self._current()
-        folders = [name for name in self._folder.children() if name.startswith("write=")]
-        if current.day_column:
-            folders = [f"{write}/{day}" for write in folders for day in self._folder.children(write)]
-        return [f"{self.path}/{folder}" for folder in sorted(set(folders) - set(current.folders))]
+        used, unused = set(self._current().folders), []
+        for write in (name for name in self._folder.children() if name.startswith("write=")):
+            days = [f"{write}/{day}" for day in self._folder.children(write)] if self.day_column else []
+            if used.isdisjoint([write, *days]):
+                unused.append(write)
+            else:
+                unused += [folder for folder in days if folder not in used]
+        return [f"{self.path}/{folder}" for folder in unused]
 
     def _current(self) -> _Version:
         """The newest version. Numbers have no gaps, so doubling steps find it without a listing."""

@@ -22,16 +22,17 @@ CONTROL_COLUMNS = {"sales": "qty", "inventory": "units_on_hand", "product_master
 def _load_arrivals(tables: FeedTables, lines: DataFrame, batch: str) -> None:
     """Load the lines of newly seen files.
 
-    A higher delivery replaces its day, a further file of the loaded delivery adds to it, and a
-    lower delivery is skipped.
+    A higher delivery replaces its day, and a further file of the delivery that this job is loading
+    adds to it. A lower delivery is skipped, and so is one that a batch load has taken whole.
     """
-    loaded = tables.deliveries()
+    loaded, streamed = tables.deliveries(), tables.streamed_days()
     arrived: dict[date, int] = dict(lines.groupBy("file_date").agg(F.max("delivery")).collect())
-    in_force = {day: number for day, number in arrived.items() if number >= loaded.get(day, number)}
-    superseded = [day for day, number in in_force.items() if number != loaded.get(day)]
+    higher = {day: number for day, number in arrived.items() if day not in loaded or number > loaded[day]}
+    continued = {day: number for day, number in arrived.items() if day in streamed and number == loaded[day]}
+    in_force = higher | continued
     origins = [f"{day}/{number}" for day, number in in_force.items()]
     wanted = lines.where(F.concat_ws("/", "file_date", "delivery").isin(origins))
-    tables.load(wanted, in_force, superseded, batch)
+    tables.load(wanted, in_force, replacing=higher, batch=batch)
 
 
 def start_landing_watch(
