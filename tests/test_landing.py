@@ -6,7 +6,7 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import DAY, days_on, frame, product, rows_of
+from tests.support import DAY, days_on, frame, product, rows_of, sale
 from tillstar.plans.loads import load_day, load_raw_partitions
 from tillstar.schemas import INVENTORY, PRODUCT_MASTER, SALES
 from tillstar.sources.landing import Landing
@@ -116,6 +116,14 @@ def test_the_watcher_completes_its_own_deliveries_but_repeats_no_load(spark, lan
     assert rows_of(FeedTables(spark, warehouse, INVENTORY).raw.read(), "units_on_hand") == [(1,), (2,), (3,)]
 
 
+def test_exported_sales_load_again_unchanged(spark, landing, warehouse):
+    sales = [sale("t", ' a,"b" ', price=1e-9, discount=12345678.25), sale("u", qty=None, time=None)]
+    landing.write_csv(SALES, frame(spark, "raw_sales", sales))
+    load_day(landing, warehouse, DAY)
+    assert rows_of(FeedTables(spark, warehouse, SALES).raw.read()) == sales
+    assert rows_of(landing.read_csv(SALES)) == sales
+
+
 def test_a_second_export_replaces_only_its_days(spark, landing):
     first = [product("A"), product("B", days_on(1))]
     second = [product("sku", name="product_name", brand="brand", category="category", pack=None)]

@@ -83,13 +83,11 @@ def test_stockout_risk_ranks_the_positions_that_ran_out(spark, awkward_dir, tmp_
 
 def test_stockout_risk_ignores_later_counts(spark, sample_dir):
     counts = Models(spark, sample_dir).clean_inventory
-    sign = F.when(F.col("snapshot_date") > CUTOFF, -1).otherwise(1)
-    altered = counts.withColumn("units_on_hand", sign * F.col("units_on_hand"))
-    real, other = (
+    with_future, without = (
         {row[:2]: row.risk for row in stockouts.predict_stockouts(rows, CUTOFF).collect()}
-        for rows in (counts, altered)
+        for rows in (counts, counts.where(F.col("snapshot_date") <= CUTOFF))
     )
-    assert real == pytest.approx(other)
+    assert without and with_future == pytest.approx(without)
 
 
 def test_category_suggestions_are_mostly_right_on_held_out_products(spark, awkward_dir, tmp_path):

@@ -11,6 +11,8 @@ from tillstar.operators.itemsets import frequent_itemsets
 from tillstar.operators.joins import fits_broadcast
 from tillstar.quality.queries import price_outliers
 from tillstar.reports.queries import category_share, revenue_rollup, top_products
+from tillstar.schemas import SALES
+from tillstar.streaming.runner import CATCH_UP, start_job, stream_parquet
 
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -67,6 +69,18 @@ def test_a_hot_key_is_split_when_the_other_side_is_too_large_to_broadcast(spark,
         assert "skew=true" in executed_plan(query(spark, skewed_dir))
 
 
+def test_a_hot_key_is_split_inside_a_micro_batch_too(spark, skewed_dir, tmp_path):
+    plans = []
+
+    def step(sales, batch):
+        plans.append(executed_plan(facts.lookup_store(sales, Models(spark, skewed_dir).dim_store)))
+
+    with settings(spark, NOTHING_IS_SMALL):
+        stream = stream_parquet(spark, f"{skewed_dir}/raw_sales.parquet", SALES.columns, CATCH_UP)
+        start_job(stream, str(tmp_path), CATCH_UP, step).awaitTermination()
+    assert "skew=true" in plans[0]
+
+
 def test_staging_filters_at_the_scan_and_drops_copies_before_the_shuffle(spark, sample_dir):
     after_shuffle, before_shuffle = plan_of(queries.stg_sales(spark, sample_dir)).split("Exchange")
     assert "WindowGroupLimit" in after_shuffle and "WindowGroupLimit" in before_shuffle

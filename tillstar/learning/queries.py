@@ -44,7 +44,8 @@ def demand_forecast(spark: SparkSession, data_dir: str, output: str | None = Non
 def stockout_prediction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The risk that each position stocked a week before the last load would run out, and whether it did."""
     models = Models(spark, data_dir)
-    predictions = stockouts.predict_stockouts(models.clean_inventory, _before_last_week(models.raw_inventory))
+    cutoff = _before_last_week(models.raw_inventory)
+    predictions = stockouts.predict_stockouts(models.clean_inventory, cutoff).where("ran_out IS NOT NULL")
     _report(spark, "stockout_prediction", stockouts.prediction_scores(predictions), output)
     return predictions
 

@@ -64,8 +64,8 @@ def _weekly_stock(inventory: DataFrame, cutoff: date) -> DataFrame:
 def weekly_examples(inventory: DataFrame, cutoff: date) -> DataFrame:
     """One example per position and week that ends with stock on hand, up to week 0, which ends on `cutoff`.
 
-    `features` look back from the week's last day. `ran_out` is about the week after, and a week
-    that no count follows gives no example.
+    `features` look back from the week's last day. `ran_out` is about the week after, and null if
+    that has no count.
     """
     by_week = Window.partitionBy(*POSITION).orderBy("week")
     recent = by_week.rangeBetween(1 - LOOKBACK_WEEKS, 0)
@@ -79,7 +79,7 @@ def weekly_examples(inventory: DataFrame, cutoff: date) -> DataFrame:
                 "ran_out": F.sum("out_days").over(by_week.rangeBetween(1, 1)) > 0,
             }
         )
-        .where("week <= 0 AND units_on_hand > 0 AND ran_out IS NOT NULL")
+        .where("week <= 0 AND units_on_hand > 0")
         .withColumn("cover_days", F.expr("units_on_hand / (daily_fall + 0.05)"))
         .select(*POSITION, "week", "units_on_hand", "ran_out", features)
     )
@@ -93,7 +93,7 @@ def predict_stockouts(inventory: DataFrame, cutoff: date) -> DataFrame:
     examples = cut_lineage(weekly_examples(inventory, cutoff)).withColumns(
         {"features": array_to_vector("features"), "label": F.col("ran_out").cast("double")}
     )
-    training, current = examples.where("week < 0"), examples.where("week = 0")
+    training, current = examples.where("week < 0 AND ran_out IS NOT NULL"), examples.where("week = 0")
     cases, stockouts = training.selectExpr("count(*)", "count_if(ran_out)").first()
     if 0 < stockouts < cases:
         model = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4).fit(training)
@@ -104,7 +104,7 @@ def predict_stockouts(inventory: DataFrame, cutoff: date) -> DataFrame:
 
 
 def prediction_scores(predictions: DataFrame) -> dict[str, float | None]:
-    """The area under the ROC curve of `risk`; None unless both outcomes occur."""
+    """The area under the ROC curve of predictions with a known outcome; None unless both outcomes occur."""
     rows, stockouts = predictions.selectExpr("count(*)", "count_if(ran_out)").first()
     auc = None
     if 0 < stockouts < rows:

@@ -59,6 +59,13 @@ def with_origin(rows: DataFrame) -> DataFrame:
     return rows.select(day.alias("file_date"), delivery.alias("delivery"), "*")
 
 
+def _as_field(column: str, kind: str) -> Column:
+    """A column as feeds spell it. Spark's own spelling of a time would add a zone and milliseconds."""
+    if kind != "timestamp":
+        return F.col(column)
+    return F.translate(F.col(column).cast("string"), " ", "T").alias(column)
+
+
 def _as_file_line(text: Column) -> Column:
     """Spell a line so that reading it from a file leads to the same verdict.
 
@@ -121,8 +128,9 @@ class Landing:
 
     def write_csv(self, feed: Feed, rows: DataFrame) -> None:
         """Export rows as one delivery per `load_date`. It replaces whatever that day had before."""
+        fields = [_as_field(column, kind) for column, kind in feed.columns.items()]
         with self._folder.draft() as draft:
-            by_day = rows.select(*feed.columns, "load_date").hint("rebalance", "load_date")
+            by_day = rows.select(*fields, "load_date").hint("rebalance", "load_date")
             by_day.write.partitionBy("load_date").options(**_DIALECT).csv(f"{self.root}/{draft}")
             for folder, (day,) in self._partitions(draft, depth=1):
                 previous = self.latest_delivery(feed, date.fromisoformat(day))

@@ -27,7 +27,8 @@ class FeedTables:
 
     def __init__(self, spark: SparkSession, warehouse: str, feed: Feed) -> None:
         self.feed = feed
-        self.raw = Table(spark, f"{warehouse}/{feed.table}", "load_date", RAW_TABLES[feed.table])
+        columns = RAW_TABLES[feed.table]
+        self.raw = Table(spark, f"{warehouse}/{feed.table}", "load_date", columns, clustered=True)
         self.quarantine = Table(spark, f"{warehouse}/rejected_{feed.name}", "file_date", _REJECT_COLUMNS)
 
     def deliveries(self) -> dict[date, int]:
@@ -44,9 +45,9 @@ class FeedTables:
         return self.raw.days() | self.quarantine.days() | set(self.deliveries())
 
     def adopt(self, rows: DataFrame) -> None:
-        """Start the raw table from rows that were loaded earlier, unless it exists already."""
+        """Start the raw table from earlier loads, in any order, unless it exists already."""
         if not self.raw.exists():
-            self.raw.append(rows)
+            Table(self.raw.spark, self.raw.path, "load_date").append(rows)
 
     def load(
         self,

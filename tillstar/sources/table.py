@@ -65,9 +65,12 @@ class _Version:
 class Table:
     """A stored table, optionally partitioned by the date column `day_column`.
 
-    With `columns` (name to SQL type) it reads as empty until it is first written. Every write takes
-    two optional arguments. `batch` names the micro-batch that writes; a replay of the batch that
-    wrote last does nothing. `notes` are small facts, such as progress, that commit with the rows.
+    With `columns` (name to SQL type) it reads as empty until it is first written. Rows are shuffled
+    by day before they are written, unless `clustered` says that they come grouped by day already.
+
+    Every write takes two optional arguments. `batch` names the micro-batch that writes; a replay of
+    the batch that wrote last does nothing. `notes` are small facts, such as progress, that commit
+    with the rows.
     """
 
     def __init__(
@@ -76,8 +79,10 @@ class Table:
         path: str,
         day_column: str | None = None,
         columns: dict[str, str] | None = None,
+        clustered: bool = False,
     ) -> None:
         self.spark = configure(spark)
+        self._clustered = clustered
         self._folder = Folder(spark, path)
         self._known = _Version(columns=columns or {}, day_column=day_column)
 
@@ -221,8 +226,10 @@ class Table:
         if day is None:
             rows.write.parquet(f"{self.path}/{target}")
             return [target]
-        # Rebalancing gives a quiet day one file and spreads a busy day over many tasks.
-        rows.hint("rebalance", day).write.partitionBy(day).parquet(f"{self.path}/{target}")
+        if not self._clustered:
+            # Rebalancing gives a quiet day one file and spreads a busy day over many tasks.
+            rows = rows.hint("rebalance", day)
+        rows.write.partitionBy(day).parquet(f"{self.path}/{target}")
         return [f"{target}/{partition}" for partition in self._folder.children(target)]
 
     def _commit(
