@@ -46,8 +46,8 @@ def test_frequent_itemsets(spark, baskets, tile_width):
     assert sorted((tuple(items), support) for items, support in found) == sorted(expected.items())
 
 
-@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
-def test_pagerank(spark, baskets, broadcast_limit):
+@pytest.mark.parametrize("broadcast_limit, rows_per_task", [("10MB", 100), ("-1", 100), ("-1", 3)])
+def test_pagerank(spark, baskets, broadcast_limit, rows_per_task):
     weights = Counter(pair for basket in baskets for pair in permutations(basket, 2))
     strength = Counter(node for node, _ in weights.elements())
     scores = dict.fromkeys(strength, 1 / len(strength))
@@ -55,8 +55,9 @@ def test_pagerank(spark, baskets, broadcast_limit):
         received = {node: sum(scores[n] * weights[n, node] / strength[n] for n in scores) for node in scores}
         scores = {node: 0.15 / len(scores) + 0.85 * share for node, share in received.items()}
 
+    rows = memberships(spark, [*baskets, ["loner"]])
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
-        ranked = co_occurrence_pagerank(memberships(spark, [*baskets, ["loner"]]), 5).collect()
+        ranked = co_occurrence_pagerank(rows, 5, rows_per_task=rows_per_task).collect()
     assert {row.node: row.strength for row in ranked} == strength
     assert {row.node: row.score for row in ranked} == pytest.approx(scores)
 

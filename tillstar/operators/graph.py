@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillstar.operators.joins import attach, fits_broadcast
 from tillstar.session import cached, cut_lineage
 
-# Iterations that are planned as one query before the lineage is cut, while scores are broadcast.
+# Iterations that are planned as one query before the lineage is cut.
 _ITERATIONS_PER_CUT = 4
 
 
@@ -52,46 +52,43 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return edges.union(roots).toDF("node", "component")
 
 
-def _pool_in_place(members: DataFrame, shares: DataFrame) -> DataFrame:
-    """Add each member's `share` and its group's `pool`, without a shuffle, for few enough nodes.
-
-    No group is larger than the list of nodes, which was measured to fit in a task.
-    """
-    sent = members.join(F.broadcast(shares), "node")
-    return sent.withColumn("pool", F.sum("share").over(Window.partitionBy("group")))
-
-
-def _pool_by_joins(members: DataFrame, shares: DataFrame) -> DataFrame:
-    """The same for any number of nodes and groups of any size."""
-    sent = attach(members, shares, ["node"])
+def _with_pool(sent: DataFrame, groups_fit: bool) -> DataFrame:
+    """Add each group's total `share` as `pool`, by a window if every group fits in a task."""
+    if groups_fit:
+        return sent.withColumn("pool", F.sum("share").over(Window.partitionBy("group")))
     return attach(sent, sent.groupBy("group").agg(F.sum("share").alias("pool")), ["group"])
 
 
-def co_occurrence_pagerank(memberships: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
+def co_occurrence_pagerank(
+    memberships: DataFrame, iterations: int, damping: float = 0.85, rows_per_task: int = 100_000
+) -> DataFrame:
     """Weighted PageRank of nodes, where two nodes are linked once for every group that holds both.
 
     `memberships` has distinct (group, node) rows. The result has `node`, `strength` (the sum of its
     link weights) and `score` for each linked node. The links are never listed: what a node receives
     through a group is the group's total less its own share, so the work is linear in the memberships.
+    `rows_per_task`, the largest group that one task may take, affects only how the work is divided.
     """
     memberships = memberships.toDF("group", "node")
     sizes = memberships.groupBy("group").agg(F.expr("count(*) - 1 AS partners")).where("partners > 0")
     members = cut_lineage(attach(memberships, sizes, ["group"]))
     strength = F.sum("partners").alias("strength")
     nodes = cut_lineage(members.groupBy("node").agg(strength))
-    if fits_broadcast(nodes, "node"):
+    few_nodes = fits_broadcast(nodes, "node")
+    groups_fit = members.where(F.col("partners") >= rows_per_task).isEmpty()
+    if few_nodes and groups_fit:
+        # Arranged like this once, the memberships are never shuffled again.
         members = members.repartition("group").sortWithinPartitions("group")
-        pool, cut_every = _pool_in_place, _ITERATIONS_PER_CUT
-    else:
-        pool, cut_every = _pool_by_joins, 1
 
     even_score = 1 / max(nodes.count(), 1)
     next_score = (1 - damping) * even_score + damping * F.expr("sum(pool - share)")
     scores = nodes.withColumn("score", F.lit(even_score))
     with cached(members):
         for done in range(1, iterations + 1):
-            pooled = pool(members, scores.selectExpr("node", "score / strength AS share"))
-            scores = pooled.groupBy("node").agg(strength, next_score.alias("score"))
-            if done % cut_every == 0 or done == iterations:
+            shares = scores.selectExpr("node", "score / strength AS share")
+            sent = attach(members, F.broadcast(shares) if few_nodes else shares, ["node"])
+            scores = _with_pool(sent, groups_fit).groupBy("node").agg(strength, next_score.alias("score"))
+            # Pooling by a join reads the scores twice, which would double the plan with every iteration.
+            if not groups_fit or done % _ITERATIONS_PER_CUT == 0 or done == iterations:
                 scores = cut_lineage(scores)
     return scores

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillstar.functions import money
 from tillstar.functions.text import strip
 from tillstar.models.facts import SALE_VALUES, unified_sales_key
-from tillstar.models.staging import TRANSACTION, as_money, latest_sale_first
+from tillstar.models.staging import TRANSACTION
 from tillstar.operators.dedup import keep_first, top_per_group
 from tillstar.operators.frames import fence, stack, sums
 from tillstar.operators.joins import attach, join_null_safe
@@ -74,18 +74,18 @@ def store_id_variants(*tables: DataFrame) -> DataFrame:
     return attach(spellings, usual, ["store"]).where("store_id != usual_store_id").drop("store")
 
 
-def batch_stream_mismatches(stream: DataFrame, batch: DataFrame) -> DataFrame:
-    """The staged stream sales that the batch lines lack or contradict, with the first `issue`.
+def batch_stream_mismatches(stream: DataFrame, lines: DataFrame) -> DataFrame:
+    """The staged stream sales that the staged batch lines lack or contradict, with the first `issue`.
 
-    `batch` only needs to be cleaned: rival lines are settled after the join, and so only for the
-    transactions that the stream has. A stream sale without any line meets just its own row.
+    Each is compared with the closest thing that the batch has: the line with its sku, else another
+    line of its transaction, else nothing.
     """
     issues = {"store_id": "store", "quantity": "quantity", "unit_price": "price"}
     live = stream.selectExpr("transaction_id", "sku", *[f"{name} AS stream_{name}" for name in issues])
-    lines = batch.selectExpr("transaction_id", "sku AS batch_sku", "sold_at", *issues)
+    official = lines.selectExpr("transaction_id", "sku AS batch_sku", *issues)
     same_sku = F.col("batch_sku") == F.col("sku")
-    order = [same_sku.desc_nulls_last(), *latest_sale_first(list(issues))]
-    closest = as_money(keep_first(stack([attach(lines, live, TRANSACTION), live]), TRANSACTION, order))
+    candidates = stack([attach(official, live, TRANSACTION), live])
+    closest = keep_first(candidates, TRANSACTION, [same_sku.desc_nulls_last()])
 
     issue = F.when(F.col("batch_sku").isNull(), "not_in_batch").when(~same_sku, "sku")
     compared = []
@@ -126,8 +126,9 @@ def price_outliers(lines: DataFrame, factor: int = 3, min_lines: int = 10) -> Da
     """The sale lines priced more than `factor` times above or below their product's median."""
     priced = lines.where("unit_price IS NOT NULL").select("transaction_id", "sku", "store_id", "unit_price")
     price, median = F.col("unit_price"), F.col("median_price")
+    # With nine decimals, a bucket of this width holds at most 100,000 different prices.
     medians = (
-        lower_median(priced, ["sku"], "unit_price", bucket=F.floor(price, 2))
+        lower_median(priced, ["sku"], "unit_price", bucket=F.floor(price, 4))
         .where(F.col("value_count") >= min_lines)
         .selectExpr("sku", "median AS median_price")
     )

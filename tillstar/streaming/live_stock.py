@@ -38,7 +38,7 @@ def first_alerts(events: DataFrame, watched: DataFrame, threshold: int = RISK_TH
         .agg(F.sum("qty").alias("qty"))
     )
     return (
-        running_totals(moments, POSITION, ["event_ts"], F.date_trunc("minute", "event_ts"), sold=F.col("qty"))
+        running_totals(moments, POSITION, ["event_ts"], F.date_trunc("second", "event_ts"), sold=F.col("qty"))
         .withColumn("units_left", F.expr("opening_units - sold"))
         .where(F.col("units_left") < threshold)
         .groupBy(*counted)

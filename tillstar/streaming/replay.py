@@ -87,7 +87,11 @@ def unseen_events(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     event, so no other could change a sale.
     """
     latest = keep_first(candidates, ["transaction_id"], [F.desc_nulls_last("event_ts"), "message_id"])
-    rivals = stored.select("transaction_id", F.struct("event_ts", "window_start").alias("rival"))
+    rivals = (
+        stored.groupBy(*EVENT_KEY)
+        .agg(F.max("event_ts").alias("event_ts"))
+        .select("transaction_id", F.struct("event_ts", "window_start").alias("rival"))
+    )
     is_later = "event_ts IS NOT NULL AND (event_ts > rival.event_ts) IS NOT FALSE"
     covered = (
         attach(rivals, latest.select(*EVENT_KEY, "event_ts"), ["transaction_id"])
