@@ -36,6 +36,7 @@ from tillstar.schemas import FEEDS, POS_EVENT
         ("product_snapshot_merge", "output", 2),
         ("fct_sales_incremental", "output", 2),
         ("fct_sales_late_merge", "output", 2),
+        ("fct_inventory_late_merge", "output", 2),
         ("fct_sales_reconciled", "output", 2),
     ],
 )

@@ -6,8 +6,9 @@ import json
 
 import pytest
 
-from tests.support import DAY, MORNING, at, days_on, payload, rows_of, write_file
+from tests.support import DAY, MORNING, at, count, days_on, payload, rows_of, write_file, write_inputs
 from tillstar.cli import find_queries, main
+from tillstar.models.catalog import Models
 from tillstar.plans.build import Warehouse
 from tillstar.schemas import PRODUCT_MASTER, SALES
 
@@ -53,6 +54,16 @@ def test_two_days_of_operation_with_raw_tables_that_keep_only_the_newest_file(sp
     assert products.where("is_current").first().product_key in capsys.readouterr().out
 
 
+def test_a_recount_is_merged_into_the_stock_fact(spark, tmp_path):
+    counts = [count(9), count(7, loaded=days_on(1)), count(8, loaded=days_on(2)), count(5, days_on(2))]
+    warehouse = Warehouse(spark, write_inputs(tmp_path, raw_inventory=counts))
+    for name, rows in Models(spark, warehouse.folder).named("dim_product", "dim_date").items():
+        warehouse.store(name, rows)
+    for number, on_hand in enumerate([[(9,)], [(7,)], [(5,), (7,)]]):
+        run("merge-stock", tmp_path, tmp_path / "stock", days_on(number))
+        assert rows_of(warehouse.table("stock").read(), "units_on_hand") == on_hand
+
+
 def test_an_unknown_query_is_refused(sample_dir):
     with pytest.raises(SystemExit):
         run("query", "no_such_query", sample_dir)

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import random
 import statistics
-from collections import Counter
+from collections import Counter, defaultdict
+from datetime import timedelta
 from itertools import accumulate, combinations, permutations
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import DAY, at, days_on, frame, rows_of, settings
+from tests.support import DAY, at, days_on, frame, in_order, rows_of, settings
 from tillstar.operators.graph import co_occurrence_pagerank, connected_components
-from tillstar.operators.history import known_at, replay_snapshots, scd2_snapshot
+from tillstar.operators.history import condense_snapshots, known_at, replay_snapshots, scd2_snapshot
 from tillstar.operators.itemsets import frequent_itemsets
 from tillstar.operators.series import lower_median, rank_all
 
@@ -72,13 +73,13 @@ def test_connected_components_of_long_chains_and_a_hub(spark, dice):
 
 def test_rank_all_across_many_ranges(spark, dice):
     rows = [(number, dice.randint(-5, 20)) for number in range(300)]
-    in_order = sorted(rows, key=lambda row: (-row[1], row[0]))
-    totals = list(accumulate(amount for _, amount in in_order))
+    by_amount = sorted(rows, key=lambda row: (-row[1], row[0]))
+    totals = list(accumulate(amount for _, amount in by_amount))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         amounts = frame(spark, "id int, amount int", rows)
         ranked = rank_all(amounts, [F.desc("amount"), F.asc("id")], "place", total=F.col("amount"))
         found = rows_of(ranked, "place", "id", "total", "total_overall")
-    assert found == [(n + 1, in_order[n][0], totals[n], totals[-1]) for n in range(len(rows))]
+    assert found == [(n + 1, by_amount[n][0], totals[n], totals[-1]) for n in range(len(rows))]
 
 
 def test_lower_median(spark, dice):
@@ -102,6 +103,23 @@ def test_merging_snapshots_one_by_one_equals_replaying_them(spark, dice):
     assert versions == rows_of(scd2_snapshot(frame(spark, HISTORY, versions), current, "id", ["size"], day))
 
 
+def test_condensed_snapshots_keep_every_change_among_rivals_and_gaps(spark, dice):
+    days = [days_on(number) for number in range(-10, 30)]
+    rows = [(key, dice.choice([1, 2, 2, 3, None]), day) for day in days for key in dice.choices("abcde", k=9)]
+    rivals = defaultdict(list)
+    for key, size, day in rows:
+        rivals[key, day].append(size)
+    winners = {slot: min(sizes, key=lambda size: (size is None, size)) for slot, sizes in rivals.items()}
+    expected = {
+        (key, size, day)
+        for (key, day), size in winners.items()
+        if day.weekday() == 0 or winners.get((key, day - timedelta(days=1)), "absent") != size
+    }
+    condensed = condense_snapshots(frame(spark, "id string, size int, day date", rows), "id", ["size"], "day")
+    assert rows_of(condensed) == in_order(expected)
+    assert len(expected) < len(winners)
+
+
 def test_a_change_cannot_predate_the_version_it_closes(spark):
     history = frame(spark, HISTORY, [("a", 1, at("12:00"), None)])
     current = frame(spark, "id string, size int", [("a", 2)])

@@ -5,10 +5,11 @@ from __future__ import annotations
 from bisect import bisect_left, bisect_right
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import database, frame, rows_of
 from tillstar.definitions import definition
-from tillstar.quality import queries
+from tillstar.quality import queries, sketches
 from tillstar.quality.suite import STAR_CHECKS, Check, quality_report
 
 
@@ -95,6 +96,18 @@ def test_frequent_skus(spark, awkward_dir):
         assert (estimate, total_events) == (pytest.approx(events[sku], abs=0.0005 * total), total)
 
 
+def test_sketches_of_many_tasks_are_merged_in_two_levels(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "TASKS_PER_MERGE", 3)
+    one_hot_sku = "string(if(id % 3 = 0, 0, id)) AS sku"
+    rows = spark.range(0, 90_000, 1, 8).selectExpr(one_hot_sku, "nullif(id, 7) AS id")
+    assert rows_of(sketches.profile_columns(rows)) == [
+        ("id", 90_000, 1, roughly(89_999)),
+        ("sku", 90_000, 0, roughly(60_001)),
+    ]
+    frequent = sketches.frequent_values(rows, F.col("sku"), min_share=0.0015)
+    assert rows_of(frequent) == [("0", pytest.approx(30_000, abs=45), 90_000)]
+
+
 def test_estimates_of_empty_tables(spark, empty_dir):
     assert queries.approx_frequent_skus(spark, empty_dir).collect() == []
     assert {row[2:] for row in queries.approx_raw_profile(spark, empty_dir).collect()} == {(0, 0, 0)}

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import DAY, plan_of, settings
+from tests.support import DAY, assert_matches_definition, plan_of, settings
+from tillstar.analytics.queries import store_performance_index
 from tillstar.models import facts, queries
 from tillstar.models.catalog import Models
 from tillstar.operators.itemsets import frequent_itemsets
@@ -12,6 +13,7 @@ from tillstar.operators.joins import fits_broadcast
 from tillstar.quality.queries import price_outliers
 from tillstar.reports.queries import category_share, revenue_rollup, top_products
 from tillstar.schemas import SALES
+from tillstar.session import configure
 from tillstar.streaming.runner import CATCH_UP, start_job, stream_parquet
 
 NOTHING_IS_SMALL = {
@@ -111,3 +113,14 @@ def test_a_huge_basket_does_not_cost_the_square_of_its_width(spark):
 def test_iterative_jobs_broadcast_only_what_is_measured_to_fit(spark, limit, fits):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
         assert fits_broadcast(spark.range(100), "id") is fits
+
+
+def test_the_store_index_is_the_same_when_nothing_can_be_broadcast(spark, awkward_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        indexes = store_performance_index(spark, awkward_dir)
+    assert_matches_definition(indexes, "store_performance_index", awkward_dir)
+
+
+def test_the_tuning_of_a_cluster_is_left_alone(spark):
+    with settings(spark, {"spark.sql.files.openCostInBytes": "16m"}):
+        assert configure(spark).conf.get("spark.sql.files.openCostInBytes") == "16m"

@@ -1,8 +1,9 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import sys
-from decimal import Context, Decimal, localcontext
+from decimal import ROUND_HALF_UP, Context, Decimal, localcontext
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import DAY, at, count, days_on, event, frame, product, rows_of, sale, write_inputs
 from tillstar.functions import money
 from tillstar.functions.text import strip
-from tillstar.models import staging
+from tillstar.models import measures, staging
 from tillstar.models.catalog import Models
 
 
@@ -39,6 +40,23 @@ def test_money_products_are_exact(spark):
             assert result == number * amount
 
 
+@pytest.mark.parametrize("stage", [staging.latest_sales, staging.stg_sales])
+def test_line_amounts_are_exact_for_ordinary_and_for_huge_values(spark, stage):
+    dice = random.Random(11)
+    edges = [0.0, 999_999.999999999, 999_999.9999999996, 1e6, -999_999.999999999, 1_000_000.000000001]
+    amounts = [*edges * 50, *[dice.uniform(-1, 1) * 10 ** dice.randint(-9, 12) for _ in range(2000)]]
+    counts = [0, 1, 3, 900, -900, 901, 10**9 + 7]
+    lines = {str(n): (dice.choice(counts), *dice.choices(amounts, k=2)) for n in range(4000)}
+    raw = [sale(key, qty=qty, price=price, discount=off) for key, (qty, price, off) in lines.items()]
+    measured = measures.sales_measures(stage(frame(spark, "raw_sales", raw))).collect()
+    assert len(measured) == len(lines)
+    with localcontext(Context(prec=60, rounding=ROUND_HALF_UP)):
+        for row in measured:
+            qty, *doubles = lines[row.transaction_id]
+            price, discount = (Decimal(repr(value)).quantize(Decimal("1e-9")) for value in doubles)
+            assert row[-4:] == (price, discount, qty * price, qty * price - discount)
+
+
 @pytest.mark.parametrize("price", [float("nan"), float("-inf"), 1e29])
 def test_unusable_amount_fails_the_job(spark, price):
     with pytest.raises(PySparkException):

@@ -121,6 +121,16 @@ def test_a_late_return_withdraws_an_alert(spark, queue, tmp_path):
     assert job.result().isEmpty()
 
 
+def test_stock_runs_down_across_restarts_and_alerts_only_once(spark, queue, tmp_path):
+    inventory = frame(spark, "raw_inventory", [count(23, days_on(-1))])
+    for clock in ("09:00", "12:00", "15:00"):
+        queue.publish(clock, payload(clock, qty=2, time=at(clock)))
+        job = LowStockAlerts(spark, str(tmp_path / "job"), inventory)
+        job.start(queue.path).awaitTermination()
+    assert rows_of(job.result()) == [("S1", "A", 23, at("12:00"), 19)]
+    assert rows_of(job.levels.read(), "units_sold") == [(6,)]
+
+
 def test_a_running_job_takes_any_stream_and_sets_untimely_events_aside(spark, queue, tmp_path):
     job = StoreRevenue(spark, str(tmp_path / "job"))
     queue.publish("10:00", payload("late", time=at("08:00")), payload("untimed", time=None))

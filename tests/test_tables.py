@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,6 +55,15 @@ def test_an_upsert_moves_a_row_between_days_and_leaves_other_days_alone(table, r
     assert table.read([None]).inputFiles() == untouched
 
 
+def test_an_upsert_whose_keys_fix_the_day_reads_no_other_day(table, rows):
+    table.append(rows(("a", 5, DAY), ("b", 5, None), ("c", 5, NEXT_DAY)))
+    # Made unreadable for the test, so that a scan of this day would fail.
+    (other_day,) = table.read([NEXT_DAY]).inputFiles()
+    Path(urlparse(other_day).path).write_bytes(b"not Parquet")
+    upsert(table, rows(("a", 4, DAY), ("b", 3, None)), ["id"], precedence=F.col("units"), same_day=True)
+    assert rows_of(table.read([DAY, None])) == [("a", 4, DAY), ("b", 3, None)]
+
+
 def test_a_run_of_corrections_does_not_carry_settled_rows_along(table, rows):
     table.append(rows(("a", 1, DAY), ("b", 1, DAY)))
     upsert(table, rows(("b", 2, DAY), ("c", 1, DAY)), ["id"])

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,18 +37,28 @@ def store_day_anomalies(sales: DataFrame, max_score: float = 3.0) -> DataFrame:
     )
 
 
-def _refit(positions: DataFrame, factors: DataFrame, given: str, wanted: str, small: bool) -> DataFrame:
-    """The `factor` of each `wanted` that explains its units, with the factors of `given` held still."""
-    factors = factors.select(given, "factor")
-    return (
-        attach(positions, F.broadcast(factors) if small else factors, [given])
-        .groupBy(wanted)
-        .agg(
-            F.count("*").alias("position_count"),
-            *sums("stocked_days", "units"),
-            F.expr("coalesce(try_divide(sum(units), sum(stocked_days * factor)), 0D) AS factor"),
-        )
-    )
+@contextmanager
+def _fitter(positions: DataFrame, given: str, wanted: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function from the `factor` of each `given` to the `factor` of each `wanted` that explains its units.
+
+    If the given keys are few enough to broadcast, no wanted key can have many positions. These
+    are then arranged by it once, and no fit needs a shuffle.
+    """
+    few = fits_broadcast(positions.select(given).distinct(), given)
+    arranged = positions.repartition(wanted) if few else positions
+    figures = [
+        F.count("*").alias("position_count"),
+        *sums("stocked_days", "units"),
+        F.expr("coalesce(try_divide(sum(units), sum(stocked_days * factor)), 0D) AS factor"),
+    ]
+
+    def fit(factors: DataFrame) -> DataFrame:
+        factors = factors.select(given, "factor")
+        weighted = attach(arranged, F.broadcast(factors) if few else factors, [given])
+        return weighted.groupBy(wanted).agg(*figures)
+
+    with cached(arranged) if few else nullcontext():
+        yield fit
 
 
 def store_performance_index(position_days: DataFrame, iterations: int = 10) -> DataFrame:
@@ -54,17 +67,15 @@ def store_performance_index(position_days: DataFrame, iterations: int = 10) -> D
     Units per stocked day are modelled as a product's rate times a store's index. The two are
     fitted in turn (iterative proportional fitting), starting from an index of 1.
     """
-    totals = (
+    positions = cut_lineage(
         position_days.where("units_on_hand > 0")
         .groupBy(*POSITION)
         .agg(F.count("*").alias("stocked_days"), F.expr("greatest(sum(units), 0) AS units"))
     )
-    with cached(totals) as positions:
-        small = {key: fits_broadcast(positions.select(key).distinct(), key) for key in POSITION}
-        stores = positions.select("store_id").distinct().withColumn("factor", F.lit(1.0))
+    stores = positions.select("store_id").distinct().withColumn("factor", F.lit(1.0))
+    with _fitter(positions, "store_id", "sku") as rates, _fitter(positions, "sku", "store_id") as indexes:
         for done in range(1, iterations + 1):
-            rates = _refit(positions, stores, "store_id", "sku", small["store_id"])
-            stores = _refit(positions, rates, "sku", "store_id", small["sku"])
+            stores = indexes(rates(stores))
             if done % _ITERATIONS_PER_CUT == 0 or done == iterations:
                 stores = cut_lineage(stores)
     return stores.withColumnRenamed("factor", "performance_index")

@@ -138,6 +138,14 @@ def merge_sales(warehouse: str, table: str, day: date) -> None:
     incremental.merge_new_loads(incremental.sales_table(spark, table), raw_sales, **dimensions, through=day)
 
 
+def merge_stock(warehouse: str, table: str, day: date) -> None:
+    """Merge the stock counts loaded up to a day into a fact, reading only the days they report on."""
+    spark = build_session()
+    dimensions = build.Warehouse(spark, warehouse).read("dim_product", "dim_date")
+    counts = scan_raw(spark, warehouse, "raw_inventory")
+    incremental.merge_new_counts(incremental.stock_table(spark, table), counts, **dimensions, through=day)
+
+
 def publish_dashboard(warehouse: str, site: str, top_limit: int | None, risk_limit: int) -> None:
     """Write the seven dashboard reports of a built warehouse as JSON."""
     spark = build_session()
@@ -174,6 +182,7 @@ _COMMANDS = {
     "live": (follow_messages, ["job", "messages", "warehouse", "output", "--every"]),
     "build": (build_models, ["warehouse", "--raw", "--keep-sales", "--strict"]),
     "merge-sales": (merge_sales, ["warehouse", "table", "day"]),
+    "merge-stock": (merge_stock, ["warehouse", "table", "day"]),
     "dashboard": (publish_dashboard, ["warehouse", "site", "--top-limit", "--risk-limit"]),
     "refresh": (refresh_all, ["landing", "messages", "warehouse", "--raw"]),
     "compact": (compact_table, ["table"]),

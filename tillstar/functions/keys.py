@@ -6,15 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NULL_MARKER = "<null>"
+# The fixed-width spelling that a time has inside a key.
+KEY_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
-def surrogate_key(*parts: Column | str) -> Column:
-    """The MD5 hex of the parts as text, joined by '-'. Any run on any cluster gives the same key."""
-    columns = [F.col(part) if isinstance(part, str) else part for part in parts]
-    texts = [F.coalesce(column.cast("string"), F.lit(NULL_MARKER)) for column in columns]
-    return F.md5(F.concat_ws("-", *texts))
-
-
-def timestamp_text(time: Column | str) -> Column:
-    """The fixed-width spelling that a time has inside a key."""
-    return F.date_format(time, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+def surrogate_key(*parts: str) -> Column:
+    """The MD5 hex of columns or SQL expressions as text, joined by '-'. Any run gives the same key."""
+    texts = ", ".join(f"coalesce(string({part}), '{NULL_MARKER}')" for part in parts)
+    return F.expr(f"md5(concat_ws('-', {texts}))")

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 MONEY = "decimal(38,9)"
 _TERM = "decimal(37,9)"
 _TOO_LARGE = 1e29
+# Within these bounds a double holds an amount's billionths exactly, and those of a line fit 18 digits.
+_ORDINARY_AMOUNT = 10**6
+_ORDINARY_COUNT = 900
 
 
 def zero() -> Column:
@@ -43,6 +46,37 @@ def times(count: Column, amount: Column) -> Column:
     return F.when(F.abs(amount) < 10**9, factor * amount.cast("decimal(18,9)")).otherwise(in_parts)
 
 
+def _is_ordinary(amount: str) -> str:
+    return f"abs({amount}) < {_ORDINARY_AMOUNT}"
+
+
+def _billionths(amount: str) -> str:
+    return f"bigint(rint({amount} * 1e9))"
+
+
+def _from_billionths(billionths: str, ordinary: str, otherwise: Column) -> Column:
+    """Whole billionths are far cheaper to calculate with than decimals, and serve the `ordinary` rows."""
+    amount = F.expr(f"cast({billionths} AS decimal(18,0)) * cast(1e-9 AS decimal(19,9))")
+    return F.when(F.expr(ordinary), amount).otherwise(otherwise)
+
+
+def exact(amount: str) -> Column:
+    """A column that has no more than `nine_decimals`, as money."""
+    return _from_billionths(_billionths(amount), _is_ordinary(amount), F.expr(f"{amount}::{MONEY}"))
+
+
+def gross_and_net(count: str, price: str, discount: str) -> tuple[Column, Column]:
+    """Count times price, and that less the discount, for columns with no more than `nine_decimals`."""
+    few = f"{count} BETWEEN -{_ORDINARY_COUNT} AND {_ORDINARY_COUNT}"
+    ordinary = f"{few} AND {_is_ordinary(price)} AND {_is_ordinary(discount)}"
+    value = f"{count} * {_billionths(price)}"
+    gross = times(F.col(count), F.expr(f"{price}::{MONEY}"))
+    return (
+        _from_billionths(value, ordinary, gross),
+        _from_billionths(f"{value} - {_billionths(discount)}", ordinary, minus(gross, F.col(discount))),
+    )
+
+
 def ratio(part: Column, whole: Column) -> Column:
     """The quotient as a double, null where `whole` is zero. Decimal division would keep six places."""
     return F.try_divide(part.cast("double"), whole.cast("double"))

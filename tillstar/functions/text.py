@@ -32,7 +32,7 @@ def strip(column: str) -> Column:
     Most values start and end with visible ASCII, which is much quicker to see than to trim.
     """
     bare = f"{column} BETWEEN '!' AND '~' AND substring(binary({column}), -1) BETWEEN X'21' AND X'7E'"
-    return F.when(F.expr(bare), F.col(column)).otherwise(F.btrim(column, F.lit(WHITE_SPACE)))
+    return F.expr(f"if({bare}, {column}, btrim({column}, '{WHITE_SPACE}'))")
 
 
 def normal_sku(sku: str) -> Column:

@@ -40,13 +40,18 @@ class Models:
     def raw_product_master(self) -> DataFrame:
         return scan_raw(self.spark, self.folder, "raw_product_master")
 
+    @cached_property
+    def latest_sales(self) -> DataFrame:
+        """The rows behind every model of batch transactions, and so the ones to cache."""
+        return staging.latest_sales(self.raw_sales)
+
     @cached_property
     def stg_sales(self) -> DataFrame:
-        return staging.stg_sales(self.raw_sales)
+        return staging.as_money(self.latest_sales)
 
     @cached_property
     def stg_sales_by_line(self) -> DataFrame:
-        lines = staging.stg_sales(self.raw_sales, staging.SALE_LINE)
+        lines = staging.latest_sales(self.raw_sales, staging.SALE_LINE)
         return measures.with_amounts(lines).drop("gross_amount")
 
     @cached_property
@@ -67,11 +72,11 @@ class Models:
 
     @cached_property
     def int_sales_enriched(self) -> DataFrame:
-        return measures.sales_measures(self.stg_sales)
+        return measures.sales_measures(self.latest_sales)
 
     @cached_property
     def int_stream_enriched(self) -> DataFrame:
-        return measures.pos_measures(self.stg_stream_pos)
+        return measures.pos_measures(staging.latest_events(self.raw_stream_pos))
 
     @cached_property
     def sales_measures(self) -> DataFrame:
@@ -97,7 +102,7 @@ class Models:
     @cached_property
     def dim_store(self) -> DataFrame:
         # Settling recounts never removes a store, so the largest table needs no shuffle here.
-        return dimensions.dim_store(self.stg_sales, self.clean_inventory)
+        return dimensions.dim_store(self.latest_sales, self.clean_inventory)
 
     @cached_property
     def product_history(self) -> DataFrame:
@@ -128,9 +133,7 @@ class Models:
 
     @cached_property
     def fct_sales_unified(self) -> DataFrame:
-        return facts.fct_sales_unified(
-            self.int_sales_enriched, self.int_stream_enriched, self.dim_product, self.dim_store, self.dim_date
-        )
+        return self.keyed_sales.select(*facts.UNIFIED_COLUMNS)
 
     @cached_property
     def fct_inventory(self) -> DataFrame:

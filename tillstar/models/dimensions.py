@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.days import CALENDAR_END, CALENDAR_START, is_weekend
-from tillstar.functions.keys import surrogate_key, timestamp_text
-from tillstar.models.staging import PRODUCT_ATTRIBUTES, clean_product, stg_product_files
+from tillstar.functions.keys import KEY_TIME_FORMAT, surrogate_key
+from tillstar.models.staging import PRODUCT_ATTRIBUTES, clean_product
 from tillstar.operators.dedup import keep_first, smallest
 from tillstar.operators.frames import stack
-from tillstar.operators.history import replay_snapshots
+from tillstar.operators.history import condense_snapshots, replay_snapshots
 
 
 def date_spine(spark: SparkSession, start: date = CALENDAR_START, end: date = CALENDAR_END) -> DataFrame:
@@ -47,9 +47,14 @@ def dim_store(*tables: DataFrame) -> DataFrame:
     return store_ids(*tables).select(surrogate_key("store_id").alias("store_key"), "store_id")
 
 
+def _product_listings(raw: DataFrame) -> DataFrame:
+    """The cleaned rows of the daily files that may open a version."""
+    return condense_snapshots(clean_product(raw), "sku", PRODUCT_ATTRIBUTES, "load_date")
+
+
 def product_history(raw: DataFrame) -> DataFrame:
     """Every version of every product, from all the daily product files."""
-    return replay_snapshots(stg_product_files(raw), "sku", PRODUCT_ATTRIBUTES, "load_date")
+    return replay_snapshots(_product_listings(raw), "sku", PRODUCT_ATTRIBUTES, "load_date")
 
 
 def extend_product_history(stored: DataFrame, raw: DataFrame) -> DataFrame:
@@ -60,14 +65,14 @@ def extend_product_history(stored: DataFrame, raw: DataFrame) -> DataFrame:
     """
     first, last = (raw.agg(end("load_date")).scalar() for end in (F.min, F.max))
     outside = stored.where(first.isNull() | ~F.to_date("valid_from").between(first, last))
-    files = stg_product_files(raw).withColumn("valid_from", F.col("load_date").cast("timestamp"))
+    files = _product_listings(raw).withColumn("valid_from", F.col("load_date").cast("timestamp"))
     return replay_snapshots(stack([outside, files]), "sku", PRODUCT_ATTRIBUTES, "valid_from")
 
 
 def dim_product(history: DataFrame) -> DataFrame:
     """The product history with a key for each version."""
     return history.select(
-        surrogate_key("sku", timestamp_text("valid_from")).alias("product_key"),
+        surrogate_key("sku", f"date_format(valid_from, '{KEY_TIME_FORMAT}')").alias("product_key"),
         "sku",
         *PRODUCT_ATTRIBUTES,
         "valid_from",

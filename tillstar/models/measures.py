@@ -12,10 +12,12 @@ from tillstar.operators.frames import labelled
 
 
 def with_amounts(sales: DataFrame) -> DataFrame:
-    """Add `gross_amount` and `net_amount`. The discount counts once per line, not per unit."""
-    gross = money.times(F.col("quantity"), F.col("unit_price"))
-    net = money.minus(F.col("gross_amount"), F.col("discount_amount"))
-    return sales.withColumn("gross_amount", gross).withColumn("net_amount", net)
+    """Cleaned or staged sales with exact amounts, among them `gross_amount` and `net_amount`.
+
+    The discount counts once per line, not per unit.
+    """
+    gross, net = money.gross_and_net("quantity", "unit_price", "discount_amount")
+    return as_money(sales.withColumns({"gross_amount": gross, "net_amount": net}))
 
 
 def sales_measures(staged: DataFrame) -> DataFrame:
@@ -24,9 +26,14 @@ def sales_measures(staged: DataFrame) -> DataFrame:
     return with_amounts(staged.select(*columns))
 
 
+def _undiscounted(events: DataFrame) -> DataFrame:
+    """Terminals report no discounts."""
+    return events.withColumn("discount_amount", F.lit(0.0))
+
+
 def pos_measures(staged: DataFrame) -> DataFrame:
-    """Staged stream sales with their amounts. Terminals report no discounts."""
-    return sales_measures(staged.withColumn("discount_amount", money.zero()))
+    """Staged stream sales with their amounts."""
+    return sales_measures(_undiscounted(staged))
 
 
 def from_source(sales: DataFrame, source_type: str) -> DataFrame:
@@ -45,5 +52,5 @@ def reconcile_sales(batch: DataFrame, stream: DataFrame) -> DataFrame:
     The inputs only need to be cleaned. One shuffle removes each source's duplicates and decides
     between the sources, where 'batch' sorts before 'stream'.
     """
-    both = union_sales(batch, stream.withColumn("discount_amount", F.lit(0.0)))
-    return with_amounts(as_money(keep_first(both, TRANSACTION, ["source_type", *latest_sale_first()])))
+    both = union_sales(batch, _undiscounted(stream))
+    return with_amounts(keep_first(both, TRANSACTION, ["source_type", *latest_sale_first()]))

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.money import MONEY, nine_decimals
+from tillstar.functions.money import exact, nine_decimals
 from tillstar.functions.text import normal_sku, strip
 from tillstar.operators.dedup import keep_first, smallest
 
@@ -30,10 +30,19 @@ def latest_sale_first(ties: Sequence[str] = SALE_TIES) -> list[Column]:
     return [F.desc_nulls_last("sold_at"), *smallest(*ties)]
 
 
+def _nulls_last(*terms: str) -> Column:
+    """One value that compares as the terms do in turn, ascending with nulls last."""
+    return F.expr(f"struct({', '.join(f'{term} IS NULL, {term}' for term in terms)})")
+
+
 def sale_precedence() -> Column:
     """`latest_sale_first` as one comparable value: of two rival rows, the smaller wins."""
-    terms = [-F.unix_micros("sold_at"), *map(F.col, SALE_TIES)]
-    return F.struct(*[part for term in terms for part in (term.isNull(), term)])
+    return _nulls_last("-unix_micros(sold_at)", *SALE_TIES)
+
+
+def count_precedence() -> Column:
+    """The same for rival stock counts."""
+    return _nulls_last(*COUNT_TIES)
 
 
 def drop_missing_keys(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -106,7 +115,7 @@ def clean_product(raw: DataFrame) -> DataFrame:
 def as_money(sales: DataFrame) -> DataFrame:
     """Cleaned sales with their price, and their discount if they have one, as exact decimals."""
     amounts = [column for column in ("unit_price", "discount_amount") if column in sales.columns]
-    return sales.withColumns({column: F.col(column).cast(MONEY) for column in amounts})
+    return sales.withColumns({column: exact(column) for column in amounts})
 
 
 def newest_file(raw: DataFrame) -> DataFrame:
@@ -114,14 +123,24 @@ def newest_file(raw: DataFrame) -> DataFrame:
     return raw.where(F.col("load_date") == raw.agg(F.max("load_date")).scalar())
 
 
+def latest_sales(raw: DataFrame, keys: Sequence[str] = TRANSACTION) -> DataFrame:
+    """The latest cleaned row of each transaction, or with `keys=SALE_LINE` of each product in it."""
+    return keep_first(clean_sales(raw), keys, latest_sale_first())
+
+
+def latest_events(raw: DataFrame) -> DataFrame:
+    """The latest cleaned event of each transaction, over the whole history of the stream."""
+    return keep_first(clean_pos(raw), TRANSACTION, latest_sale_first(POS_TIES))
+
+
 def stg_sales(raw: DataFrame, keys: Sequence[str] = TRANSACTION) -> DataFrame:
-    """The latest row of each transaction, or with `keys=SALE_LINE` of each product in it."""
-    return as_money(keep_first(clean_sales(raw), keys, latest_sale_first()))
+    """The `latest_sales` with exact amounts."""
+    return as_money(latest_sales(raw, keys))
 
 
 def stg_stream_pos(raw: DataFrame) -> DataFrame:
-    """The latest landed event of each transaction, over the whole history of the stream."""
-    return as_money(keep_first(clean_pos(raw), TRANSACTION, latest_sale_first(POS_TIES)))
+    """The `latest_events` with exact prices."""
+    return as_money(latest_events(raw))
 
 
 def stg_inventory(raw: DataFrame) -> DataFrame:
@@ -129,11 +148,7 @@ def stg_inventory(raw: DataFrame) -> DataFrame:
     return keep_first(clean_inventory(raw), STOCK_COUNT, smallest(*COUNT_TIES))
 
 
-def stg_product_files(raw: DataFrame) -> DataFrame:
-    """One row per sku in each daily product file."""
-    return keep_first(clean_product(raw), ["sku", "load_date"], smallest(*PRODUCT_ATTRIBUTES))
-
-
 def stg_product(raw: DataFrame) -> DataFrame:
     """One row per sku in the newest product file."""
-    return stg_product_files(newest_file(raw)).drop("load_date")
+    newest = clean_product(newest_file(raw)).drop("load_date")
+    return keep_first(newest, ["sku"], smallest(*PRODUCT_ATTRIBUTES))

@@ -11,12 +11,36 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.operators.dedup import keep_first, smallest
+
 
 def _instant(as_of: date) -> Column:
     """A date stands for its midnight, and a time without a zone is in UTC."""
     return F.lit(as_of.isoformat()).cast("timestamp")
 
 
+def condense_snapshots(rows: DataFrame, key: str, tracked: Sequence[str], day: str) -> DataFrame:
+    """The smallest row of each key and `day`, unless it repeats the day before within the same week.
+
+    Daily snapshots mostly repeat each other, so equal rows of a week are folded into one, with a bit
+    for each day, before anything is sorted. Of rivals for the same set of days only the smallest can
+    win, which leaves even a hot key at most 127 rows a week.
+    """
+    folded = rows.groupBy(key, *tracked, F.trunc(day, "week").alias("_week")).agg(
+        F.expr(f"bit_or(shiftleft(1, weekday({day}))) AS _days")
+    )
+    order = smallest(*tracked)
+    smaller = Window.partitionBy(key, "_week").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        keep_first(folded, [key, "_week", "_days"], order)
+        .repartition(key)
+        .withColumn("_lost", F.bit_or("_days").over(smaller))
+        .selectExpr("*", "_days & ~coalesce(_lost, 0) AS _won", "explode(sequence(0, 6)) AS _weekday")
+        .where("getbit(_won & ~shiftleft(_won, 1), _weekday) = 1")
+        .selectExpr(key, *tracked, f"date_add(_week, _weekday) AS {day}")
+    )
+
+
 def replay_snapshots(snapshots: DataFrame, key: str, tracked: Sequence[str], taken_at: str) -> DataFrame:
     """The history that merging the snapshots one by one would give, in a single pass.
 

@@ -81,7 +81,7 @@ def build_star(
     With `incremental`, the batch sales fact keeps its rows and takes only newer sales, which suits
     raw tables that hold just the latest day.
     """
-    with cached(models.stg_sales):
+    with cached(models.latest_sales):
         products, stores, days = run_together(
             warehouse.spark,
             partial(_store_products, models, warehouse),

@@ -1,4 +1,4 @@
-"""Keeping the product history and the sales facts current without rebuilding them."""
+"""Keeping the product history and the facts current without rebuilding them."""
 
 from __future__ import annotations
 
@@ -25,6 +25,11 @@ def sales_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, "sale_date")
 
 
+def stock_table(spark: SparkSession, path: str) -> Table:
+    """A stored stock fact, partitioned by the day of the count."""
+    return Table(spark, path, "stock_date")
+
+
 def merge_product_snapshot(history: Table, products: DataFrame, as_of: date) -> None:
     """Merge a staged product file into the stored history, as of a date or time."""
     history.overwrite(scd2_snapshot(history.read(), products, "sku", staging.PRODUCT_ATTRIBUTES, as_of))
@@ -40,7 +45,7 @@ def newer_than_target(rows: DataFrame, target: DataFrame, time: str) -> DataFram
 
 
 def _batch_fact_rows(raw_sales: DataFrame, dim_product: DataFrame, dim_date: DataFrame) -> DataFrame:
-    sales = measures.sales_measures(staging.stg_sales(raw_sales))
+    sales = measures.sales_measures(staging.latest_sales(raw_sales))
     return facts.with_sale_date(facts.key_batch_sales(sales, dim_product, dim_date))
 
 
@@ -58,6 +63,16 @@ def merge_newer_sales(fact: Table, raw_sales: DataFrame, dim_product: DataFrame,
     upsert(fact, rows, ["sales_key"])
 
 
+def _unmerged_loads(fact: Table, raw: DataFrame, through: date) -> DataFrame | None:
+    """The raw rows loaded since the fact's last merge, up to `through`; None if it has got that far."""
+    merged = fact.notes.get("merged_through")
+    loaded = raw.where(F.col("load_date") <= through)
+    if merged is None:
+        return loaded
+    last_day = date.fromisoformat(merged)
+    return loaded.where(F.col("load_date") > last_day) if last_day < through else None
+
+
 def merge_new_loads(
     fact: Table, raw_sales: DataFrame, dim_product: DataFrame, dim_date: DataFrame, through: date
 ) -> None:
@@ -66,12 +81,10 @@ def merge_new_loads(
     An incoming sale replaces its transaction's row if staging would prefer it, so the fact equals
     a full rebuild however late rows come. The progress commits together with the rows.
     """
-    pending = F.col("load_date") <= through
-    if merged := fact.notes.get("merged_through"):
-        if date.fromisoformat(merged) >= through:
-            return
-        pending &= F.col("load_date") > date.fromisoformat(merged)
-    incoming = _batch_fact_rows(raw_sales.where(pending), dim_product, dim_date)
+    pending = _unmerged_loads(fact, raw_sales, through)
+    if pending is None:
+        return
+    incoming = _batch_fact_rows(pending, dim_product, dim_date)
     upsert(
         fact,
         incoming.withColumn("merged_on", F.lit(through)),
@@ -81,6 +94,27 @@ def merge_new_loads(
     )
 
 
+def merge_new_counts(
+    fact: Table, raw_inventory: DataFrame, dim_product: DataFrame, dim_date: DataFrame, through: date
+) -> None:
+    """Merge the stock counts that are not merged yet, up to the load date `through`.
+
+    A lower recount replaces the stored one, as in a full rebuild. A count never changes its day, so
+    only the days that the new loads report on are read, however long the history is.
+    """
+    pending = _unmerged_loads(fact, raw_inventory, through)
+    if pending is None:
+        return
+    upsert(
+        fact,
+        facts.dated_inventory(staging.stg_inventory(pending), dim_product, dim_date),
+        ["inventory_key"],
+        precedence=staging.count_precedence(),
+        same_day=True,
+        notes={"merged_through": through.isoformat()},
+    )
+
+
 def merge_reconciled(fact: Table, keyed_sales: DataFrame) -> None:
     """Merge one source's keyed sales into a fact with one row per transaction.
 

@@ -36,8 +36,8 @@ def _deliver(lines: DataFrame, output: str) -> Landing:
     return landing
 
 
-def _run_days(raw_sales: DataFrame) -> list[date]:
-    latest = latest_load_date(raw_sales) or CALENDAR_START
+def _run_days(raw: DataFrame) -> list[date]:
+    latest = latest_load_date(raw) or CALENDAR_START
     return [latest - timedelta(days=back) for back in RUN_SCHEDULE]
 
 
@@ -126,11 +126,21 @@ def fct_sales_late_merge(spark: SparkSession, data_dir: str, output: str | None
     return fact.read().select("transaction_id", *facts.SALES_COLUMNS, "merged_on")
 
 
+def fct_inventory_late_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The stock fact after three runs that each take only new loads, late files and recounts included."""
+    models = Models(spark, data_dir)
+    fact = incremental.stock_table(spark, output or new_folder(spark, "stock-merge"))
+    with cached(models.dim_product) as products:
+        for day in _run_days(models.raw_inventory):
+            incremental.merge_new_counts(fact, models.raw_inventory, products, models.dim_date, through=day)
+    return fact.read().select(*facts.INVENTORY_COLUMNS)
+
+
 def fct_sales_reconciled(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A fact of provisional stream sales with the official batch sales merged over them."""
     models = Models(spark, data_dir)
     fact = incremental.sales_table(spark, output or new_folder(spark, "reconciled-sales"))
-    with cached(models.stg_sales), cached(models.dim_product):
+    with cached(models.latest_sales), cached(models.dim_product):
         for source in ("stream", "batch"):
             incremental.merge_reconciled(fact, models.keyed_sales.where(F.col("source_type") == source))
     return fact.read().select("transaction_id", *facts.UNIFIED_COLUMNS)

@@ -39,18 +39,20 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows that lack a dimension key or their main measure."""
-    checked = {
-        "fct_sales": ("sales_key", "net_amount"),
-        "fct_sales_unified": ("sales_key", "net_amount"),
-        "fct_inventory": ("inventory_key", "units_on_hand"),
-    }
-    facts = Models(spark, data_dir).named(*checked)
-    return stack(
-        checks.check_not_null(facts[model], *DIMENSION_KEYS, measure).selectExpr(
-            f"'{model}' AS model", "column_name", f"{key} AS row_key"
-        )
-        for model, (key, measure) in checked.items()
+    models = Models(spark, data_dir)
+    sales = checks.check_not_null(models.keyed_sales, *DIMENSION_KEYS, "net_amount")
+    stock = checks.check_not_null(models.fct_inventory, *DIMENSION_KEYS, "units_on_hand")
+    # A batch sale differs between the two sales facts only in its key, so one pass checks both.
+    batch_key = F.when(F.col("source_type") == "batch", batch_sales_key())
+    row_keys = [
+        (sales, {"fct_sales": batch_key, "fct_sales_unified": F.col("sales_key")}),
+        (stock, {"fct_inventory": F.col("inventory_key")}),
+    ]
+    offenders = stack(
+        rows.withColumns(keys).unpivot("column_name", list(keys), "model", "row_key")
+        for rows, keys in row_keys
     )
+    return offenders.where("row_key IS NOT NULL").select("model", "column_name", "row_key")
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:

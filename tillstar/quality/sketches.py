@@ -15,6 +15,13 @@ DISTINCT_SKETCH_BITS = 14
 QUANTILE_ACCURACY = 5000
 # With this many counters, a frequency is off by at most 0.035% of all rows.
 FREQUENCY_COUNTERS = 10_000
+# A scan can have a million tasks, whose sketches are too many for one task to merge.
+TASKS_PER_MERGE = 1000
+
+
+def _per_task_group(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    """Aggregate the rows of every `TASKS_PER_MERGE` tasks, as the lower level of a merge in two levels."""
+    return rows.groupBy(F.expr(f"spark_partition_id() DIV {TASKS_PER_MERGE}")).agg(*aggregates)
 
 
 def _distinct_sketch(column: str) -> Column:
@@ -24,16 +31,21 @@ def _distinct_sketch(column: str) -> Column:
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Rows, nulls and estimated distinct values of every column, from one scan."""
+    summaries = [
+        F.struct(F.count(column).alias("filled"), _distinct_sketch(column).alias("sketch")).alias(column)
+        for column in rows.columns
+    ]
     profiles = [
         F.struct(
             F.lit(column).alias("column_name"),
-            F.expr("count(*) AS row_count"),
-            F.expr(f"count(*) - count({column}) AS null_count"),
-            F.hll_sketch_estimate(_distinct_sketch(column)).alias("approx_distinct"),
+            F.expr("coalesce(sum(_rows), 0) AS row_count"),
+            F.expr(f"coalesce(sum(_rows - {column}.filled), 0) AS null_count"),
+            F.expr(f"hll_sketch_estimate(hll_union_agg({column}.sketch)) AS approx_distinct"),
         )
         for column in rows.columns
     ]
-    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    parts = _per_task_group(rows, F.count("*").alias("_rows"), *summaries)
+    return parts.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
 
 def daily_summaries(sales: DataFrame) -> DataFrame:
@@ -81,9 +93,11 @@ def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFra
     """The values that hold an estimated `min_share` of the rows or more: `item`, `count` and `total`."""
     most_possible = int(1 / min_share) + 1
     counters = max(FREQUENCY_COUNTERS, 10 * most_possible)
+    sketch = F.expr(f"approx_top_k_accumulate(value, {counters}) AS sketch")
     return (
-        rows.select(value.alias("value"))
-        .selectExpr(f"approx_top_k(value, {most_possible}, {counters}) AS top", "count(*) AS total")
+        _per_task_group(rows.select(value.alias("value")), sketch, F.count("*").alias("total"))
+        .selectExpr(f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(total) AS total")
+        .selectExpr(f"approx_top_k_estimate(sketch, {most_possible}) AS top", "total")
         .selectExpr("inline(top)", "total")
         .where(F.col("count") >= F.col("total") * min_share)
     )

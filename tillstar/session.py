@@ -27,13 +27,22 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# Settings that only save time. They yield to any value that the session has been given.
+DEFAULT_SETTINGS = {
+    # Stock counts compress to a few bytes a row, so even a small file is worth several tasks.
+    "spark.sql.files.openCostInBytes": "256k",
+    # Listing a quarter's day folders is quicker than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    # Repeated runs and iterations generate the same code, which is then compiled only once.
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
 # Settings that only save time or space, and that a session can take only when it starts.
 START_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One build has more generated classes than the default cache holds, and most of them recur.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 
@@ -47,7 +56,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that results and plans depend on. Every reader in the library calls this."""
-    for name, value in REQUIRED_SETTINGS.items():
+    unset = {name: value for name, value in DEFAULT_SETTINGS.items() if spark.conf.get(name, None) is None}
+    for name, value in (REQUIRED_SETTINGS | unset).items():
         spark.conf.set(name, value)
     return spark
 

@@ -27,6 +27,12 @@ def _stored_alongside(table: Table, rows: DataFrame, time: str) -> DataFrame:
     return table.located(days).where(F.col(time).between(first, last))
 
 
+def _possible_rivals(table: Table, rows: DataFrame, key_time: str | None, same_day: bool) -> DataFrame:
+    if key_time:
+        return _stored_alongside(table, rows, key_time)
+    return table.located(distinct_days(rows, table.day_column) if same_day else None)
+
+
 def _contests(
     stored: DataFrame, rows: DataFrame, keys: Sequence[str], precedence: Column | None
 ) -> DataFrame:
@@ -44,14 +50,15 @@ def upsert(
     *,
     precedence: Column | None = None,
     key_time: str | None = None,
+    same_day: bool = False,
     batch: str | None = None,
     notes: dict | None = None,
 ) -> None:
     """Insert `rows`, which have distinct non-null keys, replacing the stored rows with the same key.
 
     With `precedence`, a row replaces a stored one only if its value is smaller. A replaced row may
-    lie on any day, so the keys of the whole table are scanned, unless `key_time` names a key
-    column that fixes the day.
+    lie on any day, so the keys of the whole table are scanned. With `same_day`, which promises that
+    the keys fix the day, only the days of `rows` are; with a key column `key_time`, only its span.
     """
     if table.has_batch(batch):
         return
@@ -59,7 +66,7 @@ def upsert(
         table.append(rows, batch, notes)
         return
     with cached(rows):
-        stored = _stored_alongside(table, rows, key_time) if key_time else table.located()
+        stored = _possible_rivals(table, rows, key_time, same_day)
         contests = _contests(stored, rows, keys, precedence).select(*keys, "_folder", "_beaten")
         with cached(contests):
             beaten = contests.where("_beaten")

@@ -7,18 +7,15 @@ from pyspark.sql import functions as F
 
 from tillstar.analytics.stock import RISK_THRESHOLD
 from tillstar.models.positions import POSITION, latest_counts
+from tillstar.operators.frames import stack, sums
 from tillstar.operators.joins import attach
 from tillstar.operators.series import running_totals
 from tillstar.sources.table import Table
 from tillstar.streaming.jobs import EventJob
 
-_ALERT_COLUMNS = {
-    "store_id": "string",
-    "sku": "string",
-    "opening_units": "bigint",
-    "alert_ts": "timestamp",
-    "units_left": "bigint",
-}
+_OPENING_COLUMNS = {"store_id": "string", "sku": "string", "opening_units": "bigint"}
+_LEVEL_COLUMNS = {**_OPENING_COLUMNS, "snapshot_date": "date", "units_sold": "bigint"}
+_ALERT_COLUMNS = {**_OPENING_COLUMNS, "alert_ts": "timestamp", "units_left": "bigint"}
 
 
 def watched_positions(inventory: DataFrame, threshold: int = RISK_THRESHOLD) -> DataFrame:
@@ -28,21 +25,38 @@ def watched_positions(inventory: DataFrame, threshold: int = RISK_THRESHOLD) ->
     return healthy.selectExpr(*POSITION, "snapshot_date", "units_on_hand AS opening_units")
 
 
-def first_alerts(events: DataFrame, watched: DataFrame, threshold: int = RISK_THRESHOLD) -> DataFrame:
-    """The first moment at which the sales since a position's count leave it below the threshold."""
-    counted = [*POSITION, "opening_units"]
+def _after_count(events: DataFrame, positions: DataFrame) -> DataFrame:
+    """The events that their position's opening count does not include yet, with the position's columns."""
+    return attach(events, positions, POSITION).where("to_date(event_ts) > snapshot_date")
+
+
+def run_down(levels: DataFrame, events: DataFrame, watched: DataFrame) -> DataFrame:
+    """The `units_sold` of each watched position since its count, once new events are added to `levels`."""
+    sold = _after_count(events, watched).withColumnRenamed("qty", "units_sold")
+    return stack([levels, sold]).groupBy(*_OPENING_COLUMNS, "snapshot_date").agg(*sums("units_sold"))
+
+
+def low_moments(recent: DataFrame, levels: DataFrame, threshold: int = RISK_THRESHOLD) -> DataFrame:
+    """Each `alert_ts` at which a recent event left its position below the threshold, with the `units_left`.
+
+    `recent` holds all events from some time on, and `levels` already counts them. The stock at a
+    moment is the present one plus what was sold afterwards, so no earlier event is needed.
+    """
     moments = (
-        attach(events, watched, POSITION)
-        .where("to_date(event_ts) > snapshot_date")
-        .groupBy(*counted, "event_ts")
-        .agg(F.sum("qty").alias("qty"))
+        _after_count(recent, levels).groupBy(*_OPENING_COLUMNS, "units_sold", "event_ts").agg(*sums("qty"))
     )
+    units_left = "opening_units - units_sold + (sold_overall - sold) AS units_left"
     return (
         running_totals(moments, POSITION, ["event_ts"], F.date_trunc("second", "event_ts"), sold=F.col("qty"))
-        .withColumn("units_left", F.expr("opening_units - sold"))
+        .selectExpr(*_OPENING_COLUMNS, "event_ts AS alert_ts", units_left)
         .where(F.col("units_left") < threshold)
-        .groupBy(*counted)
-        .agg(F.min("event_ts").alias("alert_ts"), F.min_by("units_left", "event_ts").alias("units_left"))
+    )
+
+
+def first_alerts(moments: DataFrame) -> DataFrame:
+    """The earliest of each position's low moments."""
+    return moments.groupBy(*_OPENING_COLUMNS).agg(
+        F.min("alert_ts").alias("alert_ts"), F.min_by("units_left", "alert_ts").alias("units_left")
     )
 
 
@@ -50,22 +64,28 @@ class LowStockAlerts(EventJob):
     """One alert per position. An event that arrives out of order moves or withdraws the alert.
 
     The opening counts are taken from the cleaned `inventory` on the first run and then stay, so
-    a restart measures against the same stock. Each new count starts a job in a new folder, which
-    also bounds the events that a micro-batch looks back on.
+    a restart measures against the same stock. To go by newer counts, start a job in a new folder.
+    A micro-batch looks back only as far as its own earliest event.
     """
 
     def __init__(self, spark: SparkSession, folder: str, inventory: DataFrame) -> None:
         super().__init__(spark, folder)
         self.alerts = Table(spark, f"{folder}/alerts", columns=_ALERT_COLUMNS)
+        self.levels = Table(spark, f"{folder}/levels", columns=_LEVEL_COLUMNS)
         self.watched = Table(spark, f"{folder}/watched")
         if not self.watched.exists():
             self.watched.overwrite(watched_positions(inventory))
 
     def fold(self, events: DataFrame, batch: str) -> None:
-        touched = events.select(*POSITION).distinct()
-        reviewed = first_alerts(self.events.read(), self.watched.read().join(touched, POSITION, "left_semi"))
-        standing = self.alerts.read().join(touched, POSITION, "left_anti")
-        self.alerts.overwrite(standing.unionByName(reviewed), batch)
+        first_day, micros = events.selectExpr("min(day)", "unix_micros(min(event_ts))").first()
+        if first_day is None:
+            return
+        since = F.timestamp_micros(F.lit(micros))
+        self.levels.overwrite(run_down(self.levels.read(), events, self.watched.read()), batch)
+        recent_days = [day for day in self.events.days() if day >= first_day]
+        recent = self.events.read(recent_days).where(F.col("event_ts") >= since)
+        standing = self.alerts.read().where(F.col("alert_ts") < since)
+        self.alerts.overwrite(first_alerts(stack([standing, low_moments(recent, self.levels.read())])), batch)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
