@@ -67,6 +67,10 @@ _COUNTS = [
     count(None, days_on(5)),
     count(19, days_on(6)),
     count(20, days_on(30)),
+    count(0, date(2026, 3, 31), sku="MONTH-END"),
+    count(8, date(2026, 3, 31), sku="MONTH-END", in_transit=99),
+    count(8, date(2026, 4, 1), sku="MONTH-END"),
+    count(0, date(2026, 2, 28), sku="MONTH-END"),
     count(5, None),
     count(4, None),
     count(7, date(2000, 1, 1)),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.support import DAY, assert_matches_definition, plan_of, settings
-from tillstar.analytics.queries import store_performance_index
+from tillstar.analytics.queries import sell_through_weekly, store_performance_index
 from tillstar.models import facts, queries
 from tillstar.models.catalog import Models
 from tillstar.operators.itemsets import frequent_itemsets
@@ -96,6 +96,10 @@ def test_branches_of_a_query_share_one_staging_of_the_sales(spark, sample_dir, q
     assert sum("raw_sales" in scan for scan in scans) == 1
 
 
+def test_weekly_sell_through_shuffles_the_stock_counts_once(spark, sample_dir):
+    assert plan_of(sell_through_weekly(spark, sample_dir)).count("Exchange hashpartitioning(store_id") == 1
+
+
 def test_a_top_list_needs_no_full_sort(spark, sample_dir):
     plan = plan_of(top_products(spark, sample_dir))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan

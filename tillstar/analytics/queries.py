@@ -34,7 +34,7 @@ def days_of_cover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stockout_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unbroken run of days on which a store was out of a product."""
-    return stock.stockout_episodes(Models(spark, data_dir).stg_inventory)
+    return stock.stockout_episodes(Models(spark, data_dir).clean_inventory)
 
 
 def lost_sales_estimate(spark: SparkSession, data_dir: str) -> DataFrame:

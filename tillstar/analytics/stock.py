@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.days import week_start
 from tillstar.models.positions import POSITION, latest_counts, usable_counts
+from tillstar.models.staging import settle_recounts
 from tillstar.operators.frames import subtotals, sums
 from tillstar.operators.joins import lookup
 from tillstar.operators.series import fill_days
@@ -37,7 +37,7 @@ def _sell_through() -> Column:
 def sell_through_weekly(position_days: DataFrame) -> DataFrame:
     """Per position and week, the share of the available units that were sold."""
     return (
-        position_days.groupBy(*POSITION, week_start("day").alias("week_start"))
+        position_days.groupBy(*POSITION, "week_start")
         .agg(
             F.expr("sum(units) AS units_sold"),
             F.expr("max_by(units_on_hand, nvl2(units_on_hand, day, NULL)) AS closing_on_hand"),
@@ -85,17 +85,13 @@ def days_of_cover(inventory: DataFrame, daily_sales: DataFrame) -> DataFrame:
     return recent_demand(inventory, daily_sales).drop("squared_units_28d").withColumns(cover)
 
 
-def stockout_episodes(staged: DataFrame) -> DataFrame:
-    """Each run of consecutive days on which a position had no stock, and how the run ended."""
+def _empty_runs(counts: DataFrame) -> DataFrame:
+    """The runs of days without stock. The lowest recount stands, so only empty counts need settling."""
     by_day = Window.partitionBy(*POSITION).orderBy("snapshot_date")
     # Along consecutive days, the date minus the row number stays the same.
     run = F.date_sub("snapshot_date", F.row_number().over(by_day))
-    outcome = """CASE WHEN next_count IS NULL THEN 'open'
-                      WHEN datediff(next_count, end_date) = 1 THEN 'restocked' ELSE 'gap' END"""
     return (
-        usable_counts(staged)
-        .withColumn("next_count", F.lead("snapshot_date").over(by_day))
-        .where("units_on_hand <= 0")
+        settle_recounts(counts.where("units_on_hand <= 0"))
         .withColumn("run", run)
         .groupBy(*POSITION, "run")
         .agg(
@@ -103,13 +99,29 @@ def stockout_episodes(staged: DataFrame) -> DataFrame:
             F.max("snapshot_date").alias("end_date"),
             F.count("*").alias("days_out"),
             F.max("units_in_transit").alias("max_in_transit"),
-            F.max_by("next_count", "snapshot_date").alias("next_count"),
         )
-        .withColumn("outcome", F.expr(outcome))
-        .drop("run", "next_count")
+        .drop("run")
     )
 
 
+def stockout_episodes(inventory: DataFrame) -> DataFrame:
+    """Each run of consecutive days on which a position had no stock, and how the run ended.
+
+    `inventory` only needs to be cleaned. Of the many stocked days all that matters is that they were
+    counted, which is kept as one bit per day of a month.
+    """
+    counts = usable_counts(inventory)
+    months = counts.groupBy(*POSITION, F.trunc("snapshot_date", "month").alias("month")).agg(
+        F.expr("bit_or(shiftleft(1L, dayofmonth(snapshot_date))) AS counted"),
+        F.max("snapshot_date").alias("last_count"),
+    )
+    next_day_counted = "month = trunc(end_date + 1, 'month') AND getbit(counted, day(end_date + 1)) = 1"
+    outcome = f"""CASE WHEN bool_or({next_day_counted}) THEN 'restocked'
+                       WHEN max(last_count) > end_date THEN 'gap' ELSE 'open' END"""
+    runs = _empty_runs(counts)
+    return runs.join(months, POSITION).groupBy(*runs.columns).agg(F.expr(outcome).alias("outcome"))
+
+
 def lost_sales_estimate(position_days: DataFrame) -> DataFrame:
     """The units a position would have sold on its out-of-stock days at the rate of its stocked days."""
     shortfall = "(out_days * stocked_units - out_units * stocked_days) / stocked_days"

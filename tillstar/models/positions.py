@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.days import in_calendar
+from tillstar.functions.days import in_calendar, week_start
 from tillstar.models.staging import COUNT_TIES
 from tillstar.operators.dedup import keep_first, smallest
 from tillstar.operators.frames import stack, sums
@@ -49,14 +49,26 @@ def position_days(inventory: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per position and `day` with a count or a sale: `units_on_hand` and `units` sold.
 
     `units_on_hand` is null on a day without a count. `inventory` only needs to be cleaned: the
-    one shuffle that pairs stock with sales also picks the lowest recount, as staging does.
+    one shuffle that pairs stock with sales also picks the lowest recount, as staging does. It goes
+    by position and `week_start`, so weekly figures need no further shuffle and longer ones a small one.
     """
     counted = usable_counts(inventory).selectExpr(
         *POSITION, "snapshot_date AS day", "units_on_hand", "0L AS units"
     )
     sold = _position_lines(lines).selectExpr(*POSITION, "sale_date AS day", "quantity AS units")
+    days = [
+        F.expr(
+            f"""struct(date_add(week_start, {weekday}) AS day,
+                       min(if(weekday = {weekday}, units_on_hand, NULL)) AS units_on_hand,
+                       sum(if(weekday = {weekday}, units, NULL)) AS units)"""
+        )
+        for weekday in range(7)
+    ]
     return (
         stack([counted, sold])
-        .groupBy(*POSITION, "day")
-        .agg(F.min("units_on_hand").alias("units_on_hand"), *sums("units"))
+        .withColumns({"week_start": week_start("day"), "weekday": F.weekday("day")})
+        .groupBy(*POSITION, "week_start")
+        .agg(F.array(*days).alias("days"))
+        .select(*POSITION, "week_start", F.inline("days"))
+        .where("units IS NOT NULL")
     )

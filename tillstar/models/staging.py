@@ -143,9 +143,14 @@ def stg_stream_pos(raw: DataFrame) -> DataFrame:
     return as_money(latest_events(raw))
 
 
+def settle_recounts(counts: DataFrame) -> DataFrame:
+    """One cleaned count per store, product and day. Where recounts disagree, the lowest stands."""
+    return keep_first(counts, STOCK_COUNT, smallest(*COUNT_TIES))
+
+
 def stg_inventory(raw: DataFrame) -> DataFrame:
-    """One count per store, product and day. Where recounts disagree, the lowest stands."""
-    return keep_first(clean_inventory(raw), STOCK_COUNT, smallest(*COUNT_TIES))
+    """The cleaned stock counts, with their recounts settled."""
+    return settle_recounts(clean_inventory(raw))
 
 
 def stg_product(raw: DataFrame) -> DataFrame:

@@ -57,8 +57,7 @@ def merge_newer_sales(fact: Table, raw_sales: DataFrame, dim_product: DataFrame,
     same rows because staging keeps a transaction's latest.
     """
     if fact.exists():
-        newest_days = {None, max(fact.days() - {None}, default=None)}
-        raw_sales = newer_than_target(raw_sales, fact.read(newest_days), "sold_at")
+        raw_sales = newer_than_target(raw_sales, fact.read_newest(), "sold_at")
     rows = _batch_fact_rows(raw_sales, dim_product, dim_date).select(*facts.SALES_COLUMNS, "sale_date")
     upsert(fact, rows, ["sales_key"])
 

@@ -25,7 +25,8 @@ def dashboard_reports(
     warehouse: Warehouse, top_limit: int | None = None, risk_limit: int | None = DASHBOARD_RISK_ROWS
 ) -> dict[str, DataFrame]:
     """The seven reports, all over the same versions of the stored facts and dimensions."""
-    sales, inventory, products, stores = warehouse.read(*DASHBOARD_FACTS, "dim_product", "dim_store").values()
+    sales, products, stores = warehouse.read("fct_sales_unified", "dim_product", "dim_store").values()
+    inventory = warehouse.table("fct_inventory").read_newest()
     stock = star_join(dashboard.latest_snapshot(inventory), dim_store=stores)
     return {
         "sales_summary": dashboard.sales_summary(sales),

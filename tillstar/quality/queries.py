@@ -10,6 +10,7 @@ from tillstar.models import staging
 from tillstar.models.catalog import Models
 from tillstar.models.facts import DIMENSION_KEYS, batch_sales_key, unified_sales_key
 from tillstar.operators.frames import labelled, stack
+from tillstar.operators.joins import attach
 from tillstar.quality import audits, checks, sketches, suite
 from tillstar.schemas import ACCEPTED_CATEGORIES, RAW_TABLES
 from tillstar.session import new_folder
@@ -58,10 +59,14 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The skus and stores that staged rows name but no dimension has."""
     models = Models(spark, data_dir)
+    # Recounts share their sku, so only the few counts of unknown skus have to be staged.
+    stray_counts = staging.settle_recounts(
+        attach(models.clean_inventory, models.known_skus, ["sku"], "left_anti")
+    )
     links = [
         ("stg_sales", "sku", models.stg_sales, models.known_skus),
         ("stg_stream_pos", "sku", models.stg_stream_pos, models.known_skus),
-        ("stg_inventory", "sku", models.stg_inventory, models.known_skus),
+        ("stg_inventory", "sku", stray_counts, models.known_skus),
         ("stg_stream_pos", "store_id", models.stg_stream_pos, models.dim_store),
     ]
     return stack(

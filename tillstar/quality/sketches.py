@@ -13,8 +13,8 @@ from tillstar.operators.frames import subtotals, sums
 DISTINCT_SKETCH_BITS = 14
 # A quantile's rank is off by about one part in this many.
 QUANTILE_ACCURACY = 5000
-# With this many counters, a frequency is off by at most 0.035% of all rows.
-FREQUENCY_COUNTERS = 10_000
+# With this many counters, a frequency is off by at most 0.025% of all rows.
+FREQUENCY_COUNTERS = 20_000
 # A scan can have a million tasks, whose sketches are too many for one task to merge.
 TASKS_PER_MERGE = 1000
 
@@ -91,13 +91,13 @@ def order_value_quantiles(sales: DataFrame) -> DataFrame:
 
 def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFrame:
     """The values that hold an estimated `min_share` of the rows or more: `item`, `count` and `total`."""
-    most_possible = int(1 / min_share) + 1
-    counters = max(FREQUENCY_COUNTERS, 10 * most_possible)
-    sketch = F.expr(f"approx_top_k_accumulate(value, {counters}) AS sketch")
+    counters = max(FREQUENCY_COUNTERS, int(20 / min_share))
+    tracked = F.expr(f"approx_top_k(value, {counters}, {counters}) AS tracked")
     return (
-        _per_task_group(rows.select(value.alias("value")), sketch, F.count("*").alias("total"))
-        .selectExpr(f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(total) AS total")
-        .selectExpr(f"approx_top_k_estimate(sketch, {most_possible}) AS top", "total")
-        .selectExpr("inline(top)", "total")
+        _per_task_group(rows.select(value.alias("value")), tracked)
+        .select(F.inline("tracked"))
+        .groupBy("item")
+        .agg(*sums("count"))
+        .withColumn("total", rows.agg(F.count("*")).scalar())
         .where(F.col("count") >= F.col("total") * min_share)
     )

@@ -113,6 +113,10 @@ class Table:
         """The current rows, or those of some days. Later writes do not change the result."""
         return self.located(days).drop("_folder")
 
+    def read_newest(self) -> DataFrame:
+        """The rows among which the latest must be: those of the last day, and those without a day."""
+        return self.read({None, max(self.days() - {None}, default=None)})
+
     def located(self, days: Iterable[Day] | None = None) -> DataFrame:
         """The same rows, each with the `_folder` that holds it."""
         folders = self._current().folders

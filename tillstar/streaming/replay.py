@@ -87,11 +87,7 @@ def unseen_events(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     event, so no other could change a sale.
     """
     latest = keep_first(candidates, ["transaction_id"], [F.desc_nulls_last("event_ts"), "message_id"])
-    rivals = (
-        stored.groupBy(*EVENT_KEY)
-        .agg(F.max("event_ts").alias("event_ts"))
-        .select("transaction_id", F.struct("event_ts", "window_start").alias("rival"))
-    )
+    rivals = stored.select("transaction_id", F.struct("event_ts", "window_start").alias("rival"))
     is_later = "event_ts IS NOT NULL AND (event_ts > rival.event_ts) IS NOT FALSE"
     covered = (
         attach(rivals, latest.select(*EVENT_KEY, "event_ts"), ["transaction_id"])
@@ -111,7 +107,8 @@ def replay_dead_letters(dead_letters: DataFrame, events: Table) -> DataFrame:
     repaired = cut_lineage(repair_messages(dead_letters))
     candidates, _ = route_dead_letters(repaired)
     events.append(unseen_events(with_publish_window(candidates), events.read()))
-    landed = events.read().where("message_id IS NOT NULL").selectExpr("message_id", "true AS landed")
+    stored_ids = events.read().selectExpr("message_id", "true AS landed")
+    landed = stored_ids.join(candidates, "message_id", "left_semi")
     outcome = "CASE WHEN landed THEN 'replayed' WHEN is_valid THEN 'already_counted' ELSE 'unrepairable' END"
     return repaired.join(landed, "message_id", "left").selectExpr(
         "message_id", "publish_ts", f"{outcome} AS outcome", "repairs", *POS_EVENT
