@@ -27,20 +27,25 @@ def _stored_alongside(table: Table, rows: DataFrame, time: str) -> DataFrame:
     return table.located(days).where(F.col(time).between(first, last))
 
 
-def _possible_rivals(table: Table, rows: DataFrame, key_time: str | None, same_day: bool) -> DataFrame:
-    if key_time:
-        return _stored_alongside(table, rows, key_time)
-    return table.located(distinct_days(rows, table.day_column) if same_day else None)
+def _folders_of(located: DataFrame) -> set[str]:
+    return {row[0] for row in located.select("_folder").distinct().collect()}
 
 
-def _contests(
-    stored: DataFrame, rows: DataFrame, keys: Sequence[str], precedence: Column | None
-) -> DataFrame:
-    """The stored rows that share a key with one of `rows`, and whether they are `_beaten` by it."""
-    if precedence is None:
-        return stored.join(rows.select(*keys), list(keys)).withColumn("_beaten", F.lit(True))
+def _near_keys(table: Table, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The stored rows in the folders that may share a key with `rows`.
+
+    To find those, only the key columns of the table are read, and only their hashes are shuffled.
+    """
+    digest = F.xxhash64(*keys).alias("_hash")
+    hits = table.located().select(digest, "_folder").join(rows.select(digest), "_hash", "left_semi")
+    return table.located_in(_folders_of(hits))
+
+
+def _contests(stored: DataFrame, rows: DataFrame, keys: list[str], precedence: Column) -> DataFrame:
+    """The keys that both sides have, the `_folder` of the stored row, and whether that is `_beaten`."""
     challengers = rows.select(*keys, precedence.alias("_challenger"))
-    return stored.join(challengers, list(keys)).withColumn("_beaten", F.col("_challenger") < precedence)
+    beaten = F.col("_challenger") < precedence
+    return stored.join(challengers, keys).select(*keys, "_folder", beaten.alias("_beaten"))
 
 
 def upsert(
@@ -65,15 +70,25 @@ def upsert(
     if not table.exists():
         table.append(rows, batch, notes)
         return
+    keys = list(keys)
+
+    def replace(folders: set[str], beaten: DataFrame, winners: DataFrame) -> None:
+        remaining = table.read_folders(folders).join(beaten, keys, "left_anti")
+        table.replace_folders(folders, remaining, winners, batch, notes)
+
     with cached(rows):
-        stored = _possible_rivals(table, rows, key_time, same_day)
-        contests = _contests(stored, rows, keys, precedence).select(*keys, "_folder", "_beaten")
-        with cached(contests):
+        if key_time:
+            stored = _stored_alongside(table, rows, key_time)
+        elif same_day:
+            stored = table.located(distinct_days(rows, table.day_column))
+        else:
+            stored = table.located() if precedence is None else _near_keys(table, rows, keys)
+        if precedence is None:
+            replace(_folders_of(stored.join(rows, keys, "left_semi")), beaten=rows, winners=rows)
+            return
+        with cached(_contests(stored, rows, keys, precedence)) as contests:
             beaten = contests.where("_beaten")
-            folders = {row[0] for row in beaten.select("_folder").distinct().collect()}
-            remaining = table.read_folders(folders).join(beaten, list(keys), "left_anti")
-            winners = rows.join(contests.where("NOT _beaten"), list(keys), "left_anti")
-            table.replace_folders(folders, remaining, winners, batch, notes)
+            replace(_folders_of(beaten), beaten, rows.join(contests.where("NOT _beaten"), keys, "left_anti"))
 
 
 def insert_unseen(

@@ -125,9 +125,13 @@ class Table:
             folders = [folder for folder in folders if _day_of(folder) in wanted]
         return self._scan(folders)
 
+    def located_in(self, folders: Iterable[str]) -> DataFrame:
+        """The rows in some of those folders, each with its `_folder`."""
+        return self._scan(sorted(folders))
+
     def read_folders(self, folders: Iterable[str]) -> DataFrame:
-        """The rows in some of those folders."""
-        return self._scan(sorted(folders)).drop("_folder")
+        """The same rows with only the table's columns."""
+        return self.located_in(folders).drop("_folder")
 
     def last_written(self) -> DataFrame:
         """The rows that the latest write added."""
