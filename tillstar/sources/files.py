@@ -57,11 +57,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_bytes(name, text.encode("utf-8"))
+
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all."""
         with self.draft() as draft:
             stream = self._system.create(self._path(draft), False)
             try:
-                stream.write(text.encode("utf-8"))
+                stream.write(content)
             finally:
                 stream.close()
             self.move(draft, name)
