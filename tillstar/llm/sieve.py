@@ -1,0 +1,30 @@
+"""Finding the rows of a wide table that a narrow one asks for, without shuffling the wide one."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# 16 million bits. The sieve has at most this many rows of two longs, whatever the input.
+SIEVE_WORDS = 2**18
+
+
+def _word(keys: list[str], words: int) -> Column:
+    return F.pmod(F.shiftright(F.xxhash64(*keys), 6), F.lit(words))
+
+
+def _bit(keys: list[str]) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.xxhash64(*keys).bitwiseAND(63).cast("int"))
+
+
+def sift(rows: DataFrame, wanted: DataFrame, words: int = SIEVE_WORDS) -> DataFrame:
+    """Add `maybe_wanted`, which is true at least where the row agrees with a row of `wanted`.
+
+    The columns of `wanted` are hashed into a bit set of fixed size, which is broadcast. The fuller it
+    is, the more other rows pass too, so the flag may save work but must never decide a result.
+    """
+    keys = wanted.columns
+    sieve = wanted.groupBy(_word(keys, words).alias("_word")).agg(F.bit_or(_bit(keys)).alias("_bits"))
+    probed = rows.withColumn("_word", _word(keys, words)).join(F.broadcast(sieve), "_word", "left")
+    passes = F.coalesce(F.col("_bits").bitwiseAND(_bit(keys)) != 0, F.lit(False))
+    return probed.select(*rows.columns, passes.alias("maybe_wanted"))
