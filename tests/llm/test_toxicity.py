@@ -29,7 +29,6 @@ def test_held_out_precision_and_recall(spark, sample_dir, scale, least_recall):
     truth = {row["doc_id"]: row["toxic"] for row in read_rows(folder, "labels")}
     rows = queries.toxicity(spark, folder).where("held_out").collect()
     outcomes = bag((truth[row.doc_id], row.predicted) for row in rows if row.doc_id in truth)
-    print(outcomes)
     assert outcomes[1, 1] / (outcomes[1, 1] + outcomes[0, 1]) > 0.95
     assert outcomes[1, 1] / (outcomes[1, 1] + outcomes[1, 0]) > least_recall
 
@@ -59,9 +58,8 @@ def test_without_labels_the_classifier_learns_a_word_that_no_voter_knows(spark,
     model = train_toxicity_model(docs, literal_rows(spark, [], "doc_id bigint, toxic int"))
     texts = [prose(30, -1), "zorblat", f"{prose(50_000, -2)} zorblat idiot loser"]
     clean, unlisted, at_the_very_end = model.score_batch(pa.array(texts)).to_pylist()
-    print(clean, unlisted, at_the_very_end)
     assert clean < 0.05
-    assert unlisted > 2 * clean
+    assert unlisted > 0.5
     assert at_the_very_end > 0.7
 
 

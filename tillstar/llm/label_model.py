@@ -13,6 +13,11 @@ import numpy as np
 
 _ITERATIONS = 60
 
+# All unlabelled documents together weigh as much as so many labelled ones, and so many more per label
+# (Nigam et al., "Text Classification from Labeled and Unlabeled Documents using EM"). At full weight they
+# would overrule the labels, and bend the classes towards whatever else divides the corpus, such as language.
+_UNLABELLED_DOCS, _UNLABELLED_PER_LABEL = 300, 0.25
+
 # Made-up observations, by class and vote, which say that a voter fires more readily on the positive class.
 _PRIOR_COUNTS = np.array([[0.95, 0.05], [0.5, 0.5]])
 
@@ -83,6 +88,8 @@ def _first_guess(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> LabelModel:
     """Fit to patterns of `votes` that occur `counts` times with the known label 0 or 1, or NaN for none."""
     is_unknown = np.isnan(labels)
+    say = _UNLABELLED_DOCS + _UNLABELLED_PER_LABEL * counts[~is_unknown].sum()
+    counts = np.where(is_unknown, counts * min(say / max(counts[is_unknown].sum(), 1), 1), counts)
     beliefs = _first_guess(votes, counts)
     for _ in range(_ITERATIONS):
         model = _estimate(votes, counts, np.where(is_unknown, beliefs, labels))

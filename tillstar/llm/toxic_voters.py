@@ -45,8 +45,8 @@ class Terms(NamedTuple):
     texts: np.ndarray
     n_texts: int
 
-    def count_in(self, lexicon: np.ndarray) -> np.ndarray:
-        return np.bincount(self.texts[np.isin(self.hashes, lexicon)], minlength=self.n_texts)
+    def sizes(self) -> np.ndarray:
+        return np.bincount(self.texts, minlength=self.n_texts)
 
     def only(self, lexicon: np.ndarray) -> Terms:
         listed = pc.is_in(self.hashes, pa.array(lexicon, pa.int64())).to_numpy(False)
@@ -126,8 +126,10 @@ class Voters:
     lexicons: Sequence[np.ndarray]
 
     @classmethod
-    def with_mined(cls, mined: np.ndarray) -> Voters:
+    def learn(cls, terms: Terms, labels: np.ndarray) -> Voters:
+        """The written lexicons, and further ones mined from the labelled texts on which those are silent."""
         written = [_hashes(pa.array(words.split())) for words in LEXICONS.values()]
+        mined = mine_terms(terms, np.where(terms.only(np.concatenate(written)).sizes(), np.nan, labels))
         return cls([*written, *(mined[turn::MINED_LEXICONS] for turn in range(MINED_LEXICONS))])
 
     def __len__(self) -> int:
@@ -136,7 +138,7 @@ class Voters:
     def vote(self, terms: Terms, pattern_bits: np.ndarray) -> np.ndarray:
         """One row of 0/1 votes per text."""
         listed = terms.only(np.concatenate(self.lexicons))
-        hits, sizes = (np.bincount(some.texts, minlength=terms.n_texts) for some in (listed, terms))
-        by_lexicon = [listed.count_in(lexicon) > 0 for lexicon in self.lexicons]
+        hits = listed.sizes()
+        by_lexicon = [listed.only(lexicon).sizes() > 0 for lexicon in self.lexicons]
         by_pattern = [pattern_bits >> bit & 1 for bit in range(len(PATTERNS))]
-        return np.column_stack([*by_lexicon, *by_pattern, hits > 1, 200 * hits > sizes])
+        return np.column_stack([*by_lexicon, *by_pattern, hits > 1, 200 * hits > terms.sizes()])

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillstar.llm.arrays import offsets_of, owners
 from tillstar.llm.label_model import LabelModel, fit_label_model
 from tillstar.llm.sampling import training_sample
-from tillstar.llm.toxic_voters import Terms, Voters, mine_terms, pattern_votes, terms_of
+from tillstar.llm.toxic_voters import Terms, Voters, pattern_votes, terms_of
 from tillstar.llm.workers import per_batch
 from tillstar.operators.dedup import keep_first
 from tillstar.operators.joins import attach
@@ -130,7 +130,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_docs: int = TRA
     known = labels.where("toxic IS NOT NULL").groupBy("doc_id")
     labels = cut_lineage(known.agg(F.max(F.col("toxic").cast("boolean").cast("int")).alias("label")))
     terms, patterns, given = _collect_sample(docs, labels, max_docs)
-    voters = Voters.with_mined(mine_terms(terms, given))
+    voters = Voters.learn(terms, given)
     label_model = _fit_voters(docs, labels, voters)
 
     votes = voters.vote(terms, patterns)
