@@ -2,9 +2,11 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+import duckdb
 from pyspark.sql import functions as F
 
 from tests.llm.support import bag, doc, fold_ascii, read_rows, sha256
+from tillstar.definitions import definition
 from tillstar.llm import exact_dedup, queries
 from tillstar.llm.sieve import sift
 
@@ -31,6 +33,13 @@ def test_groups_equal_those_of_the_whole_texts(spark, corpus_dir):
     assert bag(result) == bag(expected)
 
 
+def test_query_matches_its_definition(spark, corpus_dir):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{corpus_dir}/documents.parquet/*.parquet").create_view("documents")
+        expected = connection.sql(definition("exact_dedup")).fetchall()
+    assert bag(queries.exact_dedup(spark, corpus_dir)) == bag(expected)
+
+
 def test_one_unchanged_row_of_each_group_stays(corpus, corpus_dir):
     kept = exact_dedup.drop_copies(corpus)
     assert kept.dtypes == corpus.dtypes

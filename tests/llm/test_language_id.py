@@ -57,12 +57,21 @@ def test_the_whole_text_decides(model, sample_dir):
 
 
 def test_the_filter_keeps_rows_unchanged(model, corpus):
+    with_letters = bag(language_id.keep_identified(corpus, model, min_score=0))
+    assert with_letters == bag(row for row in corpus.collect() if has_letter(row.text))
     kept = language_id.keep_identified(corpus, model)
-    assert bag(kept) == bag(row for row in corpus.collect() if has_letter(row.text))
+    assert kept.where("doc_id BETWEEN 0 AND 999").count() >= 995
     german = language_id.keep_identified(corpus, model, ["de"], min_score=0.8).where("doc_id BETWEEN 0 AND 999")
     assert {row.lang for row in german.collect()} == {"de"}
 
 
+def test_a_text_without_a_main_language_is_rejected(model, documents, sample_dir):
+    docs = read_rows(sample_dir)
+    parts = [" ".join(row["text"] for row in docs if row["lang"] == lang)[:5000] for lang in ("de", "es", "fr")]
+    kept = language_id.keep_identified(documents([doc(1, " ".join(parts)), doc(2, parts[0])]), model)
+    assert [row.doc_id for row in kept.collect()] == [2]
+
+
 def test_gradients_agree_with_finite_differences():
     chance, network = np.random.default_rng(0), ByteNetwork(classes=3)
     network.embeddings, network.output = network.embeddings.astype(float), network.output.astype(float)

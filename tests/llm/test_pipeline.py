@@ -23,12 +23,20 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, corpus, corp
     assert max(bag(mixed).values()) == 3
 
     vocabulary = Vocabulary.from_file(queries.tokenizer_path(queries.BYTE_RANKS_FILE))
+    encoded.sort(key=lambda row: row.sequence)
+    assert [row.sequence for row in encoded] == list(range(len(mixed)))
     decoded = vocabulary.decode_batch(pa.array([row.token_ids for row in encoded])).to_pylist()
     texts = [(row.doc_id, text.decode()) for row, text in zip(encoded, decoded)]
-    assert bag(texts) == bag((row.doc_id, row.text) for row in mixed)
+    in_training_order = corpus_pipeline.mix_sources(spark, kept["simhash_dedup"], corpus_dir).collect()
+    assert texts == [(row.doc_id, row.text) for row in in_training_order]
+
+
+def test_rows_that_were_never_stored_are_encoded_without_a_sequence(spark):
+    encoded = corpus_pipeline.encode_tokens(spark, spark.sql("SELECT 1L AS doc_id, string(NULL) AS text"), "")
+    assert bag(encoded) == bag([(1, 0, b"", None)])
 
 
 def test_empty_table(spark, no_corpus_dir):
     result = corpus_pipeline.run(spark, no_corpus_dir)
-    assert result.columns == ["doc_id", "n_tokens", "token_ids"]
+    assert result.columns == ["doc_id", "n_tokens", "token_ids", "sequence"]
     assert result.collect() == []

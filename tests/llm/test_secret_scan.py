@@ -21,6 +21,7 @@ LEAKS = [
     "AIza" + "x" * 35 + " eyJ" + "x" * 9 + ".eyJ" + "x" * 9 + "." + "x" * 9,
     "Authorization: Bearer " + "x" * 20 + " db://user:madeup@host.example",
     "passwd:12345678 " * 3000,
+    *["." * (8192 - cut) + "token=abcdefgh" for cut in range(5)],
 ]
 
 ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import base64
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -194,10 +194,11 @@ def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
     return per_batch(vocabulary.decode_batch, token_ids, "binary")
 
 
-def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """One row per input row, in its order: doc_id, n_tokens and token_ids.
+def encode_documents(docs: DataFrame, vocabulary: Vocabulary, carry: Sequence[str] = ()) -> DataFrame:
+    """One row per input row: doc_id, n_tokens, token_ids, and the columns `carry` of the input.
 
-    Null and empty texts have no tokens. Ids are passed on as they are, null or repeated.
+    Null and empty texts have no tokens. Ids are passed on as they are, null or repeated. An empty table
+    gives an empty result.
     """
-    encoded = docs.select("doc_id", encode("text", vocabulary).alias("token_ids"))
-    return encoded.selectExpr("doc_id", f"length(token_ids) DIV {TOKEN_ID.itemsize} AS n_tokens", "token_ids")
+    encoded = docs.select("doc_id", encode("text", vocabulary).alias("token_ids"), *carry)
+    return encoded.selectExpr("doc_id", f"length(token_ids) DIV {TOKEN_ID.itemsize} AS n_tokens", "token_ids", *carry)

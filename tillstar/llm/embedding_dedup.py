@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -62,15 +62,23 @@ class HashTables:
 
     def buckets(self, units: np.ndarray) -> np.ndarray:
         """For unit vectors of one dimension, their bucket in each table."""
-        random = np.random.default_rng([self.seed, units.shape[1]])
-        buckets, units = random.integers(2**64, size=self.tables, dtype=np.uint64), _on_grid(units)
-        for _ in range(self.projections):
-            directions = _on_grid(random.standard_normal((units.shape[1], self.tables)))
-            intervals = np.floor(units @ directions / self.width + random.random(self.tables))
+        salts, directions, shifts = _random_draws(self, units.shape[1])
+        buckets, units = salts, _on_grid(units)
+        for direction, shift in zip(directions, shifts):
+            intervals = np.floor(units @ direction / self.width + shift)
             buckets = mix_bits(buckets + intervals.astype(np.int64).view(np.uint64))
         return buckets.view(np.int64)
 
 
+@lru_cache(maxsize=4)
+def _random_draws(hashing: HashTables, dimension: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A salt for each table, and a direction and a shift for each of its projections."""
+    random = np.random.default_rng([hashing.seed, dimension])
+    salts = random.integers(2**64, size=hashing.tables, dtype=np.uint64)
+    directions = _on_grid(random.standard_normal((hashing.projections, dimension, hashing.tables)))
+    return salts, directions, random.random((hashing.projections, hashing.tables))
+
+
 def _unit_vectors(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each dimension in the batch, its row numbers and their vectors scaled to length 1."""
     dimensions = pc.list_value_length(vectors).to_numpy()

@@ -26,7 +26,7 @@ UNDETERMINED = "und"
 WINDOW_BYTES = 96
 TRAINING_DOCS = 20_000
 TRAINING_STEPS = 600
-MIN_SCORE = 0.3
+MIN_SCORE = 0.5
 
 # No UTF-8 text holds this byte, so it can fill up the last window.
 _PADDING = 0xFF
@@ -107,8 +107,8 @@ def keep_identified(
 ) -> DataFrame:
     """The rows, unchanged, whose text is in one of `languages` (default: any known) with at least `min_score`.
 
-    Texts that are null or have no letter always go. The default score is low, since a sound document
-    may well quote another language at length.
+    Texts that are null or have no letter always go. The default asks only for a majority, since a
+    sound document may well quote another language at length.
     """
     found = model.predict("text")
     wanted = [name for name in (model.languages if languages is None else languages) if name != UNDETERMINED]

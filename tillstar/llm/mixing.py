@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -140,3 +141,19 @@ def mix_sources(
     taken = cut_lineage(placed.where("size(positions) > 0").select("queue", "draw", "positions"))
     uses = attach(docs.select(_queue(), _draw(seed), whole_row()), taken, ["queue", "draw"])
     return uses.select("*", F.explode("positions").alias("position")).orderBy("position", "draw").select("row.*")
+
+
+def with_sequence(stored_mix: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of a mix that was written as Parquet and read again, and each row's `sequence` number in it.
+
+    Spark reads files in any order, so the training order is recovered from the names of the files and the
+    places of their rows. Rows that do not come straight from files have no order, and a null number.
+    """
+    try:
+        origin = stored_mix.metadataColumn("_metadata")
+    except AnalysisException:
+        return stored_mix.select(*columns, F.lit(None).cast("bigint").alias("sequence"))
+    placed = stored_mix.select(*columns, origin["file_name"].alias("_file"), origin["row_index"].alias("_row"))
+    rows_before = F.sum("count").over(Window.orderBy(F.length("_file"), "_file")) - F.col("count")
+    one_row_per_file = placed.groupBy("_file").count().select("_file", rows_before.alias("_before"))
+    return placed.join(F.broadcast(one_row_per_file), "_file").selectExpr(*columns, "_before + _row AS sequence")

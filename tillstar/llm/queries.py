@@ -21,6 +21,19 @@ from tillstar.llm.toxicity import score_toxicity, train_toxicity_model
 from tillstar.session import configure, new_folder
 from tillstar.sources.raw import parquet_path
 
+__all__ = [
+    "bpe_round_trip",
+    "embedding_dedup",
+    "exact_dedup",
+    "language_id",
+    "packed_token_files",
+    "secret_scan",
+    "simhash_dedup",
+    "source_mix",
+    "substring_dedup",
+    "toxicity",
+]
+
 BYTE_RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 WORD_TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2

@@ -87,15 +87,19 @@ def _spanning_links(rows: pa.RecordBatch, max_distance: int) -> pa.RecordBatch:
 
 
 def group_fingerprints(
-    rows: DataFrame, max_distance: int = MAX_DISTANCE, segments: int | None = None, tile_rows: int = TILE_ROWS
+    rows: DataFrame,
+    max_distance: int = MAX_DISTANCE,
+    segments: int | None = None,
+    tile_rows: int = TILE_ROWS,
+    named_by: str = "doc_id",
 ) -> DataFrame:
-    """Add `component_id` to rows of `doc_id` and `fingerprint`: the smallest id that links lead to.
+    """Add `component_id` to rows with a `fingerprint`: the smallest value of `named_by` that links lead to.
 
     `segments` and `tile_rows` affect only the cost. By default segments are as long as a ball of
     radius 1 allows, which keeps chance matches rare among billions of fingerprints.
     """
     rows = cut_lineage(rows)
-    classes = cut_lineage(rows.groupBy(F.col("fingerprint").alias("node")).agg(F.min("doc_id").alias("first_id")))
+    classes = cut_lineage(rows.groupBy(F.col("fingerprint").alias("node")).agg(F.min(named_by).alias("first_id")))
     entries = _table_entries(classes, max_distance, segments or max_distance // 2 + 1)
     verify = partial(_spanning_links, max_distance=max_distance)
     links = cut_lineage(compare_in_buckets(entries, verify, "node bigint, other bigint", tile_rows))
@@ -125,15 +129,14 @@ def drop_near_copies(
     """
     key, text_hash = ["doc_id", "text_hash"], F.xxhash64("text").alias("text_hash")
     printed = docs.select("doc_id", text_hash, fingerprint(shingle_words).alias("fingerprint"))
-    # Grouping by the smallest fingerprint also names the groups in which no row has an id.
-    unnamed = printed.selectExpr("doc_id AS own_id", "text_hash", "fingerprint", "fingerprint AS doc_id")
-    grouped = cut_lineage(group_fingerprints(unnamed, max_distance))
+    # Fingerprints can also name the groups in which no row has an id.
+    grouped = cut_lineage(group_fingerprints(printed, max_distance, named_by="fingerprint"))
     shared = grouped.groupBy("component_id").count().where("count > 1").select("component_id")
-    rivals = attach(grouped, shared, ["component_id"]).selectExpr("own_id AS doc_id", "text_hash", "component_id")
-    rivals = cut_lineage(rivals.distinct())
+    rivals = cut_lineage(attach(grouped, shared, ["component_id"]).select(*key, "component_id").distinct())
 
     sifted = sift(docs.select("doc_id", text_hash, whole_row()), rivals.select(*key))
     contested = join_null_safe(sifted.where("maybe_wanted"), fence(rivals, *key), key, "left")
+    # A row that passed the sieve by chance has no group, and competes only with itself.
     contested = contested.withColumn("loner", F.when(F.isnull("component_id"), F.struct(*key)))
     order = [F.asc_nulls_last("doc_id"), F.xxhash64(F.col("row").cast("string"))]
     winners = keep_first(contested, ["component_id", "loner"], order)

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 # Beyond this many spellings, a stretch of a pattern is split or left out, which only weakens the query.
 _MOST_SPELLINGS = 16
+# Texts are indexed in overlapping pieces, so that the list of a piece's positions stays small.
+_PIECE_BYTES = 8192
 
 
 @dataclass(frozen=True)
@@ -113,8 +115,10 @@ def build_index(docs: DataFrame) -> DataFrame:
     trigram are thus spread over many rows. The index may be stored, or be searched as it is, in which
     case only the trigrams asked for are ever grouped.
     """
-    lowered = docs.select("entry", F.lower("text").cast("binary").alias("bytes"))
-    trigrams = lowered.selectExpr("entry", "bytes", "explode(sequence(1, greatest(length(bytes) - 2, 1))) AS at")
+    lowered = docs.select("entry", F.lower("text").cast("binary").alias("whole"))
+    starts = lowered.selectExpr("*", f"explode(sequence(1, greatest(length(whole), 1), {_PIECE_BYTES})) AS start")
+    pieces = starts.selectExpr("entry", f"substring(whole, start, {_PIECE_BYTES + 2}) AS bytes")
+    trigrams = pieces.selectExpr("entry", "bytes", "explode(sequence(1, greatest(length(bytes) - 2, 1))) AS at")
     return trigrams.groupBy(
         F.expr("string(substring(bytes, at, 3))").alias("trigram"), F.shiftright("entry", 6).alias("page")
     ).agg(F.expr("bit_or(shiftleft(1L, int(entry & 63)))").alias("postings"))

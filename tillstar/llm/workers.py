@@ -5,21 +5,23 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from pathlib import Path
+from weakref import WeakSet
 
 import pyarrow as pa
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.session import configure, new_folder
+from tillstar.session import new_folder
 from tillstar.sources.files import Folder
 
 # Working arrays take some twenty times the text they come from, so this bounds a worker's memory.
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 
+_supplied: WeakSet[SparkContext] = WeakSet()
+
 
-@lru_cache(maxsize=1)
 def _ship_library(spark: SparkSession) -> None:
     package = Path(__file__).parents[1]
     archive = io.BytesIO()
@@ -33,7 +35,9 @@ def _ship_library(spark: SparkSession) -> None:
 
 def prepare_workers(spark: SparkSession) -> None:
     """Make the library importable on executors that do not have it installed, and keep batches small."""
-    _ship_library(configure(spark))
+    if spark.sparkContext not in _supplied:
+        _ship_library(spark)
+        _supplied.add(spark.sparkContext)
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
