@@ -1,7 +1,11 @@
 """From raw documents to token ids in training order.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the input
-tables. All but the last return the columns of the documents.
+tables. All but the last return the columns of the documents, further ones included.
+
+Null and empty texts go in the first stage, and long ones are read whole. A null `lang` only keeps a row
+out of training, and a null `source` is a source of its own. Ids may be null or repeated: a null id loses
+to any other, and of repeated rows one stays. An empty table passes through every stage.
 
     spark-submit corpus_pipeline.py <folder of documents.parquet> <new output folder>
 """
@@ -18,7 +22,7 @@ from tillstar.session import build_session, new_folder
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters, and those that resemble none of the languages named in `lang`."""
+    """Drop documents without letters, and those that are not mainly in one of the languages named in `lang`."""
     return language_id.keep_identified(docs, language_id.train_language_model(docs))
 
 
@@ -38,8 +42,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each use of a document into doc_id, n_tokens and its packed token_ids."""
-    return bpe.encode_documents(docs, bpe.Vocabulary.from_file(tokenizer_path(BYTE_RANKS_FILE)))
+    """Turn each use of a document into doc_id, n_tokens, packed token_ids and its `sequence` number in training."""
+    vocabulary = bpe.Vocabulary.from_file(tokenizer_path(BYTE_RANKS_FILE))
+    return bpe.encode_documents(mixing.with_sequence(docs, "doc_id", "text"), vocabulary, carry=["sequence"])
 
 
 STAGES = [
