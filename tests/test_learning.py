@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections import defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -63,6 +63,24 @@ def test_forecast_ignores_the_test_week(spark, sample_dir):
     assert with_future == without
 
 
+def test_forecast_grows_in_proportion_to_the_quantities(spark, sample_dir):
+    daily = Models(spark, sample_dir).daily_store_sku_sales
+    by_piece, by_case = (forecast.forecast_week(daily.withColumn("units", daily.units * n), CUTOFF) for n in (1, 24))
+    expected = [24 * row[-1] for row in rows_of(by_piece)]
+    assert [row[-1] for row in rows_of(by_case)] == pytest.approx(expected, abs=1e-4)
+    errors = forecast.forecast_errors(by_case)
+    assert errors["model_rmse"] <= min(0.9 * errors["naive_rmse"], 0.95 * errors["zero_rmse"])
+
+
+def test_a_large_fall_is_demand_and_a_placeholder_is_not(spark, sample_dir):
+    stock = {"FAST": lambda back: 9000 + 6000 * back, "IDLE": lambda back: 99999 if back % 7 == 3 else 9000}
+    added = [count(units(back), CUTOFF - timedelta(back), sku=sku) for sku, units in stock.items() for back in range(14)]
+    counts = Models(spark, sample_dir).clean_inventory.union(frame(spark, "raw_inventory", added).drop("load_date"))
+    rows = stockouts.predict_stockouts(counts, CUTOFF).collect()
+    risk = {row.sku: row.risk for row in rows}
+    assert risk["IDLE"] < np.median([row.risk for row in rows]) < risk["FAST"]
+
+
 def test_stockout_risk_ranks_the_positions_that_ran_out(spark, awkward_dir, tmp_path):
     rows = queries.stockout_prediction(spark, awkward_dir, str(tmp_path)).collect()
     stocked, later = {}, defaultdict(list)

@@ -7,8 +7,6 @@ products, so no store is compared with every store, or scored against the whole
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +22,8 @@ from tillstar.session import cut_lineage
 HIDDEN_DIGITS = ("0", "1")
 # A store's range is hashed into a vector of this length, whatever the size of the catalogue.
 RANGE_DIMENSIONS = 1024
-MAX_PEER_GROUPS = 64
+# How many kinds of store a chain is taken to have, unless the caller knows better.
+PEER_GROUPS = 8
 # The whole chain's verdict on a product counts as much as this many peers.
 CHAIN_WEIGHT = 3
 
@@ -55,10 +54,9 @@ def _range_vectors(pairs: DataFrame) -> DataFrame:
     )
 
 
-def peer_groups(pairs: DataFrame) -> DataFrame:
+def peer_groups(pairs: DataFrame, groups: int = PEER_GROUPS) -> DataFrame:
     """Each store's `range_size` and `peer_group`, by k-means on what it sells."""
     ranges = cut_lineage(_range_vectors(pairs))
-    groups = min(max(math.isqrt(ranges.count() // 2), 2), MAX_PEER_GROUPS)
     return assign_clusters(ranges, F.col("range"), groups, "peer_group").drop("range")
 
 
@@ -92,12 +90,12 @@ def _rankings(pairs: DataFrame, stores: DataFrame) -> DataFrame:
     return rank_all(votes, [F.desc("votes"), F.asc("sku")], "place", within=["peer_group"])
 
 
-def recommend(pairs: DataFrame, count: int = 10) -> DataFrame:
+def recommend(pairs: DataFrame, count: int = 10, groups: int = PEER_GROUPS) -> DataFrame:
     """For each store in `pairs`, the `count` best skus that it lacks.
 
     `score` is the share of its peers that sell the sku, drawn a little toward the chain's share.
     """
-    stores = cut_lineage(peer_groups(pairs))
+    stores = cut_lineage(peer_groups(pairs, groups))
     sizes = stores.groupBy("peer_group").agg((F.count("*") - 1 + CHAIN_WEIGHT).alias("voters"))
     both_rankings = F.expr(f"explode(array(peer_group, {_CHAIN}))")
     readers = attach(stores, sizes, ["peer_group"]).withColumn("peer_group", both_rankings)
@@ -111,9 +109,9 @@ def recommend(pairs: DataFrame, count: int = 10) -> DataFrame:
     return best.select("store_id", "product_rank", "sku", "score")
 
 
-def recommend_with_holdout(daily_sales: DataFrame, count: int = 10) -> DataFrame:
+def recommend_with_holdout(daily_sales: DataFrame, count: int = 10, groups: int = PEER_GROUPS) -> DataFrame:
     """Recommendations learned without the hidden pairs; `is_hit` marks those that rediscover one."""
     pairs = cut_lineage(sold_pairs(daily_sales))
-    recommended = recommend(pairs.where("NOT hidden").select(*POSITION), count)
+    recommended = recommend(pairs.where("NOT hidden").select(*POSITION), count, groups)
     tested = recommended.join(pairs.where("hidden"), POSITION, "left")
     return tested.selectExpr(*recommended.columns, "hidden IS TRUE AS is_hit")

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.operators.frames import sums
+from tillstar.operators.joins import attach
 from tillstar.schemas import ACCEPTED_CATEGORIES
 from tillstar.session import cut_lineage
 
 # A product is held out for testing when the MD5 of its sku starts with one of these.
 TEST_DIGITS = ("0", "1", "2")
+# Every term is taken to have been seen this many more times in every category.
+SMOOTHING = 0.5
 
 
 def _split_name() -> Column:
@@ -27,19 +30,29 @@ def _terms() -> Column:
 
 
 def suggest_categories(products: DataFrame) -> DataFrame:
-    """Each product's `suggested_category`, from naive Bayes on the products whose `split_name` is 'train'."""
+    """Each product's `suggested_category`, from naive Bayes on the products whose `split_name` is 'train'.
+
+    The model is a table of counts per term, so the vocabulary may be of any size.
+    """
     products = cut_lineage(
         products.select("sku", "category", _split_name().alias("split_name"), _terms().alias("terms"))
     )
-    training = products.where("split_name = 'train'")
-    if training.isEmpty():
+    examples = dict(products.where("split_name = 'train'").groupBy("category").count().collect())
+    if not examples:
         return products.drop("terms").withColumn("suggested_category", F.lit(None).cast("string"))
-    indexer = StringIndexer(inputCol="category", outputCol="label", stringOrderType="alphabetAsc")
-    vectorizer = CountVectorizer(inputCol="terms", outputCol="features", binary=True)
-    labels = indexer.fit(training)
-    model = Pipeline(stages=[vectorizer, NaiveBayes(smoothing=0.5)]).fit(labels.transform(training))
-    suggested = F.get(F.lit(labels.labels), F.col("prediction").cast("int")).alias("suggested_category")
-    return model.transform(products).select("sku", "category", "split_name", suggested)
+    uses = products.select("sku", "category", "split_name", F.explode(F.array_distinct("terms")).alias("term"))
+    in_category = [F.count_if(F.col("category") == name).alias(name) for name in examples]
+    counts = cut_lineage(uses.where("split_name = 'train'").groupBy("term").agg(*in_category))
+    totals = counts.agg(F.count("*").alias("terms"), *sums(*examples)).first()
+
+    def log_posterior(name: str) -> Column:
+        # Decimals add up alike in any order, so equal products get equal suggestions.
+        likelihood = F.ln((F.col(name) + SMOOTHING) / (totals[name] + SMOOTHING * totals.terms))
+        return F.coalesce(F.sum(likelihood.cast("decimal(18,9)")), F.lit(0)) + math.log(examples[name])
+
+    choices = [F.struct(log_posterior(name).alias("score"), F.lit(name).alias("category")) for name in examples]
+    suggested = F.array_max(F.array(*choices))["category"].alias("suggested_category")
+    return attach(uses, counts, ["term"], "left").groupBy("sku", "category", "split_name").agg(suggested)
 
 
 def suggestion_scores(suggestions: DataFrame) -> dict[str, float | None]:

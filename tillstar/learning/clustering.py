@@ -25,8 +25,9 @@ def assign_clusters(rows: DataFrame, features: Column, k: int, name: str, starts
     if rows.isEmpty():
         return rows.withColumn(name, F.lit(0))
     points = rows.withColumn("_point", array_to_vector(features))
+    # The block solver fails if there are fewer different points than clusters.
     learners = [
-        KMeans(featuresCol="_point", predictionCol=name, k=k, seed=seed, initSteps=3)
+        KMeans(featuresCol="_point", predictionCol=name, k=k, seed=seed, initSteps=3, solver="row")
         for seed in range(starts)
     ]
     with cached(points):

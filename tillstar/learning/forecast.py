@@ -3,6 +3,9 @@
 A position sells too rarely to show its own weekly rhythm, but its store does. So the forecast is
 the position's recent level times its store's weekday factor, and a small store's factors lean on
 the chain's. All parameters are weighted sums, which makes training a handful of aggregations.
+
+The level is the position's recent sale lines times the geometric mean of their size, which one bulk
+order hardly moves. All levels are then scaled to add up to the units sold, bulk orders included.
 """
 
 from __future__ import annotations
@@ -20,15 +23,17 @@ from tillstar.session import cut_lineage
 HORIZON = range(1, 8)
 # A day's sales count half as much toward the level after this many days.
 HALF_LIFE_DAYS = 21
-# Units beyond this many per line are bulk orders, which say little about ordinary demand.
-ORDINARY_UNITS_PER_LINE = 5
 # The chain's weekly rhythm weighs as much as this many of a store's own sale lines.
 CHAIN_PRIOR_LINES = 200
 
+_USUAL_LINE = "exp(avg(if(ahead <= 0 AND units > 0, ln(units / line_count), NULL)))"
+
 
 def _position_history(daily_sales: DataFrame, cutoff: date) -> DataFrame:
     """Per position: training sums up to the cutoff, and the units of the weeks on either side of it."""
-    ordinary = f"least(greatest(units, 0), {ORDINARY_UNITS_PER_LINE} * line_count)"
+
+    def recent(amount: str) -> str:
+        return f"sum(if(ahead <= 0 AND units > 0, {amount} * pow(2, ahead / {HALF_LIFE_DAYS}), 0))"
 
     def week(first_day: int) -> str:
         return f"array({', '.join(f'sum(if(ahead = {first_day + day}, units, 0))' for day in range(7))})"
@@ -38,7 +43,8 @@ def _position_history(daily_sales: DataFrame, cutoff: date) -> DataFrame:
         .groupBy(*POSITION)
         .agg(
             F.expr("1 - min(ahead) AS days_known"),
-            F.expr(f"sum(if(ahead <= 0, {ordinary} * pow(2, ahead / {HALF_LIFE_DAYS}), 0)) AS recent_units"),
+            F.expr(f"{recent('units')} AS recent_units"),
+            F.expr(f"{recent('line_count')} * coalesce({_USUAL_LINE}, 0) AS level"),
             *[
                 F.expr(f"sum(if(ahead <= 0 AND pmod(ahead - {day}, 7) = 0, line_count, 0)) AS lines_{day}")
                 for day in HORIZON
@@ -51,10 +57,11 @@ def _position_history(daily_sales: DataFrame, cutoff: date) -> DataFrame:
 
 
 def _store_factors(history: DataFrame) -> DataFrame:
-    """Per store, the `factors` that turn a position's `recent_units` into the forecast of each day ahead."""
+    """Per store, the `factors` that turn a position's `level` into the forecast of each day ahead."""
     weekdays = [f"lines_{day}" for day in HORIZON]
     all_lines = F.expr(f"sum({' + '.join(weekdays)})")
     chain_shares = history.select(F.array(*[F.sum(lines) / all_lines for lines in weekdays])).scalar()
+    units_per_level = history.select(F.try_divide(F.sum("recent_units"), F.sum("level"))).scalar()
 
     decay = 0.5 ** (1 / HALF_LIFE_DAYS)
     days_open = F.greatest(F.max("days_known"), F.lit(7))
@@ -67,8 +74,9 @@ def _store_factors(history: DataFrame) -> DataFrame:
         prior = CHAIN_PRIOR_LINES * F.col("chain_shares")[at]
         return (F.col(weekdays[at]) + prior) / (F.col("lines") + CHAIN_PRIOR_LINES)
 
-    factors = F.array(*[share(at) / F.col("recent_weeks") for at in range(len(weekdays))])
-    return stores.withColumn("chain_shares", chain_shares).select("store_id", factors.alias("factors"))
+    factors = F.array(*[share(at) * F.col("scale") / F.col("recent_weeks") for at in range(len(weekdays))])
+    chain = {"chain_shares": chain_shares, "scale": F.coalesce(units_per_level, F.lit(0.0))}
+    return stores.withColumns(chain).select("store_id", factors.alias("factors"))
 
 
 def forecast_week(daily_sales: DataFrame, cutoff: date) -> DataFrame:
@@ -86,7 +94,7 @@ def forecast_week(daily_sales: DataFrame, cutoff: date) -> DataFrame:
             F.date_add(F.lit(cutoff), F.col("day") + 1).alias("forecast_date"),
             F.expr("week_after[day] AS actual_units"),
             F.expr("week_before[day] AS naive_units"),
-            F.expr("round(recent_units * factor, 6) AS forecast_units"),
+            F.expr("round(level * factor, 6) AS forecast_units"),
         )
     )
 

@@ -10,24 +10,24 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.analytics.stock import NOT_COUNTED
 from tillstar.models.positions import POSITION
 from tillstar.session import cut_lineage
 
 LOOKBACK_WEEKS = 4
-# A larger drop between two counts is taken for a placeholder or a typing error, not for demand.
-MAX_PLAUSIBLE_FALL = 5000
 
 # Falls between counts measure demand including shrinkage, also on days whose sales file is lost.
+# Units enter only as ratios or in forms that level off, so a depot's stock is not taken to be safe for its size.
 FEATURES = (
-    "ln(units_on_hand)",
-    "log1p(in_transit)",
+    "1 / sqrt(units_on_hand)",
+    "in_transit / (double(in_transit) + units_on_hand)",
     "double(in_transit > 0)",
-    "log1p(daily_fall)",
+    "1 / sqrt(1 + daily_fall)",
     "ln(cover_days)",
     "exp(-cover_days / 3)",
     "exp(-cover_days / 10)",
     "if(in_transit > 0, exp(-cover_days / 5), 0)",
-    "log1p(week_fall)",
+    "week_fall / (week_fall + units_on_hand)",
     "days_in_transit / 7",
     "out_share",
 )
@@ -37,12 +37,12 @@ def _weekly_stock(inventory: DataFrame, cutoff: date) -> DataFrame:
     """What each position's stock did in each week, where week 0 ends on `cutoff`.
 
     The one aggregation that folds seven days into a row also picks each day's lowest recount.
+    Falls are taken between real counts, across any placeholders.
     """
     counts = inventory.where("units_on_hand IS NOT NULL AND snapshot_date IS NOT NULL")
     ahead = F.datediff("snapshot_date", F.lit(cutoff))
     levels = [F.min(F.when(F.col("day_no") == day_no, F.col("units_on_hand"))) for day_no in range(7)]
-    falls = "transform(levels, (level, at) -> double(get(levels, at - 1)) - level)"
-    plausible = f"if(fall BETWEEN 0 AND {MAX_PLAUSIBLE_FALL}, fall, 0)"
+    falls = "transform(counted, (level, at) -> double(get(counted, at - 1)) - level)"
     return (
         counts.withColumns({"week": F.ceil(ahead / 7), "day_no": F.pmod(ahead - 1, 7)})
         .groupBy(*POSITION, "week")
@@ -52,9 +52,10 @@ def _weekly_stock(inventory: DataFrame, cutoff: date) -> DataFrame:
             F.expr("greatest(max(if(day_no = 6, units_in_transit, NULL)), 0) AS in_transit"),
             F.expr("bit_count(bit_or(if(units_in_transit > 0, shiftleft(1, day_no), 0))) AS days_in_transit"),
         )
+        .withColumn("counted", F.array_remove("levels", NOT_COUNTED))
         .selectExpr(
-            "* EXCEPT (levels)",
-            f"aggregate({falls}, 0D, (total, fall) -> total + {plausible}) AS week_fall",
+            "* EXCEPT (levels, counted)",
+            f"aggregate({falls}, 0D, (total, fall) -> total + greatest(fall, 0)) AS week_fall",
             "size(filter(levels, level -> level <= 0)) AS out_days",
             "size(levels) AS days",
         )
