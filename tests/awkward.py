@@ -144,5 +144,6 @@ AWKWARD_ROWS = {
     "raw_inventory": _COUNTS,
     "raw_product_master": _PRODUCTS,
     "pos_messages": _MESSAGES,
+    "shelf_audits": [(10**15, None, None, None, 0)],
     "landing_lines": [(line_id, *line) for line_id, line in enumerate(_LINES, 10**15)],
 }

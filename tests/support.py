@@ -9,6 +9,7 @@ from collections.abc import Iterable, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -65,6 +66,12 @@ def product(sku, loaded=DAY, *, name="Mint Paste", brand="Acme", category="oral_
     return sku, name, brand, category, pack, loaded
 
 
+def landing_lines(files: dict[tuple[str, date, int], list[str]]) -> list[tuple]:
+    """The rows of landing_lines for the texts of each feed, day and delivery."""
+    lines = [(*file, text) for file, texts in files.items() for text in texts]
+    return [(line_id, *line) for line_id, line in enumerate(lines)]
+
+
 def _arrow(schema: str, rows: Iterable[Sequence]) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
     return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
@@ -141,6 +148,13 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue().replace(WHITE_SPACE, "<white space>")
 
 
+def make_unreadable(rows: DataFrame) -> None:
+    """Spoil the files behind some stored rows, so that a job that should not read them fails if it does."""
+    assert rows.inputFiles()
+    for file in rows.inputFiles():
+        Path(urlparse(file).path).write_bytes(b"not Parquet")
+
+
 @contextmanager
 def crash_before_commit(table: str, version: int = 1):
     """The enclosed job dies when it has written the files of a table's version, but not yet committed."""

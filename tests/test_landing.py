@@ -131,3 +131,28 @@ def test_a_second_export_replaces_only_its_days(spark, landing):
         landing.write_csv(PRODUCT_MASTER, frame(spark, "raw_product_master", rows))
     assert rows_of(landing.read_csv(PRODUCT_MASTER)) == [first[1], *second]
     assert rows_of(landing.read_csv(PRODUCT_MASTER, DAY)) == second
+    plain_reader = spark.read.options(header=True, recursiveFileLookup=True)
+    assert rows_of(plain_reader.csv(f"{landing.root}/product_master/{DAY}"), "sku") == [("sku",)]
+    assert rows_of(plain_reader.csv(landing.root), "sku") == [("B",), ("sku",)]
+
+
+def test_the_watcher_follows_a_second_export_and_a_batch_load_finds_nothing_new(spark, landing, warehouse):
+    for sku in ("OLD", "NEW"):
+        landing.write_csv(PRODUCT_MASTER, frame(spark, "raw_product_master", [product(sku)]))
+        await_all(start_landing_watch(spark, landing.root, warehouse))
+        assert load_raw_partitions(landing, warehouse, PRODUCT_MASTER) == []
+        assert rows_of(FeedTables(spark, warehouse, PRODUCT_MASTER).raw.read(), "sku") == [(sku,)]
+
+
+def test_every_delivery_is_loaded_in_ascending_order(landing, warehouse, deliver, monkeypatch):
+    loads, load = [], FeedTables.load
+
+    def recording(tables, lines, deliveries):
+        loads.append([(each.day, each.number) for each in deliveries])
+        load(tables, lines, deliveries)
+
+    monkeypatch.setattr(FeedTables, "load", recording)
+    for day, folder in ((DAY, "delivery-10"), (DAY, "delivery-9"), (DAY, ""), (days_on(1), "")):
+        deliver(day, 1, folder=folder)
+    load_raw_partitions(landing, warehouse, INVENTORY)
+    assert loads == [[(DAY, 1), (days_on(1), 1)], [(DAY, 9)], [(DAY, 10)]]

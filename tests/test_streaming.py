@@ -17,20 +17,24 @@ from tests.support import (
     days_on,
     event,
     frame,
+    make_unreadable,
     payload,
     read_input,
     rows_of,
     write_file,
     write_inputs,
 )
+from tillstar.models.catalog import Models
 from tillstar.schemas import INPUT_TABLES
 from tillstar.streaming import ingest, queries
-from tillstar.streaming.live_sales import StoreRevenue
+from tillstar.streaming.live_fact import LiveSalesFact
+from tillstar.streaming.live_sales import StoreRevenue, TrendingProducts
 from tillstar.streaming.live_stock import LowStockAlerts
 from tillstar.streaming.messages import read_pos_stream
-from tillstar.streaming.runner import Pace, await_all
+from tillstar.streaming.runner import Pace
 from tillstar.streaming.sessions import StoreSessions
-from tillstar.streaming.windowed import start_windowed_ingest
+
+OVERSIZED = [payload("dear", price=1e30), payload("many", qty=2**63 - 1), payload("back", qty=-(2**63))]
 
 
 class Trickle:
@@ -143,7 +147,7 @@ def test_a_running_job_takes_any_stream_and_sets_untimely_events_aside(spark, qu
     finally:
         query.stop()
     assert rows_of(job.result(), "window_start", "event_count") == [(MORNING, 1)]
-    assert rows_of(job.untimely.read(), "timing") == [("ahead",), ("late",), ("untimed",)]
+    assert rows_of(job.set_aside.read(), "verdict") == [("ahead",), ("late",), ("untimed",)]
 
 
 def test_dead_letters_go_beside_the_source_by_default(spark, queue, tmp_path):
@@ -152,15 +156,25 @@ def test_dead_letters_go_beside_the_source_by_default(spark, queue, tmp_path):
     assert rows_of(ingest.dead_letter_table(spark, f"{queue.path}-dlq").read(), "payload") == [(b"\xff",)]
 
 
-def test_windowed_ingest_remembers_a_window_across_a_restart(spark, queue, tmp_path):
-    output, checkpoint = str(tmp_path / "events"), str(tmp_path / "checkpoint")
-    queue.publish("10:00:01", payload("t"), payload("t"), b"ping")
-    await_all(start_windowed_ingest(spark, queue.path, output, checkpoint))
-    queue.publish("10:00:59", payload("t"))
-    queue.publish("10:01:00", payload("t"))
-    await_all(start_windowed_ingest(spark, queue.path, output, checkpoint))
-    assert rows_of(spark.read.parquet(output), "window_start") == [(at("10:00"),), (at("10:01"),)]
-    assert rows_of(spark.read.parquet(f"{queue.path}-dlq"), "payload") == [(b"ping",)]
+@pytest.mark.parametrize("job_class", [StoreRevenue, TrendingProducts, StoreSessions])
+def test_an_oversized_message_is_set_aside_and_stops_nothing(spark, queue, tmp_path, job_class):
+    job = job_class(spark, str(tmp_path / "job"))
+    queue.publish("10:00", payload("t"), *OVERSIZED)
+    job.start(queue.path).awaitTermination()
+    assert set(rows_of(job.result(), "units")) == {(1,)}
+    assert rows_of(job.set_aside.read(), "verdict") == [("oversized",)] * len(OVERSIZED)
+
+
+def test_the_live_fact_reads_only_the_days_of_its_transactions(spark, queue, empty_dir, tmp_path):
+    dimensions = Models(spark, empty_dir).named("dim_product", "dim_store", "dim_date")
+    job = LiveSalesFact(spark, str(tmp_path / "job"), **dimensions)
+    queue.publish("10:00", payload("moved"), payload("settled", time=at("10:00", days_on(-1))), *OVERSIZED)
+    job.start(queue.path).awaitTermination()
+    make_unreadable(job.table.read([days_on(-1)]))
+    queue.publish("10:01", payload("moved", qty=2, time=at("10:00", days_on(1))))
+    job.start(queue.path).awaitTermination()
+    assert rows_of(job.table.read([days_on(0), days_on(1)]), "quantity", "sale_date") == [(2, days_on(1))]
+    assert job.oversized.read().count() == len(OVERSIZED)
 
 
 # Payloads that are made up and damaged for the test, each with the outcome and repairs of its replay.
@@ -175,7 +189,8 @@ DAMAGED = [
     (payload("h")[:-6], "replayed", "cut_off,unknown_time"),
     (payload("a") + b" again", "already_counted", "trailing_text"),
     (payload("landed") + b" EOT", "already_counted", "trailing_text"),
-    (payload("accepted", time=at("10:01")) + b" EOT", "already_counted", "trailing_text"),
+    (payload("accepted", time=at("10:01")) + b" EOT", "superseded", "trailing_text"),
+    (payload("b", "OTHER-LINE") + b" EOT", "superseded", "trailing_text"),
     (payload("i", price=12.75).partition(b"75")[0] + b"7", "unrepairable", None),
     (payload("j", store=None), "unrepairable", None),
     (payload("k") + payload("l"), "unrepairable", None),
@@ -194,3 +209,9 @@ def test_replay_repairs_what_it_can_and_counts_no_sale_twice(spark, tmp_path):
         assert outcomes == [(number, *outcome) for number, (_, *outcome) in enumerate(DAMAGED)]
         events = ingest.event_table(spark, str(tmp_path / "raw_stream_pos")).read()
         assert rows_of(events, *INPUT_TABLES["raw_stream_pos"]) == expected
+
+
+def test_replay_lands_one_event_per_transaction_and_minute(spark, tmp_path):
+    dead = [(minute, at(f"10:0{minute}"), payload("t", qty=minute) + b" EOT") for minute in (1, 2)]
+    report = queries.dead_letter_replay(spark, write_inputs(tmp_path / "input", pos_messages=dead), str(tmp_path))
+    assert rows_of(report, "outcome", "qty") == [("replayed", 1), ("replayed", 2)]

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pathlib import Path
-from urllib.parse import urlparse
-
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import DAY, at, crash_before_commit, days_on, frame, rows_of
-from tillstar.sources.merge import add_totals, insert_unseen, upsert
+from tests.support import DAY, at, crash_before_commit, days_on, frame, make_unreadable, plan_of, rows_of, settings
+from tillstar.sources import table as tables
+from tillstar.sources.key_days import KeyDays
+from tillstar.sources.merge import Totals, insert_unseen, stored_alongside, upsert
 from tillstar.sources.table import Table
 
 NEXT_DAY = days_on(1)
@@ -57,10 +56,8 @@ def test_an_upsert_moves_a_row_between_days_and_leaves_other_days_alone(table, r
 
 def test_an_upsert_whose_keys_fix_the_day_reads_no_other_day(table, rows):
     table.append(rows(("a", 5, DAY), ("b", 5, None), ("c", 5, NEXT_DAY)))
-    # Made unreadable for the test, so that a scan of this day would fail.
-    (other_day,) = table.read([NEXT_DAY]).inputFiles()
-    Path(urlparse(other_day).path).write_bytes(b"not Parquet")
-    upsert(table, rows(("a", 4, DAY), ("b", 3, None)), ["id"], precedence=F.col("units"), same_day=True)
+    make_unreadable(table.read([NEXT_DAY]))
+    upsert(table, rows(("a", 4, DAY), ("b", 3, None)), ["id"], precedence=F.col("units"), days=[DAY, None])
     assert rows_of(table.read([DAY, None])) == [("a", 4, DAY), ("b", 3, None)]
 
 
@@ -73,10 +70,45 @@ def test_a_run_of_corrections_does_not_carry_settled_rows_along(table, rows):
     assert rows_of(table.located().where("id = 'a'")) == settled
 
 
-def test_totals_take_each_batch_once(table, rows):
-    for batch in ("job/0", "job/1", "job/1"):
-        add_totals(table, rows(("a", 1, DAY), ("a", 2, DAY)), ["id"], batch)
-    assert rows_of(table.read(), "id", "units") == [("a", 6)]
+def test_an_upsert_by_any_key_reads_only_the_days_of_its_keys(table, rows):
+    table.append(rows(("a", 5, DAY), ("old", 5, None)))
+    upsert(table, rows(("b", 5, NEXT_DAY)), ["id"])
+    make_unreadable(table.read([None]))
+    upsert(table, rows(("a", 1, days_on(2)), ("b", 2, days_on(2))), ["id"])
+    assert rows_of(table.read(map(days_on, range(3)))) == [("a", 1, days_on(2)), ("b", 2, days_on(2))]
+
+
+def test_stored_keys_are_not_shuffled_and_follow_other_writes(spark, table, rows):
+    table.append(rows(("a", 5, DAY)))
+    upsert(table, rows(("b", 5, DAY)), ["id"])
+    table.append(rows(("c", 5, NEXT_DAY)))
+    with KeyDays(table, ["id"]).opened() as key_days, settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = key_days.matching(rows(("c", 1, None)))
+        assert "Bucketed: true" in plan_of(found)
+        assert plan_of(found).count("Exchange") == 1
+        assert rows_of(found, "day") == [(NEXT_DAY,)]
+
+
+def test_one_late_row_adds_only_its_own_moment_to_what_is_read(spark, table):
+    def timed(*moments):
+        return frame(spark, "time timestamp, day date", [(moment, moment.date()) for moment in moments])
+
+    table.append(timed(*[at(f"{hour:02}:{ten}0", day) for day in (DAY, NEXT_DAY) for hour in range(24) for ten in range(6)]))
+    late, first, last = at("03:10"), at("20:00", NEXT_DAY), at("20:20", NEXT_DAY)
+    stored = stored_alongside(table, timed(late, first, last), "time")
+    assert rows_of(stored, "time") == [(late,), (first,), (at("20:10", NEXT_DAY),), (last,)]
+    assert "PushedFilters: [Or(" in plan_of(stored)
+
+
+def test_totals_take_each_batch_once_and_keep_few_folders(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(tables, "FOLDERS_PER_TIER", 3)
+    totals = Totals(spark, str(tmp_path), {"id": "string", "day": "date"}, {"units": "bigint"})
+    for batch in range(19):
+        for _ in range(2):
+            totals.add(rows(("a", 1, DAY), ("a", 2, DAY)), f"job/{batch}")
+        assert len(totals.table.folders) <= 6
+    assert rows_of(totals.table.read(), "units") == [(3,), (27,), (27,)]
+    assert rows_of(totals.read(), "id", "units") == [("a", 57)]
 
 
 def test_compaction_changes_no_row_and_does_not_disturb_a_replay(table, rows):

@@ -12,14 +12,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.models.catalog import Models
-from tillstar.plans import build, incremental, loads, publish, refresh
-from tillstar.schemas import FEEDS
+from tillstar.plans import build, cycle, incremental, loads, marts, publish, refresh
+from tillstar.plans.restatement import RestatedFacts
+from tillstar.schemas import FEEDS, INVENTORY, SALES
 from tillstar.session import build_session
 from tillstar.sources.landing import Landing
+from tillstar.sources.loader import FeedTables
 from tillstar.sources.raw import scan_raw
 from tillstar.sources.table import Table
 from tillstar.streaming import ingest, replay
-from tillstar.streaming.arrivals import start_landing_watch
+from tillstar.streaming.arrivals import load_report, start_landing_watch
 from tillstar.streaming.health import FeedHealth
 from tillstar.streaming.jobs import MessageJob
 from tillstar.streaming.live_fact import LiveSalesFact
@@ -27,7 +29,6 @@ from tillstar.streaming.live_sales import StoreRevenue, TrendingProducts
 from tillstar.streaming.live_stock import LowStockAlerts
 from tillstar.streaming.runner import Pace, await_all
 from tillstar.streaming.sessions import StoreSessions
-from tillstar.streaming.windowed import start_windowed_ingest
 
 QUERY_PACKAGES = ("models", "reports", "quality", "analytics", "learning", "plans", "streaming")
 
@@ -68,9 +69,19 @@ def run_query(name: str, data: str, save: str | None) -> None:
 
 def load_day(landing: str, warehouse: str, day: date, keep_history: bool) -> None:
     """Load one day's CSV files into the raw tables."""
-    loaded = loads.load_day(Landing(build_session(), landing), warehouse, day, keep_history)
+    spark = build_session()
+    loaded = loads.load_day(Landing(spark, landing), warehouse, day, keep_history)
     for feed in FEEDS.values():
-        print(f"{feed.name}: {'loaded' if feed in loaded else 'no file'}")
+        tables = FeedTables(spark, warehouse, feed)
+        rows, rejects = (table.read([day]).count() for table in (tables.raw, tables.quarantine))
+        print(f"{feed.name}: {rows} rows loaded, {rejects} set aside" if feed in loaded else f"{feed.name}: no file")
+
+
+def load_by_headers(landing: str, warehouse: str) -> None:
+    """Load all new CSV files by the column names in their headers, widening the raw tables as needed."""
+    spark = build_session()
+    loads.load_by_headers(Landing(spark, landing), warehouse)
+    load_report(spark, warehouse).orderBy("file_date", ascending=False).show()
 
 
 def watch_landing(landing: str, warehouse: str, every: str | None) -> None:
@@ -84,16 +95,9 @@ def export_feed(feed: str, data: str, landing: str) -> None:
     Landing(spark, landing).write_csv(FEEDS[feed], scan_raw(spark, data, FEEDS[feed].table))
 
 
-def ingest_pos(
-    messages: str, table: str, dead_letters: str | None, max_delay: str | None, every: str | None
-) -> None:
+def ingest_pos(messages: str, table: str, dead_letters: str | None, every: str | None) -> None:
     """Turn POS messages into the raw event table and dead letters."""
-    spark, pace = build_session(), Pace(every)
-    if max_delay:
-        checkpoint = f"{table}/_checkpoint"
-        await_all(start_windowed_ingest(spark, messages, table, checkpoint, dead_letters, max_delay, pace))
-    else:
-        ingest.start_pos_ingest(spark, messages, table, dead_letters, pace).awaitTermination()
+    ingest.start_pos_ingest(build_session(), messages, table, dead_letters, Pace(every)).awaitTermination()
 
 
 def replay_dead_letters(dead_letters: str, table: str) -> None:
@@ -123,7 +127,28 @@ def build_models(warehouse: str, raw: str | None, keep_sales: bool, strict: bool
     """Build the star schema from the raw tables, check it, and show the checks that fail."""
     spark = build_session()
     models = Models(spark, raw or warehouse)
-    report = build.build_warehouse(models, build.Warehouse(spark, warehouse), incremental=keep_sales)
+    _show_failures(build.build_warehouse(models, build.Warehouse(spark, warehouse), incremental=keep_sales), strict)
+
+
+def run_day(landing: str, warehouse: str, day: date, strict: bool) -> None:
+    """Take one day's CSV files to checked marts, adding to the product history and the sales fact."""
+    spark = build_session()
+    _show_failures(cycle.run_day(Landing(spark, landing), build.Warehouse(spark, warehouse), day), strict)
+
+
+def check_marts(warehouse: str) -> None:
+    """Store the rows of the built marts that fail a data check, and count them."""
+    failures = build.store_check_failures(build.Warehouse(build_session(), warehouse))
+    failures.groupBy("model", "column_name", "check_name").count().show(100, truncate=False)
+
+
+def publish_marts(warehouse: str, site: str, environment: str) -> None:
+    """Publish the built marts as plain Parquet tables in the catalog namespace <environment>_marts."""
+    spark = build_session()
+    marts.publish_marts(spark, build.Warehouse(spark, warehouse).read(*marts.STAR), environment, site)
+
+
+def _show_failures(report: DataFrame, strict: bool) -> None:
     failed = report.where("NOT passed")
     failed.show(100, truncate=False)
     if strict and not failed.isEmpty():
@@ -134,16 +159,25 @@ def merge_sales(warehouse: str, table: str, day: date) -> None:
     """Merge the sales loaded up to a day into a fact that also takes late rows and corrections."""
     spark = build_session()
     dimensions = build.Warehouse(spark, warehouse).read("dim_product", "dim_date")
-    raw_sales = scan_raw(spark, warehouse, "raw_sales")
-    incremental.merge_new_loads(incremental.sales_table(spark, table), raw_sales, **dimensions, through=day)
+    versions, sales = FeedTables(spark, warehouse, SALES).versions(), scan_raw(spark, warehouse, SALES.table)
+    fact = incremental.sales_table(spark, table)
+    incremental.merge_new_loads(fact, sales, **dimensions, through=day, versions=versions)
 
 
 def merge_stock(warehouse: str, table: str, day: date) -> None:
     """Merge the stock counts loaded up to a day into a fact, reading only the days they report on."""
     spark = build_session()
     dimensions = build.Warehouse(spark, warehouse).read("dim_product", "dim_date")
-    counts = scan_raw(spark, warehouse, "raw_inventory")
-    incremental.merge_new_counts(incremental.stock_table(spark, table), counts, **dimensions, through=day)
+    versions, counts = FeedTables(spark, warehouse, INVENTORY).versions(), scan_raw(spark, warehouse, INVENTORY.table)
+    fact = incremental.stock_table(spark, table)
+    incremental.merge_new_counts(fact, counts, **dimensions, through=day, versions=versions)
+
+
+def restate_facts(warehouse: str, output: str) -> None:
+    """Carry new and corrected loads through to both batch facts, and record every row that changes."""
+    restated = RestatedFacts(build_session(), warehouse, output)
+    restated.update()
+    restated.changes.last_written().groupBy("model", "change_type").count().show()
 
 
 def publish_dashboard(warehouse: str, site: str, top_limit: int | None, risk_limit: int) -> None:
@@ -175,12 +209,17 @@ _COMMANDS = {
     "list": (list_queries, []),
     "query": (run_query, ["name", "data", "--save"]),
     "load-day": (load_day, ["landing", "warehouse", "day", "--keep-history"]),
+    "load-by-header": (load_by_headers, ["landing", "warehouse"]),
     "watch-landing": (watch_landing, ["landing", "warehouse", "--every"]),
     "export": (export_feed, ["feed", "data", "landing"]),
-    "ingest-pos": (ingest_pos, ["messages", "table", "--dead-letters", "--max-delay", "--every"]),
+    "ingest-pos": (ingest_pos, ["messages", "table", "--dead-letters", "--every"]),
     "replay": (replay_dead_letters, ["dead_letters", "table"]),
     "live": (follow_messages, ["job", "messages", "warehouse", "output", "--every"]),
     "build": (build_models, ["warehouse", "--raw", "--keep-sales", "--strict"]),
+    "run-day": (run_day, ["landing", "warehouse", "day", "--strict"]),
+    "check": (check_marts, ["warehouse"]),
+    "publish-marts": (publish_marts, ["warehouse", "site", "environment"]),
+    "restate": (restate_facts, ["warehouse", "output"]),
     "merge-sales": (merge_sales, ["warehouse", "table", "day"]),
     "merge-stock": (merge_stock, ["warehouse", "table", "day"]),
     "dashboard": (publish_dashboard, ["warehouse", "site", "--top-limit", "--risk-limit"]),
@@ -191,6 +230,7 @@ _ARGUMENTS = {
     "data": {"help": "folder of the input tables"},
     "day": {"type": date.fromisoformat, "help": "run day, as yyyy-mm-dd"},
     "dead_letters": {"help": "folder of the invalid messages"},
+    "environment": {"help": "such as dev or prod"},
     "feed": {"choices": list(FEEDS)},
     "job": {"choices": [*STANDALONE_JOBS, "fact", "low-stock"]},
     "landing": {"help": "landing zone of the CSV files"},
@@ -204,7 +244,6 @@ _ARGUMENTS = {
     "--every": {"help": "keep running at an interval such as '30 seconds' (default: catch up and end)"},
     "--keep-history": {"action": "store_true", "help": "replace only that day, not the whole tables"},
     "--keep-sales": {"action": "store_true", "help": "add newer sales to fct_sales instead of rebuilding it"},
-    "--max-delay": {"help": "write plain Parquet with less latency, but drop messages later than this"},
     "--raw": {"help": "folder of raw tables kept outside the warehouse"},
     "--risk-limit": {"type": int, "default": publish.DASHBOARD_RISK_ROWS, "help": "rows of low stock"},
     "--save": {"help": "new folder to write the result to, as Parquet"},

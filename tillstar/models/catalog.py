@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.models import dimensions, facts, measures, positions, staging
 from tillstar.sources.raw import scan_raw
@@ -13,12 +15,18 @@ from tillstar.sources.raw import scan_raw
 class Models:
     """The models over the raw tables in `folder`, as lazy DataFrames.
 
-    Nothing is stored, and only the raw tables that a model needs have to exist.
+    Nothing is stored, and only the raw tables that a model needs have to exist. With `loaded_before`,
+    the models are those of the daily files that came before that day.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, loaded_before: date | None = None) -> None:
         self.spark = spark
         self.folder = folder
+        self.loaded_before = loaded_before
+
+    def _daily_loads(self, name: str) -> DataFrame:
+        rows = scan_raw(self.spark, self.folder, name)
+        return rows.where(F.col("load_date") < self.loaded_before) if self.loaded_before else rows
 
     def named(self, *names: str) -> dict[str, DataFrame]:
         """Several models by name, in the order given."""
@@ -26,7 +34,7 @@ class Models:
 
     @cached_property
     def raw_sales(self) -> DataFrame:
-        return scan_raw(self.spark, self.folder, "raw_sales")
+        return self._daily_loads("raw_sales")
 
     @cached_property
     def raw_stream_pos(self) -> DataFrame:
@@ -34,11 +42,11 @@ class Models:
 
     @cached_property
     def raw_inventory(self) -> DataFrame:
-        return scan_raw(self.spark, self.folder, "raw_inventory")
+        return self._daily_loads("raw_inventory")
 
     @cached_property
     def raw_product_master(self) -> DataFrame:
-        return scan_raw(self.spark, self.folder, "raw_product_master")
+        return self._daily_loads("raw_product_master")
 
     @cached_property
     def latest_sales(self) -> DataFrame:

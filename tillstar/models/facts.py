@@ -136,6 +136,11 @@ def flat_sales(sales: DataFrame, products: DataFrame, dim_store: DataFrame, dim_
     flat = lookup(keyed, products, "sku", ["sku", *PRODUCT_ATTRIBUTES])
     flat = lookup(flat, dim_store, "store_id", ["store_id"])
     flat = lookup(flat, F.broadcast(dim_date), "date", DAY_ATTRIBUTES, by=F.to_date("sold_at"))
+    return extract_columns(flat)
+
+
+def extract_columns(flat: DataFrame) -> DataFrame:
+    """What the flat extract shows of sales that have the attributes of all dimensions."""
     attributes = [*DAY_ATTRIBUTES, "store_id", "sku", *PRODUCT_ATTRIBUTES]
     described = flat.select("sales_key", "source_type", *attributes, "quantity", "net_amount")
     return described.withColumnRenamed("date", "sale_date")

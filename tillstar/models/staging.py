@@ -2,6 +2,7 @@
 
 Implausible values are left as they are, for the data checks to show. Store and transaction ids
 are never normalised. Ties are broken on the remaining columns, so row order has no effect.
+The cleaning functions pass any `carried` columns on unchanged.
 """
 
 from __future__ import annotations
@@ -35,9 +36,9 @@ def _nulls_last(*terms: str) -> Column:
     return F.expr(f"struct({', '.join(f'{term} IS NULL, {term}' for term in terms)})")
 
 
-def sale_precedence() -> Column:
+def sale_precedence(ties: Sequence[str] = SALE_TIES) -> Column:
     """`latest_sale_first` as one comparable value: of two rival rows, the smaller wins."""
-    return _nulls_last("-unix_micros(sold_at)", *SALE_TIES)
+    return _nulls_last("-unix_micros(sold_at)", *ties)
 
 
 def count_precedence() -> Column:
@@ -64,7 +65,7 @@ def _typed(raw: DataFrame, column: str, kind: str) -> Column:
     return F.col(column) if (column, kind) in raw.dtypes else F.col(column).cast(kind).alias(column)
 
 
-def clean_sales(raw: DataFrame) -> DataFrame:
+def clean_sales(raw: DataFrame, *carried: str) -> DataFrame:
     """Sale lines from the daily files, with a normal sku. Amounts stay doubles until rivals are settled."""
     return drop_missing_keys(raw, SALE_LINE).select(
         "transaction_id",
@@ -74,10 +75,11 @@ def clean_sales(raw: DataFrame) -> DataFrame:
         nine_decimals("unit_price").alias("unit_price"),
         nine_decimals("discount").alias("discount_amount"),
         _typed(raw, "sold_at", "timestamp"),
+        *carried,
     )
 
 
-def clean_pos(raw: DataFrame) -> DataFrame:
+def clean_pos(raw: DataFrame, *carried: str) -> DataFrame:
     """Landed POS events, under the column names of batch sales."""
     return drop_missing_keys(raw, SALE_LINE).select(
         "transaction_id",
@@ -86,10 +88,11 @@ def clean_pos(raw: DataFrame) -> DataFrame:
         _typed(raw, "qty", "bigint").alias("quantity"),
         nine_decimals("price").alias("unit_price"),
         _typed(raw, "event_ts", "timestamp").alias("sold_at"),
+        *carried,
     )
 
 
-def clean_inventory(raw: DataFrame) -> DataFrame:
+def clean_inventory(raw: DataFrame, *carried: str) -> DataFrame:
     """Stock counts with a normal sku, recounts included."""
     return drop_missing_keys(raw, ["store_id", "sku"]).select(
         "store_id",
@@ -97,6 +100,7 @@ def clean_inventory(raw: DataFrame) -> DataFrame:
         _typed(raw, "units_on_hand", "bigint"),
         _typed(raw, "units_in_transit", "bigint"),
         _typed(raw, "snapshot_date", "date"),
+        *carried,
     )
 
 

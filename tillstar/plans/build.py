@@ -110,21 +110,27 @@ def build_warehouse(models: Models, warehouse: Warehouse, incremental: bool = Fa
     return warehouse.store("quality_report", suite.quality_report(warehouse.read(*suite.CHECKED_MODELS)))
 
 
+def store_check_failures(warehouse: Warehouse) -> DataFrame:
+    """Check the stored marts as they are, and replace the table `check_failures` with the offending rows."""
+    return warehouse.store("check_failures", suite.offending_rows(warehouse.read(*suite.CHECKED_MODELS)))
+
+
 def _total(rows: DataFrame, candidates: Sequence[str], kind: str) -> Column:
     """The sum of whichever of the candidate columns the rows have; null if they have none."""
     present = [column for column in candidates if column in rows.columns]
     return F.sum(present[0]) if present else F.lit(None).cast(kind)
 
 
+def control_totals(rows: DataFrame) -> list[Column]:
+    """Aggregates of a model's units and net amount."""
+    units = _total(rows, ["quantity", "units_on_hand"], "bigint")
+    return [units.alias("unit_total"), _total(rows, ["net_amount"], MONEY).alias("net_total")]
+
+
 def build_summary(built: Mapping[str, DataFrame], quality_report: DataFrame) -> DataFrame:
     """Rows, control totals and the number of failed checks of each built model."""
     measured = stack(
-        rows.select(
-            F.lit(name).alias("model"),
-            F.count("*").alias("row_count"),
-            _total(rows, ["quantity", "units_on_hand"], "bigint").alias("unit_total"),
-            _total(rows, ["net_amount"], MONEY).alias("net_total"),
-        )
+        rows.select(F.lit(name).alias("model"), F.count("*").alias("row_count"), *control_totals(rows))
         for name, rows in built.items()
     )
     failed = quality_report.groupBy("model").agg(F.expr("count_if(NOT passed) AS failed_checks"))

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.functions.days import calendar_day
 from tillstar.models import facts, measures, staging
+from tillstar.operators.dedup import keep_first, smallest
 from tillstar.operators.history import scd2_snapshot
+from tillstar.operators.joins import attach
 from tillstar.schemas import PRODUCT_MASTER
 from tillstar.sources.merge import upsert
-from tillstar.sources.table import Table
+from tillstar.sources.table import Table, distinct_days, folders_of
 
 
 def history_table(spark: SparkSession, path: str) -> Table:
@@ -44,9 +49,8 @@ def newer_than_target(rows: DataFrame, target: DataFrame, time: str) -> DataFram
     return rows if mark is None else rows.where(F.col(time) > F.timestamp_micros(F.lit(mark)))
 
 
-def _batch_fact_rows(raw_sales: DataFrame, dim_product: DataFrame, dim_date: DataFrame) -> DataFrame:
-    sales = measures.sales_measures(staging.latest_sales(raw_sales))
-    return facts.with_sale_date(facts.key_batch_sales(sales, dim_product, dim_date))
+def _batch_fact_rows(winners: DataFrame, dim_product: DataFrame, dim_date: DataFrame) -> DataFrame:
+    return facts.with_sale_date(facts.key_batch_sales(measures.with_amounts(winners), dim_product, dim_date))
 
 
 def merge_newer_sales(fact: Table, raw_sales: DataFrame, dim_product: DataFrame, dim_date: DataFrame) -> None:
@@ -58,62 +62,119 @@ def merge_newer_sales(fact: Table, raw_sales: DataFrame, dim_product: DataFrame,
     """
     if fact.exists():
         raw_sales = newer_than_target(raw_sales, fact.read_newest(), "sold_at")
-    rows = _batch_fact_rows(raw_sales, dim_product, dim_date).select(*facts.SALES_COLUMNS, "sale_date")
-    upsert(fact, rows, ["sales_key"])
-
-
-def _unmerged_loads(fact: Table, raw: DataFrame, through: date) -> DataFrame | None:
-    """The raw rows loaded since the fact's last merge, up to `through`; None if it has got that far."""
-    merged = fact.notes.get("merged_through")
-    loaded = raw.where(F.col("load_date") <= through)
-    if merged is None:
-        return loaded
-    last_day = date.fromisoformat(merged)
-    return loaded.where(F.col("load_date") > last_day) if last_day < through else None
+    rows = _batch_fact_rows(staging.latest_sales(raw_sales), dim_product, dim_date)
+    upsert(fact, rows.select(*facts.SALES_COLUMNS, "sale_date"), ["sales_key"])
+
+
+@dataclass(frozen=True)
+class _Backlog:
+    """Conditions on `load_date` that tell what a merge has to do, and the notes that record it as done."""
+
+    due: Column
+    unmerged: Column
+    reloaded: Column | None
+    notes: dict
+
+    @classmethod
+    def of(cls, fact: Table, through: date, versions: Mapping[date, str] | None) -> _Backlog | None:
+        """None if the fact has got as far as `through`, and holds the present version of every day."""
+        merged_through = date.fromisoformat(fact.notes.get("merged_through", str(date.min)))
+        through, load_date = max(through, merged_through), F.col("load_date")
+        merged = fact.notes.get("merged_versions", {})
+        present = {day: version for day, version in (versions or {}).items() if day <= through}
+        changed = [day for day in present if day <= merged_through and present[day] != merged.get(str(day))]
+        if through == merged_through and not changed:
+            return None
+        return cls(
+            due=load_date <= through,
+            unmerged=((load_date > str(merged_through)) & (load_date <= through)) | load_date.isin(changed),
+            reloaded=load_date.isin(changed) if changed else None,
+            notes={
+                "merged_through": str(through),
+                "merged_versions": merged | {str(day): version for day, version in present.items()},
+            },
+        )
 
 
 def merge_new_loads(
-    fact: Table, raw_sales: DataFrame, dim_product: DataFrame, dim_date: DataFrame, through: date
+    fact: Table,
+    raw_sales: DataFrame,
+    dim_product: DataFrame,
+    dim_date: DataFrame,
+    through: date,
+    versions: Mapping[date, str] | None = None,
 ) -> None:
     """Merge the raw loads that are not merged yet, up to the load date `through`.
 
     An incoming sale replaces its transaction's row if staging would prefer it, so the fact equals
     a full rebuild however late rows come. The progress commits together with the rows.
+
+    `versions` (see `FeedTables`) reveals the days that were loaded anew. Their stored rows are withdrawn,
+    and those transactions are decided again from all loads, so that rows they had beaten return.
     """
-    pending = _unmerged_loads(fact, raw_sales, through)
-    if pending is None:
+    backlog = _Backlog.of(fact, through, versions)
+    if backlog is None:
         return
-    incoming = _batch_fact_rows(pending, dim_product, dim_date)
+    pending = raw_sales.where(backlog.unmerged)
+    if backlog.reloaded is not None:
+        reopened = fact.read().where(backlog.reloaded).select(*staging.TRANSACTION)
+        pending = pending.unionByName(attach(raw_sales.where(backlog.due), reopened, staging.TRANSACTION, "left_semi"))
+    order = [*staging.latest_sale_first(), "load_date"]
+    winners = keep_first(staging.clean_sales(pending, "load_date"), staging.TRANSACTION, order)
     upsert(
         fact,
-        incoming.withColumn("merged_on", F.lit(through)),
+        _batch_fact_rows(winners, dim_product, dim_date).withColumn("merged_on", F.lit(through)),
         staging.TRANSACTION,
         precedence=staging.sale_precedence(),
-        notes={"merged_through": through.isoformat()},
+        withdrawn=backlog.reloaded,
+        notes=backlog.notes,
     )
 
 
 def merge_new_counts(
-    fact: Table, raw_inventory: DataFrame, dim_product: DataFrame, dim_date: DataFrame, through: date
+    fact: Table,
+    raw_inventory: DataFrame,
+    dim_product: DataFrame,
+    dim_date: DataFrame,
+    through: date,
+    versions: Mapping[date, str] | None = None,
 ) -> None:
-    """Merge the stock counts that are not merged yet, up to the load date `through`.
+    """Merge the stock counts that are not merged yet, or were loaded anew, as `merge_new_loads` does.
 
     A lower recount replaces the stored one, as in a full rebuild. A count never changes its day, so
-    only the days that the new loads report on are read, however long the history is.
+    only the days that those loads report on are read, however long the history is.
     """
-    pending = _unmerged_loads(fact, raw_inventory, through)
-    if pending is None:
+    backlog = _Backlog.of(fact, through, versions)
+    if backlog is None:
         return
+    stock_date, is_pending = calendar_day("snapshot_date"), backlog.unmerged
+    if backlog.reloaded is not None:
+        reopened = distinct_days(fact.read().where(backlog.reloaded), "stock_date")
+        is_undated = stock_date.isNull() & F.lit(None in reopened)
+        is_pending |= backlog.due & (F.col("snapshot_date").isin(reopened - {None}) | is_undated)
+    pending = raw_inventory.where(is_pending)
+    order = smallest(*staging.COUNT_TIES, "load_date")
+    winners = keep_first(staging.clean_inventory(pending, "load_date"), staging.STOCK_COUNT, order)
     upsert(
         fact,
-        facts.dated_inventory(staging.stg_inventory(pending), dim_product, dim_date),
+        facts.key_inventory(winners, dim_product, dim_date).withColumn("stock_date", stock_date),
         ["inventory_key"],
         precedence=staging.count_precedence(),
-        same_day=True,
-        notes={"merged_through": through.isoformat()},
+        days=distinct_days(pending, stock_date),
+        withdrawn=backlog.reloaded,
+        notes=backlog.notes,
     )
 
 
+def restate_product_keys(fact: Table, dim_product: DataFrame) -> None:
+    """Point a merged fact at the current product versions, rewriting only the folders where one differs."""
+    stored = fact.located().selectExpr("_folder", "sku", "product_key AS stored_key").distinct()
+    outdated = facts.lookup_current_product(stored, dim_product).where("product_key IS DISTINCT FROM stored_key")
+    if folders := folders_of(outdated):
+        rekeyed = facts.lookup_current_product(fact.read_folders(folders), dim_product)
+        fact.replace_folders(folders, rekeyed, fact.read([]))
+
+
 def merge_reconciled(fact: Table, keyed_sales: DataFrame) -> None:
     """Merge one source's keyed sales into a fact with one row per transaction.
 

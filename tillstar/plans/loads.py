@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
 from tillstar.schemas import FEEDS, Feed
 from tillstar.session import run_together
-from tillstar.sources.landing import Landing
+from tillstar.sources.by_header import load_by_header
+from tillstar.sources.landing import Delivery, Landing
 from tillstar.sources.loader import FeedTables
 
 
@@ -17,26 +19,51 @@ def load_raw_truncate(landing: Landing, warehouse: str, feed: Feed, day: date) -
     if delivery is None:
         return False
     tables = FeedTables(landing.spark, warehouse, feed)
-    tables.load(landing.read_lines([delivery]), {day: delivery.number}, replacing=tables.days())
+    tables.load(landing.read_lines([delivery]), [delivery], dropping=tables.days())
     return True
 
 
+def load_deliveries(landing: Landing, tables: FeedTables, deliveries: Sequence[Delivery]) -> None:
+    """Load deliveries over their own days: in ascending order, and all days of one number together."""
+    for number in sorted({delivery.number for delivery in deliveries}):
+        together = [delivery for delivery in deliveries if delivery.number == number]
+        tables.load(landing.read_lines(together), together)
+
+
+def pending_deliveries(landing: Landing, tables: FeedTables, days: Sequence[date]) -> list[Delivery]:
+    """Each day's deliveries above the loaded one, or else its latest if that has changed since it was loaded."""
+    numbers, versions, pending = tables.deliveries(), tables.versions(), []
+    for day in days:
+        deliveries = landing.deliveries(tables.feed, day)
+        higher = [each for each in deliveries if day not in numbers or each.number > numbers[day]]
+        pending += higher or [each for each in deliveries[-1:] if each.version != versions.get(day)]
+    return pending
+
+
 def load_raw_partitions(landing: Landing, warehouse: str, feed: Feed, day: date | None = None) -> list[date]:
     """Load files into a raw table that keeps history, and return the days that were replaced.
 
-    These are the given `day`, or else all days whose latest delivery is not loaded yet. A day's
-    earlier deliveries are not read, since its latest would replace them.
+    These are all days with a delivery that is new, was sent again or has gained a file. A given `day`
+    is loaded alone, and also if nothing has changed.
     """
     tables = FeedTables(landing.spark, warehouse, feed)
     if day is None:
-        loaded = tables.deliveries()
-        pending = [each for each in landing.latest_deliveries(feed) if each.number != loaded.get(each.day)]
+        pending = pending_deliveries(landing, tables, landing.days(feed))
     else:
-        pending = [each for each in [landing.latest_delivery(feed, day)] if each]
-    numbers = {delivery.day: delivery.number for delivery in pending}
-    if pending:
-        tables.load(landing.read_lines(pending), numbers, replacing=numbers)
-    return list(numbers)
+        pending = pending_deliveries(landing, tables, [day]) or landing.deliveries(feed, day)[-1:]
+    load_deliveries(landing, tables, pending)
+    return sorted({delivery.day for delivery in pending})
+
+
+def load_by_headers(landing: Landing, warehouse: str) -> None:
+    """Load every feed's new or changed days in order, matching columns by name, into tables that keep history."""
+
+    def load_feed(feed: Feed) -> None:
+        tables = FeedTables(landing.spark, warehouse, feed)
+        for delivery in pending_deliveries(landing, tables, landing.days(feed)):
+            load_by_header(landing, tables, delivery)
+
+    run_together(landing.spark, *[partial(load_feed, feed) for feed in FEEDS.values()])
 
 
 def load_day(landing: Landing, warehouse: str, day: date, keep_history: bool = False) -> list[Feed]:

@@ -7,6 +7,7 @@ A call with the `output` of an earlier one runs the job again on the same tables
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,15 +17,17 @@ from tillstar.models import dimensions, facts
 from tillstar.models.catalog import Models
 from tillstar.operators.frames import labelled, stack
 from tillstar.operators.history import known_at, label_changes
-from tillstar.plans import build, incremental, loads, publish, refresh
+from tillstar.plans import build, cycle, incremental, loads, marts, publish, refresh
+from tillstar.plans.restatement import RestatedFacts
 from tillstar.quality.audits import fact_drift
-from tillstar.schemas import FEEDS, PRODUCT_MASTER, SALES
-from tillstar.session import cached, new_folder, run_together
+from tillstar.schemas import FEEDS, PRODUCT_MASTER, SALES, Feed
+from tillstar.session import cached, cut_lineage, new_folder, run_together
 from tillstar.sources import validation
 from tillstar.sources.landing import Landing
 from tillstar.sources.loader import FeedTables
 from tillstar.sources.raw import latest_load_date, parquet_path, scan_raw
-from tillstar.sources.table import Table
+from tillstar.sources.table import Table, distinct_days
+from tillstar.streaming import ingest
 
 # The incremental jobs run this many days before the latest load: a backfill, then two updates.
 RUN_SCHEDULE = (7, 1, 0)
@@ -187,3 +190,60 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str, output: str | None =
         lambda: refresh.adopt_raw_tables(warehouse, data_dir),
     )
     return refresh.refresh(warehouse, landing, parquet_path(data_dir, "pos_messages"))
+
+
+def _run_waiting_days(warehouse: build.Warehouse, data_dir: str) -> None:
+    lines = scan_raw(warehouse.spark, data_dir, "landing_lines")
+    cycle.catch_up(_deliver(lines, warehouse.folder), warehouse, distinct_days(lines, "file_date"))
+
+
+def daily_cycle(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run a new warehouse through the waiting files day by day, and return its tables' state after each run."""
+    warehouse = build.Warehouse(spark, output or new_folder(spark, "daily-cycle"))
+    events = ingest.event_table(spark, f"{warehouse.folder}/raw_stream_pos")
+    ingest.adopt_events(events, scan_raw(spark, data_dir, "raw_stream_pos"))
+    _run_waiting_days(warehouse, data_dir)
+    return cycle.run_log(warehouse).read()
+
+
+def stored_check_failures(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The rows that fail a data check in the marts that the daily runs have accumulated."""
+    warehouse = build.Warehouse(spark, output or new_folder(spark, "check-failures"))
+    _run_waiting_days(warehouse, data_dir)
+    if not cycle.run_log(warehouse).exists():
+        cycle.run_day(Landing(spark, f"{warehouse.folder}/landing"), warehouse, CALENDAR_START)
+    return build.store_check_failures(warehouse)
+
+
+def publish_named_marts(
+    spark: SparkSession, data_dir: str, output: str | None = None, environment: str = "dev"
+) -> DataFrame:
+    """Publish the marts by name before and after the latest load, and return what a SQL reader finds each time."""
+    output = output or new_folder(spark, "marts")
+    latest = latest_load_date(scan_raw(spark, data_dir, SALES.table)) or CALENDAR_START
+    editions = []
+    for edition, loaded_before in enumerate([latest, None], 1):
+        models = Models(spark, data_dir, loaded_before)
+        with cached(models.latest_sales), cached(models.dim_product):
+            marts.publish_marts(spark, models.named(*marts.STAR), environment, output)
+        editions.append(cut_lineage(labelled(marts.measure_marts(spark, environment), edition=edition)))
+    return stack(editions)
+
+
+def corrected_file_restatement(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Build the facts from each day's first delivery, merge the corrections, and list the rows they changed."""
+    output = output or new_folder(spark, "restatement")
+    landing = _deliver(scan_raw(spark, data_dir, "landing_lines"), output)
+    restated = RestatedFacts(spark, output, f"{output}/facts")
+
+    def load_first_deliveries(feed: Feed) -> None:
+        tables = FeedTables(spark, output, feed)
+        tables.adopt(scan_raw(spark, data_dir, feed.table))
+        loads.load_deliveries(landing, tables, [landing.deliveries(feed, day)[0] for day in landing.days(feed)])
+
+    if not restated.changes.exists():
+        run_together(spark, *[partial(load_first_deliveries, feed) for feed in FEEDS.values()])
+        restated.update()
+    run_together(spark, *[partial(loads.load_raw_partitions, landing, output, feed) for feed in FEEDS.values()])
+    restated.update()
+    return restated.changes.read()

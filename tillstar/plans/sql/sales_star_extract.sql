@@ -1,2 +1,2 @@
 -- uses: described_sales
-SELECT * EXCLUDE (is_reconciled) FROM described_sales
+SELECT * EXCLUDE (is_reconciled, sold_sku) FROM described_sales

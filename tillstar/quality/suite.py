@@ -9,7 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.frames import literal_rows, stack, sums
+from tillstar.operators.frames import labelled, literal_rows, stack, sums
+from tillstar.operators.joins import attach
+from tillstar.quality import checks as single
 from tillstar.schemas import ACCEPTED_CATEGORIES
 
 # What one value adds to a check's failures, given how many rows hold it and whether its parent does.
@@ -36,16 +38,16 @@ class Check:
         if self.kind not in _FAILURES_PER_VALUE:
             raise ValueError(f"unknown kind of check: {self.kind!r}")
 
+    def offends(self) -> Column | None:
+        """Whether a row breaks the rule; None if that depends on other rows."""
+        value = F.col(self.column)
+        tests = {"not_null": value.isNull(), "non_negative": value < 0, "accepted_values": ~value.isin(*self.accepted)}
+        return tests.get(self.kind)
+
     def evidence(self) -> Column:
         """The value to count for a row; null if the row cannot offend."""
-        value = F.col(self.column)
-        if self.kind == "not_null":
-            return F.when(value.isNull(), "")
-        if self.kind == "non_negative":
-            return F.when(value < 0, "")
-        if self.kind == "accepted_values":
-            value = F.when(~value.isin(*self.accepted), value)
-        return value.cast("string")
+        value, offends = F.col(self.column).cast("string"), self.offends()
+        return value if offends is None else F.when(offends, value if self.kind == "accepted_values" else "")
 
 
 def _primary_key(model: str, column: str) -> list[Check]:
@@ -77,7 +79,14 @@ STAR_CHECKS = (
     *_foreign_keys("fct_inventory"),
     Check("fct_inventory", "units_on_hand", "not_null"),
 )
-CHECKED_MODELS = tuple(dict.fromkeys(check.model for check in STAR_CHECKS))
+ROW_KEYS = {
+    "dim_store": "store_key",
+    "dim_date": "date_key",
+    "dim_product": "product_key",
+    "fct_sales": "sales_key",
+    "fct_inventory": "inventory_key",
+}
+CHECKED_MODELS = tuple(ROW_KEYS)
 
 
 def _evidence(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
@@ -124,3 +133,32 @@ def quality_report(models: Mapping[str, DataFrame], checks: Sequence[Check] = ST
         .selectExpr("model", "column_name", "check_name", "coalesce(failures, 0) AS failures")
         .withColumn("passed", F.col("failures") == 0)
     )
+
+
+def _offences(models: Mapping[str, DataFrame], model: str, checks: Sequence[Check]) -> DataFrame:
+    """One scan serves the checks that a row can fail alone. The others first find the values that offend."""
+    rows = models[model]
+
+    def offence(check: Check) -> Column:
+        names = [F.lit(check.column).alias("column_name"), F.lit(check.kind).alias("check_name")]
+        values = [F.col(ROW_KEYS[model]).alias("row_key"), F.col(check.column).cast("string").alias("bad_value")]
+        return F.struct(*names, *values).alias("offence")
+
+    def holders(check: Check) -> DataFrame:
+        if check.parent:
+            values = single.check_relationship(rows, check.column, models[check.parent], check.column)
+        else:
+            values = single.check_unique(rows, check.column)
+        return attach(rows, values.toDF(check.column, "holders"), [check.column], "left_semi").select(offence(check))
+
+    own = [F.when(check.offends(), offence(check)) for check in checks if check.offends() is not None]
+    found_alone = rows.select(F.explode(F.array_compact(F.array(*own))).alias("offence"))
+    return stack([found_alone, *[holders(check) for check in checks if check.offends() is None]]).select("offence.*")
+
+
+def offending_rows(models: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per check of the star schema and row that fails it, with the row's key and the value as text."""
+    return stack(
+        labelled(_offences(models, model, [check for check in STAR_CHECKS if check.model == model]), model=model)
+        for model in CHECKED_MODELS
+    )

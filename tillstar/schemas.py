@@ -71,17 +71,29 @@ LANDING_LINE = {
     "delivery": "int",
     "line_text": "string",
 }
+SHELF_AUDIT = {
+    "audit_id": "bigint",
+    "store_id": "string",
+    "sku": "string",
+    "audit_date": "date",
+    "units_found": "bigint",
+}
 
 RAW_TABLES = {
     **{feed.table: {**feed.columns, "load_date": "date"} for feed in FEEDS.values()},
     "raw_stream_pos": POS_EVENT,
 }
-INPUT_TABLES = {**RAW_TABLES, "pos_messages": POS_MESSAGE, "landing_lines": LANDING_LINE}
+INPUT_TABLES = {**RAW_TABLES, "pos_messages": POS_MESSAGE, "landing_lines": LANDING_LINE, "shelf_audits": SHELF_AUDIT}
 
 # The product categories that the business recognises.
 ACCEPTED_CATEGORIES = ("oral_care", "home_care", "personal_care")
 
 
+def quoted(name: str) -> str:
+    """A column or table name of any spelling, as SQL takes it."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def ddl(columns: dict[str, str]) -> str:
     """The schema string that Spark readers take."""
-    return ", ".join(f"{name} {kind}" for name, kind in columns.items())
+    return ", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items())

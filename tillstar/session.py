@@ -25,9 +25,11 @@ REQUIRED_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Unlike the default encoding, this one has the statistics that let time filters skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Otherwise a JSON value that repeats a key inside is skipped, and an earlier value stands in for it.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-# Settings that only save time. They yield to any value that the session has been given.
+# Settings that only save time or memory. They yield to any value that the session has been given.
 DEFAULT_SETTINGS = {
     # Stock counts compress to a few bytes a row, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
@@ -35,6 +37,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Repeated runs and iterations generate the same code, which is then compiled only once.
     "spark.sql.codegen.useIdInClassName": "false",
+    # Stream state is kept for late rows without a limit, so it belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # Settings that only save time or space, and that a session can take only when it starts.

@@ -5,16 +5,24 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class File(NamedTuple):
+    name: str
+    size: int
+    modified_millis: int
+
+
 class Folder:
     """A folder on any file system. All names are relative to it."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.root = str(root).rstrip("/")
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._new_path = self._jvm.org.apache.hadoop.fs.Path
         self._system = self._path("").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _path(self, name: str):
@@ -33,6 +41,22 @@ class Folder:
         found = (status.getPath().getName() for status in self._system.listStatus(self._path(name)))
         return sorted(child for child in found if not child.startswith(("_", ".")))
 
+    def files(self, name: str) -> Iterator[File]:
+        """The files at any depth inside a folder, without hidden ones; none if the folder is missing."""
+        for status in self._system.listStatus(self._path(name)) if self.exists(name) else []:
+            child = status.getPath().getName()
+            if child.startswith(("_", ".")):
+                continue
+            if status.isDirectory():
+                yield from self.files(f"{name}/{child}")
+            else:
+                yield File(f"{name}/{child}", status.getLen(), status.getModificationTime())
+
+    def sql_location(self) -> str:
+        """The folder's full address, as a string literal for the LOCATION of a table."""
+        address = self._system.makeQualified(self._path("")).toString()
+        return "'" + address.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
     def move(self, name: str, new_name: str) -> None:
         """Rename a file or folder. Nothing that is already at `new_name` is replaced."""
         target = self._path(new_name)
@@ -56,6 +80,15 @@ class Folder:
         finally:
             stream.close()
 
+    def first_line(self, name: str) -> str:
+        """The first line of a UTF-8 file, without a byte order mark."""
+        java_io = self._jvm.java.io
+        reader = java_io.BufferedReader(java_io.InputStreamReader(self._system.open(self._path(name)), "UTF-8"))
+        try:
+            return (reader.readLine() or "").removeprefix("\ufeff")
+        finally:
+            reader.close()
+
     def create_text(self, name: str, text: str) -> None:
         self.create_bytes(name, text.encode("utf-8"))
 

@@ -2,14 +2,18 @@
 
 The files directly in a day's folder are its first delivery. A correction goes in a subfolder
 `delivery-<n>`, and the highest number replaces all lower ones. A delivery may have any number
-of files, so that a large day is written and read by many tasks.
+of files, so that a large day is written and read by many tasks. What an export replaces is kept
+under `_replaced/`, where readers do not look.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
+import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +23,7 @@ from tillstar.functions.csv_lines import has_line_break
 from tillstar.operators.frames import literal_rows
 from tillstar.schemas import FEEDS, RAW_TABLES, Feed, ddl
 from tillstar.session import configure
-from tillstar.sources.files import Folder
+from tillstar.sources.files import File, Folder
 
 _DAY = r"\d{4}-\d\d-\d\d"
 _DELIVERY_PREFIX = "delivery-"
@@ -36,11 +40,17 @@ _DIALECT = {
 
 @dataclass(frozen=True)
 class Delivery:
-    """One version of a feed's file for a day, and the files or folders that hold it."""
+    """One version of a feed's file for a day, and the files that hold it."""
 
     day: date
     number: int
-    paths: tuple[str, ...]
+    files: tuple[File, ...]
+
+    @property
+    def version(self) -> str:
+        """A text that changes when a file is added to the delivery or sent again."""
+        described = sorted((name.rpartition("/")[2], *rest) for name, *rest in self.files)
+        return f"{self.number}-{hashlib.sha256(repr(described).encode()).hexdigest()[:16]}"
 
 
 def with_origin(rows: DataFrame) -> DataFrame:
@@ -91,26 +101,39 @@ class Landing:
         self._folder = Folder(spark, root)
         self.root = self._folder.root
 
+    def days(self, feed: Feed) -> list[date]:
+        """The days that have a folder, in order."""
+        return [date.fromisoformat(name) for name in self._folder.children(feed.name) if re.fullmatch(_DAY, name)]
+
+    def deliveries(self, feed: Feed, day: date) -> list[Delivery]:
+        """A day's deliveries, in ascending order."""
+        by_number = defaultdict(list)
+        for file in self._folder.files(f"{feed.name}/{day}"):
+            correction = re.fullmatch(_DELIVERY, file.name.split("/")[2])
+            by_number[int(correction[1]) if correction else 1].append(file)
+        return [Delivery(day, number, tuple(sorted(files))) for number, files in sorted(by_number.items())]
+
     def latest_delivery(self, feed: Feed, day: date) -> Delivery | None:
         """The delivery in force for a day; None if no file has arrived."""
-        folder = f"{feed.name}/{day}"
-        numbers = self._delivery_numbers(folder)
-        if not numbers:
-            return None
-        latest = max(numbers.values())
-        paths = (f"{self.root}/{folder}/{name}" for name, number in numbers.items() if number == latest)
-        return Delivery(day, latest, tuple(paths))
+        return next(reversed(self.deliveries(feed, day)), None)
 
     def latest_deliveries(self, feed: Feed) -> list[Delivery]:
         """The delivery in force for every day that has one."""
-        names = self._folder.children(feed.name)
-        days = [date.fromisoformat(name) for name in names if re.fullmatch(_DAY, name)]
-        return [delivery for day in days if (delivery := self.latest_delivery(feed, day))]
+        return [delivery for day in self.days(feed) if (delivery := self.latest_delivery(feed, day))]
+
+    def _paths(self, deliveries: Iterable[Delivery | None]) -> list[str]:
+        return [f"{self.root}/{file.name}" for delivery in deliveries if delivery for file in delivery.files]
 
     def read_lines(self, deliveries: Iterable[Delivery]) -> DataFrame:
         """`file_date`, `delivery` and `line_text` of every line, for validation."""
-        paths = [path for delivery in deliveries for path in delivery.paths]
-        return with_origin(self.spark.read.schema("line_text string").text(paths))
+        return with_origin(self.spark.read.schema("line_text string").text(self._paths(deliveries)))
+
+    def by_first_line(self, delivery: Delivery) -> dict[str, Delivery]:
+        """The parts of a delivery whose files begin with the same line."""
+        files = defaultdict(list)
+        for file in delivery.files:
+            files[self._folder.first_line(file.name)].append(file)
+        return {line: replace(delivery, files=tuple(alike)) for line, alike in files.items()}
 
     def read_csv(self, feed: Feed, day: date | None = None) -> DataFrame:
         """The typed rows of one day or of all, from files known to be well formed, such as exports.
@@ -118,7 +141,7 @@ class Landing:
         Unlike the line-by-line loader, this allows line breaks inside quotes, and fails on a bad row.
         """
         deliveries = self.latest_deliveries(feed) if day is None else [self.latest_delivery(feed, day)]
-        paths = [path for delivery in deliveries if delivery for path in delivery.paths]
+        paths = self._paths(deliveries)
         if not paths:
             return literal_rows(self.spark, [], ddl(RAW_TABLES[feed.table]))
         reader = self.spark.read.schema(ddl(feed.columns)).options(
@@ -127,14 +150,16 @@ class Landing:
         return with_origin(reader.csv(paths)).select(*feed.columns, F.col("file_date").alias("load_date"))
 
     def write_csv(self, feed: Feed, rows: DataFrame) -> None:
-        """Export rows as one delivery per `load_date`. It replaces whatever that day had before."""
+        """Export rows as one folder per `load_date`, which takes the place of any that the day had."""
         fields = [_as_field(column, kind) for column, kind in feed.columns.items()]
         with self._folder.draft() as draft:
             by_day = rows.select(*fields, "load_date").hint("rebalance", "load_date")
             by_day.write.partitionBy("load_date").options(**_DIALECT).csv(f"{self.root}/{draft}")
             for folder, (day,) in self._partitions(draft, depth=1):
-                previous = self.latest_delivery(feed, date.fromisoformat(day))
-                self._deliver(folder, feed.name, day, previous.number + 1 if previous else 1)
+                day_folder = f"{feed.name}/{day}"
+                if self._folder.exists(day_folder):
+                    self._folder.move(day_folder, f"_replaced/{day_folder}/{uuid.uuid4().hex}")
+                self._folder.move(folder, day_folder)
 
     def write_lines(self, lines: DataFrame) -> None:
         """Lay out text lines (`feed`, `file_date`, `delivery`, `line_id`, `line_text`) as files."""
@@ -152,13 +177,6 @@ class Landing:
                     self._folder.move(f"{folder}/{name}", f"{folder}/{feed}{f'-{part}' if part else ''}.csv")
                 self._deliver(folder, feed, day, int(number))
 
-    def _delivery_numbers(self, day_folder: str) -> dict[str, int]:
-        """The delivery that each file or subfolder of a day belongs to."""
-        return {
-            name: int(found.group(1)) if (found := re.fullmatch(_DELIVERY, name)) else 1
-            for name in self._folder.children(day_folder)
-        }
-
     def _partitions(self, folder: str, depth: int) -> Iterator[tuple[str, list[str]]]:
         """The innermost folders of a partitioned write, each with its partition values."""
         if depth == 0:
@@ -171,10 +189,10 @@ class Landing:
     def _deliver(self, folder: str, feed: str, day: str, number: int) -> None:
         """Move a finished folder into place, so that a watcher sees all of a delivery or none of it.
 
-        A delivery never changes, so one that is there already is left alone.
+        A delivery that is there already is left alone.
         """
         day_folder = f"{feed}/{day}"
-        if number in self._delivery_numbers(day_folder).values():
+        if any(each.number == number for each in self.deliveries(FEEDS[feed], date.fromisoformat(day))):
             return
         is_first = number == 1 and not self._folder.exists(day_folder)
         self._folder.move(folder, day_folder if is_first else f"{day_folder}/{_DELIVERY_PREFIX}{number}")

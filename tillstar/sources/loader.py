@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.operators.frames import stack
 from tillstar.schemas import RAW_TABLES, Feed
 from tillstar.session import cached
+from tillstar.sources.landing import Delivery
 from tillstar.sources.table import Day, Table
 from tillstar.sources.validation import parse_lines, readable_rows, rejected_lines
 
@@ -31,14 +33,16 @@ class FeedTables:
         self.raw = Table(spark, f"{warehouse}/{feed.table}", "load_date", columns, clustered=True)
         self.quarantine = Table(spark, f"{warehouse}/rejected_{feed.name}", "file_date", _REJECT_COLUMNS)
 
+    def _by_day(self, note: str) -> dict:
+        return {date.fromisoformat(day): value for day, value in self.raw.notes.get(note, {}).items()}
+
     def deliveries(self) -> dict[date, int]:
         """The number of the delivery that each loaded day holds."""
-        recorded = self.raw.notes.get("deliveries", {})
-        return {date.fromisoformat(day): number for day, number in recorded.items()}
+        return self._by_day("deliveries")
 
-    def streamed_days(self) -> set[date]:
-        """The days that were loaded file by file, so that more files of their delivery may follow."""
-        return set(map(date.fromisoformat, self.raw.notes.get("streamed", [])))
+    def versions(self) -> dict[date, str]:
+        """The version of that delivery, by which later jobs can tell that a day was loaded anew."""
+        return self._by_day("versions")
 
     def days(self) -> set[Day]:
         """Every day that has rows, rejected lines or a loaded delivery."""
@@ -49,26 +53,27 @@ class FeedTables:
         if not self.raw.exists():
             Table(self.raw.spark, self.raw.path, "load_date").append(rows)
 
-    def load(
-        self,
-        lines: DataFrame,
-        deliveries: Mapping[date, int],
-        replacing: Iterable[Day],
-        batch: str | None = None,
+    def load(self, lines: DataFrame, deliveries: Sequence[Delivery], dropping: Iterable[Day] = ()) -> None:
+        """Put the `lines` of some deliveries in the place of their days, and drop the days `dropping`."""
+        text_if_rejected = F.when(F.col("reason").isNotNull(), F.col("line_text"))
+        with cached(parse_lines(lines, self.feed).withColumn("line_text", text_if_rejected)) as parsed:
+            self.store(readable_rows(parsed, self.feed), rejected_lines(parsed, self.feed), deliveries, dropping)
+
+    def store(
+        self, rows: DataFrame, rejects: DataFrame, deliveries: Sequence[Delivery], dropping: Iterable[Day] = ()
     ) -> None:
-        """Drop the days `replacing` and add the lines of `deliveries`.
+        """The same for lines that are parsed already. Their rows may lack columns or bring new ones.
 
         The raw table commits last and holds the record of deliveries, so a load that stops midway
         is repeated as a whole.
         """
-        replacing = set(replacing)
-        held = {day: number for day, number in self.deliveries().items() if day not in replacing}
-        streamed = (self.streamed_days() - replacing) | (set(deliveries) if batch else set())
-        notes = {
-            "deliveries": {str(day): number for day, number in {**held, **deliveries}.items()},
-            "streamed": sorted(map(str, streamed)),
-        }
-        text_if_rejected = F.when(F.col("reason").isNotNull(), F.col("line_text"))
-        with cached(parse_lines(lines, self.feed).withColumn("line_text", text_if_rejected)) as parsed:
-            self.quarantine.replace_days(replacing, rejected_lines(parsed, self.feed), batch)
-            self.raw.replace_days(replacing, readable_rows(parsed, self.feed), batch, notes)
+        days = {*dropping, *(delivery.day for delivery in deliveries)}
+
+        def updated(note: str, values: dict) -> dict:
+            held = {day: value for day, value in self._by_day(note).items() if day not in days}
+            return {note: {str(day): value for day, value in (held | values).items()}}
+
+        notes = updated("deliveries", {each.day: each.number for each in deliveries})
+        notes |= updated("versions", {each.day: each.version for each in deliveries})
+        self.quarantine.replace_days(days, rejects)
+        self.raw.replace_days(days, stack([self.raw.read([]), rows]), notes=notes)

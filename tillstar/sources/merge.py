@@ -6,39 +6,22 @@ makes it safe to replay (see `Table`).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.operators.frames import stack, sums
+from tillstar.operators.frames import sums
 from tillstar.session import cached
-from tillstar.sources.table import Table, distinct_days
+from tillstar.sources.key_days import KeyDays
+from tillstar.sources.spans import Coverage
+from tillstar.sources.table import Day, Table, distinct_days, folders_of
 
 
-def _stored_alongside(table: Table, rows: DataFrame, time: str) -> DataFrame:
-    """The stored rows on the days, and in the span of `time`, that `rows` cover."""
-    micros = F.unix_micros(time)
-    spans = rows.groupBy(table.day_column).agg(F.min(micros), F.max(micros)).collect()
-    if not spans:
-        return table.located([])
-    days, starts, ends = zip(*spans, strict=True)
-    first, last = (F.timestamp_micros(F.lit(bound)) for bound in (min(starts), max(ends)))
-    return table.located(days).where(F.col(time).between(first, last))
-
-
-def _folders_of(located: DataFrame) -> set[str]:
-    return {row[0] for row in located.select("_folder").distinct().collect()}
-
-
-def _near_keys(table: Table, rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The stored rows in the folders that may share a key with `rows`.
-
-    To find those, only the key columns of the table are read, and only their hashes are shuffled.
-    """
-    digest = F.xxhash64(*keys).alias("_hash")
-    hits = table.located().select(digest, "_folder").join(rows.select(digest), "_hash", "left_semi")
-    return table.located_in(_folders_of(hits))
+def stored_alongside(table: Table, rows: DataFrame, time: str) -> DataFrame:
+    """The stored rows in the stretches of `time` that `rows` cover, each with its `_folder`."""
+    coverage = Coverage.of(rows, time, table.day_column)
+    return table.located(coverage.days).where(coverage.holds(time))
 
 
 def _contests(stored: DataFrame, rows: DataFrame, keys: list[str], precedence: Column) -> DataFrame:
@@ -55,40 +38,42 @@ def upsert(
     *,
     precedence: Column | None = None,
     key_time: str | None = None,
-    same_day: bool = False,
+    days: Iterable[Day] | None = None,
+    withdrawn: Column | None = None,
     batch: str | None = None,
     notes: dict | None = None,
 ) -> None:
     """Insert `rows`, which have distinct non-null keys, replacing the stored rows with the same key.
 
-    With `precedence`, a row replaces a stored one only if its value is smaller. A replaced row may
-    lie on any day, so the keys of the whole table are scanned. With `same_day`, which promises that
-    the keys fix the day, only the days of `rows` are; with a key column `key_time`, only its span.
+    With `precedence`, a row replaces a stored one only if its value is smaller. Stored rows for which
+    `withdrawn` is true are deleted first. Rows to replace are sought at the times that the key column
+    `key_time` has in `rows`, or on the given `days`, or else on the days that `KeyDays` names.
     """
     if table.has_batch(batch):
         return
     if not table.exists():
         table.append(rows, batch, notes)
         return
-    keys = list(keys)
+    keys, notes = list(keys), dict(notes or {})
+    stands = F.lit(True) if withdrawn is None else ~withdrawn
+    emptied = set() if withdrawn is None else folders_of(table.located().where(withdrawn))
 
     def replace(folders: set[str], beaten: DataFrame, winners: DataFrame) -> None:
-        remaining = table.read_folders(folders).join(beaten, keys, "left_anti")
-        table.replace_folders(folders, remaining, winners, batch, notes)
+        remaining = table.read_folders(folders | emptied).where(stands).join(beaten, keys, "left_anti")
+        table.replace_folders(folders | emptied, remaining, winners, batch, notes)
 
     with cached(rows):
-        if key_time:
-            stored = _stored_alongside(table, rows, key_time)
-        elif same_day:
-            stored = table.located(distinct_days(rows, table.day_column))
-        else:
-            stored = table.located() if precedence is None else _near_keys(table, rows, keys)
+        if key_time is None and days is None:
+            with KeyDays(table, keys).opened() as key_days:
+                days = distinct_days(key_days.matching(rows), "day")
+                notes |= key_days.add(rows)
+        stored = (stored_alongside(table, rows, key_time) if key_time else table.located(days)).where(stands)
         if precedence is None:
-            replace(_folders_of(stored.join(rows, keys, "left_semi")), beaten=rows, winners=rows)
+            replace(folders_of(stored.join(rows, keys, "left_semi")), beaten=rows, winners=rows)
             return
         with cached(_contests(stored, rows, keys, precedence)) as contests:
             beaten = contests.where("_beaten")
-            replace(_folders_of(beaten), beaten, rows.join(contests.where("NOT _beaten"), keys, "left_anti"))
+            replace(folders_of(beaten), beaten, rows.join(contests.where("NOT _beaten"), keys, "left_anti"))
 
 
 def insert_unseen(
@@ -96,23 +81,34 @@ def insert_unseen(
 ) -> DataFrame:
     """Append one row for each key that the table lacks, and return those rows, also on a replay.
 
-    Rows with equal keys must agree on `key_time`. Only the stored rows in its span are read, so
-    the cost follows the size of the batch, while a repeat is recognised however late it comes.
+    Rows with equal keys must agree on `key_time`. Only the stored rows around those times are read,
+    so the cost follows the size of the batch, while a repeat is recognised however late it comes.
     """
     if not table.has_batch(batch):
         unseen = rows.dropDuplicates(list(keys))
         if table.exists():
-            unseen = unseen.join(_stored_alongside(table, rows, key_time), list(keys), "left_anti")
+            unseen = unseen.join(stored_alongside(table, rows, key_time), list(keys), "left_anti")
         table.append(unseen, batch)
     return table.last_written()
 
 
-def add_totals(table: Table, amounts: DataFrame, keys: Sequence[str], batch: str | None = None) -> None:
-    """Add `amounts` to the stored totals. The keys must fix the day; all other columns are summed."""
-    if table.has_batch(batch):
-        return
-    groups = [*keys, table.day_column]
-    measures = [column for column in amounts.columns if column not in groups]
-    days = distinct_days(amounts, table.day_column) if table.exists() else set()
-    parts = [amounts, table.read(days)] if days else [amounts]
-    table.replace_days(days, stack(parts).groupBy(*groups).agg(*sums(*measures)), batch)
+class Totals:
+    """Stored sums of `measures` by `keys`, both given with their SQL types. A key `day` partitions them.
+
+    A batch appends only what it adds. The parts of a sum are joined on reading and on compaction.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: dict[str, str], measures: dict[str, str]) -> None:
+        self._keys, self._measures = keys, measures
+        self.table = Table(spark, path, "day" if "day" in keys else None, keys | measures, fold=self._summed)
+
+    def _summed(self, amounts: DataFrame) -> DataFrame:
+        return amounts.groupBy(*self._keys).agg(*sums(*self._measures))
+
+    def add(self, amounts: DataFrame, batch: str | None = None) -> None:
+        self.table.append(self._summed(amounts), batch)
+
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """All totals, or those that agree with a row of `only` in its columns."""
+        parts = self.table.read()
+        return self._summed(parts if only is None else parts.join(only, only.columns, "left_semi"))

@@ -9,9 +9,10 @@ previous version in force. A table takes one writer at a time.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from functools import partial
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators.frames import literal_rows
-from tillstar.schemas import ddl
+from tillstar.schemas import ddl, quoted
 from tillstar.session import configure, run_together
 from tillstar.sources.files import Folder
 
@@ -30,12 +31,26 @@ Day = date | None
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# While a stream writes, this many of a day's folders of one tier become one folder of the next tier. Both
+# the number of folders and the number of times that a row is rewritten then grow only logarithmically.
+FOLDERS_PER_TIER = 8
+
 
 def distinct_days(rows: DataFrame, day: Column | str) -> set[Day]:
     """The days that occur in `rows`, for choosing partitions."""
     return {row[0] for row in rows.select(day).distinct().collect()}
 
 
+def folders_of(located: DataFrame) -> set[str]:
+    """The folders that hold some `located` rows."""
+    return {row[0] for row in located.select("_folder").distinct().collect()}
+
+
+def _tier_of(folder: str) -> int:
+    found = re.search(r"-tier(\d+)", folder)
+    return int(found[1]) if found else 0
+
+
 def _day_of(folder: str) -> Day:
     value = folder.rpartition("=")[2]
     return None if value == _NULL_PARTITION else date.fromisoformat(value)
@@ -67,10 +82,11 @@ class Table:
 
     With `columns` (name to SQL type) it reads as empty until it is first written. Rows are shuffled
     by day before they are written, unless `clustered` says that they come grouped by day already.
+    Compaction passes the rows through `fold`, which may combine those that readers would combine anyway.
 
     Every write takes two optional arguments. `batch` names the micro-batch that writes; a replay of
     the batch that wrote last does nothing. `notes` are small facts, such as progress, that commit
-    with the rows.
+    with the rows. Writes of micro-batches also compact the small folders that earlier ones left.
     """
 
     def __init__(
@@ -80,9 +96,11 @@ class Table:
         day_column: str | None = None,
         columns: dict[str, str] | None = None,
         clustered: bool = False,
+        fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> None:
         self.spark = configure(spark)
         self._clustered = clustered
+        self._fold = fold
         self._folder = Folder(spark, path)
         self._known = _Version(columns=columns or {}, day_column=day_column)
 
@@ -98,8 +116,16 @@ class Table:
     def notes(self) -> dict[str, Any]:
         return self._current().notes
 
+    @property
+    def version(self) -> int:
+        return self._current().number
+
+    @property
+    def folders(self) -> list[str]:
+        return self._current().folders
+
     def exists(self) -> bool:
-        return self._current().number > 0
+        return self.version > 0
 
     def has_batch(self, batch: str | None) -> bool:
         """Whether this micro-batch was the last to write, and so is being replayed."""
@@ -125,13 +151,9 @@ class Table:
             folders = [folder for folder in folders if _day_of(folder) in wanted]
         return self._scan(folders)
 
-    def located_in(self, folders: Iterable[str]) -> DataFrame:
-        """The rows in some of those folders, each with its `_folder`."""
-        return self._scan(sorted(folders))
-
     def read_folders(self, folders: Iterable[str]) -> DataFrame:
-        """The same rows with only the table's columns."""
-        return self.located_in(folders).drop("_folder")
+        """The rows in some of those folders."""
+        return self._scan(sorted(folders)).drop("_folder")
 
     def last_written(self) -> DataFrame:
         """The rows that the latest write added."""
@@ -174,15 +196,8 @@ class Table:
 
         The latest write is left as it is, because a replay of its micro-batch still needs it.
         """
-        current = self._current()
-        by_day = defaultdict(list)
-        for folder in current.kept:
-            by_day[_day_of(folder) if current.day_column else None].append(folder)
-        scattered = [folder for folders in by_day.values() if len(folders) > 1 for folder in folders]
-        if scattered:
-            whole = [folders[0] for folders in by_day.values() if len(folders) == 1]
-            kept = whole + self._write_files(self.read_folders(scattered))
-            self._publish(replace(current, number=current.number + 1, kept=kept))
+        if scattered := self._crowded(self._current().kept, 2):
+            self._merge_folders(scattered)
 
     def unused_folders(self) -> list[str]:
         """The data folders that were replaced or never committed.
@@ -226,10 +241,29 @@ class Table:
         folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -1 - depth), "/", depth)
         reader = self.spark.read.schema(ddl(columns)).option("basePath", self.path)
         files = reader.parquet(*[f"{self.path}/{name}" for name in folders])
-        return files.select(*columns, folder.alias("_folder"))
+        return files.select(*map(quoted, columns), folder.alias("_folder"))
 
-    def _write_files(self, rows: DataFrame) -> list[str]:
-        target = f"write=v{self._known.number + 1}-{uuid.uuid4().hex[:12]}"
+    def _crowded(self, folders: Iterable[str], least: int) -> set[str]:
+        """Those of the folders whose day has at least so many of them."""
+        by_day = defaultdict(list)
+        for folder in folders:
+            by_day[_day_of(folder) if self._known.day_column else None].append(folder)
+        return {folder for of_day in by_day.values() if len(of_day) >= least for folder in of_day}
+
+    def _merge_folders(self, folders: set[str]) -> None:
+        current = self._current()
+        merged = self._write_files(self._fold(self.read_folders(folders)), max(map(_tier_of, folders)) + 1)
+        kept = [folder for folder in current.kept if folder not in folders]
+        self._publish(replace(current, number=current.number + 1, kept=kept + merged))
+
+    def _compact_full_tiers(self, tier: int = 0) -> None:
+        in_tier = (folder for folder in self._current().kept if _tier_of(folder) == tier)
+        if full := self._crowded(in_tier, FOLDERS_PER_TIER):
+            self._merge_folders(full)
+            self._compact_full_tiers(tier + 1)
+
+    def _write_files(self, rows: DataFrame, tier: int = 0) -> list[str]:
+        target = f"write=v{self._known.number + 1}-tier{tier}-{uuid.uuid4().hex[:12]}"
         day = self._known.day_column
         if day is None:
             rows.write.parquet(f"{self.path}/{target}")
@@ -248,11 +282,14 @@ class Table:
         notes: dict | None,
         carried: Sequence[DataFrame] = (),
     ) -> None:
-        """Write the new `rows` and any `carried` older ones, and publish them with the `kept` folders."""
+        """Write the new `rows` and any `carried` older ones, and publish them with the `kept` folders.
+
+        The rows may have further columns, which are then null in the older ones.
+        """
         if self.has_batch(batch):
             return
         previous, columns = self._current(), dict(rows.dtypes)
-        if (kept or carried) and columns != previous.columns:
+        if (kept or carried) and not previous.columns.items() <= columns.items():
             raise ValueError(f"{self.path} holds {previous.columns}, not {columns}")
         writes = [partial(self._write_files, part) for part in (rows, *carried)]
         added, *rewritten = run_together(self.spark, *writes)
@@ -266,3 +303,5 @@ class Table:
             notes=previous.notes | (notes or {}),
         )
         self._publish(version)
+        if batch:
+            self._compact_full_tiers()

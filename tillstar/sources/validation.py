@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -82,7 +84,7 @@ def _narrowest_type(text: Column) -> Column:
     return narrowest.when(text.isNotNull(), "string")
 
 
-def infer_schemas(lines: DataFrame) -> DataFrame:
+def infer_schemas(lines: DataFrame, feeds: Iterable[Feed] = FEEDS.values()) -> DataFrame:
     """Per file and column, the narrowest type that fits all values, and whether the declared one does."""
     file_column = ["feed", "file_date", "delivery", "column_name"]
     values = F.count("kind")
@@ -95,7 +97,7 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     inferred = [F.when((values > 0) & (count == values), kind) for kind, count in fitting.items()]
     fit_declared = [F.when(F.col("declared_type") == kind, count) for kind, count in fitting.items()]
     return (
-        stack(_file_fields(lines, feed) for feed in FEEDS.values())
+        stack(_file_fields(lines, feed) for feed in feeds)
         .withColumn("kind", _narrowest_type(F.col("value")))
         .groupBy(*file_column, "declared_type")
         .agg(

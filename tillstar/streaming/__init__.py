@@ -2,6 +2,5 @@
 
 A watermark discards whatever arrives behind it, and terminals do send hours or days late. So
 these jobs keep their state in day-partitioned tables, of which a micro-batch reads only the part
-it touches. Their results do not depend on arrival order, batch sizes or restarts. The exception
-is `windowed`, which trades that guarantee for latency.
+it touches. Their results do not depend on arrival order, batch sizes or restarts.
 """

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.operators.frames import labelled, literal_rows, stack
+from tillstar.plans.loads import load_deliveries, pending_deliveries
 from tillstar.schemas import FEEDS, Feed
-from tillstar.sources.landing import with_origin
+from tillstar.sources.files import File
+from tillstar.sources.landing import Delivery, Landing, with_origin
 from tillstar.sources.loader import FeedTables
 from tillstar.streaming.runner import CATCH_UP, Pace, start_job
 
@@ -19,20 +20,22 @@ from tillstar.streaming.runner import CATCH_UP, Pace, start_job
 CONTROL_COLUMNS = {"sales": "qty", "inventory": "units_on_hand", "product_master": "pack_size"}
 
 
-def _load_arrivals(tables: FeedTables, lines: DataFrame, batch: str) -> None:
-    """Load the lines of newly seen files.
+def _load_arrivals(landing: Landing, tables: FeedTables, lines: DataFrame, batch: str) -> None:
+    """Load the lines of newly seen files. Every load replaces whole days, so a replay does no harm.
 
-    A higher delivery replaces its day, and a further file of the delivery that this job is loading
-    adds to it. A lower delivery is skipped, and so is one that a batch load has taken whole.
+    A higher delivery replaces its day. Any other file, such as a further part or a new export, has
+    its day loaded again if the delivery in force is no longer what the raw table holds.
     """
-    loaded, streamed = tables.deliveries(), tables.streamed_days()
-    arrived: dict[date, int] = dict(lines.groupBy("file_date").agg(F.max("delivery")).collect())
-    higher = {day: number for day, number in arrived.items() if day not in loaded or number > loaded[day]}
-    continued = {day: number for day, number in arrived.items() if day in streamed and number == loaded[day]}
-    in_force = higher | continued
-    origins = [f"{day}/{number}" for day, number in in_force.items()]
-    wanted = lines.where(F.concat_ws("/", "file_date", "delivery").isin(origins))
-    tables.load(wanted, in_force, replacing=higher, batch=batch)
+    loaded = tables.deliveries()
+    files = lines.groupBy("file_date", "delivery", "file").count().groupBy("file_date", "delivery")
+    found = sorted(files.agg(F.collect_list("file")).collect())
+    highest = {day: Delivery(day, number, tuple(File(*file) for file in held)) for day, number, held in found}
+    higher = [each for day, each in highest.items() if day not in loaded or each.number > loaded[day]]
+    if higher:
+        origins = [f"{each.day}/{each.number}" for each in higher]
+        tables.load(lines.where(F.concat_ws("/", "file_date", "delivery").isin(origins)).drop("file"), higher)
+    other_days = [day for day, each in highest.items() if each not in higher]
+    load_deliveries(landing, tables, pending_deliveries(landing, tables, other_days))
 
 
 def start_landing_watch(
@@ -43,8 +46,10 @@ def start_landing_watch(
     def watch(feed: Feed) -> StreamingQuery:
         reader = pace.reader(spark, {"line_text": "string"}).option("recursiveFileLookup", True)
         lines = with_origin(reader.text(f"{landing}/{feed.name}/*")).where("file_date IS NOT NULL")
+        file = F.struct("_metadata.file_name", "_metadata.file_size", F.unix_millis("_metadata.file_modification_time"))
         tables = FeedTables(spark, warehouse, feed)
-        return start_job(lines, f"{tables.raw.path}/_checkpoint", pace, partial(_load_arrivals, tables))
+        step = partial(_load_arrivals, Landing(spark, landing), tables)
+        return start_job(lines.withColumn("file", file), f"{tables.raw.path}/_checkpoint", pace, step)
 
     return [watch(feed) for feed in FEEDS.values()]
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,7 +15,8 @@ from tillstar.operators.joins import attach
 from tillstar.schemas import RAW_TABLES
 from tillstar.session import cached
 from tillstar.sources.merge import upsert
-from tillstar.sources.table import Day, Table, distinct_days
+from tillstar.sources.spans import Coverage
+from tillstar.sources.table import Table, distinct_days
 from tillstar.streaming.runner import CATCH_UP, Pace, start_job, stream_parquet
 
 # A sales row confirms an event of its transaction that is at most this far from it in time.
@@ -39,8 +43,11 @@ def _slot(time: Column | str) -> Column:
     return micros - F.pmod(micros, 2 * TOLERANCE_MICROS)
 
 
-def _days_in_reach(rows: DataFrame, time: str) -> set[Day]:
-    return distinct_days(rows, F.explode(F.array(*map(calendar_day, _reach(time)))))
+def _stored_in_reach(table: Table, stored_times: list[str], rows: DataFrame, time: str) -> DataFrame:
+    """At least the stored rows that have one of `stored_times` within reach of the `time` of a row."""
+    days = distinct_days(rows, F.explode(F.array(*map(calendar_day, _reach(time)))))
+    coverage = Coverage.of(rows, time, calendar_day(time))
+    return table.read(days).where(reduce(or_, [coverage.holds(name, TOLERANCE_MICROS) for name in stored_times]))
 
 
 def sale_slots(sales: DataFrame) -> DataFrame:
@@ -83,10 +90,10 @@ class BatchConfirmation:
             sales, events = arrivals.where("event_ts IS NULL"), arrivals.where("event_ts IS NOT NULL")
             self.slots.append(sale_slots(sales), batch)
             if self.matches.exists():
-                nearby = self.matches.read(_days_in_reach(sales, "sold_at"))
+                nearby = _stored_in_reach(self.matches, ["event_ts"], sales, "sold_at")
                 concerned = attach(nearby, sales.select("transaction_id").distinct(), ["transaction_id"])
                 events = stack([events, concerned])
-            matches = confirm(events, self.slots.read(_days_in_reach(events, "event_ts")))
+            matches = confirm(events, _stored_in_reach(self.slots, ["first_sold", "last_sold"], events, "event_ts"))
             upsert(
                 self.matches,
                 matches.withColumn("day", calendar_day("event_ts")),

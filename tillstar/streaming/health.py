@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.frames import stack
 from tillstar.session import cached
-from tillstar.sources.merge import add_totals, insert_unseen
+from tillstar.sources.merge import insert_unseen
 from tillstar.streaming.jobs import MessageJob
 from tillstar.streaming.messages import parse_pos_events, timing
 
@@ -21,7 +21,7 @@ _SEEN_COLUMNS = {
     "payload_bytes": "int",
     "verdict": "string",
 }
-_HEALTH_COLUMNS = {"window_start": "timestamp", **dict.fromkeys([*_VOLUMES, *_FAULTS], "bigint")}
+_COUNTS = dict.fromkeys([*_VOLUMES, *_FAULTS], "bigint")
 
 
 class FeedHealth(MessageJob):
@@ -30,7 +30,7 @@ class FeedHealth(MessageJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.seen = self.day_table("messages", _SEEN_COLUMNS)
-        self.totals = self.day_table("hourly_health", _HEALTH_COLUMNS)
+        self.totals = self.day_totals("hourly_health", {"window_start": "timestamp"}, _COUNTS)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return parse_pos_events(messages).select(
@@ -48,7 +48,7 @@ class FeedHealth(MessageJob):
             fresh = insert_unseen(self.seen, rows, list(_SEEN_COLUMNS), "publish_ts", batch)
             per_delivery = rows.selectExpr(*hour, "1 AS deliveries")
             per_message = fresh.selectExpr(*hour, "1 AS messages", "payload_bytes", *faults)
-            add_totals(self.totals, stack([per_delivery, per_message]).fillna(0), ["window_start"], batch)
+            self.totals.add(stack([per_delivery, per_message]).fillna(0), batch)
 
     def result(self) -> DataFrame:
         return self.totals.read().selectExpr(

@@ -64,8 +64,13 @@ def with_publish_window(events: DataFrame) -> DataFrame:
     )
 
 
+def first_per_minute(events: DataFrame) -> DataFrame:
+    """Of the messages that a transaction publishes within one minute, the first."""
+    return keep_first(with_publish_window(events), EVENT_KEY, _FIRST_PUBLISHED)
+
+
 def _store_events(table: Table, events: DataFrame, batch: str) -> None:
-    firsts = keep_first(with_publish_window(events), EVENT_KEY, _FIRST_PUBLISHED)
+    firsts = first_per_minute(events)
     earliest_wins = F.struct(*_FIRST_PUBLISHED)
     upsert(table, firsts, EVENT_KEY, precedence=earliest_wins, key_time="window_start", batch=batch)
 

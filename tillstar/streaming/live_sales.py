@@ -7,19 +7,13 @@ from pyspark.sql import functions as F
 
 from tillstar.functions import money
 from tillstar.operators.dedup import top_per_group
-from tillstar.sources.merge import add_totals
 from tillstar.streaming.jobs import EventJob
 
 TREND_WINDOW = "6 hours"
 
-_REVENUE_COLUMNS = {
-    "store_id": "string",
-    "window_start": "timestamp",
-    "event_count": "bigint",
-    "units": "bigint",
-    "net_amount": money.MONEY,
-}
-_TREND_COLUMNS = {"window_start": "timestamp", "sku": "string", "units": "bigint"}
+_STORE_HOUR = {"store_id": "string", "window_start": "timestamp"}
+_REVENUE = {"event_count": "bigint", "units": "bigint", "net_amount": money.MONEY}
+_WINDOW_PRODUCT = {"window_start": "timestamp", "sku": "string"}
 
 
 class StoreRevenue(EventJob):
@@ -27,7 +21,7 @@ class StoreRevenue(EventJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.totals = self.day_table("hourly_revenue", _REVENUE_COLUMNS)
+        self.totals = self.day_totals("hourly_revenue", _STORE_HOUR, _REVENUE)
 
     def fold(self, events: DataFrame, batch: str) -> None:
         amounts = events.select(
@@ -38,7 +32,7 @@ class StoreRevenue(EventJob):
             money.times(F.col("qty"), F.col("price").cast(money.MONEY)).alias("net_amount"),
             "day",
         )
-        add_totals(self.totals, amounts, ["store_id", "window_start"], batch)
+        self.totals.add(amounts, batch)
 
     def result(self) -> DataFrame:
         return self.totals.read().drop("day")
@@ -50,7 +44,7 @@ class TrendingProducts(EventJob):
     def __init__(self, spark: SparkSession, folder: str, count: int = 5) -> None:
         super().__init__(spark, folder)
         self.count = count
-        self.totals = self.day_table("window_units", _TREND_COLUMNS)
+        self.totals = self.day_totals("window_units", _WINDOW_PRODUCT, {"units": "bigint"})
 
     def fold(self, events: DataFrame, batch: str) -> None:
         # Summing by the hour first means that totals, not events, are copied into six windows.
@@ -61,7 +55,7 @@ class TrendingProducts(EventJob):
             .select(F.window("hour", TREND_WINDOW, "1 hour"), "sku", "units")
             .selectExpr("window.start AS window_start", "sku", "units", "to_date(window.start) AS day")
         )
-        add_totals(self.totals, windows, ["window_start", "sku"], batch)
+        self.totals.add(windows, batch)
 
     def result(self) -> DataFrame:
         selling = self.totals.read().where("units > 0")

@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 
 from tillstar.analytics.stock import RISK_THRESHOLD
 from tillstar.models.positions import POSITION, latest_counts
+from tillstar.operators.dedup import keep_first
 from tillstar.operators.frames import stack, sums
 from tillstar.operators.joins import attach
 from tillstar.operators.series import running_totals
+from tillstar.sources.merge import Totals
 from tillstar.sources.table import Table
 from tillstar.streaming.jobs import EventJob
 
 _OPENING_COLUMNS = {"store_id": "string", "sku": "string", "opening_units": "bigint"}
-_LEVEL_COLUMNS = {**_OPENING_COLUMNS, "snapshot_date": "date", "units_sold": "bigint"}
-_ALERT_COLUMNS = {**_OPENING_COLUMNS, "alert_ts": "timestamp", "units_left": "bigint"}
+_COUNT_COLUMNS = {**_OPENING_COLUMNS, "snapshot_date": "date"}
+_ALERT_COLUMNS = {**_OPENING_COLUMNS, "alert_ts": "timestamp", "units_left": "bigint", "revision": "int"}
 
 
 def watched_positions(inventory: DataFrame, threshold: int = RISK_THRESHOLD) -> DataFrame:
@@ -30,24 +32,17 @@ def _after_count(events: DataFrame, positions: DataFrame) -> DataFrame:
     return attach(events, positions, POSITION).where("to_date(event_ts) > snapshot_date")
 
 
-def run_down(levels: DataFrame, events: DataFrame, watched: DataFrame) -> DataFrame:
-    """The `units_sold` of each watched position since its count, once new events are added to `levels`."""
-    sold = _after_count(events, watched).withColumnRenamed("qty", "units_sold")
-    return stack([levels, sold]).groupBy(*_OPENING_COLUMNS, "snapshot_date").agg(*sums("units_sold"))
-
-
 def low_moments(recent: DataFrame, levels: DataFrame, threshold: int = RISK_THRESHOLD) -> DataFrame:
     """Each `alert_ts` at which a recent event left its position below the threshold, with the `units_left`.
 
-    `recent` holds all events from some time on, and `levels` already counts them. The stock at a
-    moment is the present one plus what was sold afterwards, so no earlier event is needed.
+    `recent` holds all events from each level's time `since` on, and its `units_sold` already count them.
+    The stock at a moment is the present one plus what was sold afterwards, so no earlier event is needed.
     """
-    moments = (
-        _after_count(recent, levels).groupBy(*_OPENING_COLUMNS, "units_sold", "event_ts").agg(*sums("qty"))
-    )
+    events = _after_count(recent, levels).where("event_ts >= since")
+    moments = events.groupBy(*_OPENING_COLUMNS, "units_sold", "event_ts").agg(*sums("qty"))
     units_left = "opening_units - units_sold + (sold_overall - sold) AS units_left"
     return (
-        running_totals(moments, POSITION, ["event_ts"], F.date_trunc("second", "event_ts"), sold=F.col("qty"))
+        running_totals(moments, POSITION, ["event_ts"], F.date_trunc("minute", "event_ts"), sold=F.col("qty"))
         .selectExpr(*_OPENING_COLUMNS, "event_ts AS alert_ts", units_left)
         .where(F.col("units_left") < threshold)
     )
@@ -60,18 +55,23 @@ def first_alerts(moments: DataFrame) -> DataFrame:
     )
 
 
+def _latest_revisions(alerts: DataFrame) -> DataFrame:
+    return keep_first(alerts, POSITION, [F.desc("revision")])
+
+
 class LowStockAlerts(EventJob):
     """One alert per position. An event that arrives out of order moves or withdraws the alert.
 
     The opening counts are taken from the cleaned `inventory` on the first run and then stay, so
     a restart measures against the same stock. To go by newer counts, start a job in a new folder.
-    A micro-batch looks back only as far as its own earliest event.
+    A micro-batch works only on its own positions, back to the earliest event that it has for each. It
+    appends what changes; a withdrawn alert is a revision without a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str, inventory: DataFrame) -> None:
         super().__init__(spark, folder)
-        self.alerts = Table(spark, f"{folder}/alerts", columns=_ALERT_COLUMNS)
-        self.levels = Table(spark, f"{folder}/levels", columns=_LEVEL_COLUMNS)
+        self.alerts = Table(spark, f"{folder}/alerts", columns=_ALERT_COLUMNS, fold=_latest_revisions)
+        self.levels = Totals(spark, f"{folder}/levels", _COUNT_COLUMNS, {"units_sold": "bigint"})
         self.watched = Table(spark, f"{folder}/watched")
         if not self.watched.exists():
             self.watched.overwrite(watched_positions(inventory))
@@ -80,12 +80,17 @@ class LowStockAlerts(EventJob):
         first_day, micros = events.selectExpr("min(day)", "unix_micros(min(event_ts))").first()
         if first_day is None:
             return
-        since = F.timestamp_micros(F.lit(micros))
-        self.levels.overwrite(run_down(self.levels.read(), events, self.watched.read()), batch)
+        self.levels.add(_after_count(events, self.watched.read()).withColumnRenamed("qty", "units_sold"), batch)
+
+        touched = events.groupBy(*POSITION).agg(F.min("event_ts").alias("since"))
+        levels = self.levels.read(only=touched.select(*POSITION)).join(touched, POSITION)
         recent_days = [day for day in self.events.days() if day >= first_day]
-        recent = self.events.read(recent_days).where(F.col("event_ts") >= since)
-        standing = self.alerts.read().where(F.col("alert_ts") < since)
-        self.alerts.overwrite(first_alerts(stack([standing, low_moments(recent, self.levels.read())])), batch)
+        recent = self.events.read(recent_days).where(F.col("event_ts") >= F.timestamp_micros(F.lit(micros)))
+        raised = _latest_revisions(self.alerts.read().join(touched, POSITION))
+        in_doubt = raised.where("alert_ts >= since").select(*_OPENING_COLUMNS)
+        revised = first_alerts(stack([in_doubt, low_moments(recent, levels)]))
+        changes = revised.join(raised.where("alert_ts < since"), POSITION, "left_anti")
+        self.alerts.append(changes.withColumn("revision", F.lit(self.alerts.version + 1)), batch)
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return _latest_revisions(self.alerts.read()).where("alert_ts IS NOT NULL").drop("revision")

@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.json_values import INSTANT_FORM
-from tillstar.operators.dedup import keep_first
-from tillstar.operators.joins import attach
+from tillstar.operators.joins import attach, join_null_safe
 from tillstar.schemas import POS_EVENT, POS_MESSAGE
 from tillstar.session import cut_lineage
+from tillstar.sources.merge import insert_unseen
 from tillstar.sources.table import Table
-from tillstar.streaming.ingest import EVENT_KEY, with_publish_window
+from tillstar.streaming.ingest import EVENT_KEY, first_per_minute
 from tillstar.streaming.messages import parse_pos_events, route_dead_letters
 
 NUMBER_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine", "ten")
@@ -79,37 +79,28 @@ def repair_messages(dead_letters: DataFrame) -> DataFrame:
     return parse_pos_events(repaired).withColumn("repairs", F.expr("if(is_valid, repairs, NULL)"))
 
 
-def unseen_events(candidates: DataFrame, stored: DataFrame) -> DataFrame:
-    """The repaired events that tell the event table something new, at most one per transaction.
-
-    That is a transaction's latest repaired event, if it is later than all its stored ones and
-    ingest has not kept another message of the same minute. Staging keeps a transaction's latest
-    event, so no other could change a sale.
-    """
-    latest = keep_first(candidates, ["transaction_id"], [F.desc_nulls_last("event_ts"), "message_id"])
-    rivals = stored.select("transaction_id", F.struct("event_ts", "window_start").alias("rival"))
-    is_later = "event_ts IS NOT NULL AND (event_ts > rival.event_ts) IS NOT FALSE"
-    covered = (
-        attach(rivals, latest.select(*EVENT_KEY, "event_ts"), ["transaction_id"])
-        .where(f"window_start <=> rival.window_start OR NOT ({is_later})")
-        .select("transaction_id")
-        .distinct()
-    )
-    return latest.join(covered, "transaction_id", "left_anti")
+def _stored_events(table: Table, candidates: DataFrame) -> DataFrame:
+    """The stored events of the candidates' transactions."""
+    return attach(table.read(), candidates.select("transaction_id").distinct(), ["transaction_id"], "left_semi")
 
 
 def replay_dead_letters(dead_letters: DataFrame, events: Table) -> DataFrame:
-    """Append the repairable news among the dead letters to `events`, and report on each dead letter.
+    """Add the repairable news among the dead letters to `events`, and report on each dead letter.
 
-    Its `outcome` is 'replayed', 'already_counted' or 'unrepairable'. A second replay adds nothing
-    and reports the same.
+    As in ingest, a transaction lands one message per minute, and a stored event is never taken back.
+    The `outcome` is 'replayed'; 'already_counted' if the very same event is stored from another message;
+    'superseded' if another line of the transaction holds its minute; or 'unrepairable'. A second replay
+    adds nothing and reports the same.
     """
     repaired = cut_lineage(repair_messages(dead_letters))
     candidates, _ = route_dead_letters(repaired)
-    events.append(unseen_events(with_publish_window(candidates), events.read()))
-    stored_ids = events.read().selectExpr("message_id", "true AS landed")
-    landed = stored_ids.join(candidates, "message_id", "left_semi")
-    outcome = "CASE WHEN landed THEN 'replayed' WHEN is_valid THEN 'already_counted' ELSE 'unrepairable' END"
-    return repaired.join(landed, "message_id", "left").selectExpr(
-        "message_id", "publish_ts", f"{outcome} AS outcome", "repairs", *POS_EVENT
-    )
+    earlier = cut_lineage(_stored_events(events, candidates))
+    news = join_null_safe(first_per_minute(candidates), earlier.select(*POS_EVENT), list(POS_EVENT), "left_anti")
+    stored = earlier.unionByName(insert_unseen(events, cut_lineage(news), EVENT_KEY, "window_start"))
+
+    landed = stored.selectExpr("message_id", "true AS landed").distinct()
+    counted = stored.selectExpr(*POS_EVENT, "true AS counted").distinct()
+    outcome = """CASE WHEN NOT is_valid THEN 'unrepairable' WHEN landed THEN 'replayed'
+                      WHEN counted THEN 'already_counted' ELSE 'superseded' END"""
+    judged = join_null_safe(repaired.join(landed, "message_id", "left"), counted, list(POS_EVENT), "left")
+    return judged.selectExpr("message_id", "publish_ts", f"{outcome} AS outcome", "repairs", *POS_EVENT)
