@@ -40,3 +40,14 @@ def test_revenue_bridge_separates_volume_price_and_range(spark, tmp_path):
         raw_product_master=[product(sku) for sku in ("A", "DROPPED", "NEW")],
     )
     assert rows_of(revenue_bridge(spark, folder)) == [(days_on(7), "oral_care", 22, 10.0, -7.5, 6.0, 30.5)]
+
+
+def test_revenue_bridge_keeps_unknown_skus_under_the_null_category(spark, tmp_path):
+    folder = write_inputs(tmp_path, raw_sales=[sold(0, 10, "X"), sold(7, 15, "X"), sold(7, 1, "Y")])
+    assert rows_of(revenue_bridge(spark, folder)) == [(days_on(7), None, 20, 10.0, 0.0, 2.0, 32)]
+
+
+def test_a_placeholder_is_not_taken_for_stock_received(spark, tmp_path):
+    counts = [count(5, in_transit=24), count(99999, days_on(1)), count(20, days_on(2))]
+    shipments = shipment_reconciliation(spark, write_inputs(tmp_path, raw_inventory=counts))
+    assert rows_of(shipments, "arrived_on", "received_units", "status") == [(days_on(2), 15, "short")]

@@ -57,20 +57,38 @@ def affinity_links(items: DataFrame, min_baskets: int, min_overlap: Fraction) ->
     return pairs.where(close).select("sku", "other")
 
 
+def _with_twins(items: DataFrame, min_baskets: int) -> DataFrame:
+    """Each sku with the number of `twins` that lie in exactly its baskets, itself included, and their `leader`.
+
+    Twins link with each other and with the same other skus, so the smallest can stand for them all. Sets
+    of baskets are compared by a 128-bit digest. A sku in too few baskets to link is its own only twin.
+    """
+    baskets = F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), "transaction_id")) for half in range(2)])
+    skus = cut_lineage(items.groupBy("sku").agg(baskets.alias("baskets"), F.count("*").alias("support")))
+    frequent = skus.where(F.col("support") >= min_baskets)
+    sets = frequent.groupBy("baskets").agg(F.min("sku").alias("leader"), F.count("*").alias("twins"))
+    rare = skus.where(F.col("support") < min_baskets).selectExpr("sku", "sku AS leader", "1L AS twins")
+    return attach(frequent, sets, ["baskets"]).select(*rare.columns).union(rare)
+
+
 def product_affinity_groups(
     lines: DataFrame, min_baskets: int = 3, min_overlap: Fraction = Fraction(1, 200)
 ) -> DataFrame:
     """Products grouped by chains of affinity links. A group is named after its smallest sku."""
     items = cut_lineage(basket_items(lines))
-    links = cut_lineage(affinity_links(items, min_baskets, min_overlap))
-    link_ends = links.selectExpr("explode(array(sku, other)) AS sku", "1 AS links")
-    mentions = link_ends.unionByName(items.selectExpr("sku", "0 AS links"))
-    skus = mentions.groupBy("sku").agg(F.sum("links").alias("link_count"))
-    groups = connected_components(links).toDF("sku", "group_sku")
-    sized = attach(groups, groups.groupBy("group_sku").count(), ["group_sku"])
-    return skus.join(sized, "sku", "left").selectExpr(
-        "sku", "coalesce(group_sku, sku) AS group_sku", "coalesce(count, 1) AS group_size", "link_count"
+    skus = cut_lineage(_with_twins(items, min_baskets))
+    leaders = skus.where("sku = leader").select("sku", "twins")
+    led_items = attach(items, leaders, ["sku"], "left_semi").select(*items.columns)
+    links = cut_lineage(affinity_links(led_items, min_baskets, min_overlap))
+
+    ends = attach(links.selectExpr("stack(2, sku, other, other, sku) AS (leader, sku)"), leaders, ["sku"])
+    partners = ends.groupBy("leader").agg(F.sum("twins").alias("partners"))
+    groups = connected_components(links).toDF("leader", "group_sku")
+    placed = attach(skus, partners.join(groups, "leader"), ["leader"], "left").selectExpr(
+        "sku", "coalesce(group_sku, leader) AS group_sku", "twins - 1 + coalesce(partners, 0) AS link_count"
     )
+    sizes = placed.groupBy("group_sku").agg(F.count("*").alias("group_size"))
+    return attach(placed, sizes, ["group_sku"]).select("sku", "group_sku", "group_size", "link_count")
 
 
 def product_affinity_rank(lines: DataFrame, iterations: int = 20) -> DataFrame:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.analytics import baskets, pricing, stock, stores, supply
+from tillstar.analytics import baskets, pricing, shelves, stock, stores, supply
 from tillstar.models.catalog import Models
 from tillstar.models.staging import COUNT_TIES, STOCK_COUNT
 from tillstar.session import cut_lineage
+from tillstar.sources.raw import scan_raw
 
 
 def stockout_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +64,12 @@ def shipment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return supply.shipment_reconciliation(models.stg_inventory, models.daily_store_sku_sales)
 
 
+def stock_record_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each store's audited shelves held what the books showed, week by week."""
+    audits, counts = scan_raw(spark, data_dir, "shelf_audits"), Models(spark, data_dir).clean_inventory
+    return shelves.stock_record_accuracy(shelves.audited_shelves(audits, counts))
+
+
 def replenishment_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each store should order now, in whole packs, so as not to run out before it arrives."""
     models = Models(spark, data_dir)

@@ -4,7 +4,7 @@ WITH steps AS (
            lag(units_in_transit) OVER days - units_in_transit AS shipped_units,
            units_on_hand - lag(units_on_hand) OVER days AS gained
     FROM usable_counts
-    WHERE units_in_transit IS NOT NULL
+    WHERE units_in_transit IS NOT NULL AND units_on_hand != 99999
     WINDOW days AS (PARTITION BY store_id, sku ORDER BY snapshot_date)
 ), arrivals AS (
     SELECT store_id, sku, snapshot_date AS arrived_on, shipped_units,

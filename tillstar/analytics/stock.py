@@ -49,22 +49,34 @@ def sell_through_weekly(position_days: DataFrame) -> DataFrame:
 def sell_through_rollup(weekly: DataFrame, products: DataFrame) -> DataFrame:
     """Weekly sell-through at each of `SELL_THROUGH_GRAINS`, from the result of `sell_through_weekly`.
 
-    Only positions with a sell-through of their own count. A placeholder for the closing stock
-    would swamp its whole group, so those are left out too.
+    A position is measured if it has a sell-through of its own and its closing stock is no placeholder.
+    The ratio is of those positions. The others are counted apart, so that all units sold are accounted for.
     """
-    measured = weekly.where(F.col("sell_through").isNotNull() & (F.col("closing_on_hand") != NOT_COUNTED))
-    categorised = lookup(measured, products, "sku", ["category"])
-    totals = subtotals(categorised, SELL_THROUGH_GRAINS, *sums("units_sold", "closing_on_hand"))
+    is_measured = F.col("sell_through").isNotNull() & (F.col("closing_on_hand") != NOT_COUNTED)
+
+    def total(column: str, among: Column) -> Column:
+        return F.sum(F.when(among, F.col(column)).otherwise(0))
+
+    totals = subtotals(
+        lookup(weekly, products, "sku", ["category"]),
+        SELL_THROUGH_GRAINS,
+        total("units_sold", is_measured).alias("units_sold"),
+        total("closing_on_hand", is_measured).alias("closing_on_hand"),
+        F.count_if(is_measured).alias("measured_positions"),
+        F.count_if(~is_measured).alias("unmeasured_positions"),
+        total("units_sold", ~is_measured).alias("unmeasured_units"),
+    )
     return totals.withColumn("sell_through", _sell_through())
 
 
 def recent_demand(inventory: DataFrame, daily_sales: DataFrame) -> DataFrame:
     """Each position's latest count, with the sums of daily units and of their squares over its 28 days."""
+    sold = daily_sales.selectExpr("store_id AS sold_in", "sku AS sold_sku", "sale_date", "units")
     recent = F.datediff("snapshot_date", "sale_date").between(0, COVER_WINDOW_DAYS - 1)
-    units = F.when(recent, F.col("units")).otherwise(0)
+    units = F.coalesce("units", F.lit(0))
     return (
         latest_counts(usable_counts(inventory))
-        .join(daily_sales, POSITION, "left")
+        .join(sold, F.expr("store_id = sold_in AND sku = sold_sku") & recent, "left")
         .groupBy(*POSITION, "snapshot_date", "units_on_hand", "units_in_transit")
         .agg(F.sum(units).alias("units_28d"), F.sum(F.pow(units, 2)).alias("squared_units_28d"))
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.analytics.stock import COVER_WINDOW_DAYS
+from tillstar.analytics.stock import COVER_WINDOW_DAYS, NOT_COUNTED
 from tillstar.models.positions import POSITION, usable_counts
 from tillstar.operators.frames import stack
 from tillstar.operators.joins import lookup
@@ -22,9 +22,9 @@ def shipment_reconciliation(staged: DataFrame, daily_sales: DataFrame) -> DataFr
     No feed lists shipments. One is dispatched when a position's units in transit rise between two
     counts, and arrives when they fall. The units received are the change in stock plus the units
     sold meanwhile. `status` is 'complete', 'short' or 'missing'. A shipment that was already under
-    way at the first count has no `dispatched_on`.
+    way at the first count has no `dispatched_on`. A placeholder is no count, so the next real one decides.
     """
-    counts = usable_counts(staged).where("units_in_transit IS NOT NULL")
+    counts = usable_counts(staged).where(f"units_in_transit IS NOT NULL AND units_on_hand != {NOT_COUNTED}")
     sold = daily_sales.selectExpr(*POSITION, "sale_date AS day", "units")
     by_day = Window.partitionBy(*POSITION).orderBy("day")
     supplied = F.col("units_on_hand") + F.coalesce(F.sum("units").over(by_day), F.lit(0))

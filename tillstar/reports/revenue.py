@@ -107,12 +107,12 @@ def product_abc_classes(
 
 
 def _week_on_week(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Each known product's units and revenue in a week beside those of the week before, 0 without sales."""
+    """Each product's units and revenue in a week beside those of the week before, 0 without sales."""
     weekly = cut_lineage(
         dated_sales(sales.where("net_amount IS NOT NULL"))
         .groupBy("sku", week_start("sale_date").alias("week_start"))
         .agg(F.sum("quantity").alias("units"), *sums("net_amount"))
-        .join(products.select("sku", "category"), "sku")
+        .join(products.select("sku", "category"), "sku", "left")
     )
     first_week, last_week = (weekly.agg(end("week_start")).scalar() for end in (F.min, F.max))
     a_week_on = weekly.withColumn("week_start", F.date_add("week_start", 7))
@@ -131,6 +131,7 @@ def revenue_bridge(sales: DataFrame, products: DataFrame) -> DataFrame:
 
     For a product that sold in both weeks, the change in units at the earlier mean price is volume
     and the rest is price. Products that sold in only one of the weeks make up the range effect.
+    Unknown skus count under the null category, so the categories add up to the week's revenue.
     """
     comparable = F.expr("units > 0 AND previous_units > 0")
     change = money.minus(F.col("net_amount"), F.col("previous_net"))

@@ -1,9 +1,9 @@
 -- uses: described_sales
 WITH weekly AS (
-    SELECT sku, category, date_trunc('week', sale_date)::DATE AS week_start,
+    SELECT sold_sku AS sku, category, date_trunc('week', sale_date)::DATE AS week_start,
            sum(quantity) AS units, sum(net_amount) AS net
     FROM described_sales
-    WHERE is_reconciled AND sku IS NOT NULL AND sale_date IS NOT NULL AND net_amount IS NOT NULL
+    WHERE is_reconciled AND sale_date IS NOT NULL AND net_amount IS NOT NULL
     GROUP BY ALL
 ), compared AS (
     SELECT coalesce(now.week_start, was.week_start + 7) AS week_start,
