@@ -89,7 +89,8 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -
     """Fit to patterns of `votes` that occur `counts` times with the known label 0 or 1, or NaN for none."""
     is_unknown = np.isnan(labels)
     say = _UNLABELLED_DOCS + _UNLABELLED_PER_LABEL * counts[~is_unknown].sum()
-    counts = np.where(is_unknown, counts * min(say / max(counts[is_unknown].sum(), 1), 1), counts)
+    weights = np.where(is_unknown, counts * min(say / max(counts[is_unknown].sum(), 1), 1), counts)
+    counts = weights * counts.sum() / max(weights.sum(), 1)
     beliefs = _first_guess(votes, counts)
     for _ in range(_ITERATIONS):
         model = _estimate(votes, counts, np.where(is_unknown, beliefs, labels))

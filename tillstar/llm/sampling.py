@@ -2,27 +2,25 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_CLASSES = 1000
 
 
-def training_sample(rows: DataFrame, label: str, draw: Column, size: int) -> DataFrame:
+def training_sample(rows: DataFrame, label: str, draw: Column, size: int, power: float = 0.5) -> DataFrame:
     """At most `size` rows, chosen and ordered by the 64-bit hash `draw`, whatever the partitioning.
 
-    Each value of `label`, null too, gets a share in proportion to the square root of its rows, so that
+    Each value of `label`, null too, gets a share in proportion to its rows raised to `power`, so that
     rare classes are seen. What a small class cannot fill goes to the larger ones.
     """
     counts = rows.groupBy(label).count().orderBy("count", label).limit(MAX_CLASSES + 1).collect()
     if len(counts) > MAX_CLASSES:
         raise ValueError(f"{label} has more than {MAX_CLASSES} classes")
-    room, claims, rate = float(size), sum(math.sqrt(count) for _, count in counts), F.when(F.lit(False), 0.0)
+    room, claims, rate = float(size), sum(count**power for _, count in counts), F.when(F.lit(False), 0.0)
     for value, count in counts:
-        quota = min(count, room * math.sqrt(count) / claims)
-        room, claims = room - quota, claims - math.sqrt(count)
+        quota = min(count, room * count**power / claims)
+        room, claims = room - quota, claims - count**power
         rate = rate.when(F.col(label).eqNullSafe(value), quota / count)
     drawn = rows.withColumn("_draw", draw).withColumn("_chance", F.shiftrightunsigned("_draw", 11) / 2.0**53)
     chosen = drawn.where(F.col("_chance") < rate).orderBy(F.col("_chance") / rate, "_draw", label)

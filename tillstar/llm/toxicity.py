@@ -84,15 +84,18 @@ def _fit_logistic(rows: np.ndarray, columns: np.ndarray, targets: np.ndarray, pe
 
 def _describe(texts: pa.Array) -> pa.Array:
     terms = terms_of(texts)
-    offsets = offsets_of(np.bincount(terms.texts, minlength=len(texts))).astype(np.int32)
+    offsets = offsets_of(terms.sizes()).astype(np.int32)
     fields = [pa.ListArray.from_arrays(offsets, terms.hashes), pa.array(pattern_votes(texts))]
     return pa.StructArray.from_arrays(fields, ["terms", "patterns"])
 
 
 def _collect_sample(docs: DataFrame, labels: DataFrame, size: int) -> tuple[Terms, np.ndarray, np.ndarray]:
-    """The terms, pattern votes and labels (NaN if unknown) of at most `size` documents, copies counted once."""
-    ids = docs.select("doc_id").distinct().join(labels, "doc_id", "left")
-    chosen = training_sample(cut_lineage(ids), "label", F.xxhash64("doc_id"), size)
+    """The terms, pattern votes and labels (NaN if unknown) of at most `size` documents, copies counted once.
+
+    Labelled documents get half of the places, however small a part of the corpus they are.
+    """
+    ids = docs.select("doc_id").distinct().join(labels, "doc_id", "left").withColumn("known", F.isnotnull("label"))
+    chosen = training_sample(cut_lineage(ids), "known", F.xxhash64("doc_id"), size, power=0)
     texts = docs.join(F.broadcast(chosen), "doc_id").withColumn("text_hash", F.xxhash64("text"))
     described = keep_first(texts, ["doc_id"], ["text_hash"]).withColumn(
         "found", per_batch(_describe, "text", "struct<terms: array<bigint>, patterns: bigint>")
