@@ -44,7 +44,8 @@ def start_landing_watch(
     """Start one query per feed that loads each new file under `landing` into the warehouse's raw table."""
 
     def watch(feed: Feed) -> StreamingQuery:
-        reader = pace.reader(spark, {"line_text": "string"}).option("recursiveFileLookup", True)
+        # A file goes missing when an export replaces it, and the new files then load its day again.
+        reader = pace.reader(spark, {"line_text": "string"}).options(recursiveFileLookup=True, ignoreMissingFiles=True)
         lines = with_origin(reader.text(f"{landing}/{feed.name}/*")).where("file_date IS NOT NULL")
         file = F.struct("_metadata.file_name", "_metadata.file_size", F.unix_millis("_metadata.file_modification_time"))
         tables = FeedTables(spark, warehouse, feed)
