@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -148,6 +149,20 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue().replace(WHITE_SPACE, "<white space>")
 
 
+def all_plans(query: Callable[[], DataFrame]) -> tuple[DataFrame, str]:
+    """A query's result, and its plan together with those of the intermediate results that it checkpoints."""
+    plans, checkpoint = [], ClassicDataFrame.checkpoint
+
+    def recording(rows: DataFrame) -> DataFrame:
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ClassicDataFrame, "checkpoint", recording)
+        result = query()
+    return result, "\n".join([*plans, plan_of(result)])
+
+
 def make_unreadable(rows: DataFrame) -> None:
     """Spoil the files behind some stored rows, so that a job that should not read them fails if it does."""
     assert rows.inputFiles()

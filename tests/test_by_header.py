@@ -24,7 +24,7 @@ def test_columns_may_be_added_dropped_and_reordered_from_file_to_file(spark, tmp
         path.write_text("\r\n".join(lines), "utf-8")
 
     deliver(0, "headless.csv", f"S1,A,1,0,{DAY}")
-    deliver(1, "a.csv", "﻿units_on_hand,sku,store_id", "2,B,S1", "many,B,S1")
+    deliver(1, "a.csv", "\ufeffunits_on_hand,sku,store_id", "2,B,S1", "many,B,S1")
     deliver(1, "b.csv", "sku,shelf no. `1`,reason,load_date", f"C,7,1.5,{DAY}", "D,,2,")
     deliver(2, "c.csv", "REASON,sku", "3,E")
     load_by_headers(landing, warehouse)

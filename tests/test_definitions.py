@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import assert_matches_definition, plan_of
+from tests.support import all_plans, assert_matches_definition
 from tillstar.cli import find_queries
 from tillstar.definitions import defined_names
 from tillstar.models.catalog import Models
@@ -21,10 +21,9 @@ SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "
 
 @pytest.mark.parametrize("name", READ_ONLY)
 def test_query_matches_its_definition(spark, awkward_dir, name):
-    result = QUERIES[name](spark, awkward_dir)
+    result, plans = all_plans(lambda: QUERIES[name](spark, awkward_dir))
     assert_matches_definition(result, name, awkward_dir, ordered=name in ORDERED)
-    plan = plan_of(result)
-    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+    assert not [operator for operator in SLOW_OPERATORS if operator in plans]
 
 
 @pytest.mark.parametrize(

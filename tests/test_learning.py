@@ -74,7 +74,7 @@ def test_forecast_grows_in_proportion_to_the_quantities(spark, sample_dir):
 
 def test_a_large_fall_is_demand_and_a_placeholder_is_not(spark, sample_dir):
     stock = {"FAST": lambda back: 9000 + 6000 * back, "IDLE": lambda back: 99999 if back % 7 == 3 else 9000}
-    added = [count(units(back), CUTOFF - timedelta(back), sku=sku) for sku, units in stock.items() for back in range(14)]
+    added = [count(stock[sku](back), CUTOFF - timedelta(back), sku=sku) for sku in stock for back in range(14)]
     counts = Models(spark, sample_dir).clean_inventory.union(frame(spark, "raw_inventory", added).drop("load_date"))
     rows = stockouts.predict_stockouts(counts, CUTOFF).collect()
     risk = {row.sku: row.risk for row in rows}

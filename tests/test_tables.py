@@ -93,7 +93,8 @@ def test_one_late_row_adds_only_its_own_moment_to_what_is_read(spark, table):
     def timed(*moments):
         return frame(spark, "time timestamp, day date", [(moment, moment.date()) for moment in moments])
 
-    table.append(timed(*[at(f"{hour:02}:{ten}0", day) for day in (DAY, NEXT_DAY) for hour in range(24) for ten in range(6)]))
+    clocks = [f"{hour:02}:{ten}0" for hour in range(24) for ten in range(6)]
+    table.append(timed(*[at(clock, day) for day in (DAY, NEXT_DAY) for clock in clocks]))
     late, first, last = at("03:10"), at("20:00", NEXT_DAY), at("20:20", NEXT_DAY)
     stored = stored_alongside(table, timed(late, first, last), "time")
     assert rows_of(stored, "time") == [(late,), (first,), (at("20:10", NEXT_DAY),), (last,)]

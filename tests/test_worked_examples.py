@@ -74,7 +74,8 @@ def test_store_revenue_moving(result_of):
     # The first sale is on the last day of February.
     rows = result_of("store_revenue_moving", raw_sales=[sold(-2, 4), sold(-1, 2), sold(5, 8)])
     assert [row[1] for row in rows] == [days_on(day) for day in range(-2, 6)]
-    assert [row[2:] for row in rows] == [(10, 10, 10, None), (5, 15, 5, None), *[(0, 15, 5, None)] * 5, (20, 25, 25, 1.5)]
+    quiet_days = [(0, 15, 5, None)] * 5
+    assert [row[2:] for row in rows] == [(10, 10, 10, None), (5, 15, 5, None), *quiet_days, (20, 25, 25, 1.5)]
 
 
 def test_store_day_anomalies(result_of):
@@ -118,8 +119,8 @@ def test_sell_through_rollup_accounts_for_every_unit_sold(result_of):
 
 def test_store_id_variants(result_of):
     sales = [sold(0, 1, store=store) for store in ("S1", "S1", "s1", "S2", None)]
-    assert result_of("store_id_variants", raw_sales=sales, raw_inventory=[count(1), count(1, store="S1 ")]) == [
-        ("S1 ", 1, "S1", 3),
+    assert result_of("store_id_variants", raw_sales=sales, raw_inventory=[count(1), count(1, store="S1\u00a0")]) == [
+        ("S1\u00a0", 1, "S1", 3),
         ("s1", 1, "S1", 3),
     ]
 

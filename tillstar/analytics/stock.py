@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstar.models.positions import POSITION, latest_counts, usable_counts
 from tillstar.models.staging import settle_recounts
-from tillstar.operators.frames import subtotals, sums
+from tillstar.operators.frames import subtotals
 from tillstar.operators.joins import lookup
 from tillstar.operators.series import fill_days
 

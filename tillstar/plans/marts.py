@@ -61,7 +61,8 @@ def publish_marts(spark: SparkSession, star: Mapping[str, DataFrame], environmen
     flat = facts.star_join(written["fct_sales_unified"], **{name: written[name] for name in DIMENSIONS})
     written["sales_star_extract"] = write("sales_star_extract", facts.extract_columns(flat))
 
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace(environment)} LOCATION {Folder(spark, folder).sql_location()}")
+    location = Folder(spark, folder).sql_location()
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace(environment)} LOCATION {location}")
     for name, rows in written.items():
         _point_at(f"{namespace(environment)}.{name}", rows, paths[name])
 
