@@ -1,13 +1,10 @@
 from __future__ import annotations
 
-import pyarrow as pa
 import pytest
 
-from tests.llm.support import ODD_DOCS, read_rows, write_documents, write_table
+from tests.llm.support import LABELS, ODD_DOCS, read_rows, write_documents, write_table
 from tillstar.llm.queries import read_table
 
-LABELS = pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()})
-
 
 @pytest.fixture(scope="session")
 def corpus_dir(sample_dir, tmp_path_factory) -> str:

@@ -23,6 +23,7 @@ DOCUMENTS = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()}
     | {name: pa.string() for name in CLASHING_COLUMNS}
 )
+LABELS = pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()})
 
 
 def prose(words: int, seed: int) -> str:
@@ -44,8 +45,8 @@ ODD_DOCS = [
     doc(-2, "12 345 !?"),
     doc(-1, "One"),
     doc(2**40, "oNE", source=""),
-    doc(2**40 + 1, "Été  à İstanbul  ΟΔΟΣ \x1c 😀́ it's\n\n  <|endoftext|> \x00 ", lang="fr"),
-    doc(2**40 + 2, "été  à İstanbul  ΟΔΟΣ \x1c 😀́ it's\n\n  <|endoftext|> \x00 ", lang="fr"),
+    doc(2**40 + 1, "Été  à\u00a0İstanbul\u2003 ΟΔΟΣ \x1c 😀\u0301 it's\n\n  <|endoftext|> \x00 ", lang="fr"),
+    doc(2**40 + 2, "été  à\u00a0İstanbul\u2003 ΟΔΟΣ \x1c 😀\u0301 it's\n\n  <|endoftext|> \x00 ", lang="fr"),
     doc(None, prose(40, 1), source=None),
     doc(None, prose(40, 2)),
     doc(None, prose(40, 2)),

@@ -51,7 +51,7 @@ def test_documents_are_encoded_as_the_library_does_and_come_back(spark, corpus_d
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.text(" \n\t\x1c\x85  　'stlaéª€あ1.😀", max_size=25), max_size=4))
+@given(st.lists(st.text(" \n\t\x1c\x85\u00a0\u2003\u3000'stlaéª€あ1.😀", max_size=25), max_size=4))
 def test_white_space_and_contractions_split_alike(vocabulary, expected_ids, texts):
     assert encoded(vocabulary, texts) == [expected_ids(text) for text in texts]
 

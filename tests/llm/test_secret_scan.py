@@ -16,7 +16,7 @@ LEAKS = [
     "😀é PassWord = 'hunter2hunter2' and API_KEY\":abcdefgh, apikey=short",
     "token=secret: abcdefgh",
     "secret=" + "0f" * 16 + " " + "a" * 31 + " AKIA" + "Z" * 11 + " xAKIA" + "Z9" * 6 + " akia" + "z" * 16,
-    "paſſword=abcdefghij toKen=abcdefghij",
+    "paſſword=abcdefghij to\u212aen=abcdefghij",
     "-----BEGIN RSA PRIVATE KEY----- ghp_" + "x" * 36 + " xoxb-" + "1" * 12 + " sk_live_" + "x" * 24,
     "AIza" + "x" * 35 + " eyJ" + "x" * 9 + ".eyJ" + "x" * 9 + "." + "x" * 9,
     "Authorization: Bearer " + "x" * 20 + " db://user:madeup@host.example",

@@ -6,8 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.conftest import LABELS
-from tests.llm.support import bag, doc, prose, read_rows, write_documents, write_table
+from tests.llm.support import LABELS, bag, doc, prose, read_rows, write_documents, write_table
 from tillstar.llm import queries
 from tillstar.llm.label_model import fit_label_model
 from tillstar.llm.toxicity import train_toxicity_model

@@ -74,7 +74,7 @@ class LanguageModel:
 def train_language_model(
     docs: DataFrame, max_docs: int = TRAINING_DOCS, steps: int = TRAINING_STEPS, seed: int = 0
 ) -> LanguageModel:
-    """Learn `lang` from `text` on at most `max_docs` rows, of which the driver holds one window each.
+    """Learn `lang` from `text` on at most `max_docs` rows, of which one window each is collected.
 
     Rows with a null language or an empty or null text teach nothing. Without any other rows, the model
     knows no language and calls every text undetermined.

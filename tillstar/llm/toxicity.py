@@ -109,7 +109,7 @@ def _collect_sample(docs: DataFrame, labels: DataFrame, size: int) -> tuple[Term
 
 
 def _fit_voters(docs: DataFrame, labels: DataFrame, voters: Voters) -> LabelModel:
-    """Fit the label model to all documents. The driver gets one count per label and pattern of votes."""
+    """Fit the label model to all documents. Only one count per label and pattern of votes is collected."""
     bits = np.arange(len(voters))
 
     def ballots(texts: pa.Array) -> pa.Array:
@@ -125,8 +125,8 @@ def _fit_voters(docs: DataFrame, labels: DataFrame, voters: Voters) -> LabelMode
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_docs: int = TRAINING_DOCS) -> ToxicityModel:
     """Learn from the texts of `docs` and from `labels`, which has doc_id and `toxic` (0 or 1) for any of them.
 
-    The label model counts the votes on every document. Lexicons and the classifier are fitted on the
-    driver, to the terms of at most `max_docs` documents. A null label is no label, a document with
+    The label model counts the votes on every document. Lexicons and the classifier are fitted to the
+    collected terms of at most `max_docs` documents. A null label is no label, a document with
     conflicting labels is toxic, and labels of unknown or null ids are ignored. Both tables may be empty.
     """
     docs = docs.select("doc_id", "text")
