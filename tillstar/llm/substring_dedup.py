@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +34,8 @@ _CELLS_PER_WINDOW = 8
 _LAST_ID = 2**63 - 1
 _DIGEST = ["high", "low"]
 _ROUTE = ["block", "shard"]
+_TAGS = "block int, shard int, tags array<int>"
+_CANDIDATES = "block int, shard int, high array<bigint>, low array<bigint>, first_id array<bigint>"
 
 
 class _Windows:
@@ -63,10 +64,6 @@ def _cells(high: np.ndarray, shards: int) -> np.ndarray:
     return ((high >> 32 & 0xFFFFFFFF) * shards) >> 32 << 32 | high & 0xFFFFFFFF
 
 
-def _is_in(values: np.ndarray, known: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(pc.is_in(values, pa.array(known)).to_numpy(False))
-
-
 def _pack(entries: dict[str, np.ndarray]) -> pa.Table:
     """One row of lists for each run of entries that pass between the same block and shard."""
     edges = run_offsets(entries["block"].astype(np.int64) << 32 | entries["shard"])
@@ -117,41 +114,50 @@ def _merge_sketches(parts: pa.Table) -> pa.Table:
     return _pack({name: values[repeats] for name, values in entries.items()})
 
 
+class _Candidates:
+    """The windows of a block that lie in flagged cells, grouped by digest.
+
+    The groups are in order of cell and digest, so every pass over the block finds them in the same places.
+    """
+
+    def __init__(self, windows: _Windows, flagged: dict[str, np.ndarray], shards: int) -> None:
+        high = windows.digests("high")
+        cells = _cells(high, shards)
+        flagged_cells = flagged["shard"].astype(np.int64) << 32 | flagged["tags"].view(np.uint32)
+        at = np.flatnonzero(pc.is_in(cells, pa.array(flagged_cells)).to_numpy(False))
+        keys = np.stack([windows.digests("low")[at], high[at], cells[at]])
+        order = np.lexsort(keys)
+        at, keys = at[order], keys[:, order]
+        opens_group = np.ones(len(at), bool)
+        opens_group[1:] = (keys[:, 1:] != keys[:, :-1]).any(axis=0)
+
+        self.starts, self.doc_ids, self.groups = windows.starts[at], windows.doc_ids[at], np.cumsum(opens_group) - 1
+        self.low, self.high, self.cells = keys[:, opens_group]
+        self.first_ids = np.full(len(self.cells), _LAST_ID)
+        np.minimum.at(self.first_ids, self.groups, self.doc_ids)
+
+
 def _list_candidates(docs: pa.Table, repeated: pa.Table, width: int, shards: int) -> pa.Table:
-    """The block's distinct windows that may repeat, with its first and last document that hold each."""
-    windows, flagged = _Windows(docs, width), _unpack(repeated)
-    high = windows.digests("high")
-    at = _is_in(_cells(high, shards), flagged["shard"].astype(np.int64) << 32 | flagged["tags"].view(np.uint32))
-    found = pa.table({"high": high[at], "low": windows.digests("low")[at], "id": windows.doc_ids[at]})
-    distinct = found.group_by(_DIGEST, use_threads=False).aggregate([("id", "min"), ("id", "max")])
-    cells = _cells(distinct["high"].to_numpy(), shards)
-    order = np.argsort(cells)
-    columns = {name: distinct[name].to_numpy()[order] for name in [*_DIGEST, "id_min", "id_max"]}
-    return _from_block(docs, cells[order], **columns)
+    """The block's distinct windows that may repeat, each with the block's first document that holds it."""
+    found = _Candidates(_Windows(docs, width), _unpack(repeated), shards)
+    return _from_block(docs, found.cells, high=found.high, low=found.low, first_id=found.first_ids)
 
 
 def _find_firsts(candidates: pa.Table) -> pa.Table:
-    """Name each window's first document to the blocks that hold it in a later one."""
+    """Tell each block, candidate by candidate, whether another block has the window in an earlier document."""
     entries = _unpack(candidates)
-    group = _digest_keys(entries["high"], entries["low"]).dictionary_encode().indices.to_numpy()
-    first_ids = np.full(len(group), _LAST_ID)
-    np.minimum.at(first_ids, group, entries.pop("id_min"))
-    entries["first_id"] = first_ids[group]
-    has_later = entries.pop("id_max") > entries["first_id"]
-    return _pack({name: values[has_later] for name, values in entries.items()})
-
+    digests = pa.py_buffer(np.column_stack([entries["high"], entries["low"]]).ravel())
+    groups = pa.Array.from_buffers(pa.binary(16), len(entries["high"]), [None, digests]).dictionary_encode()
+    group, first_ids = groups.indices.to_numpy(), np.full(len(groups.dictionary), _LAST_ID)
+    np.minimum.at(first_ids, group, entries["first_id"])
+    answers = {"tags": entries["high"].astype(np.int32), "seen_before": first_ids[group] < entries["first_id"]}
+    return _pack({name: entries[name] for name in _ROUTE} | answers)
 
-def _digest_keys(high: np.ndarray, low: np.ndarray) -> pa.Array:
-    return pa.Array.from_buffers(pa.binary(16), len(high), [None, pa.py_buffer(np.column_stack([high, low]).ravel())])
 
-
-def _cut_block(docs: pa.Table, firsts: pa.Table, width: int) -> pa.Table:
-    windows, seen = _Windows(docs, width), _unpack(firsts)
-    high = windows.digests("high")
-    at = _is_in(high, seen["high"])
-    match = pc.index_in(_digest_keys(high[at], windows.digests("low")[at]), _digest_keys(seen["high"], seen["low"]))
-    first_ids = pa.array(seen["first_id"]).take(match).fill_null(_LAST_ID).to_numpy()
-    cut_starts = windows.starts[at[windows.doc_ids[at] > first_ids]]
+def _cut_block(docs: pa.Table, verdicts: pa.Table, width: int, shards: int) -> pa.Table:
+    windows, answers = _Windows(docs, width), _unpack(verdicts.sort_by("shard"))
+    found = _Candidates(windows, answers, shards)
+    cut_starts = found.starts[answers["seen_before"][found.groups] | (found.doc_ids > found.first_ids[found.groups])]
 
     words = windows.words
     depth_changes = np.zeros(len(words.codes) + 1, np.int32)
@@ -182,7 +188,8 @@ def remove_repeated_passages(
     comes after all others. An empty table gives an empty result.
 
     `block_bytes` affects only how the work is divided. A task needs about 25 times as much memory; on
-    a large corpus, larger blocks make for fewer and fuller shuffle rows. The texts are shuffled once.
+    a large corpus, larger blocks make for fewer and fuller shuffle rows. The texts are shuffled once,
+    by id and text, so only rows that agree in both are sure to share a block.
     """
     prepare_workers(docs.sparkSession)
     text_bytes = docs.agg(F.sum(F.nvl(F.octet_length("text"), F.lit(0)) + 8)).first()[0] or 1
@@ -190,18 +197,12 @@ def remove_repeated_passages(
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).cast("int").alias("block")
     blocks = docs.select(block, F.col("doc_id").cast("bigint"), "text")
 
-    def lists(kind: str, *names: str) -> str:
-        return ", ".join(["block int, shard int", *(f"{name} array<{kind}>" for name in names)])
-
     def answer(answers: DataFrame, step: Callable[..., pa.Table], schema: str) -> DataFrame:
         both = blocks.groupBy("block").cogroup(answers.groupBy("block"))
-        return both.applyInArrow(lambda block_docs, own: step(block_docs, own, width=window_words), schema)
+        return both.applyInArrow(lambda block_docs, own: step(block_docs, own, window_words, shards), schema)
 
-    sketches = blocks.groupBy("block").applyInArrow(
-        lambda block_docs: _sketch_block(block_docs, window_words, shards), lists("int", "tags")
-    )
-    repeated = sketches.groupBy("shard").applyInArrow(_merge_sketches, lists("int", "tags"))
-    list_candidates = partial(_list_candidates, shards=shards)
-    candidates = answer(repeated, list_candidates, lists("bigint", *_DIGEST, "id_min", "id_max"))
-    firsts = candidates.groupBy("shard").applyInArrow(_find_firsts, lists("bigint", *_DIGEST, "first_id"))
-    return answer(firsts, _cut_block, "doc_id bigint, n_words bigint, n_removed bigint, text string")
+    sketches = blocks.groupBy("block").applyInArrow(lambda rows: _sketch_block(rows, window_words, shards), _TAGS)
+    repeated = sketches.groupBy("shard").applyInArrow(_merge_sketches, _TAGS)
+    candidates = answer(repeated, _list_candidates, _CANDIDATES)
+    verdicts = candidates.groupBy("shard").applyInArrow(_find_firsts, f"{_TAGS}, seen_before array<boolean>")
+    return answer(verdicts, _cut_block, "doc_id bigint, n_words bigint, n_removed bigint, text string")
