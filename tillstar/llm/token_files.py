@@ -15,6 +15,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -63,17 +64,23 @@ class _Encoder:
         lengths = np.fromiter(map(len, ids), np.int64)
         return cut_bytes(np.fromiter(chain.from_iterable(ids), TOKEN_ID), offsets_of(lengths))
 
-    def word_by_word(self, texts: pa.Array) -> pa.Array:
-        words = split_words(texts)
-        distinct = words.distinct.to_numpy(False)
+    def _words(self, distinct: np.ndarray) -> pa.Array:
         ids = np.fromiter(map(self._known.get, distinct), object)
         is_new = np.equal(ids, None)
         new_words = distinct[is_new].tolist()
         ids[is_new] = self.whole_texts(new_words).to_numpy(False)
         if len(self._known) + len(new_words) > _REMEMBERED_WORDS:
-            self._known.clear()
+            # The words that were met last are the rarest.
+            for _ in range(len(self._known) // 3):
+                self._known.popitem()
         self._known.update(pair for pair in zip(new_words, ids[is_new]) if len(pair[0]) <= _LONGEST_REMEMBERED)
-        return join_entries(pa.array(ids, pa.binary()), words.codes, words.offsets)
+        return pa.array(ids, pa.binary())
+
+    def word_by_word(self, texts: pa.Array) -> pa.Array:
+        words = split_words(texts)
+        parts = split_words(pc.replace_substring_regex(words.distinct, r"([A-Za-z])([.,;:!?])", r"\1 \2"))
+        word_ids = join_entries(self._words(parts.distinct.to_numpy(False)), parts.codes, parts.offsets)
+        return join_entries(word_ids, words.codes, words.offsets)
 
 
 @lru_cache(maxsize=1)
@@ -120,7 +127,8 @@ def write_token_files(
     an id are ordered by a hash of their text. An empty table gives files without documents.
 
     `by_word` tokenises each distinct word once, which is several times quicker. It gives the same ids
-    with any tokenizer that drops white space and lets no token reach across it.
+    with any tokenizer that drops white space, and lets no token reach across it or from a letter
+    into the punctuation after it.
     """
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     rows = docs.select(F.col("doc_id").cast("bigint"), "text")
