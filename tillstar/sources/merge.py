@@ -7,12 +7,13 @@ makes it safe to replay (see `Table`).
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators.frames import sums
-from tillstar.session import cached
+from tillstar.session import cached, run_together
 from tillstar.sources.key_days import KeyDays
 from tillstar.sources.spans import Coverage
 from tillstar.sources.table import Day, Table, distinct_days, folders_of
@@ -65,8 +66,9 @@ def upsert(
     with cached(rows):
         if key_time is None and days is None:
             with KeyDays(table, keys).opened() as key_days:
-                days = distinct_days(key_days.matching(rows), "day")
-                notes |= key_days.add(rows)
+                find_days = partial(distinct_days, key_days.matching(rows), "day")
+                days, entered = run_together(table.spark, find_days, partial(key_days.add, rows))
+            notes |= entered
         stored = (stored_alongside(table, rows, key_time) if key_time else table.located(days)).where(stands)
         if precedence is None:
             replace(folders_of(stored.join(rows, keys, "left_semi")), beaten=rows, winners=rows)
