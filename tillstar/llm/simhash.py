@@ -132,7 +132,7 @@ def drop_near_copies(
     # Fingerprints can also name the groups in which no row has an id.
     grouped = cut_lineage(group_fingerprints(printed, max_distance, named_by="fingerprint"))
     shared = grouped.groupBy("component_id").count().where("count > 1").select("component_id")
-    rivals = cut_lineage(attach(grouped, shared, ["component_id"]).select(*key, "component_id").distinct())
+    rivals = cut_lineage(sift(grouped, shared).where("maybe_wanted").select(*key, "component_id").distinct())
 
     sifted = sift(docs.select("doc_id", text_hash, whole_row()), rivals.select(*key))
     contested = join_null_safe(sifted.where("maybe_wanted"), fence(rivals, *key), key, "left")
