@@ -64,6 +64,36 @@ def test_a_recount_is_merged_into_the_stock_fact(spark, tmp_path):
         assert rows_of(warehouse.table("stock").read(), "units_on_hand") == on_hand
 
 
+def deliver_sales(landing, *lines: str, folder: str = "") -> None:
+    path = landing / SALES.name / str(DAY) / folder / "sales.csv"
+    path.parent.mkdir(parents=True)
+    path.write_text("\n".join(lines))
+
+
+def test_a_day_is_run_checked_and_published(spark, tmp_path, capsys):
+    landing, folder = tmp_path / "landing", tmp_path / "warehouse"
+    deliver_sales(landing, f"t,S1,UNLISTED,3,2.5,0,{DAY}T10:00:00")
+    run("run-day", landing, folder, DAY)
+    capsys.readouterr()
+    run("check", folder)
+    assert "product_key" in capsys.readouterr().out
+    run("publish-marts", folder, tmp_path / "marts", "trial")
+    assert rows_of(spark.sql("SELECT sale_date, quantity FROM trial_marts.sales_star_extract")) == [(DAY, 3)]
+
+
+def test_a_corrected_file_with_other_columns_reaches_the_merged_facts(spark, empty_dir, tmp_path):
+    landing, warehouse = tmp_path / "landing", Warehouse(spark, str(tmp_path / "warehouse"))
+    for name, rows in Models(spark, empty_dir).named("dim_product", "dim_date").items():
+        warehouse.store(name, rows)
+    for folder, qty in (("", 1), ("delivery-2", 9)):
+        deliver_sales(landing, "qty,sku,transaction_id", f"{qty},A,t", folder=folder)
+        run("load-by-header", landing, warehouse.folder)
+        run("merge-sales", warehouse.folder, f"{warehouse.folder}/merged", DAY)
+    run("restate", warehouse.folder, f"{warehouse.folder}/restated")
+    for table in ("merged", "restated/fct_sales"):
+        assert rows_of(warehouse.table(table).read(), "quantity") == [(9,)]
+
+
 def test_an_unknown_query_is_refused(sample_dir):
     with pytest.raises(SystemExit):
         run("query", "no_such_query", sample_dir)
