@@ -9,6 +9,7 @@ import pytest
 from tests.llm.support import bag, groups_of, write_table
 from tillstar.llm import queries
 from tillstar.llm.embedding_dedup import HashTables, group_near_vectors
+from tillstar.llm.vector_codes import RoughVectors, encode
 
 VECTORS = pa.schema(
     {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "node": pa.string(), "kept": pa.string()}
@@ -73,6 +74,22 @@ def test_planned_tables_keep_their_recall_at_any_size(size):
     assert meet.any(axis=1).mean() > 0.975
 
 
+@pytest.mark.parametrize("dimension", [2, 3, 64, 769])
+@pytest.mark.parametrize("cosine", [0.5, 0.95, 0.99999])
+def test_codes_never_rule_out_a_pair_at_the_threshold(dimension, cosine):
+    chance = np.random.default_rng(3)
+    even, spiky = chance.standard_normal((250, dimension)), chance.standard_cauchy((250, dimension))
+    firsts, rows = unit(np.vstack([even, spiky])), np.arange(500)
+    rough = RoughVectors.decode(encode(np.vstack([firsts, turned(firsts, cosine, chance)])))
+    assert rough.may_be_within(math.sqrt(2 - 2 * cosine), rows, rows + 500).diagonal().all()
+
+
+def test_codes_are_short_and_rule_out_unrelated_vectors():
+    codes, rows = encode(unit(np.random.default_rng(4).standard_normal((1000, 64)))), np.arange(500)
+    assert codes.nbytes == 1000 * 33
+    assert not RoughVectors.decode(codes).may_be_within(math.sqrt(0.1), rows, rows + 500).any()
+
+
 def test_odd_vectors(spark, tmp_path):
     unusable = [None, [], [0.0, -0.0], [0.0, 0.0], [1.0, None], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     usable = [(10, [1.0, 0.0]), (10, [1.0, -0.0]), (None, [3e38, 1.0]), (11, [1.0, 0.0, 0.0]), (None, [-1.0, 0.0])]

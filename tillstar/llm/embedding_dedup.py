@@ -2,6 +2,8 @@
 
 Between unit vectors, a high cosine is a small distance. Each table files a vector under several
 quantised Gaussian projections, and vectors that share a bucket are compared by their exact cosine.
+Most vectors have no near duplicate, so they go to their buckets as short codes first, and in full only
+where the codes cannot rule a partner out.
 """
 
 from __future__ import annotations
@@ -17,9 +19,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.arrays import mix_bits
+from tillstar.llm.arrays import flat_bytes, mix_bits
 from tillstar.llm.buckets import TILE_ROWS, compare_in_buckets, tile_sides
 from tillstar.llm.components import label_components, unite_tile
+from tillstar.llm.sieve import sift
+from tillstar.llm.vector_codes import RoughVectors, encode
 from tillstar.llm.workers import per_batch
 from tillstar.operators.joins import attach
 from tillstar.session import cut_lineage
@@ -33,6 +37,11 @@ _STRANGERS_PER_BUCKET = 256
 _GRID = 2.0**-20
 
 
+def _distance_at(cosine: float) -> float:
+    """How far apart unit vectors with this cosine are; never quite 0."""
+    return math.sqrt(max(2 - 2 * cosine, 1e-6))
+
+
 def _collision_chance(distance: float, width: float) -> float:
     """How often one projection puts two points this far apart into the same interval."""
     ratio = width / distance
@@ -53,7 +62,7 @@ class HashTables:
     @classmethod
     def plan(cls, vectors: int, min_cosine: float, recall: float) -> HashTables:
         """Enough projections to keep buckets small, and enough tables to reach `recall` at `min_cosine`."""
-        near = math.sqrt(max(2 - 2 * min_cosine, 1e-6))
+        near = _distance_at(min_cosine)
         width = 4 * near
         strangers = min(_STRANGERS_PER_BUCKET / max(vectors, 1), 0.5)
         projections = math.ceil(math.log(strangers, _collision_chance(math.sqrt(2), width)))
@@ -96,6 +105,27 @@ def _bucket_lists(vectors: pa.Array, hashing: HashTables) -> pa.Array:
     return pa.FixedSizeListArray.from_arrays(buckets.ravel(), hashing.tables).cast(pa.list_(pa.int64()))
 
 
+def _codes(vectors: pa.Array) -> pa.Array:
+    codes = np.empty(len(vectors), object)
+    for rows, units in _unit_vectors(vectors):
+        codes[rows] = np.fromiter(map(bytes, encode(units)), object)
+    return pa.array(codes, pa.binary())
+
+
+def _screen_batch(rows: pa.RecordBatch, distance: float) -> pa.RecordBatch:
+    """The rows whose code leaves room for a partner in their tile."""
+    lengths, is_suspect = pc.binary_length(rows["code"]).to_numpy(), np.zeros(len(rows), bool)
+    for length in np.unique(lengths):
+        some = np.flatnonzero(lengths == length)
+        alike = rows.take(some)
+        rough = RoughVectors.decode(flat_bytes(alike["code"])[0].reshape(-1, length))
+        for lefts, rights in tile_sides(alike):
+            near = rough.may_be_within(distance, lefts, rights) & (lefts[:, None] != rights)
+            is_suspect[some[lefts]] |= near.any(axis=1)
+            is_suspect[some[rights]] |= near.any(axis=0)
+    return rows.select(["node", "table"]).filter(is_suspect)
+
+
 def _verify(rows: pa.RecordBatch, units: np.ndarray, hashing: HashTables, min_cosine: float) -> pa.RecordBatch:
     """Per linked row, the vectors it links with in its tile and one link that keeps them connected.
 
@@ -121,6 +151,29 @@ def _verify_batch(rows: pa.RecordBatch, hashing: HashTables, min_cosine: float)
     return pa.concat_batches([_verify(rows.take(some), units, hashing, min_cosine) for some, units in by_dimension])
 
 
+def _find_links(classes: DataFrame, hashing: HashTables, min_cosine: float, tile_rows: int) -> DataFrame:
+    """What `_verify` finds among distinct vectors, each sent only to the tables where it may have a partner."""
+    filed = F.posexplode(per_batch(partial(_bucket_lists, hashing=hashing), "embedding", "array<bigint>"))
+    coded = classes.withColumn("code", per_batch(_codes, "embedding", "binary"))
+    brief = coded.select("node", "code", filed.alias("table", "bucket"))
+    screen = partial(_screen_batch, distance=_distance_at(min_cosine))
+    passed = compare_in_buckets(brief, screen, "node bigint, table int", tile_rows)
+    suspects = cut_lineage(passed.groupBy("node").agg(F.collect_set("table").alias("tables")))
+
+    fetched = cut_lineage(sift(classes, suspects.select("node")).where("maybe_wanted").join(suspects, "node"))
+    full = fetched.select("node", "copies", "embedding", "tables", filed.alias("table", "bucket"))
+    entries = full.where(F.array_contains("tables", F.col("table"))).drop("tables")
+    verify = partial(_verify_batch, hashing=hashing, min_cosine=min_cosine)
+    return compare_in_buckets(entries, verify, "node bigint, other bigint, partners bigint", tile_rows)
+
+
+def _members(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    """Each row's vec_id and `node`. Only vectors that occur more than once have to be looked up again."""
+    repeated = classes.where("copies > 1").select("embedding", "node")
+    copies = attach(sift(rows, repeated.select("embedding")).where("maybe_wanted"), repeated, ["embedding"])
+    return copies.select("vec_id", "node").union(classes.where("copies = 1").select("first_id", "node"))
+
+
 def group_near_vectors(
     vectors: DataFrame, min_cosine: float = MIN_COSINE, recall: float = RECALL, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
@@ -141,14 +194,11 @@ def group_near_vectors(
     classes = cut_lineage(classes.withColumn("node", F.monotonically_increasing_id()))
 
     hashing = HashTables.plan(classes.count(), min_cosine, recall)
-    buckets = per_batch(partial(_bucket_lists, hashing=hashing), "embedding", "array<bigint>")
-    entries = classes.select("node", "copies", "embedding", F.posexplode(buckets).alias("table", "bucket"))
-    verify = partial(_verify_batch, hashing=hashing, min_cosine=min_cosine)
-    found = cut_lineage(compare_in_buckets(entries, verify, "node bigint, other bigint, partners bigint", tile_rows))
+    found = cut_lineage(_find_links(classes, hashing, min_cosine, tile_rows))
 
     partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
-    labels = label_components(classes, found.select("node", "other")).join(partners, "node", "left")
-    labels = labels.selectExpr("embedding", "copies - 1 + nvl(partners, 0) AS n_links", "component_id")
+    labels = label_components(classes.drop("embedding"), found.select("node", "other")).join(partners, "node", "left")
+    labels = labels.selectExpr("node", "copies - 1 + nvl(partners, 0) AS n_links", "component_id")
     unusable = rows.where(f"NOT {usable}").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
-    grouped = attach(rows.where(usable), labels, ["embedding"]).select(*unusable.columns).union(unusable)
+    grouped = attach(_members(rows.where(usable), classes), labels, ["node"]).select(*unusable.columns).union(unusable)
     return grouped.selectExpr("*", "nvl(vec_id = component_id, false) AS kept")
