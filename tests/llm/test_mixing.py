@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.llm.support import bag, doc, prose, read_rows, words_of, write_documents
+from tests.support import plan_of, settings
 from tillstar.llm import mixing, queries
 from tillstar.operators.frames import literal_rows
 
@@ -83,3 +84,13 @@ def test_tables_without_rows_or_words(spark, no_corpus_dir, tmp_path):
     assert queries.source_mix(spark, no_corpus_dir).collect() == []
     (row,) = queries.source_mix(spark, write_documents(tmp_path, [doc(1, " ")])).collect()
     assert tuple(row) == (1, 0, 0, 0.0, 0, [])
+
+
+@pytest.mark.parametrize("limit, is_broadcast", [("10MB", True), ("-1", False)])
+def test_stored_rows_are_numbered_in_order_however_long_the_list_of_files(spark, tmp_path, limit, is_broadcast):
+    folder = str(tmp_path / "mix")
+    spark.range(0, 100, 1, 7).write.option("maxRecordsPerFile", 5).parquet(folder)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        numbered = mixing.with_sequence(spark.read.parquet(folder), "id")
+        assert bag(numbered) == bag((number, number) for number in range(100))
+        assert ("BroadcastHashJoin" in plan_of(numbered)) is is_broadcast

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.llm.texts import text_or_empty, whole_row, word_count
-from tillstar.operators.joins import attach
+from tillstar.operators.joins import attach, fits_broadcast
+from tillstar.operators.series import rank_all
 from tillstar.session import cut_lineage
 
 MAX_PASSES = 3
@@ -154,6 +155,9 @@ def with_sequence(stored_mix: DataFrame, *columns: str) -> DataFrame:
     except AnalysisException:
         return stored_mix.select(*columns, F.lit(None).cast("bigint").alias("sequence"))
     placed = stored_mix.select(*columns, origin["file_name"].alias("_file"), origin["row_index"].alias("_row"))
-    rows_before = F.sum("count").over(Window.orderBy(F.length("_file"), "_file")) - F.col("count")
-    one_row_per_file = placed.groupBy("_file").count().select("_file", rows_before.alias("_before"))
-    return placed.join(F.broadcast(one_row_per_file), "_file").selectExpr(*columns, "_before + _row AS sequence")
+    files = cut_lineage(placed.groupBy("_file").count())
+    in_order = rank_all(files, [F.length("_file"), F.col("_file")], "_place", _through=F.col("count"))
+    starts = in_order.selectExpr("_file", "_through - count AS _before")
+    if fits_broadcast(files, "_file"):
+        starts = F.broadcast(starts)
+    return attach(placed, starts, ["_file"]).selectExpr(*columns, "_before + _row AS sequence")
