@@ -47,6 +47,20 @@ def test_each_kind_of_check_counts_its_own_faults(spark):
     )
 
 
+def test_a_row_counts_towards_every_check_that_it_fails(spark):
+    fact = frame(spark, "key string, amount int", [(None, -1), (None, -1), (None, None), ("0,1", -1), ("0,1", 1)])
+    expected = {
+        Check("fact", "key", "not_null"): 3,
+        Check("fact", "amount", "not_null"): 1,
+        Check("fact", "amount", "non_negative"): 3,
+        Check("fact", "key", "unique"): 1,
+    }
+    report = quality_report({"fact": fact}, list(expected))
+    assert rows_of(report, "column_name", "check_name", "failures") == sorted(
+        (check.column, check.kind, failures) for check, failures in expected.items()
+    )
+
+
 def test_raw_profile(spark, awkward_dir):
     profile = queries.approx_raw_profile(spark, awkward_dir).collect()
     assert len(profile) == 26

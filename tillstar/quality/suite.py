@@ -22,6 +22,8 @@ _FAILURES_PER_VALUE = {
     "accepted_values": "if(holders > 0, 1, 0)",
     "non_negative": "holders",
 }
+# These kinds only count rows, so all of a model's share one value: the numbers of the checks that the row fails.
+_ROW_KINDS, _ROW_CHECKS = ("not_null", "non_negative"), "_row_checks"
 
 
 @dataclass(frozen=True)
@@ -47,7 +49,7 @@ class Check:
     def evidence(self) -> Column:
         """The value to count for a row; null if the row cannot offend."""
         value, offends = F.col(self.column).cast("string"), self.offends()
-        return value if offends is None else F.when(offends, value if self.kind == "accepted_values" else "")
+        return value if offends is None else F.when(offends, value)
 
 
 def _primary_key(model: str, column: str) -> list[Check]:
@@ -92,10 +94,16 @@ CHECKED_MODELS = tuple(ROW_KEYS)
 def _evidence(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """Each `value` that a check has to count, as one of its `holders` or one of its `parents`."""
     asked: dict[tuple[str, str], dict[str, Column]] = defaultdict(dict)
+    failed: dict[str, list[Column]] = defaultdict(list)
     for check_no, check in enumerate(checks):
-        asked[check.model, "holders"][str(check_no)] = check.evidence()
+        if check.kind in _ROW_KINDS:
+            failed[check.model].append(F.when(check.offends(), str(check_no)))
+        else:
+            asked[check.model, "holders"][str(check_no)] = check.evidence()
         if check.parent:
             asked[check.parent, "parents"][str(check_no)] = check.evidence()
+    for model, numbers in failed.items():
+        asked[model, "holders"][_ROW_CHECKS] = F.when(F.coalesce(*numbers).isNotNull(), F.concat_ws(",", *numbers))
     return stack(
         models[model]
         .withColumns(values)
@@ -117,6 +125,7 @@ def quality_report(models: Mapping[str, DataFrame], checks: Sequence[Check] = ST
     found = (
         evidence.groupBy("check_no", "value")
         .agg(*sums("holders", "parents"))
+        .withColumn("check_no", F.expr(f"explode(split(if(check_no = '{_ROW_CHECKS}', value, check_no), ','))"))
         .groupBy("check_no")
         .agg(F.expr(f"sum(CASE check_no {cases} END) AS failures"))
     )
