@@ -16,6 +16,7 @@ from tests.support import DAY, at, days_on, frame, in_order, rows_of, settings
 from tillstar.operators.graph import co_occurrence_pagerank, connected_components
 from tillstar.operators.history import condense_snapshots, known_at, replay_snapshots, scd2_snapshot
 from tillstar.operators.itemsets import frequent_itemsets
+from tillstar.operators.joins import lookup_as_of
 from tillstar.operators.series import lower_median, rank_all
 
 HISTORY = "id string, size int, valid_from timestamp, valid_to timestamp"
@@ -125,3 +126,28 @@ def test_a_change_cannot_predate_the_version_it_closes(spark):
     current = frame(spark, "id string, size int", [("a", 2)])
     with pytest.raises(PySparkException, match="must be later"):
         scd2_snapshot(history, current, "id", ["size"], DAY).collect()
+
+
+def test_as_of_lookup_in_histories_with_gaps_and_many_pages(spark, dice):
+    def hour(number):
+        return None if number is None else at("00:00") + timedelta(hours=number)
+
+    history = []
+    for key, length in {"one": 1, "full page": 64, "page and one": 65, "long": 300}.items():
+        start = 0
+        for size in range(length):
+            end = start + dice.choice([0, 1, 3] if key == "long" else [1, 2])
+            is_open = size == length - 1 and key != "full page"
+            history.append((key, size, hour(start), None if is_open else hour(end)))
+            start = end + dice.choice([0, 0, 1])
+    dice.shuffle(history)
+    keys = {version[0] for version in history} | {"unknown", None}
+    probes = [(key, hour(number)) for key in keys for number in [None, *range(-1, 600)]]
+
+    def size_at(key, time):
+        begun = [version for version in history if version[0] == key and time and version[2] <= time]
+        return next((size for _, size, _, end in begun if end is None or time < end), None)
+
+    rows, versions = frame(spark, "id string, time timestamp", probes), frame(spark, HISTORY, history)
+    expected = in_order((*probe, size_at(*probe)) for probe in probes)
+    assert rows_of(lookup_as_of(rows, versions, "id", "time", ["size"])) == expected

@@ -9,11 +9,13 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.operators.frames import fence
 
+# A page of a history holds 64 versions, so four years of daily changes make 23 pages.
+_PAGE_BITS = 6
 _ROW_OVERHEAD_BYTES = 48
 _SIZE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40}
 
@@ -41,13 +43,36 @@ def lookup(
     return attach(probing, side, ["_match"], "left").drop("_match")
 
 
+def _version_pages(versions: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Each key's history as sorted lists of consecutive `_versions`, which together span [_from, _to)."""
+    lasting = versions.where("valid_from IS NOT NULL AND (valid_to IS NULL OR valid_from < valid_to)")
+    number = F.row_number().over(Window.partitionBy(key).orderBy("valid_from")) - 1
+    return (
+        lasting.withColumn("_page", F.shiftright(number, _PAGE_BITS))
+        .groupBy(key, "_page")
+        .agg(F.sort_array(F.collect_list(F.struct("valid_from", "valid_to", F.struct(*columns).alias("found")))))
+        .toDF("_match", "_page", "_versions")
+        .selectExpr("*", "_versions[0].valid_from AS _from", "element_at(_versions, -1).valid_to AS _to")
+    )
+
+
 def lookup_as_of(
     rows: DataFrame, versions: DataFrame, key: str, time: str, columns: Sequence[str]
 ) -> DataFrame:
-    """Add `columns` from the version of `key` whose [valid_from, valid_to) holds `time`."""
-    side = versions.selectExpr(f"{key} AS _match", "valid_from AS _from", "valid_to AS _to", *columns)
-    in_force = F.expr(f"{key} = _match AND _from <= {time} AND (_to IS NULL OR {time} < _to)")
-    return rows.join(fence(side, "_match"), in_force, "left").drop("_match", "_from", "_to")
+    """Add `columns` from the version of `key` whose [valid_from, valid_to) holds `time`, or nulls if none does.
+
+    A key's versions must not overlap. The join finds the page of the history that spans the time, and
+    a binary search the version in it, so a key that changes often costs little more than any other.
+    """
+    spans_time = F.expr(f"{key} = _match AND _from <= {time} AND (_to IS NULL OR {time} < _to)")
+    pages = fence(_version_pages(versions, key, columns), "_match")
+    searched = rows.join(pages, spans_time, "left").withColumn("_at", F.lit(0))
+    for bit in reversed(range(_PAGE_BITS)):
+        ahead = f"_at + {2**bit}"
+        searched = searched.withColumn("_at", F.expr(f"if(get(_versions, {ahead}).valid_from <= {time}, {ahead}, _at)"))
+    version = F.get("_versions", "_at")
+    in_force = version["valid_to"].isNull() | (F.col(time) < version["valid_to"])
+    return searched.select(*rows.columns, *[F.when(in_force, version["found"][name]).alias(name) for name in columns])
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
