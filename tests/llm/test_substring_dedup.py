@@ -4,8 +4,10 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_DOCS, bag, doc, prose, read_rows, sha256, words_of
+from tests.support import plan_of, settings
 from tillstar.llm import queries
 from tillstar.llm.substring_dedup import estimate_counts, remove_repeated_passages
 
@@ -39,6 +41,22 @@ def test_many_small_blocks_give_the_same(documents, width):
     assert bag(remove_repeated_passages(documents(docs), width, block_bytes=200)) == bag(trimmed(docs, width))
 
 
+@pytest.mark.parametrize("is_stored", [True, False])
+def test_a_row_that_is_repeated_many_times_is_spread_over_the_tasks(spark, documents, is_stored):
+    docs = [doc(1, prose(15, 1))] + [doc(None, prose(20, 1))] * 600
+    rows = documents(docs) if is_stored else spark.createDataFrame(documents(docs).toArrow())
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        result = remove_repeated_passages(rows, block_bytes=2000).withColumn("task", F.spark_partition_id()).collect()
+    assert bag(row[:-1] for row in result) == bag(trimmed(docs, 13))
+    assert max(bag([row.task] for row in result).values()) < len(docs) / 3
+
+
+def test_the_three_passes_share_one_shuffle_of_the_texts(corpus):
+    result = remove_repeated_passages(corpus)
+    result.collect()
+    assert plan_of(result).partition("== Initial Plan ==")[0].count("FileScan") == 1
+
+
 def test_windows_are_judged_on_the_input_and_only_across_documents(documents):
     texts = ["a b c a b c", "x a\tb\nc d e", "b c d y", "a b", "c A B C"]
     result = remove_repeated_passages(documents([doc(*row) for row in enumerate(texts)]), window_words=3)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tillstar.llm.arrays import join_entries, mix_bits, offsets_of, owners, run_offsets, split_words
+from tillstar.llm.places import with_place
 from tillstar.llm.workers import prepare_workers
 
 WINDOW_WORDS = 13
@@ -189,12 +190,13 @@ def remove_repeated_passages(
 
     `block_bytes` affects only how the work is divided. A task needs about 25 times as much memory; on
     a large corpus, larger blocks make for fewer and fuller shuffle rows. The texts are shuffled once,
-    by id and text, so only rows that agree in both are sure to share a block.
+    by where they are stored, so even a row that is repeated many times is spread over all blocks.
     """
     prepare_workers(docs.sparkSession)
+    docs = with_place(docs, "doc_id", "text")
     text_bytes = docs.agg(F.sum(F.nvl(F.octet_length("text"), F.lit(0)) + 8)).first()[0] or 1
     shards = math.ceil(text_bytes / block_bytes)
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).cast("int").alias("block")
+    block = F.pmod("place", F.lit(shards)).cast("int").alias("block")
     blocks = docs.select(block, F.col("doc_id").cast("bigint"), "text")
 
     def answer(answers: DataFrame, step: Callable[..., pa.Table], schema: str) -> DataFrame:
