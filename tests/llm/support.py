@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 # Names that the operators use for their own columns.
 CLASHING_COLUMNS = (
     "row length prefix digest maybe_wanted _word keep_id kept fingerprint component_id text_hash entry "
-    "block part queue draw size position score held_out label found token_ids n_tokens start spans sequence"
+    "block part place turn queue draw size position score held_out label found token_ids n_tokens start spans sequence"
 ).split()
 
 DOCUMENTS = pa.schema(

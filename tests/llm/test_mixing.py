@@ -75,6 +75,21 @@ def test_the_mix_holds_each_use_of_a_document_in_order(corpus):
     assert set(bag(rows)) <= set(bag(corpus))
 
 
+def test_a_much_repeated_row_neither_spoils_the_target_nor_crowds_one_position(spark, documents):
+    docs = [doc(None, "one two three", source="a")] * 200 + [doc(7, "four five", source="b")] * 400
+    stored = documents(docs)
+    plan = mixing.plan_mix(stored, mixing.schedules_in_turn(stored)).collect()
+    for size in (2, 3):
+        rows = [row for row in plan if row.size == size]
+        assert abs(sum(row.taken for row in rows) - rows[0].target) <= size / 2
+    uses = sorted((position, row.size) for row in plan for position in row.positions)
+    assert len(set(uses)) == len(uses)
+
+    never_stored = spark.createDataFrame(stored.toArrow())
+    mixed = mixing.mix_sources(never_stored, mixing.schedules_in_turn(never_stored)).collect()
+    assert [len(row.text.split()) for row in mixed] == [size for _, size in uses]
+
+
 def test_a_negative_weight_is_refused(spark, documents):
     with pytest.raises(PySparkException, match="a schedule needs"):
         mixing.plan_mix(documents([doc(1, "a")]), schedules(spark, web=[1, -1]))

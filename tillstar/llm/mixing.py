@@ -15,6 +15,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.llm.places import with_place
+from tillstar.llm.sieve import sift
 from tillstar.llm.texts import text_or_empty, whole_row, word_count
 from tillstar.operators.joins import attach, fits_broadcast
 from tillstar.operators.series import rank_all
@@ -38,6 +40,10 @@ def _draw(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw")
 
 
+def _piece(hashed: str) -> Column:
+    return F.shiftright(hashed, 64 - _PIECE_BITS).alias("piece")
+
+
 def _with_sum_before(rows: DataFrame, keys: list[str], order: str, value: Column) -> DataFrame:
     """Add `before`, the sum over the earlier rows of the key. The column `piece` must rise with `order`."""
 
@@ -96,23 +102,31 @@ def _position(words: Column) -> Column:
     return (step + F.coalesce(F.try_divide(2 * rest, opening + weight_there), F.lit(0.0))) / steps
 
 
-def _place(sized: DataFrame, schedules: DataFrame, share: float, max_passes: int) -> DataFrame:
-    """For each (queue, draw): source_size, target, and one of `positions` for each time it is taken."""
-    entries = cut_lineage(sized.groupBy("queue", "draw").agg(F.sum("size").alias("words")))
-    sizes = entries.groupBy("queue").agg(F.sum("words").alias("source_size"))
+def _with_turn(sized: DataFrame) -> DataFrame:
+    """Add `turn`, which orders a source's queue. It is the row's draw, and each repeat of a row draws anew."""
+    sifted = sift(sized, sized.groupBy("draw").count().where("count > 1").select("draw"))
+    repeated = sifted.where("maybe_wanted").select("*", _piece("place"))
+    numbered = _with_sum_before(repeated, ["queue", "draw"], "place", F.lit(1))
+    redrawn = numbered.selectExpr(*sized.columns, "if(before = 0, draw, xxhash64(draw, before)) AS turn")
+    return redrawn.union(sifted.where("NOT maybe_wanted").selectExpr(*sized.columns, "draw AS turn"))
+
+
+def _with_positions(sized: DataFrame, schedules: DataFrame, share: float, max_passes: int) -> DataFrame:
+    """Add source_size, target, and one of `positions` for each time that a row is taken."""
+    entries = cut_lineage(_with_turn(cut_lineage(sized)))
+    sizes = entries.groupBy("queue").agg(F.sum("size").alias("source_size"))
     sources = cut_lineage(sizes.join(_integrate(schedules), "queue", "left").fillna({"weight": 0.0}))
-    pieced = entries.withColumn("piece", F.shiftright("draw", 64 - _PIECE_BITS))
-    queued = _with_sum_before(pieced, ["queue"], "draw", F.col("words"))
+    queued = _with_sum_before(entries.select("*", _piece("turn")), ["queue"], "turn", F.col("size"))
 
-    middles = F.array(*[F.expr(f"{done} * source_size + before + words / 2") for done in range(max_passes)])
-    demanded = F.filter(middles, lambda middle: (F.col("words") > 0) & (middle < F.col("target")))
-    return attach(queued, _with_targets(sources, share, max_passes), ["queue"]).select(
-        "queue", "draw", "source_size", "target", F.transform(demanded, _position).alias("positions")
-    )
+    middles = F.array(*[F.expr(f"{done} * source_size + before + size / 2") for done in range(max_passes)])
+    demanded = F.filter(middles, lambda middle: (F.col("size") > 0) & (middle < F.col("target")))
+    targeted = attach(queued, _with_targets(sources, share, max_passes), ["queue"])
+    positions = F.transform(demanded, _position).alias("positions")
+    return targeted.select(*entries.columns, "source_size", "target", positions)
 
 
-def _measure(docs: DataFrame, seed: int) -> DataFrame:
-    return docs.select("doc_id", _queue(), _draw(seed), word_count(text_or_empty()).alias("size"))
+def _measure(docs: DataFrame, seed: int, carried: Column | str) -> DataFrame:
+    return with_place(docs, carried, _queue(), _draw(seed), word_count(text_or_empty()).alias("size"))
 
 
 def plan_mix(
@@ -125,23 +139,23 @@ def plan_mix(
     half a document. Sizes count the runs between ASCII white space.
 
     Null is a source like any other, and a source without a schedule gives nothing. Documents without
-    words, null texts among them, are never taken. Ids may be null or repeated; rows that agree in id,
-    source and text are taken or left together, as one document. An empty table gives an empty result.
+    words, null texts among them, are never taken. Ids may be null or repeated, and each repeat of a
+    row is a document of its own. An empty table gives an empty result.
     """
-    sized = cut_lineage(_measure(docs, seed))
-    planned = attach(sized, _place(sized, schedules, share, max_passes), ["queue", "draw"])
+    planned = _with_positions(_measure(docs, seed, "doc_id"), schedules, share, max_passes)
     columns = ["doc_id", "size", "source_size", "target", "size * size(positions) AS taken", "positions"]
-    return planned.selectExpr(*columns).orderBy(F.get("positions", 0).asc_nulls_last(), "doc_id")
+    return planned.orderBy(F.get("positions", 0).asc_nulls_last(), "doc_id", "turn").selectExpr(*columns)
 
 
 def mix_sources(
     docs: DataFrame, schedules: DataFrame, share: float = 1.0, max_passes: int = MAX_PASSES, seed: int = 0
 ) -> DataFrame:
     """The mix that `plan_mix` describes: each document with all its columns, once per use, in training order."""
-    placed = _place(_measure(docs, seed), schedules, share, max_passes)
-    taken = cut_lineage(placed.where("size(positions) > 0").select("queue", "draw", "positions"))
-    uses = attach(docs.select(_queue(), _draw(seed), whole_row()), taken, ["queue", "draw"])
-    return uses.select("*", F.explode("positions").alias("position")).orderBy("position", "draw").select("row.*")
+    rows = _measure(docs, seed, whole_row())
+    planned = _with_positions(rows.drop("row"), schedules, share, max_passes)
+    taken = cut_lineage(planned.where("size(positions) > 0").select("place", "draw", "turn", "positions"))
+    uses = rows.join(taken, ["place", "draw"]).select("row", "turn", F.explode("positions").alias("position"))
+    return uses.orderBy("position", "turn").select("row.*")
 
 
 def with_sequence(stored_mix: DataFrame, *columns: str) -> DataFrame:

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.session import cut_lineage
 
 
-def with_place(rows: DataFrame, *columns: str) -> DataFrame:
+def with_place(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """Some columns, and a hash `place` of where each row is stored, which a task that is run again repeats.
 
     Rows that come straight from Parquet have a place already. Others are first stored in the shared folder.
