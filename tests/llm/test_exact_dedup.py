@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import bag, doc, fold_ascii, read_rows, sha256
 from tillstar.definitions import definition
 from tillstar.llm import exact_dedup, queries
-from tillstar.llm.sieve import sift
+from tillstar.operators.sieve import sift
 
 
 def ids_by_text(folder):

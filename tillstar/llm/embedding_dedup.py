@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from tillstar.llm.arrays import flat_bytes, mix_bits
 from tillstar.llm.buckets import TILE_ROWS, compare_in_buckets, tile_sides
 from tillstar.llm.components import label_components, unite_tile
-from tillstar.llm.sieve import sift
 from tillstar.llm.vector_codes import RoughVectors, encode
 from tillstar.llm.workers import per_batch
 from tillstar.operators.joins import attach
+from tillstar.operators.sieve import sift
 from tillstar.session import cut_lineage
 
 MIN_COSINE = 0.95

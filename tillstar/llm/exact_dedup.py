@@ -12,10 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.sieve import sift
 from tillstar.llm.texts import lower_ascii, text_or_empty, whole_row
 from tillstar.operators.dedup import keep_first
 from tillstar.operators.joins import attach
+from tillstar.operators.sieve import sift
 from tillstar.session import cut_lineage
 
 PREFIX_CHARS = 64

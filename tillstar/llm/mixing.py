@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.llm.places import with_place
-from tillstar.llm.sieve import sift
 from tillstar.llm.texts import text_or_empty, whole_row, word_count
 from tillstar.operators.joins import attach, fits_broadcast
 from tillstar.operators.series import rank_all
+from tillstar.operators.sieve import sift
 from tillstar.session import cut_lineage
 
 MAX_PASSES = 3

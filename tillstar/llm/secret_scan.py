@@ -13,10 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.llm.sieve import sift
 from tillstar.llm.trigrams import EVERY_TEXT, build_index, search_index, trigram_query
 from tillstar.operators.frames import fence, stack
 from tillstar.operators.joins import attach, join_null_safe
+from tillstar.operators.sieve import sift
 from tillstar.session import cut_lineage
 
 

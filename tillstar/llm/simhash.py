@@ -18,12 +18,12 @@ from xxhash import xxh64_digest
 
 from tillstar.llm.buckets import TILE_ROWS, compare_in_buckets, tile_sides
 from tillstar.llm.components import label_components, unite_tile
-from tillstar.llm.sieve import sift
 from tillstar.llm.texts import text_or_empty, whole_row
 from tillstar.llm.workers import per_batch
 from tillstar.operators.dedup import keep_first
 from tillstar.operators.frames import fence
 from tillstar.operators.joins import attach, join_null_safe
+from tillstar.operators.sieve import sift
 from tillstar.session import cut_lineage
 
 SHINGLE_WORDS = 3

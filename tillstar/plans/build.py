@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import MONEY
-from tillstar.models import dimensions, facts
+from tillstar.models import dimensions, facts, measures
 from tillstar.models.catalog import Models
 from tillstar.operators.frames import stack
 from tillstar.plans.incremental import merge_newer_sales
@@ -61,16 +62,14 @@ def _store_products(models: Models, warehouse: Warehouse) -> DataFrame:
     return warehouse.store("dim_product", dimensions.dim_product(snapshot.read()))
 
 
-def _fact_rows(
-    name: str, models: Models, products: DataFrame, stores: DataFrame, days: DataFrame
-) -> DataFrame:
-    """All rows of a fact over the given dimensions, with the day that partitions it."""
-    if name == "fct_inventory":
-        return facts.dated_inventory(models.stg_inventory, products, days)
-    if name == "fct_sales":
-        return facts.with_sale_date(facts.fct_sales(models.int_sales_enriched, products, days))
-    batch, stream = models.int_sales_enriched, models.int_stream_enriched
-    return facts.with_sale_date(facts.fct_sales_unified(batch, stream, products, stores, days))
+def _store_sales(warehouse: Warehouse, names: Sequence[str], sales: DataFrame) -> None:
+    """Replace one or both sales facts, from the same `facts.sales_by_day`."""
+
+    def store(name: str) -> None:
+        warehouse.table(name).overwrite(facts.as_sales_fact(name, sales, "sale_date"), grouped=True)
+
+    with cached(sales) if len(names) > 1 else nullcontext():
+        run_together(warehouse.spark, *[partial(store, name) for name in names])
 
 
 def build_star(
@@ -88,15 +87,22 @@ def build_star(
             partial(warehouse.store, "dim_store", models.dim_store),
             partial(warehouse.store, "dim_date", models.dim_date),
         )
-
-        def store_fact(name: str) -> None:
-            table = warehouse.table(name)
-            if name == "fct_sales" and incremental:
-                merge_newer_sales(table, models.raw_sales, products, days)
+        steps, rebuilt_sales = [], []
+        for name in fact_names:
+            if name == "fct_inventory":
+                stock = facts.dated_inventory(models.clean_inventory, products, days)
+                steps.append(partial(warehouse.table(name).overwrite, stock, grouped=True))
+            elif name == "fct_sales" and incremental:
+                steps.append(partial(merge_newer_sales, warehouse.table(name), models.raw_sales, products, days))
             else:
-                table.overwrite(_fact_rows(name, models, products, stores, days))
-
-        run_together(warehouse.spark, *[partial(store_fact, name) for name in fact_names])
+                rebuilt_sales.append(name)
+        if rebuilt_sales:
+            if "fct_sales_unified" in rebuilt_sales:
+                sales = facts.both_sources(models.latest_sales, models.latest_events, stores)
+            else:
+                sales = measures.from_source(models.latest_sales, "batch")
+            steps.append(partial(_store_sales, warehouse, rebuilt_sales, facts.sales_by_day(sales, products, days)))
+        run_together(warehouse.spark, *steps)
 
 
 def build_warehouse(models: Models, warehouse: Warehouse, incremental: bool = False) -> DataFrame:
@@ -107,7 +113,8 @@ def build_warehouse(models: Models, warehouse: Warehouse, incremental: bool = Fa
     for name, rows in models.named(*VIEWS).items():
         rows.createOrReplaceTempView(name)
     build_star(models, warehouse, incremental=incremental)
-    return warehouse.store("quality_report", suite.quality_report(warehouse.read(*suite.CHECKED_MODELS)))
+    report = suite.quality_report(warehouse.read(*suite.CHECKED_MODELS), stored=True)
+    return warehouse.store("quality_report", report)
 
 
 def store_check_failures(warehouse: Warehouse) -> DataFrame:

@@ -7,6 +7,7 @@ from the day's files, and all are checked. A log keeps the size and health of ea
 from __future__ import annotations
 
 from collections.abc import Iterable
+from contextlib import nullcontext
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -15,10 +16,12 @@ from pyspark.sql import functions as F
 from tillstar.functions.money import MONEY
 from tillstar.models.catalog import Models
 from tillstar.operators.frames import labelled, literal_rows, stack, sums
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import attach
+from tillstar.operators.sieve import candidates
 from tillstar.plans.build import FACTS, Warehouse, build_warehouse
 from tillstar.plans.loads import load_day
 from tillstar.schemas import FEEDS, SALES
+from tillstar.session import cached
 from tillstar.sources.landing import Landing
 from tillstar.sources.loader import FeedTables
 from tillstar.sources.table import Table
@@ -42,15 +45,14 @@ def run_log(warehouse: Warehouse) -> Table:
 
 def _measure(warehouse: Warehouse, quality_report: DataFrame) -> DataFrame:
     tables = warehouse.read(*[name for name in LOGGED_TABLES if warehouse.table(name).exists()])
-    per_version = (
-        stack(labelled(rows, model=name) for name, rows in tables.items())
-        .groupBy("model", "product_key")
-        .agg(F.count("*").alias("row_count"), F.sum("net_amount").alias("net_total"))
-    )
-    counted = lookup(per_version, tables["dim_product"], "product_key", ["is_current"])
+    logged = stack(labelled(rows, model=name) for name, rows in tables.items())
+    closed = tables["dim_product"].where("NOT is_current").select("product_key")
+    keyed = logged.where("product_key IS NOT NULL").select("model", "product_key")
+    outdated = attach(candidates(keyed, closed), closed, ["product_key"], "left_semi")
     parts = [
         literal_rows(warehouse.spark, [{"model": name} for name in LOGGED_TABLES], "model string"),
-        counted.withColumn("outdated_rows", F.expr("if(NOT is_current, row_count, 0)")),
+        logged.selectExpr("model", "1 AS row_count", "net_amount AS net_total"),
+        outdated.selectExpr("model", "1 AS outdated_rows"),
         quality_report.where(F.col("model").isin(*LOGGED_TABLES)),
     ]
     counts = ["row_count", "outdated_rows", "failures"]
@@ -75,7 +77,13 @@ def run_day(landing: Landing, warehouse: Warehouse, day: date) -> DataFrame:
 
 
 def catch_up(landing: Landing, warehouse: Warehouse, days: Iterable[date]) -> None:
-    """Run, in order, those of the days that come after the last finished run."""
+    """Run, in order, those of the days that come after the last finished run.
+
+    The runs share one staging of the stream, for as long as no events arrive.
+    """
     finished = max(run_log(warehouse).days(), default=date.min)
-    for day in sorted(day for day in days if day > finished):
-        run_day(landing, warehouse, day)
+    pending = sorted(day for day in days if day > finished)
+    share_events = len(pending) > 1 and warehouse.table("raw_stream_pos").exists()
+    with cached(Models(warehouse.spark, warehouse.folder).latest_events) if share_events else nullcontext():
+        for day in pending:
+            run_day(landing, warehouse, day)

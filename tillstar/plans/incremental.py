@@ -5,17 +5,20 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.days import calendar_day
 from tillstar.models import facts, measures, staging
-from tillstar.operators.dedup import keep_first, smallest
+from tillstar.operators.dedup import keep_first
 from tillstar.operators.history import scd2_snapshot
 from tillstar.operators.joins import attach
+from tillstar.operators.sieve import candidates
 from tillstar.schemas import PRODUCT_MASTER
-from tillstar.sources.merge import upsert
+from tillstar.session import cached
+from tillstar.sources.merge import amend, upsert
 from tillstar.sources.table import Table, distinct_days, folders_of
 
 
@@ -96,6 +99,13 @@ class _Backlog:
         )
 
 
+def merged_since(fact: Table, notes: Mapping) -> Column:
+    """Whether a `load_date` has been merged, for the first time or anew, since the fact had these `notes`."""
+    then, now = notes.get("merged_versions", {}), fact.notes.get("merged_versions", {})
+    reloaded = [date.fromisoformat(day) for day, version in now.items() if version != then.get(day)]
+    return (F.col("load_date") > notes.get("merged_through", str(date.min))) | F.col("load_date").isin(reloaded)
+
+
 def merge_new_loads(
     fact: Table,
     raw_sales: DataFrame,
@@ -118,16 +128,18 @@ def merge_new_loads(
     pending = raw_sales.where(backlog.unmerged)
     if backlog.reloaded is not None:
         reopened = fact.read().where(backlog.reloaded).select(*staging.TRANSACTION)
-        pending = pending.unionByName(attach(raw_sales.where(backlog.due), reopened, staging.TRANSACTION, "left_semi"))
+        rivals = candidates(raw_sales.where(backlog.due), reopened)
+        pending = pending.unionByName(attach(rivals, reopened, staging.TRANSACTION, "left_semi"))
     order = [*staging.latest_sale_first(), "load_date"]
     winners = keep_first(staging.clean_sales(pending, "load_date"), staging.TRANSACTION, order)
     upsert(
         fact,
-        _batch_fact_rows(winners, dim_product, dim_date).withColumn("merged_on", F.lit(through)),
+        facts.as_batch_fact(facts.sales_by_day(winners, dim_product, dim_date)).withColumn("merged_on", F.lit(through)),
         staging.TRANSACTION,
         precedence=staging.sale_precedence(),
         withdrawn=backlog.reloaded,
         notes=backlog.notes,
+        grouped=True,
     )
 
 
@@ -153,26 +165,34 @@ def merge_new_counts(
         is_undated = stock_date.isNull() & F.lit(None in reopened)
         is_pending |= backlog.due & (F.col("snapshot_date").isin(reopened - {None}) | is_undated)
     pending = raw_inventory.where(is_pending)
-    order = smallest(*staging.COUNT_TIES, "load_date")
-    winners = keep_first(staging.clean_inventory(pending, "load_date"), staging.STOCK_COUNT, order)
+    counts = staging.clean_inventory(pending, "load_date")
     upsert(
         fact,
-        facts.key_inventory(winners, dim_product, dim_date).withColumn("stock_date", stock_date),
+        facts.as_stock_fact(facts.stock_by_day(counts, dim_product, dim_date, "load_date")),
         ["inventory_key"],
         precedence=staging.count_precedence(),
         days=distinct_days(pending, stock_date),
         withdrawn=backlog.reloaded,
         notes=backlog.notes,
+        grouped=True,
     )
 
 
 def restate_product_keys(fact: Table, dim_product: DataFrame) -> None:
-    """Point a merged fact at the current product versions, rewriting only the folders where one differs."""
-    stored = fact.located().selectExpr("_folder", "sku", "product_key AS stored_key").distinct()
-    outdated = facts.lookup_current_product(stored, dim_product).where("product_key IS DISTINCT FROM stored_key")
-    if folders := folders_of(outdated):
-        rekeyed = facts.lookup_current_product(fact.read_folders(folders), dim_product)
-        fact.replace_folders(folders, rekeyed, fact.read([]))
+    """Point a merged fact at the current product versions, rewriting only the folders where one differs.
+
+    The rows of other products in those folders are copied without a shuffle.
+    """
+    rekey = partial(facts.lookup_current_product, dim_product=dim_product)
+
+    def outdated(rows: DataFrame, *carried: str) -> DataFrame:
+        stored = rows.selectExpr(*carried, "sku", "product_key AS stored_key").distinct()
+        return rekey(stored).where("product_key IS DISTINCT FROM stored_key")
+
+    with cached(outdated(fact.read()).select("sku")) as skus:
+        if folders := folders_of(outdated(candidates(fact.located(), skus), "_folder")):
+            rekeyed = amend(fact.read_folders(folders), skus, fact.day_column, rekey)
+            fact.replace_folders(folders, rekeyed, fact.read([]), grouped=True)
 
 
 def merge_reconciled(fact: Table, keyed_sales: DataFrame) -> None:

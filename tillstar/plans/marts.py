@@ -14,12 +14,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.functions.keys import packed, unpacked
 from tillstar.models import facts
+from tillstar.models.catalog import Models
 from tillstar.operators.frames import labelled, stack
+from tillstar.operators.sieve import possible_repeats
 from tillstar.plans.build import DIMENSIONS, control_totals
 from tillstar.schemas import ddl, quoted
-from tillstar.session import run_together
+from tillstar.session import cached, run_together
 from tillstar.sources.files import Folder
+from tillstar.sources.table import PARQUET_OPTIONS
 
 _FACT_COLUMNS = {
     "fct_sales": facts.SALES_COLUMNS,
@@ -45,6 +49,12 @@ def _point_at(table: str, rows: DataFrame, path: str) -> None:
         raise ValueError(f"{table} has other columns than the new edition; drop it to publish these")
 
 
+def _extract(star: Mapping[str, DataFrame]) -> DataFrame:
+    sales = packed(star["fct_sales_unified"], "sales_key", "product_key")
+    flat = facts.star_join(sales, packed(star["dim_product"], "product_key"), star["dim_store"], star["dim_date"])
+    return facts.extract_columns(unpacked(flat, "sales_key"))
+
+
 def publish_marts(spark: SparkSession, star: Mapping[str, DataFrame], environment: str, folder: str) -> None:
     """Store the tables of `STAR` and a flat extract of them under `folder`, as `<environment>_marts.<name>`."""
     edition = f"edition-{uuid.uuid4().hex}"
@@ -54,12 +64,11 @@ def publish_marts(spark: SparkSession, star: Mapping[str, DataFrame], environmen
         if name in _FACT_COLUMNS:
             # A partitioned table cannot be moved in one step. Sorted files let readers skip other days too.
             rows = rows.select(*_FACT_COLUMNS[name]).sortWithinPartitions("date_key")
-        rows.write.parquet(paths[name])
+        rows.write.options(**PARQUET_OPTIONS).parquet(paths[name])
         return spark.read.schema(rows.schema).parquet(paths[name])
 
     written = dict(zip(STAR, run_together(spark, *[partial(write, name, star[name]) for name in STAR]), strict=True))
-    flat = facts.star_join(written["fct_sales_unified"], **{name: written[name] for name in DIMENSIONS})
-    written["sales_star_extract"] = write("sales_star_extract", facts.extract_columns(flat))
+    written["sales_star_extract"] = write("sales_star_extract", _extract(written))
 
     location = Folder(spark, folder).sql_location()
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace(environment)} LOCATION {location}")
@@ -67,12 +76,24 @@ def publish_marts(spark: SparkSession, star: Mapping[str, DataFrame], environmen
         _point_at(f"{namespace(environment)}.{name}", rows, paths[name])
 
 
+def build_and_publish(models: Models, environment: str, folder: str) -> None:
+    """Publish a full build of the models, in which the two sales facts share one lookup of the products."""
+    with cached(models.latest_sales), cached(models.dim_product), cached(models.dim_store):
+        both = facts.both_sources(models.latest_sales, models.latest_events, models.dim_store)
+        with cached(facts.with_packed_product(both, models.dim_product)) as sales:
+            dated = facts.lookup_date(sales, models.dim_date, "sold_at")
+            star = {name: facts.as_sales_fact(name, dated) for name in facts.SALES_FACTS}
+            publish_marts(models.spark, star | models.named(*DIMENSIONS, "fct_inventory"), environment, folder)
+
+
 def measure_marts(spark: SparkSession, environment: str) -> DataFrame:
     """Each published table's rows, keys and control totals, as found under its name."""
 
     def measure(rows: DataFrame) -> DataFrame:
         key = rows.columns[0]
-        keys = [F.count_distinct(key).alias("distinct_keys"), F.min(key).alias("min_key")]
-        return rows.agg(F.count("*").alias("row_count"), *keys, *control_totals(rows))
+        keys = [F.count(key).alias("distinct_keys"), F.min(key).alias("min_key")]
+        surplus = possible_repeats(rows, key).agg(F.count(key) - F.count_distinct(key)).scalar()
+        totals = rows.agg(F.count("*").alias("row_count"), *keys, *control_totals(rows))
+        return totals.withColumn("distinct_keys", F.col("distinct_keys") - surplus)
 
     return stack(labelled(measure(spark.table(f"{namespace(environment)}.{name}")), table_name=name) for name in MARTS)

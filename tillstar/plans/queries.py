@@ -143,9 +143,11 @@ def fct_sales_reconciled(spark: SparkSession, data_dir: str, output: str | None
     """A fact of provisional stream sales with the official batch sales merged over them."""
     models = Models(spark, data_dir)
     fact = incremental.sales_table(spark, output or new_folder(spark, "reconciled-sales"))
-    with cached(models.latest_sales), cached(models.dim_product):
+    with cached(models.latest_sales), cached(models.dim_product) as products, cached(models.dim_store) as stores:
+        both = facts.both_sources(models.latest_sales, models.latest_events, stores)
         for source in ("stream", "batch"):
-            incremental.merge_reconciled(fact, models.keyed_sales.where(F.col("source_type") == source))
+            sales = facts.sales_by_day(both.where(F.col("source_type") == source), products, models.dim_date)
+            incremental.merge_reconciled(fact, facts.as_unified_fact(sales), grouped=True)
     return fact.read().select("transaction_id", *facts.UNIFIED_COLUMNS)
 
 
@@ -162,9 +164,10 @@ def warehouse_build(spark: SparkSession, data_dir: str, output: str | None = Non
     """Build and check all twelve models, and return each one's size, totals and failed checks."""
     models = Models(spark, data_dir)
     warehouse = build.Warehouse(spark, output or new_folder(spark, "warehouse"))
-    quality_report = build.build_warehouse(models, warehouse)
-    built = models.named(*build.VIEWS) | warehouse.read(*build.DIMENSIONS, *build.FACTS)
-    return build.build_summary(built, quality_report)
+    with cached(models.latest_sales), cached(models.latest_events):
+        quality_report = build.build_warehouse(models, warehouse)
+        built = models.named(*build.VIEWS) | warehouse.read(*build.DIMENSIONS, *build.FACTS)
+        return cut_lineage(build.build_summary(built, quality_report))
 
 
 def dashboard_refresh(
@@ -222,11 +225,10 @@ def publish_named_marts(
     output = output or new_folder(spark, "marts")
     latest = latest_load_date(scan_raw(spark, data_dir, SALES.table)) or CALENDAR_START
     editions = []
-    for edition, loaded_before in enumerate([latest, None], 1):
-        models = Models(spark, data_dir, loaded_before)
-        with cached(models.latest_sales), cached(models.dim_product):
-            marts.publish_marts(spark, models.named(*marts.STAR), environment, output)
-        editions.append(cut_lineage(labelled(marts.measure_marts(spark, environment), edition=edition)))
+    with cached(Models(spark, data_dir).latest_events):
+        for edition, loaded_before in enumerate([latest, None], 1):
+            marts.build_and_publish(Models(spark, data_dir, loaded_before), environment, output)
+            editions.append(cut_lineage(labelled(marts.measure_marts(spark, environment), edition=edition)))
     return stack(editions)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.days import CALENDAR_START
@@ -13,9 +13,10 @@ from tillstar.models import dimensions
 from tillstar.models.catalog import Models
 from tillstar.models.facts import INVENTORY_COLUMNS, SALES_COLUMNS
 from tillstar.operators.frames import labelled, stack
+from tillstar.operators.sieve import sift
 from tillstar.plans import incremental
 from tillstar.schemas import INVENTORY, PRODUCT_MASTER, SALES, Feed
-from tillstar.session import run_together
+from tillstar.session import cached, run_together
 from tillstar.sources.loader import FeedTables
 from tillstar.sources.table import Table
 
@@ -24,6 +25,27 @@ _RECORDED = {
     "fct_sales": (SALES_COLUMNS, {"product_key": "product_key", "units": "quantity", "net": "net_amount"}),
     "fct_inventory": (INVENTORY_COLUMNS, {"product_key": "product_key", "units": "units_on_hand"}),
 }
+# Columns in which a fact row agrees with any row that can take its place.
+_SHARED_BY_RIVALS = {"fct_sales": ["transaction_id"], "fct_inventory": ["snapshot_date", "inventory_key"]}
+
+
+def _open_to_change(model: str, before: DataFrame, after: DataFrame, is_merged_anew: Column) -> list[DataFrame]:
+    """Both states of a fact, without most of the rows that must be equal in them.
+
+    A row can differ only if it or a rival comes from a load that was merged in between, or if its
+    product has another key now. Both states pass the same sieves, so any other row stays in both or in neither.
+    """
+    both = stack([before, after])
+    rekeyed = both.select("sku", "product_key").distinct().groupBy("sku").count().where("count > 1").select("sku")
+
+    def narrowed(rows: DataFrame) -> DataFrame:
+        for column in _SHARED_BY_RIVALS[model]:
+            contested = both.where(is_merged_anew).select(column)
+            rows = sift(rows, contested).withColumnRenamed("maybe_wanted", f"_shares_{column}")
+        has_rival = " AND ".join(f"_shares_{column}" for column in _SHARED_BY_RIVALS[model])
+        return sift(rows, rekeyed).where(f"maybe_wanted OR ({has_rival})")
+
+    return [narrowed(before), narrowed(after)]
 
 
 def fact_changes(model: str, before: DataFrame, after: DataFrame) -> DataFrame:
@@ -75,19 +97,24 @@ class RestatedFacts:
             if needs_new_keys:
                 incremental.restate_product_keys(fact, products)
 
-        run_together(
-            self.spark,
-            partial(update_fact, "fct_sales", SALES, incremental.merge_new_loads),
-            partial(update_fact, "fct_inventory", INVENTORY, incremental.merge_new_counts),
-        )
-        folders = {name: fact.folders for name, fact in self.facts.items()}
-        notes = {"product_versions": product_versions, "folders": folders}
-        self.changes.append(self._changes_since(self.changes.notes.get("folders", folders)), notes=notes)
+        with cached(products):
+            run_together(
+                self.spark,
+                partial(update_fact, "fct_sales", SALES, incremental.merge_new_loads),
+                partial(update_fact, "fct_inventory", INVENTORY, incremental.merge_new_counts),
+            )
+        notes = {
+            "product_versions": product_versions,
+            "folders": {name: fact.folders for name, fact in self.facts.items()},
+            "progress": {name: fact.notes for name, fact in self.facts.items()},
+        }
+        self.changes.append(stack(self._unrecorded_changes(name) for name in self.facts), notes=notes)
 
-    def _changes_since(self, recorded: dict[str, list[str]]) -> DataFrame:
+    def _unrecorded_changes(self, name: str) -> DataFrame:
         """Compare only the folders that have gone or come since the last record."""
-        changes = []
-        for name, fact in self.facts.items():
-            before, after = set(recorded[name]), set(fact.folders)
-            changes.append(fact_changes(name, fact.read_folders(before - after), fact.read_folders(after - before)))
-        return stack(changes)
+        fact, recorded = self.facts[name], self.changes.notes
+        now = set(fact.folders)
+        then = set(recorded.get("folders", {}).get(name, now))
+        is_merged_anew = incremental.merged_since(fact, recorded.get("progress", {}).get(name, {}))
+        before, after = fact.read_folders(then - now), fact.read_folders(now - then)
+        return fact_changes(name, *_open_to_change(name, before, after, is_merged_anew))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.frames import labelled, literal_rows, stack, sums
 from tillstar.operators.joins import attach
+from tillstar.operators.sieve import possible_repeats
 from tillstar.quality import checks as single
 from tillstar.schemas import ACCEPTED_CATEGORIES
 
@@ -91,11 +92,11 @@ ROW_KEYS = {
 CHECKED_MODELS = tuple(ROW_KEYS)
 
 
-def _evidence(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+def _evidence(models: Mapping[str, DataFrame], checks: Mapping[int, Check]) -> DataFrame:
     """Each `value` that a check has to count, as one of its `holders` or one of its `parents`."""
     asked: dict[tuple[str, str], dict[str, Column]] = defaultdict(dict)
     failed: dict[str, list[Column]] = defaultdict(list)
-    for check_no, check in enumerate(checks):
+    for check_no, check in checks.items():
         if check.kind in _ROW_KINDS:
             failed[check.model].append(F.when(check.offends(), str(check_no)))
         else:
@@ -114,13 +115,27 @@ def _evidence(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataF
     )
 
 
-def quality_report(models: Mapping[str, DataFrame], checks: Sequence[Check] = STAR_CHECKS) -> DataFrame:
+def _sifted_evidence(models: Mapping[str, DataFrame], checks: Mapping[int, Check]) -> DataFrame:
+    """The same, without most of the values that have to be unique and are."""
+    unique = {check_no: check for check_no, check in checks.items() if check.kind == "unique" and not check.parent}
+    others = {check_no: check for check_no, check in checks.items() if check_no not in unique}
+    parts = [_evidence(models, others)] if others else []
+    if unique:
+        keys = _evidence(models, unique).select(F.struct("*").alias("key"))
+        parts.append(possible_repeats(keys, "key").select("key.*"))
+    return stack(parts)
+
+
+def quality_report(
+    models: Mapping[str, DataFrame], checks: Sequence[Check] = STAR_CHECKS, stored: bool = False
+) -> DataFrame:
     """One row per check, with its number of `failures` and whether it `passed`.
 
     Every kind of check comes down to counting the rows that hold a value. So each fact is read
     once and all checks share one pre-aggregated shuffle, with no join between fact and dimension.
+    Models that are `stored` are cheap to read again, so their keys enter it only if their hashes repeat.
     """
-    evidence = _evidence(models, checks)
+    evidence = (_sifted_evidence if stored else _evidence)(models, dict(enumerate(checks)))
     cases = " ".join(f"WHEN '{no}' THEN {_FAILURES_PER_VALUE[check.kind]}" for no, check in enumerate(checks))
     found = (
         evidence.groupBy("check_no", "value")

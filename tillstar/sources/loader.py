@@ -12,7 +12,7 @@ from tillstar.operators.frames import stack
 from tillstar.schemas import RAW_TABLES, Feed
 from tillstar.session import cached
 from tillstar.sources.landing import Delivery
-from tillstar.sources.table import Day, Table
+from tillstar.sources.table import Day, Table, is_grouped_by_day
 from tillstar.sources.validation import parse_lines, readable_rows, rejected_lines
 
 _REJECT_COLUMNS = {
@@ -51,7 +51,8 @@ class FeedTables:
     def adopt(self, rows: DataFrame) -> None:
         """Start the raw table from earlier loads, in any order, unless it exists already."""
         if not self.raw.exists():
-            Table(self.raw.spark, self.raw.path, "load_date").append(rows)
+            table = Table(self.raw.spark, self.raw.path, "load_date")
+            table.append(rows, grouped=is_grouped_by_day(rows, "load_date"))
 
     def load(self, lines: DataFrame, deliveries: Sequence[Delivery], dropping: Iterable[Day] = ()) -> None:
         """Put the `lines` of some deliveries in the place of their days, and drop the days `dropping`."""
