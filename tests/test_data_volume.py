@@ -10,7 +10,8 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.support import DAY, at, count, days_on, event, landing_lines, product, rows_of, sale, settings, write_inputs
-from tillstar.plans import queries
+from tillstar.models.catalog import Models
+from tillstar.plans import marts, queries
 
 SPELLED_ROW_KEYS = {"sales_key:string", "inventory_key:string", "row_key:string"}
 
@@ -96,3 +97,18 @@ def test_a_restatement_shuffles_only_fact_rows_that_may_change(spark, tmp_path,
     changes = rows_of(queries.corrected_file_restatement(spark, folder), "change_type", "old_units", "new_units")
     assert changes == [("insert", None, 5), ("update", 2, 2), ("update", 4, 3), ("update", 9, 9)]
     assert carrying(exchanges, SPELLED_ROW_KEYS) == []
+
+
+def test_marts_are_published_and_measured_without_shuffling_their_keys(spark, shop, exchanges):
+    report = queries.publish_named_marts(spark, shop, environment="narrow").where("edition = 2")
+    assert rows_of(report.where("table_name = 'sales_star_extract'"), "distinct_keys", "unit_total") == [(4, 13)]
+    assert carrying(exchanges, SPELLED_ROW_KEYS) == []
+
+
+def test_repeated_and_null_keys_of_a_mart_are_counted_exactly(spark, shop, tmp_path):
+    star = Models(spark, shop).named(*marts.STAR)
+    sales = star["fct_sales"]
+    keyless = sales.selectExpr("string(NULL)", *sales.columns[1:])
+    marts.publish_marts(spark, star | {"fct_sales": sales.union(sales).union(keyless)}, "twice", str(tmp_path))
+    measured = marts.measure_marts(spark, "twice").where("table_name = 'fct_sales'")
+    assert rows_of(measured, "row_count", "distinct_keys") == [(6, 2)]
