@@ -112,3 +112,9 @@ def test_repeated_and_null_keys_of_a_mart_are_counted_exactly(spark, shop, tmp_p
     marts.publish_marts(spark, star | {"fct_sales": sales.union(sales).union(keyless)}, "twice", str(tmp_path))
     measured = marts.measure_marts(spark, "twice").where("table_name = 'fct_sales'")
     assert rows_of(measured, "row_count", "distinct_keys") == [(6, 2)]
+
+
+def test_a_refresh_copies_builds_and_checks_without_shuffling_whole_tables(spark, shop, exchanges):
+    assert rows_of(queries.end_to_end_refresh(spark, shop), "source_type", "quantity") == [("batch", 4), ("stream", 9)]
+    assert carrying(exchanges, SPELLED_ROW_KEYS | {"discount:double"}) == []
+    assert any("value:string" in each.columns and each.is_sifted for each in exchanges)
