@@ -118,3 +118,14 @@ def test_a_refresh_copies_builds_and_checks_without_shuffling_whole_tables(spark
     assert rows_of(queries.end_to_end_refresh(spark, shop), "source_type", "quantity") == [("batch", 4), ("stream", 9)]
     assert carrying(exchanges, SPELLED_ROW_KEYS | {"discount:double"}) == []
     assert any("value:string" in each.columns and each.is_sifted for each in exchanges)
+
+
+def stagings(exchanges: list[Exchange]) -> int:
+    """The number of shuffles that bring the rows of each transaction together."""
+    return sum("transaction_id" in each.below.splitlines()[0] for each in exchanges)
+
+
+def test_a_build_and_its_summary_stage_each_source_once(spark, shop, tmp_path, exchanges):
+    queries.warehouse_build(spark, shop).write.parquet(str(tmp_path / "summary"))
+    assert stagings(exchanges) == 2
+    assert carrying(exchanges, SPELLED_ROW_KEYS) == []
