@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import md5
 from typing import NamedTuple
 
 import pytest
@@ -129,3 +130,11 @@ def test_a_build_and_its_summary_stage_each_source_once(spark, shop, tmp_path, e
     queries.warehouse_build(spark, shop).write.parquet(str(tmp_path / "summary"))
     assert stagings(exchanges) == 2
     assert carrying(exchanges, SPELLED_ROW_KEYS) == []
+
+
+def test_the_drift_audit_compares_packed_keys(spark, tmp_path, exchanges):
+    sales = [sale("first"), sale("late", qty=2, time=at("09:00"), loaded=days_on(1))]
+    drift = queries.incremental_drift_audit(spark, write_inputs(tmp_path / "input", raw_sales=sales))
+    drift.write.parquet(str(tmp_path / "drift"))
+    assert rows_of(drift) == [(md5(b"late-A").hexdigest(), "missing", None, 5)]
+    assert carrying(exchanges, SPELLED_ROW_KEYS) == []

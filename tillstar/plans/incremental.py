@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.days import calendar_day
-from tillstar.models import facts, measures, staging
+from tillstar.models import facts, staging
 from tillstar.operators.dedup import keep_first
 from tillstar.operators.history import scd2_snapshot
 from tillstar.operators.joins import attach
@@ -52,10 +52,6 @@ def newer_than_target(rows: DataFrame, target: DataFrame, time: str) -> DataFram
     return rows if mark is None else rows.where(F.col(time) > F.timestamp_micros(F.lit(mark)))
 
 
-def _batch_fact_rows(winners: DataFrame, dim_product: DataFrame, dim_date: DataFrame) -> DataFrame:
-    return facts.with_sale_date(facts.key_batch_sales(measures.with_amounts(winners), dim_product, dim_date))
-
-
 def merge_newer_sales(fact: Table, raw_sales: DataFrame, dim_product: DataFrame, dim_date: DataFrame) -> None:
     """Upsert by `sales_key` the sales that are later than every stored one.
 
@@ -65,8 +61,8 @@ def merge_newer_sales(fact: Table, raw_sales: DataFrame, dim_product: DataFrame,
     """
     if fact.exists():
         raw_sales = newer_than_target(raw_sales, fact.read_newest(), "sold_at")
-    rows = _batch_fact_rows(staging.latest_sales(raw_sales), dim_product, dim_date)
-    upsert(fact, rows.select(*facts.SALES_COLUMNS, "sale_date"), ["sales_key"])
+    rows = facts.as_batch_fact(facts.sales_by_day(staging.latest_sales(raw_sales), dim_product, dim_date))
+    upsert(fact, rows.select(*facts.SALES_COLUMNS, "sale_date"), ["sales_key"], grouped=True)
 
 
 @dataclass(frozen=True)

@@ -17,36 +17,17 @@ from tillstar.operators.frames import fence, stack, sums
 from tillstar.operators.joins import attach, join_null_safe
 from tillstar.operators.series import lower_median
 
-# A task holds each of its different rows in memory, however well they compress, so tasks are sized in rows.
-ROWS_PER_TASK = 250_000
-_DRAWS_PER_TASK = 40
-
-
-def _dealt_by_key(rows: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
-    """All rows, in parts that share no key. The first is dealt out by key to tasks of about `ROWS_PER_TASK`.
-
-    Keys that would fill half a task alone form a second part, which stays where it is, to be counted
-    there before its shuffle. A random draw estimates these sizes; it decides only where a row is counted.
-    """
-    key_hash = F.xxhash64(*keys)
-    drawn = rows.sample(min(1.0, _DRAWS_PER_TASK / ROWS_PER_TASK), seed=0).groupBy(key_hash.alias("key")).count()
-    hot_key = F.when(F.col("count") >= _DRAWS_PER_TASK / 2, F.col("key"))
-    draws, hot = drawn.agg(F.sum("count"), F.collect_list(hot_key)).first()
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, (draws or 0) // _DRAWS_PER_TASK + 1)
-    return [rows.where(~key_hash.isin(hot)).repartition(tasks, *keys), rows.where(key_hash.isin(hot))]
-
 
 def staging_losses(raw: DataFrame, cleaned: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row that splits the raw rows into dropped, repeated, superseded and staged ones."""
-    per_part = [
-        part.groupBy(*cleaned.columns)
+    per_key = (
+        cleaned.groupBy(*cleaned.columns)
         .agg(F.count("*").alias("copies"))
         .groupBy(*keys)
         .agg(F.sum("copies").alias("kept"), F.count("*").alias("variants"))
         .selectExpr("sum(kept) AS kept", "sum(variants) AS variants", "count(*) AS staged")
-        for part in _dealt_by_key(cleaned, keys)
-    ]
-    tallies = stack([*per_part, raw.selectExpr("count(*) AS raw_rows")])
+    )
+    tallies = stack([per_key, raw.selectExpr("count(*) AS raw_rows")])
     totals = tallies.agg(*sums(*tallies.columns)).fillna(0)
     return totals.selectExpr(
         "raw_rows",
