@@ -138,3 +138,10 @@ def test_the_drift_audit_compares_packed_keys(spark, tmp_path, exchanges):
     drift.write.parquet(str(tmp_path / "drift"))
     assert rows_of(drift) == [(md5(b"late-A").hexdigest(), "missing", None, 5)]
     assert carrying(exchanges, SPELLED_ROW_KEYS) == []
+
+
+def test_reconciling_shuffles_only_contested_fact_rows(spark, shop, exchanges):
+    fact = queries.fct_sales_reconciled(spark, shop)
+    assert rows_of(fact, "source_type", "quantity") == [("batch", 1), ("batch", 3), ("stream", 5)]
+    assert rows_of(fact.where("store_key IS NULL"), "transaction_id") == [("live",)]
+    assert carrying(exchanges, SPELLED_ROW_KEYS) == []

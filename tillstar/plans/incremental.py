@@ -191,10 +191,11 @@ def restate_product_keys(fact: Table, dim_product: DataFrame) -> None:
             fact.replace_folders(folders, rekeyed, fact.read([]), grouped=True)
 
 
-def merge_reconciled(fact: Table, keyed_sales: DataFrame) -> None:
+def merge_reconciled(fact: Table, keyed_sales: DataFrame, grouped: bool = False) -> None:
     """Merge one source's keyed sales into a fact with one row per transaction.
 
     A batch row replaces a stream row but never the reverse; within a source, staging's rules decide.
+    Sales that come `grouped` by day are written as they lie.
     """
     precedence = F.struct(F.col("source_type") != "batch", staging.sale_precedence())
-    upsert(fact, facts.with_sale_date(keyed_sales), staging.TRANSACTION, precedence=precedence)
+    upsert(fact, facts.with_sale_date(keyed_sales), staging.TRANSACTION, precedence=precedence, grouped=grouped)
