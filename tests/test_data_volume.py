@@ -145,3 +145,11 @@ def test_reconciling_shuffles_only_contested_fact_rows(spark, shop, exchanges):
     assert rows_of(fact, "source_type", "quantity") == [("batch", 1), ("batch", 3), ("stream", 5)]
     assert rows_of(fact.where("store_key IS NULL"), "transaction_id") == [("live",)]
     assert carrying(exchanges, SPELLED_ROW_KEYS) == []
+
+
+def test_a_daily_run_broadcasts_no_whole_list_of_spelled_product_keys(spark, tmp_path, exchanges):
+    files = {("product_master", DAY, 1): ["A,Soap,Acme,home_care,1"], ("inventory", DAY, 1): [f"S1,A,9,0,{DAY}"]}
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        queries.daily_cycle(spark, write_inputs(tmp_path, landing_lines=landing_lines(files)))
+    sent = [each for each in exchanges if each.is_broadcast and "is_current" in each.below and not each.is_sifted]
+    assert [each.columns for each in sent if "NOT is_current" not in each.below] == []
