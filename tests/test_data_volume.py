@@ -153,3 +153,10 @@ def test_a_daily_run_broadcasts_no_whole_list_of_spelled_product_keys(spark, tmp
         queries.daily_cycle(spark, write_inputs(tmp_path, landing_lines=landing_lines(files)))
     sent = [each for each in exchanges if each.is_broadcast and "is_current" in each.below and not each.is_sifted]
     assert [each.columns for each in sent if "NOT is_current" not in each.below] == []
+
+
+def test_runs_that_catch_up_stage_the_stream_once(spark, tmp_path, exchanges):
+    files = {("product_master", day, 1): ["A,Soap,Acme,home_care,1"] for day in (DAY, days_on(1))}
+    folder = write_inputs(tmp_path, landing_lines=landing_lines(files), raw_stream_pos=[event("t"), event("t")])
+    assert rows_of(queries.daily_cycle(spark, folder).where("model = 'fct_sales_unified'"), "row_count") == [(1,), (1,)]
+    assert stagings([each for each in exchanges if "event_ts" in each.below]) == 1
