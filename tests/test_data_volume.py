@@ -160,3 +160,9 @@ def test_runs_that_catch_up_stage_the_stream_once(spark, tmp_path, exchanges):
     folder = write_inputs(tmp_path, landing_lines=landing_lines(files), raw_stream_pos=[event("t"), event("t")])
     assert rows_of(queries.daily_cycle(spark, folder).where("model = 'fct_sales_unified'"), "row_count") == [(1,), (1,)]
     assert stagings([each for each in exchanges if "event_ts" in each.below]) == 1
+
+
+def test_late_sales_are_merged_without_shuffling_the_fact(spark, shop, exchanges):
+    fact = queries.fct_sales_late_merge(spark, shop)
+    assert rows_of(fact, "transaction_id", "quantity", "merged_on") == [("fixed", 3, days_on(1)), ("kept", 1, DAY)]
+    assert carrying(exchanges, SPELLED_ROW_KEYS) == []
