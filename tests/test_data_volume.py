@@ -166,3 +166,9 @@ def test_late_sales_are_merged_without_shuffling_the_fact(spark, shop, exchanges
     fact = queries.fct_sales_late_merge(spark, shop)
     assert rows_of(fact, "transaction_id", "quantity", "merged_on") == [("fixed", 3, days_on(1)), ("kept", 1, DAY)]
     assert carrying(exchanges, SPELLED_ROW_KEYS) == []
+
+
+def test_the_dashboard_builds_its_facts_without_shuffling_their_keys(spark, shop, exchanges):
+    overview = queries.dashboard_refresh(spark, shop)
+    assert rows_of(overview.where("report = 'inventory_risk'"), "label", "amount") == [("A", 7), ("B", 6)]
+    assert carrying(exchanges, SPELLED_ROW_KEYS) == []
