@@ -172,3 +172,8 @@ def test_the_dashboard_builds_its_facts_without_shuffling_their_keys(spark, shop
     overview = queries.dashboard_refresh(spark, shop)
     assert rows_of(overview.where("report = 'inventory_risk'"), "label", "amount") == [("A", 7), ("B", 6)]
     assert carrying(exchanges, SPELLED_ROW_KEYS) == []
+
+
+def test_newer_sales_are_upserted_without_shuffling_the_fact(spark, shop, exchanges):
+    assert rows_of(queries.fct_sales_incremental(spark, shop), "quantity") == [(1,), (3,)]
+    assert all(columns == {"sales_key:string"} for columns in carrying(exchanges, SPELLED_ROW_KEYS))
