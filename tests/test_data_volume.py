@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from hashlib import md5
 from typing import NamedTuple
@@ -13,6 +14,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 from tests.support import DAY, at, count, days_on, event, landing_lines, product, rows_of, sale, settings, write_inputs
 from tillstar.models.catalog import Models
 from tillstar.plans import marts, queries
+from tillstar.quality import audits
 
 SPELLED_ROW_KEYS = {"sales_key:string", "inventory_key:string", "row_key:string"}
 
@@ -177,3 +179,15 @@ def test_the_dashboard_builds_its_facts_without_shuffling_their_keys(spark, shop
 def test_newer_sales_are_upserted_without_shuffling_the_fact(spark, shop, exchanges):
     assert rows_of(queries.fct_sales_incremental(spark, shop), "quantity") == [(1,), (3,)]
     assert all(columns == {"sales_key:string"} for columns in carrying(exchanges, SPELLED_ROW_KEYS))
+
+
+@pytest.mark.parametrize("size", [3_000, 12_000])
+def test_the_loss_audit_takes_more_tasks_for_more_rows_and_counts_a_hot_key(spark, monkeypatch, size):
+    monkeypatch.setattr(audits, "ROWS_PER_TASK", 100)
+    raw = spark.range(size).selectExpr("if(id % 3 = 0, NULL, id DIV 3) AS key", "id % 2 AS units")
+    losses = audits.staging_losses(raw, raw, ["key"])
+    planned = exchanges_in(losses._jdf.queryExecution().executedPlan())
+    (tasks,) = {int(found[1]) for each in planned if (found := re.search(r"(\d+)\), REPARTITION_BY_NUM", each.below))}
+    assert size / tasks < 120
+    third = size // 3
+    assert rows_of(losses) == [(size, 0, third - 2, third + 1, third + 1)]
