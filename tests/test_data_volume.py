@@ -191,3 +191,8 @@ def test_the_loss_audit_takes_more_tasks_for_more_rows_and_counts_a_hot_key(spar
     assert size / tasks < 120
     third = size // 3
     assert rows_of(losses) == [(size, 0, third - 2, third + 1, third + 1)]
+
+
+def test_recounts_are_merged_without_shuffling_the_fact(spark, shop, exchanges):
+    assert rows_of(queries.fct_inventory_late_merge(spark, shop), "units_on_hand") == [(6,), (7,)]
+    assert carrying(exchanges, {"store_key:string"}) == []
