@@ -177,6 +177,16 @@ def test_the_dashboard_builds_its_facts_without_shuffling_their_keys(spark, shop
     assert carrying(exchanges, SPELLED_ROW_KEYS) == []
 
 
+def test_the_dashboard_moves_packed_keys_for_ids_and_adds_up_products_once(spark, shop, exchanges):
+    overview = queries.dashboard_refresh(spark, shop)
+    assert rows_of(overview.where("report = 'top_products'"), "label", "amount") == [("A", 32.5)]
+    assert rows_of(overview.where("report = 'revenue_by_category'"), "label", "amount") == [("oral_care", 32.5)]
+    by_day, by_sku = carrying(exchanges, {"sales_key:binary"})
+    assert "transaction_id:string" not in by_day | by_sku and "sku:string" not in by_day
+    (added_up,) = [each.columns for each in exchanges if "partial_sum(net_amount" in each.below]
+    assert "product_key:binary" in added_up
+
+
 def test_newer_sales_are_upserted_without_shuffling_the_fact(spark, shop, exchanges):
     assert rows_of(queries.fct_sales_incremental(spark, shop), "quantity") == [(1,), (3,)]
     assert all(columns == {"sales_key:string"} for columns in carrying(exchanges, SPELLED_ROW_KEYS))

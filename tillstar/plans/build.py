@@ -99,9 +99,11 @@ def build_star(
         if rebuilt_sales:
             if "fct_sales_unified" in rebuilt_sales:
                 sales = facts.both_sources(models.latest_sales, models.latest_events, stores)
+                sales_key = None if "fct_sales" in rebuilt_sales else facts.unified_sales_key()
             else:
-                sales = measures.from_source(models.latest_sales, "batch")
-            steps.append(partial(_store_sales, warehouse, rebuilt_sales, facts.sales_by_day(sales, products, days)))
+                sales, sales_key = measures.from_source(models.latest_sales, "batch"), facts.batch_sales_key()
+            dated = facts.sales_by_day(sales, products, days, sales_key)
+            steps.append(partial(_store_sales, warehouse, rebuilt_sales, dated))
         run_together(warehouse.spark, *steps)
 
 

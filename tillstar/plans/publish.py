@@ -8,12 +8,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillstar.functions.keys import packed
 from tillstar.models.facts import star_join
-from tillstar.operators.frames import labelled, stack
+from tillstar.operators.frames import labelled, stack, sums
 from tillstar.operators.series import rank_all
 from tillstar.plans.build import Warehouse
 from tillstar.reports import dashboard
-from tillstar.session import run_together
+from tillstar.session import cut_lineage, run_together
 from tillstar.sources.files import Folder
 
 DASHBOARD_FACTS = ("fct_sales_unified", "fct_inventory")
@@ -24,16 +25,22 @@ DASHBOARD_RISK_ROWS = 15
 def dashboard_reports(
     warehouse: Warehouse, top_limit: int | None = None, risk_limit: int | None = DASHBOARD_RISK_ROWS
 ) -> dict[str, DataFrame]:
-    """The seven reports, all over the same versions of the stored facts and dimensions."""
+    """The seven reports, all over the same versions of the stored facts and dimensions.
+
+    The wider the range of products, the less a task can add up before it shuffles sales by product.
+    So that is done once for both reports that need it, and on packed keys.
+    """
     sales, products, stores = warehouse.read("fct_sales_unified", "dim_product", "dim_store").values()
     inventory = warehouse.table("fct_inventory").read_newest()
-    stock = star_join(dashboard.latest_snapshot(inventory), dim_store=stores)
+    stock = packed(star_join(dashboard.latest_snapshot(inventory), dim_store=stores), "product_key")
+    products = packed(products, "product_key")
+    by_product = cut_lineage(packed(sales, "product_key").groupBy("product_key").agg(*sums("quantity", "net_amount")))
     return {
         "sales_summary": dashboard.sales_summary(sales),
         "revenue_trend": dashboard.revenue_trend(sales),
-        "revenue_by_category": dashboard.revenue_by_category(sales, products),
+        "revenue_by_category": dashboard.revenue_by_category(by_product, products),
         "revenue_by_store": dashboard.revenue_by_store(sales, stores),
-        "top_products": dashboard.top_products(sales, products, top_limit),
+        "top_products": dashboard.top_products(by_product, products, top_limit),
         "source_split": dashboard.source_split(sales),
         "inventory_risk": dashboard.inventory_risk(stock, products, risk_limit),
     }
