@@ -44,3 +44,17 @@ def test_a_large_load_of_late_sales_joins_only_its_corrections(spark, busy_shop,
     fact = queries.fct_sales_late_merge(spark, busy_shop)
     assert rows_of(fact.groupBy("quantity").count()) == [(1, 2 * LOAD - 1), (3, 1)]
     assert 0 < max(joined) < FEW
+
+
+def test_a_large_load_of_newer_sales_regroups_only_the_rows_it_replaces(spark, busy_shop, joined, monkeypatch):
+    regrouped, amend = [], merge.amend
+
+    def counting(rows, wanted, *rest):
+        regrouped.append(sieve.candidates(rows, wanted).count())
+        return amend(rows, wanted, *rest)
+
+    monkeypatch.setattr(merge, "amend", counting)
+    fact = queries.fct_sales_incremental(spark, busy_shop)
+    assert rows_of(fact.groupBy("quantity").count()) == [(1, 2 * LOAD - 1), (3, 1)]
+    assert 0 < max(regrouped) < FEW
+    assert 0 < max(joined) < FEW

@@ -61,8 +61,8 @@ def merge_newer_sales(fact: Table, raw_sales: DataFrame, dim_product: DataFrame,
     """
     if fact.exists():
         raw_sales = newer_than_target(raw_sales, fact.read_newest(), "sold_at")
-    rows = facts.as_batch_fact(facts.sales_by_day(staging.latest_sales(raw_sales), dim_product, dim_date))
-    upsert(fact, rows.select(*facts.SALES_COLUMNS, "sale_date"), ["sales_key"], grouped=True)
+    sales = facts.sales_by_day(staging.latest_sales(raw_sales), dim_product, dim_date, facts.batch_sales_key())
+    upsert(fact, facts.as_batch_fact(sales).select(*facts.SALES_COLUMNS, "sale_date"), ["sales_key"], grouped=True)
 
 
 @dataclass(frozen=True)
