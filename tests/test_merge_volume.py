@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import at, days_on, product, rows_of, sale, write_inputs
+from tests.support import at, count, days_on, product, rows_of, sale, write_inputs
 from tillstar.operators import sieve
 from tillstar.plans import queries
 from tillstar.sources import merge
@@ -58,3 +58,13 @@ def test_a_large_load_of_newer_sales_regroups_only_the_rows_it_replaces(spark, b
     assert rows_of(fact.groupBy("quantity").count()) == [(1, 2 * LOAD - 1), (3, 1)]
     assert 0 < max(regrouped) < FEW
     assert 0 < max(joined) < FEW
+
+
+def test_a_large_load_of_counts_joins_only_those_for_stored_days(spark, tmp_path, joined):
+    later = days_on(1)
+    counts = [count(9, days_on(day), store=f"S{n}") for day in (0, 1) for n in range(LOAD)]
+    recounts = [count(7, loaded=later), count(12, store="S2", loaded=later)]
+    undated = [count(5, None), count(4, None, loaded=later)]
+    fact = queries.fct_inventory_late_merge(spark, write_inputs(tmp_path, raw_inventory=counts + recounts + undated))
+    assert rows_of(fact.groupBy("units_on_hand").count()) == [(4, 1), (7, 1), (9, 2 * LOAD - 1)]
+    assert 0 < max(joined) < FEW

@@ -150,7 +150,8 @@ def merge_new_counts(
     """Merge the stock counts that are not merged yet, or were loaded anew, as `merge_new_loads` does.
 
     A lower recount replaces the stored one, as in a full rebuild. A count never changes its day, so
-    only the days that those loads report on are read, however long the history is.
+    only the days that those loads report on are read, however long the history is, and only the
+    counts for stored days are compared with them.
     """
     backlog = _Backlog.of(fact, through, versions)
     if backlog is None:
@@ -168,6 +169,7 @@ def merge_new_counts(
         ["inventory_key"],
         precedence=staging.count_precedence(),
         days=distinct_days(pending, stock_date),
+        keeps_day=True,
         withdrawn=backlog.reloaded,
         notes=backlog.notes,
         grouped=True,
